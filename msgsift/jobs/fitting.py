@@ -17,7 +17,7 @@ from msgsift.models.term_space import TermSpace, sized_for_passes
 from msgsift.operators import curves
 from msgsift.operators.corpus import labelled
 from msgsift.operators.features import fit_scales
-from msgsift.operators.preprocessing import LEMMA_MODES, add_clean_columns
+from msgsift.operators.preprocessing import LEMMA_MODES, add_clean_columns, check_modes
 from msgsift.operators.split import TEST, TRAIN, Split, side, stratified_split
 from msgsift.operators.vectorize import WEIGHTINGS
 from msgsift.runtime import cached, materialize, run_concurrently
@@ -91,6 +91,14 @@ def fit_inputs(documents: Split, terms: TermSpace, n_components: int, seed: int,
     return ModelInputs(rows, documents.keys, documents.train_sizes, documents.test_sizes, featurizer)
 
 
+def check_inputs(
+    messages: DataFrame, keys: Sequence[str], configs: Sequence[RunConfig], lemma_forms: DataFrame | None
+) -> None:
+    """Reject what cannot work before any job starts."""
+    require_columns(messages, [*keys, "text", "target"])
+    check_modes({config.preprocessing_mode for config in configs}, lemma_forms)
+
+
 def for_each_run(
     messages: DataFrame,
     keys: Sequence[str],
@@ -103,9 +111,9 @@ def for_each_run(
     Runs share cleaned texts per preprocessing mode, a vocabulary per split, and components per vectorizer
     mode. Branches run concurrently, so the short jobs of one fill the gaps that another leaves.
     """
+    check_inputs(messages, keys, configs, lemma_forms)
     spark, results = messages.sparkSession, {}
-    messages = require_columns(messages, [*keys, "text", "target"]).select(*keys, "text", "target")
-    cleaned = add_clean_columns(labelled(messages)).drop("clean")
+    cleaned = add_clean_columns(labelled(messages)).select(*keys, "text", "target", "clean_ph")
     modes = {config.preprocessing_mode for config in configs}
     if len(modes) > 1 or modes & set(LEMMA_MODES):
         cleaned = materialize(cleaned)

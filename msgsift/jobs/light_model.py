@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgsift.config import RunConfig
-from msgsift.jobs.fitting import fit_inputs
+from msgsift.jobs.fitting import Run, fit_inputs
 from msgsift.jobs.ingest import RECORD_KEY, read_training_records
 from msgsift.models.classifier import SpamModel
 from msgsift.models.term_space import TermSpace, sized_for_passes
@@ -19,6 +20,7 @@ from msgsift.sources.csv_files import TEXT_AND_LABEL
 from msgsift.sources.sinks import publish_table
 
 N_COMPONENTS = 100
+_MODEL_PARAMS = {"max_iter": 1000, "class_weight": None}
 
 
 class LightReport(NamedTuple):
@@ -35,16 +37,22 @@ def _split_records(spark: SparkSession, data_path: str, model_path: str) -> Spli
 
 
 def train(
-    spark: SparkSession, data_path: str, model_path: str, stop_words: DataFrame, n_components: int = N_COMPONENTS
-) -> DataFrame:
-    """Fit and save the model with the sizes of its split, and return the score of every labelled record."""
-    config = RunConfig(data_path, model_path, svd_components=n_components, model_params={"max_iter": 1000, "class_weight": None})
+    spark: SparkSession,
+    data_path: str,
+    model_path: str,
+    stop_words: DataFrame | None = None,
+    n_components: int = N_COMPONENTS,
+) -> Run:
+    """Fit the model, and save it with the sizes of its split. The default stop words are MLlib's English ones."""
+    config = RunConfig(data_path, model_path, svd_components=n_components, model_params=_MODEL_PARAMS)
+    if stop_words is None:
+        stop_words = spark.createDataFrame(StopWordsRemover.loadDefaultStopWords("english"), "string").toDF("word")
     split = _split_records(spark, data_path, model_path)
     terms = TermSpace.fit(split.train, "text", ["unigram"], 1, stop_words)
     run = fit_inputs(split, terms, n_components, config.random_state).fit(config)
     files.write_json(spark, f"{model_path}/sizes.json", split.sizes)
     run.model.save(spark, model_path)
-    return run.scores
+    return run
 
 
 def evaluate(spark: SparkSession, data_path: str, model_path: str, free_messages: Sequence[str] = ()) -> LightReport:

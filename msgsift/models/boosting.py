@@ -102,11 +102,11 @@ def _propose(
         if not (batches := list(batches)):
             return
         shard = _Shard(batches, model, params)
-        binned, n_features = BinnedShard(shard.features), shard.features.shape[1]
+        chance = np.random.default_rng([seed % 2**64, tree_nos.start, shard.number])
+        binned, n_features = BinnedShard(shard.features, chance.random()), shard.features.shape[1]
         for tree_no in tree_nos[proposers.index(shard.number) :: len(proposers)]:
             derivatives = shard.derivatives(tree_no)
-            order = np.random.default_rng([seed % 2**64, tree_no]).permutation(n_features)
-            usable = order < params.colsample_bytree * n_features
+            usable = chance.permutation(n_features) < params.colsample_bytree * n_features
             rows = np.flatnonzero(derivatives[0])
             tree = binned.grow(rows, usable, derivatives, params.max_depth, params.reg_lambda, params.min_child_weight)
             shard.step(tree, derivatives, params.learning_rate * len(proposers))

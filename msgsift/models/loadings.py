@@ -38,12 +38,16 @@ def _as_batches(positions: np.ndarray, matrix: np.ndarray) -> Iterator[pa.Record
         yield pa.record_batch({"position": positions[some], "vector": pack(matrix[some])})
 
 
-def _collect_head(rows: DataFrame, shape: tuple[int, int]) -> np.ndarray:
-    """Add up head rows, of which each partition has at most one per position."""
-    head = np.zeros(shape, np.float32)
-    for batch in rows.where(F.col("position") < shape[0]).toArrow().to_batches():
-        head[batch["position"].to_numpy()] += unpack(batch["vector"], shape[1])
-    return head
+def _collect_head(rows: DataFrame, n_head: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Add up the head's rows, and a square at the negative positions. No partition has a position twice."""
+    sums = np.zeros((n_head + width, width), np.float32)
+    for batch in rows.where(F.col("position") < n_head).toArrow().to_batches():
+        sums[batch["position"].to_numpy()] += unpack(batch["vector"], width)
+    return sums[:n_head], sums[n_head:].astype(float)
+
+
+def _tail_of(rows: DataFrame, n_head: int, n_terms: int) -> DataFrame | None:
+    return rows.where(F.col("position") >= n_head) if n_head < n_terms else None
 
 
 def _sum_vectors(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
@@ -123,34 +127,37 @@ class Loadings:
         rows: DataFrame,
         keys: Sequence[str],
         shape: tuple[int, int],
-        contribution: Callable[[pa.RecordBatch, np.ndarray, SparseRows], np.ndarray],
-    ) -> "Loadings":
+        contribution: Callable[[pa.RecordBatch, np.ndarray, SparseRows], tuple[np.ndarray, np.ndarray]],
+    ) -> tuple["Loadings", np.ndarray]:
         """Add up products such as Aᵀ A W for the first `shape[0]` terms, in one pass over the cached rows A.
 
-        `contribution` is given a batch, its A W and its Aᵀ, and returns `shape[1]` values per row of Aᵀ.
-        Each task adds up the head for its whole partition, so a hot term is shuffled once per partition.
+        `contribution` is given a batch, its A W and its Aᵀ. It returns `shape[1]` values per row of Aᵀ, and
+        a square of that width for sums that belong to no term. Each task adds up the head for its whole
+        partition, so a hot term is shuffled once per partition.
         """
         n_terms, width = shape
-        head_shape, shared = (head_size(self.spark, n_terms), width), self._shared_head
+        n_head, shared = head_size(self.spark, n_terms), self._shared_head
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            head, touched = np.zeros(head_shape, np.float32), np.zeros(head_shape[0], bool)
+            head, touched, square = np.zeros((n_head, width), np.float32), np.zeros(n_head, bool), np.zeros((width, width))
             for batch in batches:
                 positions, by_term = SparseRows.of(batch).first_columns(n_terms).transposed()
-                sums = contribution(batch, _times_loadings(batch, shared.value), by_term)
-                n_head = np.searchsorted(positions, len(head))
-                head[positions[:n_head]] += sums[:n_head]
-                touched[positions[:n_head]] = True
-                yield from _as_batches(positions[n_head:], sums[n_head:])
+                sums, overall = contribution(batch, _times_loadings(batch, shared.value), by_term)
+                border = np.searchsorted(positions, n_head)
+                head[positions[:border]] += sums[:border]
+                touched[positions[:border]] = True
+                square += overall
+                yield from _as_batches(positions[border:], sums[border:])
             yield from _as_batches(np.flatnonzero(touched), head[touched])
+            yield from _as_batches(np.arange(-width, 0), square)
 
         sums = self._with_tail_share(rows, keys).mapInArrow(partial_sums, _SCHEMA)
-        has_tail = head_shape[0] < n_terms
-        if has_tail or rows.rdd.getNumPartitions() * head_shape[0] * width * 4 > _MAX_COLLECTED_BYTES:
+        if n_head < n_terms or rows.rdd.getNumPartitions() * n_head * width * 4 > _MAX_COLLECTED_BYTES:
             sums = _sum_vectors(sums.withColumn("weight", F.lit(1)), ["position"], width)
-        if not has_tail:
-            return Loadings(self.spark, _collect_head(sums, head_shape))
-        return Loadings.from_table(materialize(sums), shape)
+        if n_head < n_terms:
+            sums = materialize(sums)
+        head, square = _collect_head(sums, n_head, width)
+        return Loadings(self.spark, head, _tail_of(sums, n_head, n_terms)), square
 
     def gram(self) -> np.ndarray:
         """Wᵀ W in double precision."""
@@ -178,9 +185,8 @@ class Loadings:
         return Loadings(self.spark, change(self.head), tail)
 
     def times(self, mixing: np.ndarray) -> "Loadings":
-        """W times a small matrix."""
-        mixing = mixing.astype(np.float32)
-        return self.map_rows(lambda rows: rows @ mixing)
+        """W times a small matrix, worked out in that matrix's precision."""
+        return self.map_rows(lambda rows: (rows @ mixing).astype(np.float32, copy=False))
 
     def beside(self, other: "Loadings") -> "Loadings":
         """The columns of this matrix, followed by those of another whose head is as long."""
@@ -204,5 +210,4 @@ class Loadings:
     @classmethod
     def from_table(cls, table: DataFrame, shape: tuple[int, int]) -> "Loadings":
         n_head = head_size(table.sparkSession, shape[0])
-        tail = table.where(F.col("position") >= n_head) if n_head < shape[0] else None
-        return cls(table.sparkSession, _collect_head(table, (n_head, shape[1])), tail)
+        return cls(table.sparkSession, _collect_head(table, n_head, shape[1])[0], _tail_of(table, n_head, shape[0]))

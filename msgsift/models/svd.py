@@ -7,6 +7,7 @@ for 300 components, and keeps vectors as long as the vocabulary in one process;
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msgsift.models.loadings import Loadings, head_size
-from msgsift.models.matrices import scramble
+from msgsift.models.matrices import SparseRows, gram, scramble
 
 # Singular values below this share of the greatest are given as 0.
 NEGLIGIBLE = 1e-4
@@ -26,6 +27,8 @@ TOLERANCE = 0.03
 _WARM_UP_TERMS = 16_384
 _WARM_UP_PASSES = 2
 _MAX_PASSES = 40
+# Passes work in single precision, so anything smaller than this share is lost in their errors.
+_NOISE = 1e-5
 
 log = logging.getLogger(__name__)
 
@@ -37,27 +40,32 @@ class Components(NamedTuple):
     directions: Loadings
 
 
-def _top_up(batch: pa.RecordBatch, latent: np.ndarray, width: int) -> np.ndarray:
-    """Stand random signs in for directions that the last pass lost, so that this one can find new ones."""
-    missing = width - latent.shape[1]
-    if not missing:
-        return latent
-    bits = scramble(batch["draw"].to_numpy()[:, None] + np.arange(missing)) >> np.uint64(63)
-    return np.hstack([latent, bits.astype(np.float32) * 2 - 1])
+def _power_step(width: int, batch: pa.RecordBatch, latent: np.ndarray, by_term: SparseRows) -> tuple:
+    """A batch's share of Aᵀ Y and Yᵀ Y, where Y is A W.
+
+    Random signs stand in for directions that the last pass lost, so that this one can find new ones.
+    """
+    if missing := width - latent.shape[1]:
+        bits = scramble(batch["draw"].to_numpy()[:, None] + np.arange(missing)) >> np.uint64(63)
+        latent = np.hstack([latent, bits.astype(np.float32) * 2 - 1])
+    return by_term.dot(latent), gram(latent)
 
 
-def _orthonormalizer(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From Zᵀ Z: the matrix that turns Z into its left singular vectors, and Z's singular values.
+def _ritz_pairs(latent_gram: np.ndarray, image_gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The SVD of A as seen through Y: its values, and the matrix that turns Aᵀ Y into its right vectors.
 
-    Columns are brought to equal length first, so that weak directions survive beside strong ones.
+    Y's columns are brought to equal length first, so that weak directions survive beside strong ones.
     """
-    lengths = np.sqrt(np.diag(gram))
+    lengths = np.sqrt(np.diag(latent_gram))
     lengths[lengths == 0] = 1
-    variances, axes = np.linalg.eigh(gram / np.outer(lengths, lengths))
-    independent = variances > 1e-12 * variances[-1]
-    roots, axes = np.sqrt(variances[independent]), axes[:, independent]
-    rotation, values, _ = np.linalg.svd((axes * roots).T * lengths, full_matrices=False)
-    return (axes / roots / lengths[:, None]) @ rotation, values
+    variances, axes = np.linalg.eigh(latent_gram / np.outer(lengths, lengths))
+    independent = variances > _NOISE * variances[-1]
+    whitening = axes[:, independent] / np.sqrt(variances[independent]) / lengths[:, None]
+
+    squares, rotation = np.linalg.eigh(whitening.T @ image_gram @ whitening)
+    found = np.flatnonzero(squares > _NOISE**2 * squares.max(initial=0))[::-1]
+    values = np.sqrt(squares[found])
+    return values, whitening @ rotation[:, found] / values
 
 
 def _has_settled(before: np.ndarray, values: np.ndarray, count: int, tolerance: float) -> bool:
@@ -92,15 +100,13 @@ def fit_components(
     for number in range(_MAX_PASSES):
         warming_up = number < _WARM_UP_PASSES
         shape = (warm_up_terms if warming_up else n_terms, width)
-        image = basis.sum_per_term(
-            rows, keys, shape, lambda batch, latent, by_term: by_term.dot(_top_up(batch, latent, width))
-        )
+        image, latent_gram = basis.sum_per_term(rows, keys, shape, partial(_power_step, width))
         basis.release()
-        mixing, squares = _orthonormalizer(image.gram())
-        before, values = values, _resized(np.sqrt(squares), width)
+        found, mixing = _ritz_pairs(latent_gram, image.gram())
+        before, values = values, _resized(found, width)
         if not warming_up and _has_settled(before, values, count, tolerance):
             break
-        basis = image.times(mixing)
+        basis = image.times(mixing.astype(np.float32))
     else:
         log.warning("The latent components had not settled after %d passes", _MAX_PASSES)
 

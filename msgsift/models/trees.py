@@ -28,11 +28,16 @@ class Tree(NamedTuple):
 
 
 class BinnedShard:
-    """A shard's features, each cut into bins at its quantiles."""
+    """A shard's features, each cut into bins at evenly spaced quantiles that are shifted by a `phase` in 0..1.
 
-    def __init__(self, features: np.ndarray):
+    Cuts lie midway between neighbouring values, so that no row sits on the edge of a split.
+    """
+
+    def __init__(self, features: np.ndarray, phase: float):
         ordered = np.sort(features.T)
-        self.cuts = ordered[:, np.arange(1, N_BINS) * len(features) // N_BINS]
+        below = ordered[:, ((np.arange(N_BINS - 1) + phase) * len(features) / (N_BINS - 1)).astype(int)]
+        above = [values.take(values.searchsorted(lows, "right"), mode="clip") for values, lows in zip(ordered, below)]
+        self.cuts = (below.astype(float) + above) / 2
         bins = np.column_stack([np.searchsorted(cuts, values) for cuts, values in zip(self.cuts, features.T)])
         self._slots = bins * features.shape[1] + np.arange(features.shape[1])
 

@@ -1,6 +1,6 @@
 """Cleaned text columns, in the four preprocessing modes."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,12 @@ def add_split_clean_columns(messages: DataFrame, text_col: str = "text") -> Data
     return _with_cleaned(messages, split_letters_from_digits(repair(text_col)), "text_clean", "text_clean_ph")
 
 
+def check_modes(modes: Collection[str], lemma_forms: DataFrame | None) -> None:
+    require_known("preprocessing mode", modes, PREPROCESSING_MODES)
+    if lemma_forms is None and set(modes) & set(LEMMA_MODES):
+        raise ValueError("The lemma modes need a dictionary with the columns form and lemma")
+
+
 def lemma_dictionary(lemma_forms: DataFrame) -> DataFrame:
     """One `lemma` per `form`: the shortest, then the least. Forms that are their own lemma are left out."""
     best = F.min(F.struct(F.length("lemma"), "lemma"))["lemma"]
@@ -82,10 +88,8 @@ def variants(
 
     The lemma modes need `lemma_forms` and read `cleaned` twice, so materialize it for them.
     """
-    require_known("preprocessing mode", modes, PREPROCESSING_MODES)
+    check_modes(modes, lemma_forms)
     if set(modes) & set(LEMMA_MODES):
-        if lemma_forms is None:
-            raise ValueError("The lemma modes need a dictionary with the columns form and lemma")
         cleaned = _with_lemmas(cleaned, keys, columns, lemma_forms)
     per_mode = [
         F.struct(F.lit(mode).alias("preprocessing_mode"), *(_reduced(name, mode).alias(name) for name in columns))

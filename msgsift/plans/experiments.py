@@ -124,7 +124,7 @@ def _light_model_paths(spark: SparkSession, data_dir: str, output_dir: str | Non
 def prototype_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save the light model on the uploads, and return each record's side and score."""
     paths = _light_model_paths(spark, data_dir, output_dir)
-    scores = light_model.train(spark, *paths, read_table(spark, data_dir, "stop_words"))
+    scores = light_model.train(spark, *paths, read_table(spark, data_dir, "stop_words")).scores
     return scores.select("file_id", "row_no", F.col("target").alias("label"), "split", "score")
 
 
