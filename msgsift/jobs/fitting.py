@@ -1,16 +1,16 @@
 """From labelled messages to fitted and measured runs, doing the work that runs have in common only once."""
 
 import math
+from collections import ChainMap, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from operator import attrgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgsift.config import CONFUSION_COUNTS, LABELS, METRICS, RunConfig
-from msgsift.functions.signals import SIGNALS
 from msgsift.models.classifier import Featurizer, SpamModel, add_scores, as_documents, fit_classifier
 from msgsift.models.svd import fit_components
 from msgsift.models.term_space import TermSpace, sized_for_passes
@@ -43,12 +43,12 @@ class Run:
 
     @cached_property
     def steps(self) -> DataFrame:
-        return curves.score_steps(self.test_scores)
+        return curves.score_steps(self.test_scores, self.sizes["n_test"])
 
     @cached_property
     def summary(self) -> dict:
         """The settings, the sizes of both sides, and the counts and metrics on the test side."""
-        measured = curves.all_metrics(self.steps, self.config.threshold).first()
+        measured = curves.all_metrics(self.steps, self.config.threshold).collect()[0]
         return {
             **asdict(self.config),
             "config_hash": self.config.config_hash,
@@ -77,18 +77,18 @@ class ModelInputs(Split):
     featurizer: Featurizer
 
     def fit(self, config: RunConfig) -> Run:
-        classifier = fit_classifier(self.train, self.keys, self.train_sizes, config)
+        classifier = fit_classifier(self.train, self.keys, self.featurizer.n_features, self.train_sizes, config)
         return Run(config, SpamModel(self.featurizer, classifier), add_scores(self.rows, classifier), self.sizes)
 
 
-def fit_inputs(documents: Split, terms: TermSpace, n_components: int, seed: int, **preparation) -> ModelInputs:
-    """Fit latent components on the train side, and materialize the features of both sides."""
-    with cached(terms.rows(documents.rows, documents.keys)) as term_rows:
-        components = fit_components(side(term_rows, TRAIN), documents.keys, terms.n_columns, n_components, seed)
-        featurizer = Featurizer(terms, components, **preparation)
-        rows = materialize(featurizer.assemble(term_rows, documents.keys))
+def fit_inputs(vectors: Split, terms: TermSpace, config: RunConfig, **preparation) -> ModelInputs:
+    """From cached vectors: fit latent components on the train side, and materialize both sides' features."""
+    term_rows, keys = terms.weigh(vectors.rows), vectors.keys
+    components = fit_components(side(term_rows, TRAIN), keys, terms.n_columns, config.svd_components, config.random_state)
+    featurizer = Featurizer(terms, components, **preparation)
+    rows = materialize(featurizer.assemble(term_rows, keys))
     components.directions.release()
-    return ModelInputs(rows, documents.keys, documents.train_sizes, documents.test_sizes, featurizer)
+    return ModelInputs(rows, keys, vectors.train_sizes, vectors.test_sizes, featurizer)
 
 
 def check_inputs(
@@ -99,6 +99,27 @@ def check_inputs(
     check_modes({config.preprocessing_mode for config in configs}, lemma_forms)
 
 
+@dataclass(frozen=True)
+class _Branch:
+    """Runs that have all work so far in common, and how many threads they may keep busy between them."""
+
+    spark: SparkSession
+    configs: Sequence[RunConfig]
+    threads: int
+
+    @property
+    def shared(self) -> RunConfig:
+        return self.configs[0]
+
+    def fork(self, settings: Sequence[str], proceed: Callable[["_Branch"], dict]) -> dict:
+        """Proceed concurrently with each group of runs that agree in the settings, and merge the results."""
+        groups = defaultdict(list)
+        for config in self.configs:
+            groups[attrgetter(*settings)(config)].append(config)
+        branches = [_Branch(self.spark, group, math.ceil(self.threads / len(groups))) for group in groups.values()]
+        return dict(ChainMap(*run_concurrently(self.spark, proceed, branches, self.threads)))
+
+
 def for_each_run(
     messages: DataFrame,
     keys: Sequence[str],
@@ -108,44 +129,35 @@ def for_each_run(
 ) -> list:
     """Call `work` with each distinct configuration and its inputs; return the results in the given order.
 
-    Runs share cleaned texts per preprocessing mode, a vocabulary per split, and components per vectorizer
-    mode. Branches run concurrently, so the short jobs of one fill the gaps that another leaves.
+    Runs share their documents per preprocessing mode, their vocabulary and vectors per split, and their
+    components per vectorizer mode. The short jobs of one branch fill the gaps that another leaves.
     """
     check_inputs(messages, keys, configs, lemma_forms)
-    spark, results = messages.sparkSession, {}
     cleaned = add_clean_columns(labelled(messages)).select(*keys, "text", "target", "clean_ph")
     modes = {config.preprocessing_mode for config in configs}
     if len(modes) > 1 or modes & set(LEMMA_MODES):
         cleaned = materialize(cleaned)
 
-    def branch(runs: Sequence[RunConfig], settings: Sequence[str], slots: int, step: Callable, *shared) -> None:
-        groups = {}
-        for config in runs:
-            groups.setdefault(attrgetter(*settings)(config), []).append(config)
-        each = math.ceil(slots / max(1, len(groups)))
-        run_concurrently(spark, lambda group: step(group, each, *shared), groups.values(), slots)
-
-    def per_mode(runs: Sequence[RunConfig], slots: int) -> None:
-        mode = runs[0].preprocessing_mode
-        cleaning = {"preprocessing_mode": mode, "lemma_forms": lemma_forms if mode in LEMMA_MODES else None}
-        documents = sized_for_passes(materialize(as_documents(cleaned, keys, mode, lemma_forms)))
-        branch(runs, ["test_size", "random_state"], slots, per_split, documents, cleaning)
-
-    def per_split(runs: Sequence[RunConfig], slots: int, documents: DataFrame, cleaning: dict) -> None:
-        split = stratified_split(documents, keys, runs[0].test_size, runs[0].random_state)
-        scales = fit_scales(split.train.selectExpr(*(f"signals[{place}] AS {name}" for place, name in enumerate(SIGNALS))))
-        shared = split, cleaning | {"scales": scales}, TermSpace.fit(split.train)
-        branch(runs, ["vectorizer_mode", "svd_components"], slots, per_matrix, *shared)
-
-    def per_matrix(runs: Sequence[RunConfig], slots: int, split: Split, preparation: dict, terms: TermSpace) -> None:
-        terms = replace(terms, weightings=WEIGHTINGS[runs[0].vectorizer_mode])
-        inputs = fit_inputs(split, terms, runs[0].svd_components, runs[0].random_state, **preparation)
-        branch(runs, ["config_hash"], slots, per_run, inputs)
-
-    def per_run(runs: Sequence[RunConfig], slots: int, inputs: ModelInputs) -> None:
-        results[runs[0].config_hash] = work(runs[0], inputs)
-
-    branch(configs, ["preprocessing_mode"], int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENT_RUNS))), per_mode)
+    def prepare(runs: _Branch) -> dict:
+        documents = materialize(as_documents(cleaned, keys, runs.shared.preprocessing_mode, lemma_forms))
+        return runs.fork(["test_size", "random_state"], partial(vectorize, sized_for_passes(documents)))
+
+    def vectorize(documents: DataFrame, runs: _Branch) -> dict:
+        split = stratified_split(documents, keys, runs.shared.test_size, runs.shared.random_state)
+        terms, scales = TermSpace.fit(split.train), fit_scales(split.train.select("signals.*"))
+        with cached(terms.vectorizer.vectors(split.rows, keys)) as vectors:
+            proceed = partial(decompose, replace(split, rows=vectors), terms, scales)
+            return runs.fork(["vectorizer_mode", "svd_components"], proceed)
+
+    def decompose(vectors: Split, terms: TermSpace, scales: list[float], runs: _Branch) -> dict:
+        mode, weighted = runs.shared.preprocessing_mode, replace(terms, weightings=WEIGHTINGS[runs.shared.vectorizer_mode])
+        dictionary = lemma_forms if mode in LEMMA_MODES else None
+        inputs = fit_inputs(vectors, weighted, runs.shared, preprocessing_mode=mode, scales=scales, lemma_forms=dictionary)
+        return runs.fork(["config_hash"], lambda same: {same.shared.config_hash: work(same.shared, inputs)})
+
+    spark = messages.sparkSession
+    threads = int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENT_RUNS)))
+    results = _Branch(spark, configs, threads).fork(["preprocessing_mode"], prepare)
     return [results[config.config_hash] for config in configs]
 
 

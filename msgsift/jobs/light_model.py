@@ -1,6 +1,7 @@
 """The light model: stop-word TF-IDF of the raw text, 100 latent components, unweighted logistic regression."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.ml.feature import StopWordsRemover
@@ -14,7 +15,7 @@ from msgsift.models.classifier import SpamModel
 from msgsift.models.term_space import TermSpace, sized_for_passes
 from msgsift.operators import metrics
 from msgsift.operators.split import Split, stratified_split
-from msgsift.runtime import materialize
+from msgsift.runtime import cached, materialize
 from msgsift.sources import files
 from msgsift.sources.csv_files import TEXT_AND_LABEL
 from msgsift.sources.sinks import publish_table
@@ -49,7 +50,8 @@ def train(
         stop_words = spark.createDataFrame(StopWordsRemover.loadDefaultStopWords("english"), "string").toDF("word")
     split = _split_records(spark, data_path, model_path)
     terms = TermSpace.fit(split.train, "text", ["unigram"], 1, stop_words)
-    run = fit_inputs(split, terms, n_components, config.random_state).fit(config)
+    with cached(terms.vectorizer.vectors(split.rows, RECORD_KEY)) as vectors:
+        run = fit_inputs(replace(split, rows=vectors), terms, config).fit(config)
     files.write_json(spark, f"{model_path}/sizes.json", split.sizes)
     run.model.save(spark, model_path)
     return run

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from msgsift.config import HAM, SPAM
 from msgsift.models.logistic import require_both_classes
 from msgsift.models.matrices import from_lists, scramble, sigmoid
+from msgsift.models.passes import sum_over_partitions
 from msgsift.models.trees import BinnedShard, Tree
 from msgsift.operators.split import label_index
 from msgsift.runtime import cached, partition_count
@@ -118,18 +119,13 @@ def _propose(
 
 
 def _fit_leaves(shards: DataFrame, trees: list[Tree], model: BoostedTrees, params: BoostingParams) -> list[Tree]:
-    def sums_per_node(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        shard = _Shard(batches, model, params)
-        numbered = enumerate(trees, len(model.trees))
-        sums = np.hstack([shard.step(tree, shard.derivatives(number), params.learning_rate) for number, tree in numbered])
-        yield pa.record_batch({"node": np.arange(sums.shape[1]), "gradient": sums[0], "hessian": sums[1]})
-
-    per_shard = shards.mapInArrow(sums_per_node, "node bigint, gradient double, hessian double")
-    totals = per_shard.groupBy("node").sum("gradient", "hessian").toArrow().sort_by("node")
-    values = _leaf_values(np.stack(totals.columns[1:]), params.learning_rate, params)
-    per_tree = np.split(values, np.cumsum([len(tree.value) for tree in trees]))
+    def sums_per_node(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        shard, numbered = _Shard(list(batches), model, params), enumerate(trees, len(model.trees))
+        return np.hstack([shard.step(tree, shard.derivatives(number), params.learning_rate) for number, tree in numbered])
+
+    ends = np.cumsum([len(tree.value) for tree in trees])
+    sums = sum_over_partitions(shards, 2 * ends[-1], sums_per_node).reshape(2, -1)
+    per_tree = np.split(_leaf_values(sums, params.learning_rate, params), ends)
     return [tree._replace(value=value) for tree, value in zip(trees, per_tree)]
 
 

@@ -6,7 +6,6 @@ from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -39,12 +38,14 @@ def model_params(config: RunConfig) -> LogisticParams | BoostingParams:
     return kind(**{field.name: overrides[field.name] for field in fields(kind) if field.name in overrides})
 
 
-def fit_classifier(train: DataFrame, keys: Sequence[str], class_sizes: Mapping[str, int], config: RunConfig) -> Classifier:
+def fit_classifier(
+    train: DataFrame, keys: Sequence[str], n_features: int, class_sizes: Mapping[str, int], config: RunConfig
+) -> Classifier:
     """Fit the configured model on rows with a `target` and a `features` array."""
     params = model_params(config)
     if config.model_name == TREES:
         return fit_boosted_trees(train, keys, class_sizes, params, config.random_state)
-    return fit_logistic(train, array_to_vector("features"), class_sizes, params)
+    return fit_logistic(train, n_features, class_sizes, params)
 
 
 def add_scores(rows: DataFrame, classifier: Classifier) -> DataFrame:
@@ -59,9 +60,9 @@ def add_scores(rows: DataFrame, classifier: Classifier) -> DataFrame:
 
 
 def as_documents(cleaned: DataFrame, keys: Sequence[str], mode: str, lemma_forms: DataFrame | None) -> DataFrame:
-    """Reduce the words of `clean_ph` as the mode says, and replace the other texts by the `signals` array."""
+    """Reduce the words of `clean_ph` as the mode says, and replace the other texts by the `signals` struct."""
     reduced = reduce_words(cleaned.drop("clean"), keys, mode, lemma_forms, ["clean_ph"])
-    return add_signals(reduced).withColumn("signals", F.array(*SIGNALS)).drop("text", *SIGNALS)
+    return add_signals(reduced).withColumn("signals", F.struct(*SIGNALS)).drop("text", *SIGNALS)
 
 
 @dataclass(frozen=True)
@@ -77,9 +78,13 @@ class Featurizer:
     scales: Sequence[float] | None = None
     lemma_forms: DataFrame | None = None
 
+    @property
+    def n_features(self) -> int:
+        return self.components.directions.width + len(self.scales or ())
+
     def assemble(self, term_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Replace term vectors and signals by `features`: the latent values, then the scaled signals."""
-        scaled = ", ".join(f"signals[{place}] / {scale!r}D" for place, scale in enumerate(self.scales or ()))
+        scaled = ", ".join(f"signals.{name} / {scale!r}D" for name, scale in zip(SIGNALS, self.scales or ()))
         features = F.concat(F.col("latent").cast("array<double>"), F.expr(f"array({scaled})"))
         projected = self.components.directions.project(term_rows, keys)
         return projected.withColumn("features", features).drop("latent", "signals")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
 from msgsift.models.matrices import SparseRows, gram, pack, to_lists, unpack
+from msgsift.models.passes import may_collect_partials, sum_over_partitions
 from msgsift.runtime import materialize
 
 HEAD_SETTING = "spark.msgsift.maxHeadTerms"
@@ -25,7 +26,6 @@ DEFAULT_HEAD_TERMS = 1 << 17
 
 _SCHEMA = "position bigint, vector binary"
 _ROWS_PER_BATCH = 8192
-_MAX_COLLECTED_BYTES = 128 << 20
 
 
 def head_size(spark: SparkSession, n_terms: int) -> int:
@@ -152,7 +152,7 @@ class Loadings:
             yield from _as_batches(np.arange(-width, 0), square)
 
         sums = self._with_tail_share(rows, keys).mapInArrow(partial_sums, _SCHEMA)
-        if n_head < n_terms or rows.rdd.getNumPartitions() * n_head * width * 4 > _MAX_COLLECTED_BYTES:
+        if n_head < n_terms or not may_collect_partials(rows, (n_head + width) * width * 4):
             sums = _sum_vectors(sums.withColumn("weight", F.lit(1)), ["position"], width)
         if n_head < n_terms:
             sums = materialize(sums)
@@ -165,13 +165,10 @@ class Loadings:
         if self.tail is None:
             return total
 
-        def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            cells = sum((gram(unpack(batch["vector"], width)) for batch in batches), np.zeros((width, width)))
-            yield pa.record_batch({"cell": np.arange(cells.size), "value": cells.ravel()})
+        def of_partition(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            return sum(gram(unpack(batch["vector"], width)) for batch in batches)
 
-        cells = self.tail.mapInArrow(partial_gram, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
-        total.flat[cells[0].to_numpy()] += cells[1].to_numpy()
-        return total
+        return total + sum_over_partitions(self.tail, total.size, of_partition).reshape(total.shape)
 
     def map_rows(self, change: Callable[[np.ndarray], np.ndarray]) -> "Loadings":
         """Apply a function that treats each row of a matrix on its own."""

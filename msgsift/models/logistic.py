@@ -1,16 +1,28 @@
-"""L2-penalised logistic regression, fitted by MLlib."""
+"""L2-penalised logistic regression on dense features.
 
-from collections.abc import Mapping
+A few hundred features have a small Hessian, so Newton's method reaches the minimum in about ten passes, and
+two fits on the same rows agree to many digits. MLlib's L-BFGS, which takes one to two hundred passes on such
+features, is used where the Hessian would be too large.
+"""
+
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from msgsift.config import LABELS
+from msgsift.models.matrices import from_lists, gram, sigmoid
+from msgsift.models.passes import sum_over_partitions
 from msgsift.operators.split import balancing_weight, label_index
 
+MAX_NEWTON_FEATURES = 2_048
+
 
 @dataclass(frozen=True)
 class LogisticParams:
@@ -22,7 +34,7 @@ class LogisticParams:
     tol: float = 1e-6
 
     def __post_init__(self) -> None:
-        if not (self.max_iter >= 1 and self.C > 0 and self.tol >= 0 and self.class_weight in ("balanced", None)):
+        if not (self.max_iter >= 1 and self.C > 0 and self.tol > 0 and self.class_weight in ("balanced", None)):
             raise ValueError(f"Invalid {self}")
 
     def row_weight(self, class_sizes: Mapping[str, int]) -> Column:
@@ -52,16 +64,52 @@ def require_both_classes(class_sizes: Mapping[str, int]) -> None:
         raise ValueError(f"Training needs both classes, but there is no {' and no '.join(missing)}")
 
 
-def fit_logistic(train: DataFrame, vector: Column, class_sizes: Mapping[str, int], params: LogisticParams) -> LinearModel:
-    """Fit on rows with a `target`, whose features are the MLlib vectors in `vector`, as they are."""
-    require_both_classes(class_sizes)
-    examples = train.select(
-        vector.alias("features"), label_index().alias("label"), params.row_weight(class_sizes).alias("weight")
-    )
+def _loss_and_derivatives(solution: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """A partition's loss, gradient and Hessian, end to end. The last value of a solution is the intercept."""
+
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        labels, weights = batch["label"].to_numpy(), batch["weight"].to_numpy()
+        design = np.column_stack([from_lists(batch["features"]), np.ones(len(batch))])
+        scores = sigmoid(margins := design @ solution)
+        loss, gradient = weights @ (np.logaddexp(0, margins) - labels * margins), (weights * (scores - labels)) @ design
+        design *= np.sqrt(weights * scores * (1 - scores))[:, None]
+        return np.concatenate([[loss], gradient, gram(design).ravel()])
+
+    return sum(map(of_batch, batches))
+
+
+def _fit_by_newton(examples: DataFrame, n_features: int, params: LogisticParams) -> LinearModel:
+    size, penalty = n_features + 1, np.append(np.full(n_features, 1 / params.C), 0)
+    solution, step, lowest = np.zeros(size), np.zeros(size), np.inf
+    for _ in range(params.max_iter):
+        trial = solution + step
+        sums = sum_over_partitions(examples, 1 + size + size**2, partial(_loss_and_derivatives, trial))
+        objective = sums[0] + penalty @ trial**2 / 2
+        if objective > lowest:
+            step /= 2
+            continue
+        gradient, hessian = sums[1 : 1 + size] + penalty * trial, sums[1 + size :].reshape(size, size) + np.diag(penalty)
+        solution, step, lowest = trial, -np.linalg.solve(hessian, gradient), objective
+        if -step @ gradient <= params.tol * objective:
+            break
+    solution = solution + step
+    return LinearModel(solution[:-1], float(solution[-1]))
+
+
+def _fit_by_mllib(examples: DataFrame, n_rows: int, params: LogisticParams) -> LinearModel:
     # MLlib averages the loss over the total weight, which is the number of rows under either weighting.
-    penalty = 1 / (params.C * sum(class_sizes.values()))
+    penalty = 1 / (params.C * n_rows)
     estimator = LogisticRegression(
         weightCol="weight", regParam=penalty, standardization=False, maxIter=params.max_iter, tol=params.tol
     )
-    fitted = estimator.fit(examples)
+    fitted = estimator.fit(examples.withColumn("features", array_to_vector("features")))
     return LinearModel(fitted.coefficients.toArray(), fitted.intercept)
+
+
+def fit_logistic(train: DataFrame, n_features: int, class_sizes: Mapping[str, int], params: LogisticParams) -> LinearModel:
+    """Fit on materialized rows with a `target` and a `features` array, which is not rescaled."""
+    require_both_classes(class_sizes)
+    examples = train.select("features", label_index().alias("label"), params.row_weight(class_sizes).alias("weight"))
+    if n_features <= MAX_NEWTON_FEATURES:
+        return _fit_by_newton(examples, n_features, params)
+    return _fit_by_mllib(examples, sum(class_sizes.values()), params)

@@ -23,9 +23,9 @@ NEGLIGIBLE = 1e-4
 # The relative error that any one singular value is expected to have left when the iteration stops.
 TOLERANCE = 0.03
 
-# The first passes see only the most frequent terms. They move little data and do most of the converging.
-_WARM_UP_TERMS = 16_384
-_WARM_UP_PASSES = 2
+# The first passes find a starting point from this many of the most frequent terms, which moves little data.
+# All later passes use the whole vocabulary.
+_WARM_UP_TERMS = (8_192, 16_384)
 _MAX_PASSES = 40
 # Passes work in single precision, so anything smaller than this share is lost in their errors.
 _NOISE = 1e-5
@@ -73,7 +73,9 @@ def _has_settled(before: np.ndarray, values: np.ndarray, count: int, tolerance:
     wanted = np.flatnonzero(values[:count] > NEGLIGIBLE * values[0])
     shrink = np.clip((values[-1] / values[wanted]) ** 4, 0.15, 0.9)
     left = np.abs(1 - before[wanted] / values[wanted]) * shrink / (1 - shrink)
-    return left.max() <= tolerance and np.average(left, weights=values[wanted] ** 2) <= tolerance / 8
+    overall = np.average(left, weights=values[wanted] ** 2)
+    log.debug("Expected error of the singular values: %.4f at most, %.4f overall", left.max(), overall)
+    return left.max() <= tolerance and overall <= tolerance / 8
 
 
 def _resized(array: np.ndarray, width: int) -> np.ndarray:
@@ -93,13 +95,13 @@ def fit_components(
         return Components(np.zeros(1), Loadings(spark, np.zeros((0, 1), np.float32)))
 
     width = min(n_terms, count + max(count // 2, 30))
-    warm_up_terms = head_size(spark, min(n_terms, _WARM_UP_TERMS))
+    warm_up = [head_size(spark, min(n_terms, limit)) for limit in _WARM_UP_TERMS]
     rows = rows.select(*keys, "indices", "weights", F.xxhash64(F.lit(seed), *keys).alias("draw"))
-    basis = Loadings(spark, np.random.default_rng(seed % 2**64).standard_normal((warm_up_terms, width), np.float32))
+    basis = Loadings(spark, np.random.default_rng(seed % 2**64).standard_normal((warm_up[0], width), np.float32))
     values = np.zeros(width)
     for number in range(_MAX_PASSES):
-        warming_up = number < _WARM_UP_PASSES
-        shape = (warm_up_terms if warming_up else n_terms, width)
+        warming_up = number < len(warm_up)
+        shape = (warm_up[number] if warming_up else n_terms, width)
         image, latent_gram = basis.sum_per_term(rows, keys, shape, partial(_power_step, width))
         basis.release()
         found, mixing = _ritz_pairs(latent_gram, image.gram())

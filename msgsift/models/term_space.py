@@ -11,7 +11,7 @@ from msgsift.operators.vectorize import MIN_DOCUMENTS, WORD_AND_CHAR, Vectorizer
 from msgsift.runtime import partition_count, resize
 
 # Every partition of a term matrix sends a sum per term in each pass, so partitions should not be small.
-_LEAST_PARTITION_ROWS = 1_500
+_LEAST_PARTITION_ROWS = 2_500
 _MOST_PARTITION_ROWS = 500_000
 
 
@@ -44,7 +44,11 @@ class TermSpace:
         return self.n_terms * len(self.weightings)
 
     def rows(self, documents: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Replace the text by `indices` and `weights`. Weightings interleave, so frequent terms stay first."""
+        """Replace the text by its row of the term matrix: `indices` and `weights`."""
+        return self.weigh(self.vectorizer.vectors(documents, keys))
+
+    def weigh(self, vectors: DataFrame) -> DataFrame:
+        """Pick this space's weightings from the vectorizer's. They interleave, so frequent terms stay first."""
         stride = len(self.weightings)
 
         def columns(place: int) -> Column:
@@ -54,4 +58,4 @@ class TermSpace:
             "indices": F.concat(*map(columns, range(stride))),
             "weights": F.concat(*self.weightings).cast("array<float>"),
         }
-        return self.vectorizer.vectors(documents, keys).withColumns(vector).drop("count", "tfidf")
+        return vectors.withColumns(vector).drop("count", "tfidf")

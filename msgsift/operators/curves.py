@@ -1,5 +1,7 @@
 """Precision-recall curves of scored runs, average precision and threshold recommendations."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,14 +24,14 @@ def _class_counts() -> list[Column]:
     return [F.count_if(is_spam).alias("spam"), F.count_if(~is_spam).alias("ham")]
 
 
-def score_steps(scores: DataFrame) -> DataFrame:
+def score_steps(scores: DataFrame, max_run_rows: float = math.inf) -> DataFrame:
     """One row per run and distinct score, called `threshold`.
 
     `spam` and `ham` count the rows with that score, `spam_running` and `ham_running` those that score at
     least as high, and `spam_total` and `ham_total` all rows of the run.
     """
     counts = scores.groupBy("run_id", F.col("score").alias("threshold")).agg(*_class_counts(), F.lit(1).alias("point"))
-    steps = running_sums(counts, "run_id", F.desc("threshold"), ["spam", "ham", "point"])
+    steps = running_sums(counts, "run_id", F.desc("threshold"), ["spam", "ham", "point"], max_run_rows)
     return steps.withColumn("point_no", F.col("point_total") - F.col("point_running"))
 
 

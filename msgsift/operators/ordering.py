@@ -5,15 +5,17 @@ its own and shifted by the totals of the ranges before it. Spark draws range bor
 ranges are materialized: a recomputed partition must not see other borders.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from msgsift.runtime import materialize
 
 _ROW_IN_PARTITION_MASK = (1 << 33) - 1
+_SMALL_GROUP_ROWS = 50_000
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
@@ -32,24 +34,32 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> t
     return ranged.withColumn(name, start + F.col(name)).drop("_range"), starts[-1]
 
 
-def running_sums(frame: DataFrame, group: str, order: Column, amounts: Sequence[str]) -> DataFrame:
-    """Add `<amount>_running`, summed up to and including each row of its group, and `<amount>_total`."""
-    ranged = materialize(frame.repartitionByRange(group, order).withColumn("_range", F.spark_partition_id()))
+def running_sums(
+    frame: DataFrame, group: str, order: Column, amounts: Sequence[str], max_group_rows: float = math.inf
+) -> DataFrame:
+    """Add `<amount>_running`, summed up to and including each row of its group, and `<amount>_total`.
+
+    A caller who knows that every group is small can say so, and is spared the ranges.
+    """
+
+    def sums(kind: str, window: WindowSpec) -> dict[str, Column]:
+        return {f"{amount}_{kind}": F.zeroifnull(F.sum(amount).over(window)) for amount in amounts}
+
+    def so_far(*partition: str) -> dict[str, Column]:
+        return sums("running", Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
 
     whole_group = Window.partitionBy(group)
+    if max_group_rows <= _SMALL_GROUP_ROWS:
+        return frame.withColumns(so_far(group) | sums("total", whole_group))
+
+    ranged = materialize(frame.repartitionByRange(group, order).withColumn("_range", F.spark_partition_id()))
     earlier_ranges = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy(group, "_range")
         .agg(*(F.sum(amount).alias(amount) for amount in amounts))
-        .select(
-            group,
-            "_range",
-            *(F.zeroifnull(F.sum(amount).over(earlier_ranges)).alias(f"{amount}_running") for amount in amounts),
-            *(F.sum(amount).over(whole_group).alias(f"{amount}_total") for amount in amounts),
-        )
+        .withColumns(sums("running", earlier_ranges) | sums("total", whole_group))
+        .drop(*amounts)
     )
-
-    so_far = Window.partitionBy(group, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"{amount}_running": F.col(f"{amount}_running") + F.sum(amount).over(so_far) for amount in amounts}
+    running = {name: F.col(name) + within_range for name, within_range in so_far(group, "_range").items()}
     # The join and the window need the same partitioning, so together they shuffle the rows once.
     return ranged.join(offsets.hint("shuffle_hash"), [group, "_range"]).withColumns(running).drop("_range")

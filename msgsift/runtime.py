@@ -1,5 +1,6 @@
 """Execution helpers: the shared work folder, lineage cuts, partition counts and concurrent jobs."""
 
+import ctypes
 import math
 import tempfile
 import uuid
@@ -7,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
 
+from numpy.linalg import lapack_lite
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,16 +79,27 @@ def resize(stored: DataFrame, n_partitions: int) -> DataFrame:
     return stored.repartition(n_partitions) if grow else stored.coalesce(n_partitions)
 
 
+@contextmanager
+def _single_threaded_blas() -> Iterator[None]:
+    """OpenBLAS threads spin while they wait, which under concurrent callers burns most of a machine."""
+    set_threads = getattr(ctypes.CDLL(lapack_lite.__file__), "openblas_set_num_threads_local", lambda count: count)
+    before = set_threads(1)
+    try:
+        yield
+    finally:
+        set_threads(before)
+
+
 def run_concurrently(spark: SparkSession, work: Callable, items: Iterable, at_once: int) -> list:
     """Apply `work`, which starts Spark jobs, to several items at once. A failure cancels those waiting."""
     items = list(items)
     if at_once <= 1 or len(items) <= 1:
         return [work(item) for item in items]
-    pool = ThreadPoolExecutor(at_once)
-    try:
+    with _single_threaded_blas(), ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        for future in as_completed(futures):
-            future.result()
-        return [future.result() for future in futures]
-    finally:
-        pool.shutdown(cancel_futures=True)
+        try:
+            for future in as_completed(futures):
+                future.result()
+        finally:
+            pool.shutdown(cancel_futures=True)
+    return [future.result() for future in futures]

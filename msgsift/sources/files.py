@@ -13,7 +13,7 @@ _POINTER = "_CURRENT"
 
 def _locate(spark: SparkSession, path: str):
     """The file system and Hadoop path of a location. Local files get no checksums, so they can be edited."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     if system.getUri().getScheme() == "file":
         system = system.getRawFileSystem()

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from msgsift.models.loadings import HEAD_SETTING
+from msgsift.models.passes import COLLECT_SETTING
 from msgsift.operators.joins import BROADCAST_SETTING
 from tests import odd_rows
 from tests.support import Tables, session_settings
@@ -46,8 +47,14 @@ def tables(request, data_root, tmp_path_factory) -> Tables:
 @pytest.fixture
 def little_room(spark):
     """Limits so low that small tables take the ways meant for tables too large to broadcast."""
-    limits = {BROADCAST_SETTING: 2_000, HEAD_SETTING: 40, "spark.sql.execution.arrow.maxRecordsPerBatch": 700}
-    with session_settings(spark, limits | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    limits = {
+        BROADCAST_SETTING: 2_000,
+        COLLECT_SETTING: 0,
+        HEAD_SETTING: 40,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 700,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, limits):
         yield
 
 

@@ -59,7 +59,7 @@ def test_nothing_is_learned_from_the_test_side(spark, tables):
     text = F.when(F.col("split") == "test", "WIN!!! 99999 " * 500).otherwise(F.col("text"))
     altered = fitting.fit_run(messages.join(original.select("msg_id", "split"), KEY).withColumn("text", text), KEY, config).scores
     before, after = (matrix_of(scores.where("split = 'train'"), "msg_id", "score") for scores in (original, altered))
-    assert after == pytest.approx(before, abs=1e-3)
+    assert after == pytest.approx(before, abs=1e-5)
 
 
 @pytest.mark.parametrize(
