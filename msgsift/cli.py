@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from msgsift.config import RunConfig
 from msgsift.jobs import evaluation, light_model, reporting, sweep, training
 from msgsift.jobs.artifacts import RunFolder
-from msgsift.jobs.ingest import RECORD_KEY, read_training_records
+from msgsift.jobs.ingest import RECORD_KEY, read_records
 from msgsift.jobs.inspection import inspect_and_clean, read_raw_corpus
 from msgsift.sources import files
 
@@ -41,7 +41,7 @@ def _run_settings(spark: SparkSession, options: argparse.Namespace) -> tuple[Run
 
 
 def _records(spark: SparkSession, config: RunConfig) -> tuple:
-    return read_training_records(spark, config.data_path, config.output_dir), RECORD_KEY, config
+    return read_records(spark, config.data_path, config.output_dir), RECORD_KEY, config
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> object:
@@ -77,7 +77,8 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> object:
 
 def _inspect(spark: SparkSession, options: argparse.Namespace) -> object:
     """Report on a raw five-column corpus, and write its model table."""
-    return {"n_messages": inspect_and_clean(read_raw_corpus(spark, options.corpus), options.output).count()}
+    raw = read_raw_corpus(spark, options.corpus, options.output)
+    return {"n_messages": inspect_and_clean(raw, options.output).count()}
 
 
 def _boxplots(spark: SparkSession, options: argparse.Namespace) -> object:

@@ -12,7 +12,6 @@ from pyspark.sql.types import StringType
 
 from msgsift.functions import patterns
 
-_AMPERSAND_OR_NON_ASCII = r"[^\x00-\x25\x27-\x7f]"
 _LONG_DECIMAL_ENTITY = re.compile(r"(?<=&#)[0-9]{8,}")
 
 
@@ -43,7 +42,8 @@ def repair(text: Column | str) -> Column:
     text = mended = or_empty(text)
     for broken in patterns.BROKEN_POUND_SIGNS:
         mended = F.replace(mended, F.lit(broken), F.lit("£"))
-    return F.coalesce(_decode_and_fold(F.when(text.rlike(_AMPERSAND_OR_NON_ASCII), mended)), text)
+    may_change = text.contains("&") | (F.length(text) < F.octet_length(text))
+    return F.coalesce(_decode_and_fold(F.when(may_change, mended)), text)
 
 
 def collapse_spaces(text: Column | str) -> Column:

@@ -9,15 +9,16 @@ message of any length is matched without deep recursion.
 # This one is a digit, and so already a member of the classes that list it.
 _WIDE_DIGIT = "\N{MATHEMATICAL BOLD DIGIT ZERO}"
 
-# Unicode White_Space, and the four information separators U+001C to U+001F.
-SPACE_CHARS = r"\x1c-\x20\t-\r\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
-WORD_CHARS = rf"\p{{L}}\p{{N}}_{_WIDE_DIGIT}"
+# Unicode White_Space, and the four information separators U+001C to U+001F. Java tests single Latin-1
+# characters all at once but ranges one by one, so there are no ranges here.
+SPACE_CHARS = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}"
+WORD_CHARS = r"\p{L}\p{N}_"
 
 SPACE = f"[{SPACE_CHARS}]"
 NON_SPACE = f"[^{SPACE_CHARS}]"
 WORD = f"[{WORD_CHARS}]"
 NON_WORD = f"[^{WORD_CHARS}]"
-WORD_START = f"(?<!{WORD})"
+WORD_START = f"(?<![{WORD_CHARS}{_WIDE_DIGIT}])"
 WORD_END = f"(?!{WORD})"
 DIGIT = r"\p{Nd}"
 NUMBER_START = f"(?={DIGIT}){WORD_START}"

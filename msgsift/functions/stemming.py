@@ -1,10 +1,5 @@
 """Word stems by M. F. Porter, "An algorithm for suffix stripping", Program 14(3), 1980, as published."""
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
 # Suffixes and their replacements, step by step as the paper lists them.
 _STEP_1A = {"sses": "ss", "ies": "i", "ss": "ss", "s": ""}
 _STEP_2 = {
@@ -69,12 +64,3 @@ def stem(word: str) -> str:
     if word.endswith("e") and _measure(word[:-1]) > (1 if _ends_short(word[:-1]) else 0):
         word = word[:-1]
     return word[:-1] if word.endswith("ll") and _measure(word) > 1 else word
-
-
-@F.arrow_udf(StringType())
-def join_stems(token_lists: pa.Array) -> pa.Array:
-    """Stem each list of tokens and join it by spaces. Each distinct token of a batch is stemmed once."""
-    tokens = token_lists.flatten().dictionary_encode()
-    stems = pa.array([stem(token) for token in tokens.dictionary.to_pylist()], pa.string())
-    offsets = pc.subtract(token_lists.offsets, token_lists.offsets[0])
-    return pc.binary_join(pa.ListArray.from_arrays(offsets, stems.take(tokens.indices)), " ")

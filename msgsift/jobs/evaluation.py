@@ -11,7 +11,7 @@ from msgsift.config import CONFUSION_COUNTS, LOGISTIC, METRICS, MODEL_NAMES, TRE
 from msgsift.functions.measures import DECISION_BOUNDARY
 from msgsift.jobs.artifacts import RunFolder
 from msgsift.jobs.fitting import ModelInputs, Run, for_each_run
-from msgsift.jobs.ingest import RECORD_KEY, read_training_records
+from msgsift.jobs.ingest import RECORD_KEY, read_records
 from msgsift.operators import curves, metrics
 from msgsift.sources.sinks import write_per_run
 
@@ -103,7 +103,7 @@ def benchmark_vectorizers(
 
 def evaluate(spark: SparkSession, config: RunConfig, lemma_forms: DataFrame | None = None) -> dict:
     """Evaluate a configuration on the uploads at its `data_path`, with reports, comparison and benchmark."""
-    records = read_training_records(spark, config.data_path, config.output_dir)
+    records = read_records(spark, config.data_path, config.output_dir)
     models = _rival_models(config)
     evaluated, *rivals = _evaluate_among(records, RECORD_KEY, config, models + _rival_vectorizers(config), lemma_forms)
     folder = RunFolder(spark, config.output_dir)

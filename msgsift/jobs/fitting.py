@@ -17,7 +17,8 @@ from msgsift.models.term_space import TermSpace, sized_for_passes
 from msgsift.operators import curves
 from msgsift.operators.corpus import labelled
 from msgsift.operators.features import fit_scales
-from msgsift.operators.preprocessing import LEMMA_MODES, add_clean_columns, check_modes
+from msgsift.operators.morphology import LEMMA_MODES, check_modes
+from msgsift.operators.preprocessing import add_clean_columns
 from msgsift.operators.split import TEST, TRAIN, Split, side, stratified_split
 from msgsift.operators.vectorize import WEIGHTINGS
 from msgsift.runtime import cached, materialize, run_concurrently
@@ -134,8 +135,7 @@ def for_each_run(
     """
     check_inputs(messages, keys, configs, lemma_forms)
     cleaned = add_clean_columns(labelled(messages)).select(*keys, "text", "target", "clean_ph")
-    modes = {config.preprocessing_mode for config in configs}
-    if len(modes) > 1 or modes & set(LEMMA_MODES):
+    if len({config.preprocessing_mode for config in configs}) > 1:
         cleaned = materialize(cleaned)
 
     def prepare(runs: _Branch) -> dict:

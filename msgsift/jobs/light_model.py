@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from msgsift.config import RunConfig
 from msgsift.jobs.fitting import Run, fit_inputs
-from msgsift.jobs.ingest import RECORD_KEY, read_training_records
+from msgsift.jobs.ingest import RECORD_KEY, read_records
 from msgsift.models.classifier import SpamModel
 from msgsift.models.term_space import TermSpace, sized_for_passes
 from msgsift.operators import metrics
@@ -32,7 +32,7 @@ class LightReport(NamedTuple):
 
 
 def _split_records(spark: SparkSession, data_path: str, model_path: str) -> Split:
-    records = read_training_records(spark, data_path, model_path, TEXT_AND_LABEL)
+    records = read_records(spark, data_path, model_path, TEXT_AND_LABEL)
     complete = materialize(records.dropna().withColumnRenamed("label", "target"))
     return stratified_split(sized_for_passes(complete), RECORD_KEY)
 

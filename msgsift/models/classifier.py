@@ -20,7 +20,8 @@ from msgsift.models.matrices import from_lists, sigmoid
 from msgsift.models.svd import Components
 from msgsift.models.term_space import TermSpace
 from msgsift.operators.features import add_signals
-from msgsift.operators.preprocessing import add_clean_columns, reduce_words
+from msgsift.operators.morphology import reduce_words
+from msgsift.operators.preprocessing import add_clean_columns
 from msgsift.operators.vectorize import Vectorizer
 from msgsift.sources import files
 from msgsift.sources.tables import require_columns

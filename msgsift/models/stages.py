@@ -16,7 +16,8 @@ from msgsift.models.classifier import Featurizer
 from msgsift.models.svd import fit_components
 from msgsift.models.term_space import TermSpace, sized_for_passes
 from msgsift.operators.features import add_signals
-from msgsift.operators.preprocessing import add_clean_columns, reduce_words
+from msgsift.operators.morphology import reduce_words
+from msgsift.operators.preprocessing import add_clean_columns
 from msgsift.operators.vectorize import WEIGHTINGS
 from msgsift.runtime import cached, materialize
 

@@ -34,13 +34,14 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to a table with one row per key.
-
-    A table too large to broadcast is repeated once per salt, and the rows of each key are dealt over the
-    salts by their `spread_by` columns.
-    """
+    """Join `rows` to a table with one row per key: by broadcast if it fits, or else salted."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
+    return join_salted(rows, table, on, spread_by, how)
+
+
+def join_salted(rows: DataFrame, table: DataFrame, on: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+    """Repeat the table once per salt, and deal each key's rows over the salts by their `spread_by` columns."""
     n_salts = min(256, rows.sparkSession.sparkContext.defaultParallelism)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(n_salts)))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))

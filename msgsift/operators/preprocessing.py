@@ -1,20 +1,9 @@
-"""Cleaned text columns, in the four preprocessing modes."""
-
-from collections.abc import Collection, Sequence
+"""Cleaned text columns. These are plain projections, so they work on streams too."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from msgsift.config import PREPROCESSING_MODES, require_known
 from msgsift.functions.cleaning import collapse_spaces, insert_placeholders, repair, split_letters_from_digits
-from msgsift.functions.patterns import MORPHOLOGY_TOKEN
-from msgsift.functions.stemming import join_stems
-from msgsift.operators.joins import join_lookup
-from msgsift.runtime import partition_by_key
-
-CLEAN_COLUMNS = ("clean", "clean_ph")
-LEMMA_MODES = ("lemmatize", "lemma_then_stem")
-STEM_MODES = ("stem", "lemma_then_stem")
 
 
 def _with_cleaned(messages: DataFrame, repaired: Column, plain: str, tagged: str) -> DataFrame:
@@ -25,86 +14,9 @@ def _with_cleaned(messages: DataFrame, repaired: Column, plain: str, tagged: str
 
 def add_clean_columns(messages: DataFrame, text_col: str = "text") -> DataFrame:
     """Add `clean`, the repaired text, and `clean_ph`, the same with placeholders."""
-    return _with_cleaned(messages, repair(text_col), *CLEAN_COLUMNS)
+    return _with_cleaned(messages, repair(text_col), "clean", "clean_ph")
 
 
 def add_split_clean_columns(messages: DataFrame, text_col: str = "text") -> DataFrame:
     """Add `text_clean` and `text_clean_ph`: like `add_clean_columns`, with letters and digits pulled apart."""
     return _with_cleaned(messages, split_letters_from_digits(repair(text_col)), "text_clean", "text_clean_ph")
-
-
-def check_modes(modes: Collection[str], lemma_forms: DataFrame | None) -> None:
-    require_known("preprocessing mode", modes, PREPROCESSING_MODES)
-    if lemma_forms is None and set(modes) & set(LEMMA_MODES):
-        raise ValueError("The lemma modes need a dictionary with the columns form and lemma")
-
-
-def lemma_dictionary(lemma_forms: DataFrame) -> DataFrame:
-    """One `lemma` per `form`: the shortest, then the least. Forms that are their own lemma are left out."""
-    best = F.min(F.struct(F.length("lemma"), "lemma"))["lemma"]
-    return lemma_forms.groupBy("form").agg(best.alias("lemma")).where("form <> lemma")
-
-
-def _tokens(text: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(MORPHOLOGY_TOKEN), 0)
-
-
-def _is_word(token: Column) -> Column:
-    """Neither a tag nor free of letters."""
-    return token.rlike("^[0-9']*+[A-Za-z]")
-
-
-def _with_lemmas(cleaned: DataFrame, keys: Sequence[str], columns: Sequence[str], lemma_forms: DataFrame) -> DataFrame:
-    """Add `_lemmas`, a map of just the dictionary entries that the message's own words need."""
-    cleaned = partition_by_key(cleaned, keys)
-    tokens = cleaned.select(*keys, F.explode(F.array_distinct(F.concat(*map(_tokens, columns)))).alias("token"))
-    found = join_lookup(tokens.withColumn("form", F.lower("token")), lemma_dictionary(lemma_forms), "form", keys)
-    lemmas = found.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("token", "lemma"))).alias("_lemmas"))
-    return cleaned.join(lemmas.hint("merge"), list(keys), "left")
-
-
-def _reduced(text: str, mode: str) -> Column:
-    def base_form(token: Column) -> Column:
-        word = F.lower(token)
-        if mode in LEMMA_MODES:
-            lemma = F.try_element_at("_lemmas", token)
-            word = F.coalesce(F.lower(lemma) if mode in STEM_MODES else lemma, word)
-        return F.when(_is_word(token), word).otherwise(token)
-
-    if mode == "none":
-        return F.col(text)
-    tokens = F.transform(_tokens(text), base_form)
-    return collapse_spaces(join_stems(tokens) if mode in STEM_MODES else F.array_join(tokens, " "))
-
-
-def variants(
-    cleaned: DataFrame,
-    keys: Sequence[str],
-    modes: Sequence[str] = PREPROCESSING_MODES,
-    lemma_forms: DataFrame | None = None,
-    columns: Sequence[str] = CLEAN_COLUMNS,
-) -> DataFrame:
-    """One row per message and `preprocessing_mode`, with the words of `columns` reduced as the mode says.
-
-    The lemma modes need `lemma_forms` and read `cleaned` twice, so materialize it for them.
-    """
-    check_modes(modes, lemma_forms)
-    if set(modes) & set(LEMMA_MODES):
-        cleaned = _with_lemmas(cleaned, keys, columns, lemma_forms)
-    per_mode = [
-        F.struct(F.lit(mode).alias("preprocessing_mode"), *(_reduced(name, mode).alias(name) for name in columns))
-        for mode in modes
-    ]
-    carried = [name for name in cleaned.columns if name not in (*columns, "_lemmas")]
-    return cleaned.select(*carried, F.inline(F.array(*per_mode)))
-
-
-def reduce_words(
-    cleaned: DataFrame,
-    keys: Sequence[str],
-    mode: str,
-    lemma_forms: DataFrame | None = None,
-    columns: Sequence[str] = CLEAN_COLUMNS,
-) -> DataFrame:
-    """A single one of the `variants`, with the columns of the input."""
-    return variants(cleaned, keys, [mode], lemma_forms, columns).select(cleaned.columns)

@@ -12,7 +12,7 @@ from msgsift.jobs import evaluation, inspection, light_model, sweep, training, w
 from msgsift.jobs.evaluation import HEADLINE_METRICS, TEST_COUNTS
 from msgsift.operators import corpus
 from msgsift.operators.leaderboard import GRID_AXES
-from msgsift.operators.preprocessing import LEMMA_MODES
+from msgsift.operators.morphology import LEMMA_MODES
 from msgsift.plans.inputs import MESSAGE_KEY, corpus_documents, corpus_messages
 from msgsift.runtime import output_folder, shared_folder
 from msgsift.sources import files

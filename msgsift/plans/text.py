@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from msgsift.config import PREPROCESSING_MODES, require_known
+from msgsift.config import PREPROCESSING_MODES
 from msgsift.functions import cleaning
-from msgsift.operators import corpus, preprocessing
+from msgsift.operators import corpus, morphology, preprocessing
 from msgsift.plans.inputs import MESSAGE_KEY, corpus_messages
-from msgsift.runtime import materialize, output_folder, spread
+from msgsift.runtime import output_folder, spread
 from msgsift.sources.sinks import publish_table
 from msgsift.sources.tables import read_table
 
@@ -36,21 +36,20 @@ def clean_columns_split_alnum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lemmatized_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned texts with every word replaced by its dictionary lemma."""
-    cleaned = materialize(clean_columns(spark, data_dir))
-    return preprocessing.reduce_words(cleaned, MESSAGE_KEY, "lemmatize", read_table(spark, data_dir, "lemma_forms"))
+    lemma_forms = read_table(spark, data_dir, "lemma_forms")
+    return morphology.reduce_words(clean_columns(spark, data_dir), MESSAGE_KEY, "lemmatize", lemma_forms)
 
 
 def stemmed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned texts with every word reduced to its stem."""
-    return preprocessing.reduce_words(clean_columns(spark, data_dir), MESSAGE_KEY, "stem")
+    return morphology.reduce_words(clean_columns(spark, data_dir), MESSAGE_KEY, "stem")
 
 
 def preprocessing_variants(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, modes: Sequence[str] = PREPROCESSING_MODES
 ) -> DataFrame:
     """Write the corpus in every preprocessing mode, partitioned so that a run reads only its own."""
-    require_known("preprocessing mode", modes, PREPROCESSING_MODES)
-    cleaned = materialize(preprocessing.add_clean_columns(corpus_messages(spark, data_dir)).drop("text"))
-    variants = preprocessing.variants(cleaned, MESSAGE_KEY, modes, read_table(spark, data_dir, "lemma_forms"))
+    cleaned = preprocessing.add_clean_columns(corpus_messages(spark, data_dir)).drop("text")
+    variants = morphology.variants(cleaned, MESSAGE_KEY, modes, read_table(spark, data_dir, "lemma_forms"))
     table = variants.select("msg_id", "preprocessing_mode", "target", "clean", "clean_ph")
     return publish_table(table, f"{output_folder(spark, output_dir)}/variants", ["preprocessing_mode"])

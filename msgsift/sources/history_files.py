@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from msgsift.config import CONFUSION_COUNTS, METRICS, settings_hash
+from msgsift.sources.tables import is_table
 
 HISTORY_FILE = "metrics.json"
 NESTED, LEGACY, UNREADABLE = "nested", "legacy", "unreadable"
@@ -96,7 +97,7 @@ def completed_entry(entry: dict, key: str, now: str) -> dict:
 
 def read_history_files(spark: SparkSession, location: str) -> DataFrame:
     """`output_dir, content` from a Parquet table of histories, or from all history files under a folder."""
-    if location.rstrip("/").endswith(".parquet"):
+    if is_table(location):
         return spark.read.parquet(location).select("output_dir", "content")
     found = spark.read.load(location, "binaryFile", recursiveFileLookup=True, pathGlobFilter=HISTORY_FILE)
     return found.select(

@@ -32,6 +32,11 @@ SCHEMAS = {
 }
 
 
+def is_table(path: str) -> bool:
+    """Jobs that take either a Parquet table or plain files tell them apart by name."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open a standard table and check that it has its columns.
 

@@ -1,5 +1,8 @@
 """CSV uploads. The broken files here are made up."""
 
+import pytest
+
+from msgsift.jobs.ingest import read_records
 from msgsift.plans import corpus, streams
 from msgsift.sources import csv_files
 from msgsift.sources.sinks import read_published
@@ -73,3 +76,15 @@ def test_folder_of_files_in_another_encoding_with_a_broken_one(spark, tmp_path):
     (tmp_path / "broken.csv").write_bytes(b'v1,v2\nham,"never closed \xff\nham,"x"y"\n')
     records = csv_files.records(csv_files.read_uploads(spark, str(tmp_path)), encoding="UTF-8")
     assert [row.text for row in records.collect() if row.target == "spam"] == ["£5, café"]
+
+
+@pytest.mark.parametrize("upload_limit", [10, 10_000])
+def test_a_file_reads_the_same_as_an_export_and_as_an_upload(spark, tmp_path, monkeypatch, upload_limit):
+    monkeypatch.setattr(csv_files, "MAX_UPLOAD_BYTES", upload_limit)
+    (tmp_path / "good.csv").write_bytes(b'v1,v2,,,\nspam,"\xa35, ""now""\n\\",,,\n\nham,""\n,  x \n')
+    records = sorted(read_records(spark, f"{tmp_path}/good.csv", f"{tmp_path}/out").collect())
+    assert [row[1:] for row in records] == [(1, '£5, "now"\n\\', "spam"), (2, None, "ham"), (3, "  x ", None)]
+
+    (tmp_path / "wrong.csv").write_text("v1,body\nham,hello\n")
+    with pytest.raises(ValueError, match="wrong.csv lacks required columns: text"):
+        read_records(spark, f"{tmp_path}/wrong.csv", f"{tmp_path}/out")

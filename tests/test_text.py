@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from msgsift.functions.stemming import stem
-from msgsift.operators.preprocessing import add_clean_columns, add_split_clean_columns, reduce_words
+from msgsift.operators.morphology import reduce_words
+from msgsift.operators.preprocessing import add_clean_columns, add_split_clean_columns
 from msgsift.plans import corpus, text
 from msgsift.sources.sinks import read_published
 from tests import brute_force, odd_rows
