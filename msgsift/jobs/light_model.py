@@ -19,6 +19,7 @@ from msgsift.runtime import cached, materialize
 from msgsift.sources import files
 from msgsift.sources.csv_files import TEXT_AND_LABEL
 from msgsift.sources.sinks import publish_table
+from msgsift.sources.tables import small_table
 
 N_COMPONENTS = 100
 _MODEL_PARAMS = {"max_iter": 1000, "class_weight": None}
@@ -47,7 +48,8 @@ def train(
     """Fit the model, and save it with the sizes of its split. The default stop words are MLlib's English ones."""
     config = RunConfig(data_path, model_path, svd_components=n_components, model_params=_MODEL_PARAMS)
     if stop_words is None:
-        stop_words = spark.createDataFrame(StopWordsRemover.loadDefaultStopWords("english"), "string").toDF("word")
+        english = StopWordsRemover.loadDefaultStopWords("english")
+        stop_words = small_table(spark, ({"word": word} for word in english), "word string")
     split = _split_records(spark, data_path, model_path)
     terms = TermSpace.fit(split.train, "text", ["unigram"], 1, stop_words)
     with cached(terms.vectorizer.vectors(split.rows, RECORD_KEY)) as vectors:
@@ -66,7 +68,8 @@ def evaluate(spark: SparkSession, data_path: str, model_path: str, free_messages
 
     test = materialize(scored(_split_records(spark, data_path, model_path).test, RECORD_KEY))
     as_run = test.withColumn("run_id", F.lit(0))
-    free = spark.createDataFrame(list(enumerate(free_messages)), "message_no int, text string")
+    numbered = ({"message_no": number, "text": text} for number, text in enumerate(free_messages))
+    free = small_table(spark, numbered, "message_no int, text string")
     report = LightReport(
         metrics.classification_report(as_run).drop("run_id"),
         metrics.confusion_matrix(as_run).drop("run_id"),

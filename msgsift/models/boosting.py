@@ -24,7 +24,7 @@ from msgsift.config import HAM, SPAM
 from msgsift.models.logistic import require_both_classes
 from msgsift.models.matrices import from_lists, scramble, sigmoid
 from msgsift.models.passes import sum_over_partitions
-from msgsift.models.trees import BinnedShard, Tree
+from msgsift.models.trees import BinnedShard, Tree, find_leaves
 from msgsift.operators.split import label_index
 from msgsift.runtime import cached, partition_count
 
@@ -58,8 +58,11 @@ class BoostedTrees:
     trees: tuple[Tree, ...] = ()
 
     def margins(self, features: np.ndarray) -> np.ndarray:
-        features = features.astype(np.float32, copy=False)
-        return sum((tree.value[tree.leaves(features)] for tree in self.trees), np.full(len(features), self.prior))
+        margins = np.full(len(features), self.prior)
+        if self.trees:
+            for tree, leaves in zip(self.trees, find_leaves(self.trees, features.astype(np.float32, copy=False))):
+                margins += tree.value.take(leaves)
+        return margins
 
     def to_json(self) -> dict:
         return {"prior": self.prior, "trees": [[part.tolist() for part in tree] for tree in self.trees]}
@@ -84,9 +87,8 @@ class _Shard:
         scores = sigmoid(self.margins)
         return np.stack([scores - self.labels, scores * (1 - scores)]) * drawn
 
-    def step(self, tree: Tree, derivatives: np.ndarray, rate: float) -> np.ndarray:
+    def step(self, tree: Tree, leaves: np.ndarray, derivatives: np.ndarray, rate: float) -> np.ndarray:
         """Move the margins by this shard's own Newton step per leaf, and return its sums per node."""
-        leaves = tree.leaves(self.features)
         sums = np.stack([np.bincount(leaves, values, len(tree.value)) for values in derivatives])
         self.margins += _leaf_values(sums, rate, self.params)[leaves]
         return sums
@@ -110,7 +112,7 @@ def _propose(
             usable = chance.permutation(n_features) < params.colsample_bytree * n_features
             rows = np.flatnonzero(derivatives[0])
             tree = binned.grow(rows, usable, derivatives, params.max_depth, params.reg_lambda, params.min_child_weight)
-            shard.step(tree, derivatives, params.learning_rate * len(proposers))
+            shard.step(tree, find_leaves([tree], shard.features)[0], derivatives, params.learning_rate * len(proposers))
             yield pa.record_batch({"tree_no": [tree_no]} | {name: [part] for name, part in tree._asdict().items()})
 
     schema = "tree_no bigint, feature array<bigint>, cut array<double>, child array<bigint>, value array<double>"
@@ -120,8 +122,10 @@ def _propose(
 
 def _fit_leaves(shards: DataFrame, trees: list[Tree], model: BoostedTrees, params: BoostingParams) -> list[Tree]:
     def sums_per_node(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        shard, numbered = _Shard(list(batches), model, params), enumerate(trees, len(model.trees))
-        return np.hstack([shard.step(tree, shard.derivatives(number), params.learning_rate) for number, tree in numbered])
+        shard, sums = _Shard(list(batches), model, params), []
+        for tree_no, (tree, leaves) in enumerate(zip(trees, find_leaves(trees, shard.features)), len(model.trees)):
+            sums.append(shard.step(tree, leaves, shard.derivatives(tree_no), params.learning_rate))
+        return np.hstack(sums)
 
     ends = np.cumsum([len(tree.value) for tree in trees])
     sums = sum_over_partitions(shards, 2 * ends[-1], sums_per_node).reshape(2, -1)

@@ -1,10 +1,12 @@
 """One regression tree on gradients and hessians: the step of boosting that a task does on its shard."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 N_BINS = 32
+_DESCENTS_AT_ONCE = 8_192
 
 
 class Tree(NamedTuple):
@@ -18,13 +20,20 @@ class Tree(NamedTuple):
     child: np.ndarray
     value: np.ndarray
 
-    def leaves(self, features: np.ndarray) -> np.ndarray:
-        """The leaf that each row ends in."""
-        cells, row_starts = features.ravel(), np.arange(len(features)) * features.shape[1]
-        nodes = np.zeros(len(features), np.intp)
-        while np.isfinite(cuts := self.cut[nodes]).any():
-            nodes = self.child[nodes] + (cells[row_starts + self.feature[nodes]] > cuts)
-        return nodes
+
+def find_leaves(trees: Sequence[Tree], features: np.ndarray) -> np.ndarray:
+    """The leaf that each row ends in, as [tree, row]. A few rows at a time descend all trees together."""
+    roots = np.cumsum([0, *(len(tree.child) for tree in trees[:-1])])
+    feature, cut = np.hstack([tree.feature for tree in trees]), np.hstack([tree.cut for tree in trees])
+    child = np.hstack([tree.child + root for tree, root in zip(trees, roots)])
+    leaves, step = np.empty((len(trees), len(features)), np.int32), max(1, _DESCENTS_AT_ONCE // len(trees))
+    for start in range(0, len(features), step):
+        some = features[start : start + step]
+        nodes, row_starts = roots[None, :], np.arange(0, some.size, some.shape[1])[:, None]
+        while (cuts := cut.take(nodes)).min() < np.inf:
+            nodes = child.take(nodes) + (some.take(row_starts + feature.take(nodes)) > cuts)
+        leaves[:, start : start + step] = (nodes - roots).T
+    return leaves
 
 
 class BinnedShard:

@@ -16,7 +16,7 @@ from msgsift.operators.morphology import LEMMA_MODES
 from msgsift.plans.inputs import MESSAGE_KEY, corpus_documents, corpus_messages
 from msgsift.runtime import output_folder, shared_folder
 from msgsift.sources import files
-from msgsift.sources.tables import read_table
+from msgsift.sources.tables import read_table, small_table
 
 _RECOMMENDED = tuple(f"recommended_{name}" for name in ("threshold", "precision", "recall", "f1"))
 _RECALL_AND_F1 = ("spam_recall", "spam_f1", "weighted_f1")
@@ -29,8 +29,7 @@ _TYPES = {
 
 
 def _result(spark: SparkSession, rows: Sequence[dict], *columns: str) -> DataFrame:
-    schema = ", ".join(f"{name} {_TYPES.get(name, 'string')}" for name in columns)
-    return spark.createDataFrame([[row.get(name) for name in columns] for row in rows], schema)
+    return small_table(spark, rows, ", ".join(f"{name} {_TYPES.get(name, 'string')}" for name in columns))
 
 
 def _standing_folder(spark: SparkSession, job: str, data_path: str) -> str:

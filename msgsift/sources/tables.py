@@ -2,7 +2,9 @@
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _SETTINGS = """
@@ -51,3 +53,9 @@ def require_columns(frame: DataFrame, names: Iterable[str], what: str = "The inp
     if missing:
         raise ValueError(f"{what} lacks required columns: {', '.join(missing)}")
     return frame
+
+
+def small_table(spark: SparkSession, rows: Iterable[dict], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow makes it a plain local relation that starts no workers."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
