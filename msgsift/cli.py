@@ -103,7 +103,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def command(job, *paths: str) -> argparse.ArgumentParser:
-        of_job = commands.add_parser(job.__name__.strip("_").replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        name = job.__name__.strip("_").replace("_", "-")
+        of_job = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         of_job.set_defaults(job=job)
         for path in paths:
             of_job.add_argument(path)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgsift.config import CONFUSION_COUNTS, LABELS, METRICS, RunConfig
+from msgsift.limits import CONCURRENT_RUNS
 from msgsift.models.classifier import Featurizer, SpamModel, add_scores, as_documents, fit_classifier
 from msgsift.models.svd import fit_components
 from msgsift.models.term_space import TermSpace, sized_for_passes
@@ -24,9 +25,6 @@ from msgsift.operators.vectorize import WEIGHTINGS
 from msgsift.runtime import cached, materialize, run_concurrently
 from msgsift.sources.tables import require_columns
 
-CONCURRENCY_SETTING = "spark.msgsift.concurrentRuns"
-DEFAULT_CONCURRENT_RUNS = 8
-
 
 @dataclass
 class Run:
@@ -85,7 +83,8 @@ class ModelInputs(Split):
 def fit_inputs(vectors: Split, terms: TermSpace, config: RunConfig, **preparation) -> ModelInputs:
     """From cached vectors: fit latent components on the train side, and materialize both sides' features."""
     term_rows, keys = terms.weigh(vectors.rows), vectors.keys
-    components = fit_components(side(term_rows, TRAIN), keys, terms.n_columns, config.svd_components, config.random_state)
+    train = side(term_rows, TRAIN)
+    components = fit_components(train, keys, terms.n_columns, config.svd_components, config.random_state)
     featurizer = Featurizer(terms, components, **preparation)
     rows = materialize(featurizer.assemble(term_rows, keys))
     components.directions.release()
@@ -150,18 +149,26 @@ def for_each_run(
             return runs.fork(["vectorizer_mode", "svd_components"], proceed)
 
     def decompose(vectors: Split, terms: TermSpace, scales: list[float], runs: _Branch) -> dict:
-        mode, weighted = runs.shared.preprocessing_mode, replace(terms, weightings=WEIGHTINGS[runs.shared.vectorizer_mode])
-        dictionary = lemma_forms if mode in LEMMA_MODES else None
-        inputs = fit_inputs(vectors, weighted, runs.shared, preprocessing_mode=mode, scales=scales, lemma_forms=dictionary)
+        mode = runs.shared.preprocessing_mode
+        inputs = fit_inputs(
+            vectors,
+            replace(terms, weightings=WEIGHTINGS[runs.shared.vectorizer_mode]),
+            runs.shared,
+            preprocessing_mode=mode,
+            scales=scales,
+            lemma_forms=lemma_forms if mode in LEMMA_MODES else None,
+        )
         return runs.fork(["config_hash"], lambda same: {same.shared.config_hash: work(same.shared, inputs)})
 
     spark = messages.sparkSession
-    threads = int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENT_RUNS)))
-    results = _Branch(spark, configs, threads).fork(["preprocessing_mode"], prepare)
+    results = _Branch(spark, configs, CONCURRENT_RUNS.of(spark)).fork(["preprocessing_mode"], prepare)
     return [results[config.config_hash] for config in configs]
 
 
-def model_inputs(messages: DataFrame, keys: Sequence[str], config: RunConfig, lemma_forms: DataFrame | None = None) -> ModelInputs:
+def model_inputs(
+    messages: DataFrame, keys: Sequence[str], config: RunConfig, lemma_forms: DataFrame | None = None
+) -> ModelInputs:
+    """Split labelled messages, and give them the features of one configuration."""
     return for_each_run(messages, keys, [config], lambda _, inputs: inputs, lemma_forms)[0]
 
 

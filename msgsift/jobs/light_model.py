@@ -29,7 +29,7 @@ class LightReport(NamedTuple):
     classification_report: DataFrame
     confusion_matrix: DataFrame
     sample_predictions: DataFrame
-    free_messages: DataFrame | None
+    free_messages: DataFrame | None = None
 
 
 def _split_records(spark: SparkSession, data_path: str, model_path: str) -> Split:
@@ -68,13 +68,12 @@ def evaluate(spark: SparkSession, data_path: str, model_path: str, free_messages
 
     test = materialize(scored(_split_records(spark, data_path, model_path).test, RECORD_KEY))
     as_run = test.withColumn("run_id", F.lit(0))
-    numbered = ({"message_no": number, "text": text} for number, text in enumerate(free_messages))
-    free = small_table(spark, numbered, "message_no int, text string")
-    report = LightReport(
-        metrics.classification_report(as_run).drop("run_id"),
-        metrics.confusion_matrix(as_run).drop("run_id"),
-        test.drop("split").orderBy(*RECORD_KEY).limit(metrics.SAMPLE_SIZE),
-        scored(free, ["message_no"]) if free_messages else None,
-    )
-    tables = {name: table for name, table in report._asdict().items() if table is not None}
-    return report._replace(**{name: publish_table(table, f"{model_path}/reports/{name}") for name, table in tables.items()})
+    tables = {
+        "classification_report": metrics.classification_report(as_run).drop("run_id"),
+        "confusion_matrix": metrics.confusion_matrix(as_run).drop("run_id"),
+        "sample_predictions": test.drop("split").orderBy(*RECORD_KEY).limit(metrics.SAMPLE_SIZE),
+    }
+    if free_messages:
+        numbered = ({"message_no": number, "text": text} for number, text in enumerate(free_messages))
+        tables["free_messages"] = scored(small_table(spark, numbered, "message_no int, text string"), ["message_no"])
+    return LightReport(**{name: publish_table(table, f"{model_path}/reports/{name}") for name, table in tables.items()})

@@ -133,7 +133,9 @@ def _fit_leaves(shards: DataFrame, trees: list[Tree], model: BoostedTrees, param
     return [tree._replace(value=value) for tree, value in zip(trees, per_tree)]
 
 
-def fit_boosted_trees(train: DataFrame, keys: Sequence[str], class_sizes: Mapping[str, int], params: BoostingParams, seed: int) -> BoostedTrees:
+def fit_boosted_trees(
+    train: DataFrame, keys: Sequence[str], class_sizes: Mapping[str, int], params: BoostingParams, seed: int
+) -> BoostedTrees:
     """Fit on rows with a `target` and a `features` array. All draws follow from the seed and the `keys`."""
     require_both_classes(class_sizes)
     n_shards = partition_count(train.sparkSession, sum(class_sizes.values()), *SHARD_ROWS)

@@ -17,19 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
+from msgsift.limits import HEAD_BYTES
 from msgsift.models.matrices import SparseRows, gram, pack, to_lists, unpack
 from msgsift.models.passes import may_collect_partials, sum_over_partitions
 from msgsift.runtime import materialize
-
-HEAD_SETTING = "spark.msgsift.maxHeadTerms"
-DEFAULT_HEAD_TERMS = 1 << 17
+from msgsift.sources.tables import small_table
 
 _SCHEMA = "position bigint, vector binary"
-_ROWS_PER_BATCH = 8192
+_ROWS_PER_BATCH = 2_048
 
 
-def head_size(spark: SparkSession, n_terms: int) -> int:
-    return min(n_terms, int(spark.conf.get(HEAD_SETTING, str(DEFAULT_HEAD_TERMS))))
+def head_size(spark: SparkSession, n_terms: int, width: int) -> int:
+    """How many terms' loadings may be broadcast, at four bytes for each of `width` values."""
+    return min(n_terms, HEAD_BYTES.of(spark) // (4 * width))
 
 
 def _as_batches(positions: np.ndarray, matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -127,19 +127,21 @@ class Loadings:
         rows: DataFrame,
         keys: Sequence[str],
         shape: tuple[int, int],
+        n_head: int,
         contribution: Callable[[pa.RecordBatch, np.ndarray, SparseRows], tuple[np.ndarray, np.ndarray]],
     ) -> tuple["Loadings", np.ndarray]:
         """Add up products such as Aᵀ A W for the first `shape[0]` terms, in one pass over the cached rows A.
 
         `contribution` is given a batch, its A W and its Aᵀ. It returns `shape[1]` values per row of Aᵀ, and
-        a square of that width for sums that belong to no term. Each task adds up the head for its whole
-        partition, so a hot term is shuffled once per partition.
+        a square of that width for sums that belong to no term. Each task adds up the first `n_head` terms
+        for its whole partition, so a hot term is shuffled once per partition.
         """
         n_terms, width = shape
-        n_head, shared = head_size(self.spark, n_terms), self._shared_head
+        n_head, shared = min(n_head, n_terms), self._shared_head
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            head, touched, square = np.zeros((n_head, width), np.float32), np.zeros(n_head, bool), np.zeros((width, width))
+            head, touched = np.zeros((n_head, width), np.float32), np.zeros(n_head, bool)
+            square = np.zeros((width, width))
             for batch in batches:
                 positions, by_term = SparseRows.of(batch).first_columns(n_terms).transposed()
                 sums, overall = contribution(batch, _times_loadings(batch, shared.value), by_term)
@@ -148,7 +150,8 @@ class Loadings:
                 touched[positions[:border]] = True
                 square += overall
                 yield from _as_batches(positions[border:], sums[border:])
-            yield from _as_batches(np.flatnonzero(touched), head[touched])
+            for some in np.array_split(np.flatnonzero(touched), n_head // _ROWS_PER_BATCH + 1):
+                yield from _as_batches(some, head[some])
             yield from _as_batches(np.arange(-width, 0), square)
 
         sums = self._with_tail_share(rows, keys).mapInArrow(partial_sums, _SCHEMA)
@@ -191,7 +194,7 @@ class Loadings:
         if self.tail is None and other.tail is None:
             return Loadings(self.spark, head)
         left, right = (
-            (self.spark.createDataFrame([], _SCHEMA) if part.tail is None else part.tail).toDF("position", name)
+            (small_table(self.spark, [], _SCHEMA) if part.tail is None else part.tail).toDF("position", name)
             for name, part in parts.items()
         )
         vector = F.concat(*(F.coalesce(name, F.lit(bytes(4 * part.width))) for name, part in parts.items()))
@@ -206,5 +209,5 @@ class Loadings:
 
     @classmethod
     def from_table(cls, table: DataFrame, shape: tuple[int, int]) -> "Loadings":
-        n_head = head_size(table.sparkSession, shape[0])
+        n_head = head_size(table.sparkSession, *shape)
         return cls(table.sparkSession, _collect_head(table, n_head, shape[1])[0], _tail_of(table, n_head, shape[0]))

@@ -88,9 +88,11 @@ def _fit_by_newton(examples: DataFrame, n_features: int, params: LogisticParams)
         if objective > lowest:
             step /= 2
             continue
-        gradient, hessian = sums[1 : 1 + size] + penalty * trial, sums[1 + size :].reshape(size, size) + np.diag(penalty)
+        gradient = sums[1 : 1 + size] + penalty * trial
+        hessian = sums[1 + size :].reshape(size, size) + np.diag(penalty)
         solution, step, lowest = trial, -np.linalg.solve(hessian, gradient), objective
-        if -step @ gradient <= params.tol * objective:
+        # Near the minimum, the error that a Newton step leaves is about the square of its length.
+        if -step @ gradient <= params.tol * objective and np.abs(step).max() ** 2 <= params.tol:
             break
     solution = solution + step
     return LinearModel(solution[:-1], float(solution[-1]))
@@ -106,7 +108,9 @@ def _fit_by_mllib(examples: DataFrame, n_rows: int, params: LogisticParams) -> L
     return LinearModel(fitted.coefficients.toArray(), fitted.intercept)
 
 
-def fit_logistic(train: DataFrame, n_features: int, class_sizes: Mapping[str, int], params: LogisticParams) -> LinearModel:
+def fit_logistic(
+    train: DataFrame, n_features: int, class_sizes: Mapping[str, int], params: LogisticParams
+) -> LinearModel:
     """Fit on materialized rows with a `target` and a `features` array, which is not rescaled."""
     require_both_classes(class_sizes)
     examples = train.select("features", label_index().alias("label"), params.row_weight(class_sizes).alias("weight"))

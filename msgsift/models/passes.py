@@ -8,16 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from msgsift.limits import COLLECTED_BYTES
 from msgsift.models.matrices import from_lists, to_lists
 
-COLLECT_SETTING = "spark.msgsift.maxCollectedBytes"
-DEFAULT_COLLECTED_BYTES = 128 << 20
-
 
 def may_collect_partials(rows: DataFrame, bytes_per_partition: int) -> bool:
     """Whether one partial result per partition is little enough to skip the shuffle that would merge them."""
-    limit = int(rows.sparkSession.conf.get(COLLECT_SETTING, str(DEFAULT_COLLECTED_BYTES)))
-    return rows.rdd.getNumPartitions() * bytes_per_partition <= limit
+    return rows.rdd.getNumPartitions() * bytes_per_partition <= COLLECTED_BYTES.of(rows.sparkSession)
 
 
 def sum_over_partitions(

@@ -1,8 +1,8 @@
 """Truncated SVD of an uncentred term matrix, by randomized subspace iteration.
 
-The method is that of Halko, Martinsson and Tropp, "Finding structure with randomness", SIAM Review 53(2),
-2011, and takes three to five passes. MLlib's `computeSVD` takes a pass per Lanczos step, a thousand or more
-for 300 components, and keeps vectors as long as the vocabulary in one process; its `PCA` centres the data.
+The method is that of Halko, Martinsson and Tropp, "Finding structure with randomness" (2011), and takes three
+to five passes. MLlib's `computeSVD` takes a pass per Lanczos step, at least 600 for 300 components, and keeps
+as many vectors of the vocabulary's length in one process; its `PCA` centres the data.
 """
 
 import logging
@@ -95,14 +95,15 @@ def fit_components(
         return Components(np.zeros(1), Loadings(spark, np.zeros((0, 1), np.float32)))
 
     width = min(n_terms, count + max(count // 2, 30))
-    warm_up = [head_size(spark, min(n_terms, limit)) for limit in _WARM_UP_TERMS]
+    n_head = head_size(spark, n_terms, width)
+    warm_up = [min(n_head, limit) for limit in _WARM_UP_TERMS]
     rows = rows.select(*keys, "indices", "weights", F.xxhash64(F.lit(seed), *keys).alias("draw"))
     basis = Loadings(spark, np.random.default_rng(seed % 2**64).standard_normal((warm_up[0], width), np.float32))
     values = np.zeros(width)
     for number in range(_MAX_PASSES):
         warming_up = number < len(warm_up)
         shape = (warm_up[number] if warming_up else n_terms, width)
-        image, latent_gram = basis.sum_per_term(rows, keys, shape, partial(_power_step, width))
+        image, latent_gram = basis.sum_per_term(rows, keys, shape, n_head, partial(_power_step, width))
         basis.release()
         found, mixing = _ritz_pairs(latent_gram, image.gram())
         before, values = values, _resized(found, width)

@@ -62,7 +62,13 @@ class BinnedShard:
         return np.stack([sums.real, sums.imag])
 
     def grow(
-        self, rows: np.ndarray, usable: np.ndarray, derivatives: np.ndarray, depth: int, penalty: float, least_weight: float
+        self,
+        rows: np.ndarray,
+        usable: np.ndarray,
+        derivatives: np.ndarray,
+        depth: int,
+        penalty: float,
+        least_weight: float,
     ) -> Tree:
         """Split greedily on the `usable` features by second-order gain. The leaf values are left at 0."""
         nodes = [(0, np.inf, 0)]
@@ -82,7 +88,9 @@ class BinnedShard:
             nodes += [(0, np.inf, first), (0, np.inf, first + 1)]
             if levels > 1:
                 goes_right = self._slots[rows, feature] > bin_no * len(usable) + feature
-                small, large = sorted([(first, rows[~goes_right]), (first + 1, rows[goes_right])], key=lambda side: len(side[1]))
+                children = [(first, rows[~goes_right]), (first + 1, rows[goes_right])]
+                # Only the smaller child is counted; the other is what remains of the parent.
+                small, large = sorted(children, key=lambda child: len(child[1]))
                 of_small = self.left_sums(small[1], derivatives)
                 open_nodes += [(*small, of_small, levels - 1), (*large, left - of_small, levels - 1)]
         return Tree(*map(np.array, zip(*nodes)), np.zeros(len(nodes)))

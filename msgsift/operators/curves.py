@@ -78,7 +78,8 @@ def average_precision(steps: DataFrame) -> DataFrame:
 def all_metrics(steps: DataFrame, threshold: float) -> DataFrame:
     """`average_precision` together with the counts and measures at a threshold, in one pass."""
     flagged, decided = (
-        Confusion.summing(F.col("ham"), F.col("spam"), F.col("threshold") >= cut) for cut in (threshold, DECISION_BOUNDARY)
+        Confusion.summing(F.col("ham"), F.col("spam"), F.col("threshold") >= cut)
+        for cut in (threshold, DECISION_BOUNDARY)
     )
     return _mean_over_spam(steps, _from_threshold().precision(), "pr_auc", *run_measures(flagged, decided))
 

@@ -1,6 +1,6 @@
 """The 25 signals as table columns, their scales and their distributions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,9 +34,10 @@ def scaled_signals(scales: Sequence[float]) -> list[Column]:
     return [(F.col(name) / scale).alias(name) for name, scale in zip(SIGNALS, scales, strict=True)]
 
 
-def _summarize(signals: DataFrame, statistics) -> DataFrame:
+def _summarize(signals: DataFrame, statistics: Callable[[Column], list[Column]]) -> DataFrame:
     """Aggregate the wide rows per target, and only then turn the two result rows into one row per signal."""
-    lines = [F.struct(F.lit(name).alias("feature"), *statistics(F.col(name))) for name in SIGNALS]
+    n_messages = F.count("*").alias("n_messages")
+    lines = [F.struct(F.lit(name).alias("feature"), n_messages, *statistics(F.col(name))) for name in SIGNALS]
     wide = signals.groupBy("target").agg(F.array(*lines).alias("lines"))
     return wide.select("target", F.inline("lines"))
 
@@ -45,7 +46,7 @@ def signal_profile(signals: DataFrame) -> DataFrame:
     """Mean and greatest absolute value per target and signal."""
 
     def statistics(value: Column) -> list[Column]:
-        return [F.count("*").alias("n_messages"), F.avg(value).alias("mean_value"), F.max(F.abs(value)).alias("max_abs")]
+        return [F.avg(value).alias("mean_value"), F.max(F.abs(value)).alias("max_abs")]
 
     return _summarize(signals, statistics)
 
@@ -57,7 +58,6 @@ def approx_signal_quartiles(signals: DataFrame) -> DataFrame:
     def statistics(value: Column) -> list[Column]:
         quartiles = F.percentile_approx(value, fractions, accuracy)
         return [
-            F.count("*").alias("n_messages"),
             F.min(value).alias("min_value"),
             *(quartiles[place].alias(name) for place, name in enumerate(("q1", "median", "q3"))),
             F.max(value).alias("max_value"),

@@ -9,13 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
-BROADCAST_SETTING = "spark.msgsift.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
-_BYTES_PER_HASH_ENTRY = 48
-
+from msgsift.limits import BROADCAST_BYTES
 
-def _broadcast_budget(table: DataFrame) -> int:
-    return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+_BYTES_PER_HASH_ENTRY = 48
+_MAX_SALTS = 256
 
 
 def _row_bytes(table: DataFrame) -> Column:
@@ -30,7 +27,7 @@ def _row_bytes(table: DataFrame) -> Column:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    return (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= _broadcast_budget(table)
+    return (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= BROADCAST_BYTES.of(table.sparkSession)
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
@@ -42,7 +39,7 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: Sequence[
 
 def join_salted(rows: DataFrame, table: DataFrame, on: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
     """Repeat the table once per salt, and deal each key's rows over the salts by their `spread_by` columns."""
-    n_salts = min(256, rows.sparkSession.sparkContext.defaultParallelism)
+    n_salts = min(_MAX_SALTS, rows.sparkSession.sparkContext.defaultParallelism)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(n_salts)))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
     return salted.join(repeated.hint("merge"), [on, "_salt"], how).drop("_salt")
@@ -54,7 +51,7 @@ def split_by_frequency(table: DataFrame, frequency: str) -> tuple[DataFrame, Dat
     Each key of the rest is rarer than a whole budget's worth of keys, so none of them can be hot.
     """
     magnitude = F.floor(F.log2(frequency))
-    room = _broadcast_budget(table)
+    room = BROADCAST_BYTES.of(table.sparkSession)
     for level, size in sorted(table.groupBy(magnitude).agg(F.sum(_row_bytes(table))).collect(), reverse=True):
         room -= size
         if room < 0:

@@ -38,7 +38,9 @@ def _tokens(text: str) -> Column:
     return F.regexp_extract_all(text, F.lit(MORPHOLOGY_TOKEN), 0)
 
 
-def _with_own_lemmas(cleaned: DataFrame, keys: Sequence[str], columns: Sequence[str], dictionary: DataFrame) -> DataFrame:
+def _with_own_lemmas(
+    cleaned: DataFrame, keys: Sequence[str], columns: Sequence[str], dictionary: DataFrame
+) -> DataFrame:
     """Add `_lemmas`, just the entries of a large dictionary that each message's words need."""
     cleaned = partition_by_key(materialize(cleaned), keys)
     tokens = cleaned.select(*keys, F.explode(F.array_distinct(F.concat(*map(_tokens, columns)))).alias("token"))
@@ -49,7 +51,8 @@ def _with_own_lemmas(cleaned: DataFrame, keys: Sequence[str], columns: Sequence[
 
 def _reduce_batch(token_lists: pa.Array, modes: Sequence[str], lemmas: Mapping[str, str]) -> pa.Array:
     """Each message's reduced tokens joined by spaces, per mode. A batch's distinct words are reduced once."""
-    tokens, offsets = token_lists.flatten().dictionary_encode(), pc.subtract(token_lists.offsets, token_lists.offsets[0])
+    tokens = token_lists.flatten().dictionary_encode()
+    offsets = pc.subtract(token_lists.offsets, token_lists.offsets[0])
     distinct = tokens.dictionary.to_pylist()
 
     def texts(mode: str) -> pa.Array:
@@ -82,7 +85,8 @@ def variants(
         if fits_broadcast(lemma_forms):
             common_lemmas = dict(lemma_dictionary(lemma_forms).collect())
         else:
-            cleaned, own_lemmas = _with_own_lemmas(cleaned, keys, columns, lemma_dictionary(lemma_forms)), F.col("_lemmas")
+            cleaned = _with_own_lemmas(cleaned, keys, columns, lemma_dictionary(lemma_forms))
+            own_lemmas = F.col("_lemmas")
     shared, reducing = cleaned.sparkSession.sparkContext.broadcast(common_lemmas), sorted(set(modes) - {"none"})
 
     @F.arrow_udf(f"struct<{', '.join(f'{mode} string' for mode in reducing)}>")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from msgsift.config import VECTORIZER_MODES, require_known
+from msgsift.functions.cleaning import or_empty
 from msgsift.functions.terms import ANALYZERS
 from msgsift.operators.joins import join_counted, join_rare, split_by_frequency
 from msgsift.operators.ordering import number_rows
@@ -107,7 +108,8 @@ def _vectorize_batch(batch: pa.RecordBatch, frequent: Sequence[pa.Table]) -> pa.
         np.concatenate([entries.field(name) for _, entries in found]) for name in ("position", "idf", "block_no")
     )
 
-    _, first, counts = np.unique(rows * (positions.max(initial=0) + 1) + positions, True, return_counts=True)
+    cells = rows * (positions.max(initial=0) + 1) + positions
+    _, first, counts = np.unique(cells, return_index=True, return_counts=True)
     raw = counts * idf[first]
     row_and_block = rows[first] * len(frequent) + block_nos[first]
     tfidf = raw / np.sqrt(np.bincount(row_and_block, raw * raw))[row_and_block]
@@ -191,20 +193,23 @@ def approx_distinct_counts(cleaned: DataFrame) -> DataFrame:
     Values are hashed first because the sketch would skip empty strings.
     """
     values = {
-        "raw_texts": F.array(F.coalesce("text", F.lit(""))),
+        "raw_texts": F.array(or_empty("text")),
         "clean_texts": F.array("clean_ph"),
         **{f"{block}_terms": ANALYZERS[block]("clean_ph") for block in WORD_AND_CHAR},
     }
     of_measure = F.coalesce(*(F.when(F.col("measure") == name, array) for name, array in values.items()))
     per_measure = cleaned.withColumn("measure", F.explode(F.lit(list(values))))
+    sketch = F.hll_sketch_agg(F.xxhash64("value"), 14)
     estimates = (
         per_measure.select("measure", F.explode(of_measure).alias("value"))
         .groupBy("measure")
-        .agg(F.count("*").alias("n"), F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"), 14)).alias("estimate"))
+        .agg(F.count("*").alias("n_values"), F.hll_sketch_estimate(sketch).alias("n_distinct"))
     )
 
     def of(measure: str, column: str) -> Column:
-        return F.zeroifnull(F.max(F.when(F.col("measure") == measure, F.col(column))))
+        return F.zeroifnull(F.max(F.when(F.col("measure") == measure, F.col(column)))).alias(column)
 
-    wide = estimates.agg(of("raw_texts", "n").alias("n_documents"), *(of(name, "estimate").alias(name) for name in values))
-    return wide.unpivot("n_documents", list(values), "measure", "n_distinct").select("measure", "n_documents", "n_distinct")
+    # A measure without any value has no group above, but still gets its line.
+    n_documents = of("raw_texts", "n_values").alias("n_documents")
+    lines = [F.struct(F.lit(name).alias("measure"), n_documents, of(name, "n_distinct")) for name in values]
+    return estimates.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))

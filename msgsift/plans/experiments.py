@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgsift.config import METRICS, LOGISTIC, RunConfig
+from msgsift.config import LOGISTIC, METRICS, RunConfig
 from msgsift.jobs import evaluation, inspection, light_model, sweep, training, word_models
 from msgsift.jobs.evaluation import HEADLINE_METRICS, TEST_COUNTS
 from msgsift.operators import corpus
+from msgsift.operators.history import MODE_FIELDS
 from msgsift.operators.leaderboard import GRID_AXES
 from msgsift.operators.morphology import LEMMA_MODES
 from msgsift.plans.inputs import MESSAGE_KEY, corpus_documents, corpus_messages
@@ -54,7 +55,7 @@ def _on_corpus(spark: SparkSession, data_dir: str, output_dir: str | None) -> tu
 def train_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Train one run on the uploads, save its model, settings and history entry, and return that entry."""
     run = training.train(spark, *_on_uploads(spark, data_dir, output_dir, settings))
-    described = ("model_name", "preprocessing_mode", "vectorizer_mode", "threshold", "n_train")
+    described = ("model_name", *MODE_FIELDS, "threshold", "n_train")
     return _result(spark, [run.summary], *described, *TEST_COUNTS, *METRICS, "config_hash")
 
 
@@ -101,7 +102,7 @@ def grid_sweep_resume(spark: SparkSession, data_dir: str, output_dir: str | None
     grid = sweep.Grid(("none", "stem"), ("tfidf_word_char", "count_word_char"), (LOGISTIC,))
     sweep.sweep(*job, grid, max_runs=2)
     rows = sweep.sweep(*job, grid, resume=True)
-    return _result(spark, rows, "run_no", "preprocessing_mode", "vectorizer_mode", "attempt", *TEST_COUNTS, *_RECALL_AND_F1)
+    return _result(spark, rows, "run_no", *MODE_FIELDS, "attempt", *TEST_COUNTS, *_RECALL_AND_F1)
 
 
 def train_configured_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# The least and the most messages in a partition that is about to be exploded into terms.
+_MESSAGES_TO_EXPLODE = (250, 25_000)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,14 +59,19 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores)
 
 
-def partition_by_key(stored: DataFrame, keys: Sequence[str], at_least: int = 1) -> DataFrame:
-    """Partition a scan or materialized frame by its row key before its rows are exploded.
+def scan_partitions(scan: DataFrame) -> int:
+    """As many partitions as a scan has, but one per core at least."""
+    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
+
+
+def partition_by_key(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition materialized messages by their key before they are exploded into terms.
 
     One shuffle of whole messages then serves every later per-message aggregate, window and join, which
     would otherwise shuffle a few hundred terms per message. The count is explicit because adaptive
     execution would size the partitions by their bytes before the explosion.
     """
-    return stored.repartition(max(at_least, stored.rdd.getNumPartitions()), *keys)
+    return stored.repartition(partition_count(stored.sparkSession, stored.count(), *_MESSAGES_TO_EXPLODE), *keys)
 
 
 def partition_count(spark: SparkSession, n_rows: int, least_rows: int, most_rows: int) -> int:

@@ -8,8 +8,9 @@ either reject bare NaN and lose the key order (`parse_json`) or cannot tell a st
 import json
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,11 @@ UNKNOWN_MODEL = "unknown_model"
 _DECIMAL = re.compile(r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*", re.ASCII)
 
 
+def _parse_integer(digits: str) -> int | float:
+    """Python refuses integers of thousands of digits, which must not cost a file its entries."""
+    return int(digits) if len(digits) < 4_000 else math.inf
+
+
 def _string(value: object) -> str | None:
     """JSON can spell half a surrogate pair, which UTF-8 cannot hold."""
     return value.encode(errors="replace").decode() if isinstance(value, str) else None
@@ -49,24 +55,28 @@ def _instant(value: object) -> datetime | None:
         return None
 
 
-def _member(convert, name: str, inside: str | None = None):
-    def read(entry: dict):
+class EntryField(NamedTuple):
+    type: pa.DataType
+    read: Callable[[dict], object]
+
+
+def _member(kind: pa.DataType, convert: Callable, name: str, inside: str | None = None) -> EntryField:
+    def read(entry: dict) -> object:
         holder = entry.get(inside) if inside else entry
         return convert(holder.get(name)) if isinstance(holder, dict) else None
 
-    return read
+    return EntryField(kind, read)
 
 
-# The typed fields of an entry, and how each is read. A value of another form is null.
+# The typed fields of an entry. A value of another form is null.
 ENTRY_FIELDS = {
-    "preprocessing_mode": (pa.string(), _member(_string, "preprocessing_mode")),
-    "vectorizer_mode": (pa.string(), _member(_string, "vectorizer_mode")),
-    "svd_components": (pa.int64(), _member(_integer, "svd_components", inside="config")),
-    **{name: (pa.float64(), _member(_number, name)) for name in (*METRICS, "threshold")},
-    **{name: (pa.int64(), _member(_integer, name, "confusion_matrix_threshold")) for name in CONFUSION_COUNTS},
-    "recorded_at": (pa.timestamp("us", "UTC"), _member(_instant, "recorded_at_utc")),
-    "hash_added": (pa.bool_(), lambda entry: not _string(entry.get("config_hash"))),
-    "time_added": (pa.bool_(), lambda entry: "recorded_at_utc" not in entry),
+    **{name: _member(pa.string(), _string, name) for name in ("preprocessing_mode", "vectorizer_mode")},
+    **{name: _member(pa.float64(), _number, name) for name in (*METRICS, "threshold")},
+    **{name: _member(pa.int64(), _integer, name, inside="confusion_matrix_threshold") for name in CONFUSION_COUNTS},
+    "svd_components": _member(pa.int64(), _integer, "svd_components", inside="config"),
+    "recorded_at": _member(pa.timestamp("us", "UTC"), _instant, "recorded_at_utc"),
+    "hash_added": EntryField(pa.bool_(), lambda entry: not _string(entry.get("config_hash"))),
+    "time_added": EntryField(pa.bool_(), lambda entry: "recorded_at_utc" not in entry),
 }
 
 
@@ -77,7 +87,7 @@ def utc_now() -> str:
 def open_history(content: str) -> tuple[str, dict]:
     """The kind of a history file and its content in nested form; a legacy entry is filed under its keys."""
     try:
-        document = json.loads(content, parse_int=lambda digits: int(digits) if len(digits) < 4000 else math.inf)
+        document = json.loads(content, parse_int=_parse_integer)
     except (ValueError, RecursionError):
         document = None
     match document:
@@ -113,10 +123,10 @@ def parse_histories(histories: DataFrame, fields: Sequence[str] = (), whole_entr
     JSON text. Members that are not objects are counted in `n_skipped`.
     """
     now = utc_now()
-    readers = [ENTRY_FIELDS[name][1] for name in fields]
+    readers = [ENTRY_FIELDS[name].read for name in fields]
     entry_type = pa.struct(
         [("model_name", pa.string()), ("config_hash", pa.string())]
-        + [(name, ENTRY_FIELDS[name][0]) for name in fields]
+        + [(name, ENTRY_FIELDS[name].type) for name in fields]
         + ([("entry", pa.string())] if whole_entries else [])
     )
     schema = pa.schema(

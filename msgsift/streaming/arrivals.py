@@ -25,7 +25,7 @@ def read_arrivals(
 
     The stream gets a session of its own, with `STATE_SETTINGS` wherever the caller's session has none.
     """
-    settings = STATE_SETTINGS | {name: value for name, value in spark.conf.getAll.items() if name.startswith(("spark.sql.", "spark.msgsift."))}
+    settings = STATE_SETTINGS | spark.conf.getAll
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     session = spark.newSession()

@@ -7,7 +7,7 @@ the state store, which keeps a hot key from making a hot partition.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,7 +20,7 @@ from msgsift.operators import audit, corpus, history, metrics, settings
 from msgsift.operators.features import add_signals
 from msgsift.operators.preprocessing import add_clean_columns
 from msgsift.operators.vectorize import MIN_DOCUMENTS, smooth_idf
-from msgsift.runtime import cached, partition_by_key
+from msgsift.runtime import cached, scan_partitions
 from msgsift.sources import csv_files, files
 from msgsift.streaming.tables import AppendTable, StreamJob, UpsertTable
 
@@ -34,8 +34,12 @@ def _writer(stream: DataFrame, folder: str) -> DataStreamWriter:
 
 
 def _keep_current(
-    aggregated: DataFrame, keys: Sequence[str], folder: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    aggregated: DataFrame,
+    keys: Sequence[str],
+    folder: str,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamJob:
+    """Upsert the groups that each batch changes. `finish` is applied when the table is read."""
     table = UpsertTable(folder, aggregated.schema, keys)
     writer = _writer(aggregated, folder).outputMode("update").foreachBatch(table.write)
     return StreamJob(writer, lambda spark: finish(table.read(spark)))
@@ -57,7 +61,8 @@ def ingest_uploads(uploads: DataFrame, folder: str, encoding: str = csv_files.LA
     def write(batch: DataFrame, batch_id: int) -> None:
         quarantine.write(csv_files.rejected_uploads(batch, encoding=encoding), batch_id)
         records = csv_files.records(batch, encoding=encoding)
-        accepted.write(cleaned(partition_by_key(records, RECORD_KEY)), batch_id)
+        dealt_evenly = records.repartition(scan_partitions(batch), *RECORD_KEY)
+        accepted.write(cleaned(dealt_evenly), batch_id)
 
     return StreamJob(_writer(uploads, folder).foreachBatch(write), accepted.read)
 

@@ -85,7 +85,9 @@ def vocabulary(counts: list[Counter], least: int = 2) -> dict[str, tuple[int, in
     """Each kept term's index, document frequency and idf."""
     df = Counter(term for of_document in counts for term in of_document)
     kept = sorted(term for term in df if df[term] >= least)
-    return {term: (index, df[term], math.log((1 + len(counts)) / (1 + df[term])) + 1) for index, term in enumerate(kept)}
+    return {
+        term: (index, df[term], math.log((1 + len(counts)) / (1 + df[term])) + 1) for index, term in enumerate(kept)
+    }
 
 
 def tfidf(counts: Counter, known: dict) -> dict[str, float]:

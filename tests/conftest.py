@@ -4,9 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from msgsift.models.loadings import HEAD_SETTING
-from msgsift.models.passes import COLLECT_SETTING
-from msgsift.operators.joins import BROADCAST_SETTING
+from msgsift.limits import BROADCAST_BYTES, COLLECTED_BYTES, HEAD_BYTES
 from tests import odd_rows
 from tests.support import Tables, session_settings
 
@@ -48,9 +46,9 @@ def tables(request, data_root, tmp_path_factory) -> Tables:
 def little_room(spark):
     """Limits so low that small tables take the ways meant for tables too large to broadcast."""
     limits = {
-        BROADCAST_SETTING: 2_000,
-        COLLECT_SETTING: 0,
-        HEAD_SETTING: 40,
+        BROADCAST_BYTES.setting: 2_000,
+        COLLECTED_BYTES.setting: 0,
+        HEAD_BYTES.setting: 9_000,
         "spark.sql.execution.arrow.maxRecordsPerBatch": 700,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

@@ -11,8 +11,8 @@ _FRAGMENTS = [
     *"0179aZ_ ,.-/!?$£€<>'&;#\t\n\r\x1c\x85\xa0", "12", "345", ",000", " 67", "-890", "www.", "HTTPS://", "httpſ://",
     "å£", "â£", "Ì¼", "&amp;", "&pound", "&#163;", "&#x1F600;", "&#0;", "&nope;", "½", "²", "⁄", "é", "İ", "ΟΣ", "ǅ",
     "ß", "ª", "Ⅻ", "Ⓐ", "１２", "٣", "𝟗", "𝐀", "𠀀", "😀", "\N{COMBINING ACUTE ACCENT}", "\N{ZERO WIDTH SPACE}",
-    "\N{LINE SEPARATOR}", "\N{IDEOGRAPHIC SPACE}", "\N{OSMANYA DIGIT ONE}", "<URL>", "<url>", "free", "Call now", "Mice",
-    "hi", "last", "chance", "NOW",
+    "\N{LINE SEPARATOR}", "\N{IDEOGRAPHIC SPACE}", "\N{OSMANYA DIGIT ONE}", "<URL>", "<url>", "free",
+    "Call now", "Mice", "hi", "last", "chance", "NOW",
 ]
 
 
@@ -34,7 +34,8 @@ CSV_FILES = [
     b"", b"\n\r\n", b"v1,v2", b"v1,v2,,,\r\n", b"\n\nv1,v2\n\nham,after empty lines\r\n\r\n\nspam,last",
     b'"v1","v2"\nham,"a, b\r\nc ""d"" \\"\nspam,""\n""\n,\n \nham\nham,one,two,three\nham, padded \n',
     b"text,v2,target,v1\nleft,right,first,second\n", b"v1,text\nham,half raw\n", b"label,v1,v2\nx,ham,both\n",
-    b"V1,V2\nham,wrong case\n", b"v1, v2\nham,space\n", b'v1,v2\nham,5" nail\nham,lone\rreturn\nham,NA\nnull,\xa3\x85\n',
+    b"V1,V2\nham,wrong case\n", b"v1, v2\nham,space\n",
+    b'v1,v2\nham,5" nail\nham,lone\rreturn\nham,NA\nnull,\xa3\x85\n',
     b"v1,v2,,,\nham,a,,, \nham,a,b,c,\nham,a,b,c,d,e\n,,,,x\n", b"v1,v2,,,,\nham,a,b,c,d,e\n",
     "text,label\ncafé,ham\n,spam\n ,unsure\n".encode(), b'v1,v2\nham,"' + b'x"",\n' * 10_000 + b'"\n',
 ]
@@ -57,7 +58,9 @@ HISTORIES = [
                 "skipped": [1],
                 "b": _entry(accuracy="n/a", spam_recall=0.0078125, pr_auc=True, recorded_at_utc="2025-01-02T03:04:05"),
                 "c": _entry(accuracy=1, threshold="1e-1", recorded_at_utc="2025-01-02T03:04:05.5+05:30", config=[]),
-                "d": _entry(accuracy=10**400, spam_f1="1_0", confusion_matrix_threshold={"tn": 2**70, "fp": "1", "tp": 4}),
+                "d": _entry(
+                    accuracy=10**400, spam_f1="1_0", confusion_matrix_threshold={"tn": 2**70, "fp": "1", "tp": 4}
+                ),
             },
             "boosted_trees": {
                 "a": _entry(accuracy=-INF, weighted_f1=0.0078125, recorded_at_utc="yesterday"),
@@ -79,23 +82,41 @@ SCORES_BY_RUN = {
 
 _RESULTS = [
     {"result_id": -1, "config": None, "model_name": None, "accuracy": NAN, "spam_f1": INF},
-    {"result_id": -2, "config": {"test_size": 1e-5, "model_params": {"max_iter": 5}}, "model_name": "m", "accuracy": 0.1},
-    {"result_id": -3, "config": {"test_size": 1e-5, "model_params": {"max_iter": 5}}, "model_name": "m", "accuracy": 0.2},
+    {
+        "result_id": -2,
+        "config": {"test_size": 1e-5, "model_params": {"max_iter": 5}},
+        "model_name": "m",
+        "accuracy": 0.1,
+    },
+    {
+        "result_id": -3,
+        "config": {"test_size": 1e-5, "model_params": {"max_iter": 5}},
+        "model_name": "m",
+        "accuracy": 0.2,
+    },
     {"result_id": -4, "config": {"data_path": 'é"\\\x7f😀', "model_params": {}}, "model_name": "m"},
 ]
 
 BY_TABLE = {
     "corpus_rows": [
-        *({"msg_id": -number, "v1": ("ham", "spam", None)[number % 3], "v2": text} for number, text in enumerate(TEXTS)),
+        *(
+            {"msg_id": -number, "v1": ("ham", "spam", None)[number % 3], "v2": text}
+            for number, text in enumerate(TEXTS)
+        ),
         *({"msg_id": 2**62 + number, "v1": "ham", "v2": text} for number, text in enumerate(TEXTS[:40])),
         {"msg_id": 2**63 - 1, "v1": "", "v2": None, "c3": "only overflow"},
     ],
-    "corpus_files": [{"file_id": -number, "file_path": f"odd/{number}.csv", "content": content} for number, content in enumerate(CSV_FILES)],
+    "corpus_files": [
+        {"file_id": -number, "file_path": f"odd/{number}.csv", "content": content}
+        for number, content in enumerate(CSV_FILES)
+    ],
     "inbox": 2 * [
         {
             "inbox_id": -number,
             "sender_id": number % 3 or None,
-            "sent_at": (None, MOMENT - timedelta(microseconds=1), MOMENT - timedelta(days=30_000, minutes=1))[number % 3],
+            "sent_at": (
+                None, MOMENT - timedelta(microseconds=1), MOMENT - timedelta(days=30_000, minutes=1)
+            )[number % 3],
             "received_at": MOMENT,
             "text": text,
         }
@@ -111,7 +132,13 @@ BY_TABLE = {
     "run_configs": [
         {"run_id": 1, "threshold": 0.7, "min_precision_for_recommendation": 1.5, "test_size": NAN, "model_params": {}},
         {"run_id": 2, "threshold": NAN, "min_precision_for_recommendation": 0.0, "data_path": 'é"\\/\n\x7f😀'},
-        {"run_id": 4, "threshold": 1e16, "test_size": 1e-5, "model_params": {"learning_rate": INF}, "svd_components": 0},
+        {
+            "run_id": 4,
+            "threshold": 1e16,
+            "test_size": 1e-5,
+            "model_params": {"learning_rate": INF},
+            "svd_components": 0,
+        },
     ],
     "run_scores": [
         {"run_id": run_id, "msg_id": 10**6 - number, "target": target, "score": score}

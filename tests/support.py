@@ -70,7 +70,9 @@ def _same(one, other) -> bool:
 
 
 def _comparable(row: Iterable) -> tuple:
-    return tuple(value.replace(tzinfo=value.tzinfo or timezone.utc) if isinstance(value, datetime) else value for value in row)
+    return tuple(
+        value.replace(tzinfo=value.tzinfo or timezone.utc) if isinstance(value, datetime) else value for value in row
+    )
 
 
 def assert_rows(frame: DataFrame, expected: Iterable[Iterable], key_width: int = 1) -> None:

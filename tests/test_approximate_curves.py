@@ -26,14 +26,22 @@ def hard_runs(spark):
         (rare, 1 / (1 + np.exp(-margin - 3 * rare))),
     ]
     parts = [
-        pa.table({"run_id": np.full(n, run_id), "msg_id": np.arange(n), "target": np.where(spam, "spam", "ham"), "score": score})
+        pa.table(
+            {
+                "run_id": np.full(n, run_id),
+                "msg_id": np.arange(n),
+                "target": np.where(spam, "spam", "ham"),
+                "score": score,
+            }
+        )
         for run_id, (spam, score) in enumerate(runs)
     ]
     return materialize(spark.createDataFrame(pa.concat_tables(parts)).repartition(8))
 
 
 def check_estimates(estimated, exact):
-    assert {row[:3]: row[3] for row in estimated.collect()} == pytest.approx({row[:3]: row[3] for row in exact.collect()}, abs=0.01)
+    estimated, exact = ({row[:3]: row[3] for row in frame.collect()} for frame in (estimated, exact))
+    assert estimated == pytest.approx(exact, abs=0.01)
 
 
 def check_recommendations(recommended, curve):
@@ -53,7 +61,9 @@ def check_recommendations(recommended, curve):
 
 def test_stored_runs(spark, tables, any_room):
     check_estimates(scores.approx_average_precision(spark, tables.path), scores.average_precision(spark, tables.path))
-    check_recommendations(scores.approx_threshold_recommendation(spark, tables.path), scores.pr_curve(spark, tables.path))
+    check_recommendations(
+        scores.approx_threshold_recommendation(spark, tables.path), scores.pr_curve(spark, tables.path)
+    )
 
 
 def test_hard_runs(hard_runs):

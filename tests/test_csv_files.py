@@ -34,11 +34,17 @@ def missing_from(header):
 
 
 def rejected(tables):
-    return [(file["file_id"], file["file_path"], lacks) for file, header, _ in parsed(tables) if (lacks := missing_from(header))]
+    return [
+        (file["file_id"], file["file_path"], lacks)
+        for file, header, _ in parsed(tables)
+        if (lacks := missing_from(header))
+    ]
 
 
 def test_records_and_rejected_files(spark, tables, tmp_path):
-    assert_rows(corpus.load_corpus_csv(spark, tables.path, str(tmp_path)), picked(tables, ["text", "target"], as_target), 2)
+    assert_rows(
+        corpus.load_corpus_csv(spark, tables.path, str(tmp_path)), picked(tables, ["text", "target"], as_target), 2
+    )
     assert_rows(read_published(spark, f"{tmp_path}/rejected_files"), rejected(tables))
 
 

@@ -23,7 +23,9 @@ def values_by_target(tables):
 def test_all_signals_in_order(spark, tables):
     result = features.dense_features(spark, tables.path)
     assert result.columns == ["msg_id", "target", *NAMES]
-    assert_rows(result, [(row["msg_id"], row["v1"], *brute_force.signals(row["v2"]).values()) for row in tables["corpus_rows"]])
+    assert_rows(
+        result, [(row["msg_id"], row["v1"], *brute_force.signals(row["v2"]).values()) for row in tables["corpus_rows"]]
+    )
 
 
 @pytest.mark.parametrize(
@@ -33,7 +35,9 @@ def test_signal_groups(spark, tables, query, count):
     result = query(spark, tables.path)
     names = result.columns[1:]
     assert len(names) == count
-    assert_rows(result, [(row["msg_id"], *map(brute_force.signals(row["v2"]).get, names)) for row in tables["corpus_rows"]])
+    assert_rows(
+        result, [(row["msg_id"], *map(brute_force.signals(row["v2"]).get, names)) for row in tables["corpus_rows"]]
+    )
 
 
 def test_signals_of_noise(spark):
@@ -44,17 +48,23 @@ def test_signals_of_noise(spark):
 
 def test_text_columns_are_parameters(spark):
     raw, tagged = "GET £900 NOW!!! send GO55 to 81234", "GET  <MONEY> NOW !!! send GO55 to <PHONE>"
-    result = add_signals(spark.createDataFrame([(raw, tagged), (None, None)], "typed string, tagged string"), "typed", "tagged")
+    result = add_signals(
+        spark.createDataFrame([(raw, tagged), (None, None)], "typed string, tagged string"), "typed", "tagged"
+    )
     assert_rows(result.drop("tagged"), [(raw, *brute_force.signals(raw, tagged).values()), (None, *[0] * 25)])
 
 
 def test_profile(spark, tables):
-    expected = [(target, name, len(values), values.mean(), values.max()) for target, name, values in values_by_target(tables)]
+    expected = [
+        (target, name, len(values), values.mean(), values.max()) for target, name, values in values_by_target(tables)
+    ]
     assert_rows(features.dense_feature_profile(spark, tables.path), expected, 2)
 
 
 def test_quartiles_are_within_one_percent_of_their_rank(spark, tables):
-    result = {(row["target"], row["feature"]): row for row in rows_of(features.approx_feature_quartiles(spark, tables.path))}
+    result = {
+        (row["target"], row["feature"]): row for row in rows_of(features.approx_feature_quartiles(spark, tables.path))
+    }
     assert len(result) == 50
     for target, name, values in values_by_target(tables):
         row, n = result[target, name], len(values)
@@ -68,7 +78,9 @@ def test_quartiles_are_within_one_percent_of_their_rank(spark, tables):
 def test_new_messages_take_the_scales_of_the_corpus(spark, tables):
     scales = np.max([list(brute_force.signals(row["v2"]).values()) for row in tables.labelled()], axis=0)
     scales[scales == 0] = 1
-    expected = [(key, *(list(brute_force.signals(text).values()) / scales)) for key, text in tables.inbox_texts().items()]
+    expected = [
+        (key, *(list(brute_force.signals(text).values()) / scales)) for key, text in tables.inbox_texts().items()
+    ]
     assert_rows(features.dense_features_scaled(spark, tables.path), expected)
 
 

@@ -50,7 +50,9 @@ def test_training_twice_leaves_one_entry_beside_a_migrated_legacy_one(spark, tab
     check_measures(first)
 
     history, key = read_json(tmp_path / "metrics.json"), first["config_hash"]
-    assert {model: list(runs) for model, runs in history.items()} == {"old": ["44136fa355b3"], "logistic_regression": [key]}
+    assert {model: list(runs) for model, runs in history.items()} == {
+        "old": ["44136fa355b3"], "logistic_regression": [key]
+    }
     assert history["old"]["44136fa355b3"].keys() >= {"accuracy", "config_hash", "recorded_at_utc"}
     matrix = history["logistic_regression"][key]["confusion_matrix_threshold"]["matrix"]
     assert matrix == [[first["tn"], first["fp"]], [first["fn"], first["tp"]]]
@@ -76,7 +78,9 @@ def test_evaluation_reports_describe_the_requested_run(spark, tables, tmp_path):
     recommended = tuple(row[f"recommended_{name}"] for name in ("threshold", "precision", "recall", "f1"))
     assert recommended in [line[1:] for line in report.collect()] and recommended[1] >= 0.95
     assert len(list(tmp_path.glob("*/run_id=*"))) == 2
-    assert [len(read_json(tmp_path / f"{name}.json")["rows"]) for name in ("model_comparison", "vectorizer_benchmark")] == [2, 3]
+    assert [
+        len(read_json(tmp_path / f"{name}.json")["rows"]) for name in ("model_comparison", "vectorizer_benchmark")
+    ] == [2, 3]
 
 
 def test_failed_trees_keep_their_row_in_the_baseline(spark, tables, tmp_path, monkeypatch):
@@ -110,9 +114,13 @@ def test_sweep_starts_afresh_and_marks_its_best_runs(spark, messages, tmp_path):
     rows = sweep.sweep(messages, KEY, RunConfig(output_dir=str(tmp_path), **QUICK), grid)
     assert [(row["run_no"], row["model_name"]) for row in rows] == list(enumerate(grid.model_names * 2, 1))
     recorded = {key for runs in read_json(tmp_path / "metrics.json").values() for key in runs}
-    assert recorded == {row["config_hash"] for row in rows} == {path.parent.name for path in tmp_path.glob("models/*/_CURRENT")}
+    assert recorded == {row["config_hash"] for row in rows} == {
+        path.parent.name for path in tmp_path.glob("models/*/_CURRENT")
+    }
     for first, second in (("spam_recall", "weighted_f1"), ("weighted_f1", "spam_recall")):
-        best = min(rows, key=lambda row: (-row[first], -row[second], row["model_name"] == "boosted_trees", row["run_no"]))
+        best = min(
+            rows, key=lambda row: (-row[first], -row[second], row["model_name"] == "boosted_trees", row["run_no"])
+        )
         assert [row for row in rows if row[f"best_by_{first}"]] == [best]
 
 
@@ -194,10 +202,22 @@ def test_command_line_trains_on_six_messages_then_scores_and_reports(spark, tmp_
     (tmp_path / "six.csv").write_text(SIX_MESSAGES, encoding="latin-1")
     (tmp_path / "settings.json").write_text(json.dumps({"data_path": str(tmp_path / "six.csv"), "random_state": 1}))
     folder = tmp_path / "run"
-    entry = run("train", "--config", tmp_path / "settings.json", "--output-dir", folder, "--test-size", 0.34, "--random-state", 7)
+    entry = run(
+        "train",
+        "--config",
+        tmp_path / "settings.json",
+        "--output-dir",
+        folder,
+        "--test-size",
+        0.34,
+        "--random-state",
+        7,
+    )
     assert (entry["config"]["random_state"], entry["n_train"], entry["n_test"]) == (7, 3, 3)
 
-    spark.createDataFrame([(1, "claim £500 now"), (2, None)], "msg_id int, text string").write.parquet(f"{tmp_path}/new")
+    spark.createDataFrame(
+        [(1, "claim £500 now"), (2, None)], "msg_id int, text string"
+    ).write.parquet(f"{tmp_path}/new")
     assert sum(run("score", folder, tmp_path / "new", tmp_path / "scored").values()) == 2
     assert run("boxplots", folder, tmp_path / "boxes") == {"n_boxes": 6}
 

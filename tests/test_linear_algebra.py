@@ -16,7 +16,9 @@ from msgsift.sources import files
 from tests import brute_force
 from tests.support import matrix_of, sparse_table
 
-matrices = hnp.arrays(np.float32, hnp.array_shapes(min_dims=2, max_dims=2, max_side=9), elements=st.sampled_from([0, 0, 1, 3]))
+matrices = hnp.arrays(
+    np.float32, hnp.array_shapes(min_dims=2, max_dims=2, max_side=9), elements=st.sampled_from([0, 0, 1, 3])
+)
 
 
 @settings(deadline=None)
@@ -58,7 +60,10 @@ def sparse(shape, density, seed=0):
 
 def apart(upper_left, lower_right):
     return np.block(
-        [[upper_left, np.zeros((len(upper_left), lower_right.shape[1]))], [np.zeros((len(lower_right), upper_left.shape[1])), lower_right]]
+        [
+            [upper_left, np.zeros((len(upper_left), lower_right.shape[1]))],
+            [np.zeros((len(lower_right), upper_left.shape[1])), lower_right],
+        ]
     )
 
 

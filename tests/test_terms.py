@@ -12,7 +12,9 @@ BLOCKS = ("word", "char")
 @cache
 def fitted(tables, block):
     """Each message's term counts, and the vocabulary."""
-    counts = {row["msg_id"]: brute_force.terms(brute_force.cleaned(row["v2"])[1], block) for row in tables["corpus_rows"]}
+    counts = {
+        row["msg_id"]: brute_force.terms(brute_force.cleaned(row["v2"])[1], block) for row in tables["corpus_rows"]
+    }
     return counts, brute_force.vocabulary(list(counts.values()))
 
 
@@ -70,7 +72,9 @@ def test_new_messages_use_the_vocabulary_of_the_corpus(spark, tables):
         (key, block, *weight)
         for key, text in tables.inbox_texts().items()
         for block in BLOCKS
-        for weight in brute_force.tfidf(brute_force.terms(brute_force.cleaned(text)[1], block), fitted(tables, block)[1]).items()
+        for weight in brute_force.tfidf(
+            brute_force.terms(brute_force.cleaned(text)[1], block), fitted(tables, block)[1]
+        ).items()
     ]
     assert_rows(terms.tfidf_new_messages(spark, tables.path), expected, 3)
 

@@ -59,7 +59,9 @@ def test_worked_examples(spark):
 
 def test_patterns_agree_with_their_backtracking_forms_on_noise(spark):
     texts = set(odd_rows.noise(30_000, seed=7))
-    messages = add_split_clean_columns(add_clean_columns(spark.createDataFrame([[one] for one in texts], "text string")))
+    messages = add_split_clean_columns(
+        add_clean_columns(spark.createDataFrame([[one] for one in texts], "text string"))
+    )
     assert_rows(messages, [(one, *brute_force.cleaned(one), *brute_force.cleaned(one, True)) for one in texts])
 
 
@@ -108,7 +110,9 @@ def test_stems(spark, tables):
 
 def test_all_variants_are_written_by_mode(spark, tables, tmp_path):
     modes = ("none", "lemmatize", "stem", "lemma_then_stem")
-    expected = [(row["msg_id"], mode, row["v1"], *forms) for mode in modes for row, forms in expected_variants(tables, mode)]
+    expected = [
+        (row["msg_id"], mode, row["v1"], *forms) for mode in modes for row, forms in expected_variants(tables, mode)
+    ]
     assert_rows(text.preprocessing_variants(spark, tables.path, str(tmp_path)), expected, 2)
     stems = read_published(spark, f"{tmp_path}/variants").where("preprocessing_mode = 'stem'")
     assert all("preprocessing_mode=stem" in path for path, in stems.select(F.input_file_name()).distinct().collect())

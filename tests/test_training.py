@@ -35,7 +35,9 @@ def test_model_inputs(spark, tables):
     signals = np.array([list(brute_force.signals(text).values()) for text in texts])
     scales = signals[in_train].max(axis=0)
     assert np.allclose(features[:, 300:], signals / np.where(scales, scales, 1), rtol=1e-12, atol=0)
-    train_matrix = brute_force.term_matrix([brute_force.cleaned(text)[1] for text, used in zip(texts, in_train) if used])
+    train_matrix = brute_force.term_matrix(
+        [brute_force.cleaned(text)[1] for text, used in zip(texts, in_train) if used]
+    )
     lengths = np.linalg.norm(features[in_train, :300], axis=0)
     assert lengths == pytest.approx(brute_force.singular_values(train_matrix, 300), rel=0.05)
     assert not features[[text is None for text in texts]].any()
@@ -57,7 +59,9 @@ def test_nothing_is_learned_from_the_test_side(spark, tables):
     messages, config = inputs.corpus_messages(spark, tables.path), RunConfig(svd_components=10)
     original = fitting.fit_run(messages, KEY, config).scores
     text = F.when(F.col("split") == "test", "WIN!!! 99999 " * 500).otherwise(F.col("text"))
-    altered = fitting.fit_run(messages.join(original.select("msg_id", "split"), KEY).withColumn("text", text), KEY, config).scores
+    altered = fitting.fit_run(
+        messages.join(original.select("msg_id", "split"), KEY).withColumn("text", text), KEY, config
+    ).scores
     before, after = (matrix_of(scores.where("split = 'train'"), "msg_id", "score") for scores in (original, altered))
     assert after == pytest.approx(before, abs=1e-5)
 
@@ -71,7 +75,9 @@ def test_nothing_is_learned_from_the_test_side(spark, tables):
 )
 def test_loaded_model_repeats_the_scores_of_training(spark, tables, tmp_path, request, settings):
     messages = labelled(inputs.corpus_messages(spark, tables.path))
-    run = fitting.fit_run(messages, KEY, RunConfig(**settings), spark.read.parquet(f"{tables.path}/lemma_forms.parquet"))
+    run = fitting.fit_run(
+        messages, KEY, RunConfig(**settings), spark.read.parquet(f"{tables.path}/lemma_forms.parquet")
+    )
     run.model.save(spark, str(tmp_path))
 
     def rescored():
