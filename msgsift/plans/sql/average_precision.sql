@@ -1,5 +1,5 @@
 WITH counted AS (
-    SELECT * FROM run_scores WHERE target IN ('ham', 'spam') AND score BETWEEN 0 AND 1
+    SELECT * FROM run_scores WHERE target IN ('ham', 'spam') AND score BETWEEN 0 AND 1 AND NOT isnan(score)
 ),
 ranked AS (
     SELECT *, avg((target = 'spam')::INTEGER) OVER (PARTITION BY run_id ORDER BY score DESC) AS spam_share FROM counted

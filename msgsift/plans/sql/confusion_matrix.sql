@@ -1,5 +1,5 @@
 WITH counted AS (
-    SELECT * FROM run_scores WHERE target IN ('ham', 'spam') AND score BETWEEN 0 AND 1
+    SELECT * FROM run_scores WHERE target IN ('ham', 'spam') AND score BETWEEN 0 AND 1 AND NOT isnan(score)
 )
 SELECT run_id, 'actual_' || label AS actual,
     count(*) FILTER (target = label AND score < 0.5) AS pred_ham,

@@ -1,5 +1,5 @@
 WITH counted AS (
-    SELECT * FROM run_scores WHERE target IN ('ham', 'spam') AND score BETWEEN 0 AND 1
+    SELECT * FROM run_scores WHERE target IN ('ham', 'spam') AND score BETWEEN 0 AND 1 AND NOT isnan(score)
 ),
 judged AS (
     SELECT run_id, msg_id, score, coalesce(run_configs.threshold, 0.5) AS cut,
