@@ -2,7 +2,8 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from msgsift.operators.features import add_signals
 from msgsift.operators.morphology import reduce_words
 from msgsift.operators.preprocessing import add_clean_columns
 from msgsift.operators.vectorize import Vectorizer
+from msgsift.runtime import materialize
 from msgsift.sources import files
 from msgsift.sources.tables import require_columns
 
@@ -95,7 +97,8 @@ class Featurizer:
         documents = require_columns(messages, [*keys, "text"])
         if self.preprocessing_mode:
             documents = as_documents(add_clean_columns(messages), keys, self.preprocessing_mode, self.lemma_forms)
-        return self.assemble(self.terms.rows(documents, keys), keys)
+        term_rows = self.terms.rows(documents, keys)
+        return self.assemble(term_rows if self.components.directions.tail is None else materialize(term_rows), keys)
 
     def write(self, folder: str) -> None:
         """Write into a new folder. What grows with the corpus is written as tables."""
@@ -132,9 +135,25 @@ class SpamModel:
     featurizer: Featurizer
     classifier: Classifier
 
+    @cached_property
+    def _scorer(self) -> tuple[Featurizer, Classifier]:
+        """A linear model needs only one direction of the latent space: that of its coefficients.
+
+        Folding it into the loadings leaves one number per term, which may be broadcast for a vocabulary
+        hundreds of times larger and so spares scoring the join to the tail.
+        """
+        featurizer, directions = self.featurizer, self.featurizer.components.directions
+        if directions.tail is None or not isinstance(self.classifier, LinearModel):
+            return featurizer, self.classifier
+        of_latent, of_signals = np.split(self.classifier.coefficients, [directions.width])
+        per_term = materialize(directions.times(of_latent[:, None]).to_table())
+        folded = Components(np.ones(1), Loadings.from_table(per_term, (featurizer.terms.n_columns, 1)))
+        return replace(featurizer, components=folded), replace(self.classifier, coefficients=np.append(1, of_signals))
+
     def score(self, messages: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Replace `text` by `score` and `prediction`. A message's score depends on no other message."""
-        return add_scores(self.featurizer.transform(messages, keys), self.classifier)
+        featurizer, classifier = self._scorer
+        return add_scores(featurizer.transform(messages, keys), classifier)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the model at `path`. An earlier model there stays loadable until this one is complete."""

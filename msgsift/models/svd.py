@@ -29,6 +29,8 @@ _WARM_UP_TERMS = (8_192, 16_384)
 _MAX_PASSES = 40
 # Passes work in single precision, so anything smaller than this share is lost in their errors.
 _NOISE = 1e-5
+# Results are shortened by this much, so that those errors never make a projection longer than its vector.
+_JUST_UNDER_ONE = 1 - 1e-6
 
 log = logging.getLogger(__name__)
 
@@ -113,5 +115,5 @@ def fit_components(
     else:
         log.warning("The latent components had not settled after %d passes", _MAX_PASSES)
 
-    significant = values[:count] >= NEGLIGIBLE * values[0]
-    return Components(values[:count] * significant, image.times(_resized(mixing, count) * significant))
+    scale = np.where(values[:count] >= NEGLIGIBLE * values[0], _JUST_UNDER_ONE, 0)
+    return Components(values[:count] * scale, image.times(_resized(mixing, count) * scale))

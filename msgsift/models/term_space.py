@@ -52,10 +52,10 @@ class TermSpace:
         stride = len(self.weightings)
 
         def columns(place: int) -> Column:
-            return F.transform("indices", lambda index: index * stride + place) if stride > 1 else F.col("indices")
+            return F.transform("indices", lambda index: index * stride + place)
 
-        vector = {
-            "indices": F.concat(*map(columns, range(stride))),
-            "weights": F.concat(*self.weightings).cast("array<float>"),
-        }
+        if stride == 1:
+            vector = {"weights": F.col(self.weightings[0])}
+        else:
+            vector = {"indices": F.concat(*map(columns, range(stride))), "weights": F.concat(*self.weightings)}
         return vectors.withColumns(vector).drop("count", "tfidf")

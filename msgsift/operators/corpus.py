@@ -71,11 +71,6 @@ def label_conflicts(groups: DataFrame) -> DataFrame:
     return groups.where("n_labels > 1").select("text", "n_labels", "n_rows")
 
 
-def unambiguous_messages(groups: DataFrame) -> DataFrame:
-    """The first row of each of the `text_groups` that is not blank and has a single label."""
-    return groups.where((F.col("n_labels") == 1) & ~is_blank("text")).select("msg_id", "target", "text")
-
-
 def quality_summary(groups: DataFrame) -> DataFrame:
     """Blank, duplicate and conflict counts of all `text_groups` in one row."""
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from msgsift.config import VECTORIZER_MODES, require_known
 from msgsift.functions.cleaning import or_empty
@@ -26,8 +26,6 @@ MIN_DOCUMENTS = 2
 # The weightings that each vectorizer mode lays end to end.
 WEIGHTINGS = dict(zip(VECTORIZER_MODES, (("tfidf",), ("count",), ("tfidf", "count"))))
 
-_VECTOR_FIELDS = {"indices": LongType(), "count": DoubleType(), "tfidf": DoubleType()}
-
 
 def term_occurrences(
     documents: DataFrame, keys: Sequence[str], text_col: str, blocks: Sequence[str], distinct: bool = False
@@ -92,7 +90,7 @@ def add_tfidf(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*keys, "block"))))
 
 
-def _vectorize_batch(batch: pa.RecordBatch, frequent: Sequence[pa.Table]) -> pa.RecordBatch:
+def _vectorize_batch(batch: pa.RecordBatch, frequent: Sequence[pa.Table], precision: str) -> pa.RecordBatch:
     """Look up, count and weigh the terms of a batch of documents. `frequent` is the vocabulary by block."""
     found = []
     for block_no, known in enumerate(frequent):
@@ -115,8 +113,10 @@ def _vectorize_batch(batch: pa.RecordBatch, frequent: Sequence[pa.Table]) -> pa.
     tfidf = raw / np.sqrt(np.bincount(row_and_block, raw * raw))[row_and_block]
 
     offsets = np.searchsorted(rows[first], np.arange(batch.num_rows + 1)).astype(np.int32)
+    kind = {"float": np.float32, "double": np.float64}[precision]
+    columns = {"indices": positions[first], "count": counts.astype(kind), "tfidf": tfidf.astype(kind)}
     vectors = batch.drop_columns("_terms")
-    for name, values in zip(_VECTOR_FIELDS, (positions[first], counts.astype(float), tfidf)):
+    for name, values in columns.items():
         vectors = vectors.append_column(name, pa.ListArray.from_arrays(offsets, values))
     return vectors
 
@@ -143,16 +143,17 @@ class Vectorizer:
         self._frequent, self._rare = frequent, rare
         self._shared = vocabulary.sparkSession.sparkContext.broadcast(by_block)
 
-    def vectors(self, documents: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Replace the text by `indices`, ascending, and their `count` and `tfidf` values."""
-        carried = [field for field in documents.schema if field.name != self.text_col]
+    def vectors(self, documents: DataFrame, keys: Sequence[str], precision: str = "float") -> DataFrame:
+        """Replace the text by `indices`, ascending, and their `count` and `tfidf` values as float or double."""
+        added = StructType.fromDDL(f"indices array<bigint>, count array<{precision}>, tfidf array<{precision}>")
+        schema, shared = StructType([*documents.drop(self.text_col).schema, *added]), self._shared
         if self._rare is not None:
             documents = self._with_rare_entries(partition_by_key(materialize(documents), keys), keys)
         terms = F.struct(*(ANALYZERS[block](self.text_col).alias(block) for block in self.blocks))
-        shared = self._shared
-        return documents.withColumn("_terms", terms).drop(self.text_col).mapInArrow(
-            lambda batches: (_vectorize_batch(batch, shared.value) for batch in batches),
-            StructType(carried + [StructField(name, ArrayType(kind)) for name, kind in _VECTOR_FIELDS.items()]),
+        return (
+            documents.withColumn("_terms", terms)
+            .drop(self.text_col)
+            .mapInArrow(lambda batches: (_vectorize_batch(batch, shared.value, precision) for batch in batches), schema)
         )
 
     def _with_rare_entries(self, documents: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -183,7 +184,7 @@ def mode_vectors(
         )
         for mode in modes
     ]
-    return Vectorizer(positioned).vectors(documents, keys).select(*keys, F.inline(F.array(*per_mode)))
+    return Vectorizer(positioned).vectors(documents, keys, "double").select(*keys, F.inline(F.array(*per_mode)))
 
 
 def approx_distinct_counts(cleaned: DataFrame) -> DataFrame:

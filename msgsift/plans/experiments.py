@@ -138,7 +138,7 @@ def prototype_evaluate(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def text_variant_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning and placeholders add to a plain word model."""
-    groups = corpus.text_groups(corpus.merge_overflow(read_table(spark, data_dir, "corpus_rows")))
+    groups = inspection.cleaned_groups(corpus.merge_overflow(read_table(spark, data_dir, "corpus_rows")))
     rows = word_models.ablate_text_variants(inspection.model_table(groups), MESSAGE_KEY)
     return _result(spark, rows, "variant", "n_train", *TEST_COUNTS, *_RECALL_AND_F1)
 

@@ -1,3 +1,5 @@
+"""The hand-made signals. The sample messages here are made up."""
+
 import re
 from collections import Counter
 

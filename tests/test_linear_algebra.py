@@ -43,14 +43,14 @@ def check_latent(latent, matrix, count):
     assert latent.shape == (len(matrix), count)
     assert (latent**2).sum() >= 0.99 * (exact**2).sum()
     assert np.linalg.norm(latent, axis=0)[matters] == pytest.approx(exact[matters], rel=0.05)
-    assert (np.linalg.norm(latent, axis=1) <= np.linalg.norm(matrix, axis=1) * (1 + 1e-6)).all()
+    assert (np.linalg.norm(latent, axis=1) <= np.linalg.norm(matrix, axis=1)).all()
 
 
 def check_values(values, matrix):
     exact = brute_force.singular_values(matrix, len(values))
     assert values == pytest.approx(exact * (exact > 1e-4 * exact[0]), rel=0.05)
     assert (np.diff(values) <= 0).all()
-    assert (values**2).sum() <= (matrix**2).sum() * (1 + 1e-6)
+    assert (values**2).sum() <= (matrix**2).sum()
 
 
 def sparse(shape, density, seed=0):
