@@ -20,6 +20,12 @@ def _locate(spark: SparkSession, path: str):
     return system, location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in the absolute form, with its scheme, in which Spark reports it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)

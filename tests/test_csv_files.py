@@ -94,3 +94,14 @@ def test_a_file_reads_the_same_as_an_export_and_as_an_upload(spark, tmp_path, mo
     (tmp_path / "wrong.csv").write_text("v1,body\nham,hello\n")
     with pytest.raises(ValueError, match="wrong.csv lacks required columns: text"):
         read_records(spark, f"{tmp_path}/wrong.csv", f"{tmp_path}/out")
+
+
+def test_file_ids_differ_within_a_folder_and_survive_its_move(spark, tmp_path):
+    def ids(root):
+        for name in ("a", "b"):
+            (root / name).mkdir(parents=True)
+            (root / name / "same.csv").write_text("v1,v2")
+        return {row.file_id for row in csv_files.read_uploads(spark, f"{root}/").collect()}
+
+    here = ids(tmp_path / "here")
+    assert len(here) == 2 and here == ids(tmp_path / "over there")
