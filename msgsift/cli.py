@@ -136,5 +136,6 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    outcome = options.job(SparkSession.builder.appName("msgsift").getOrCreate(), options)
+    builder = SparkSession.builder.appName("msgsift").config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+    outcome = options.job(builder.getOrCreate(), options)
     print(json.dumps(outcome, indent=2, default=str))

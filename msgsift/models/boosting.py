@@ -12,6 +12,7 @@ A shard is a uniform draw of bounded size, so no task grows with the data. With
 of plain second-order boosting (Friedman, Hastie and Tibshirani, Annals of Statistics 28(2), 2000).
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -26,10 +27,12 @@ from msgsift.models.matrices import from_lists, scramble, sigmoid
 from msgsift.models.passes import sum_over_partitions
 from msgsift.models.trees import BinnedShard, Tree, find_leaves
 from msgsift.operators.split import label_index
-from msgsift.runtime import cached, partition_count
+from msgsift.runtime import cached
 
-# The least and the most rows in a shard.
+# The least and the most rows in a shard, and the most values however wide the rows are.
 SHARD_ROWS = (750, 50_000)
+_MOST_SHARD_VALUES = 20_000_000
+_USUAL_SHARDS = 8
 TREES_PER_STAGE = 60
 # A proposer stands in for all others between two of its trees, but never takes a longer step than this.
 _LONGEST_PROPOSAL_STEP = 0.5
@@ -133,12 +136,23 @@ def _fit_leaves(shards: DataFrame, trees: list[Tree], model: BoostedTrees, param
     return [tree._replace(value=value) for tree, value in zip(trees, per_tree)]
 
 
+def _shard_count(n_rows: int, n_features: int) -> int:
+    """Shards shape the model, so their number depends on the data alone and not on the cluster."""
+    least, most = SHARD_ROWS
+    return max(min(_USUAL_SHARDS, n_rows // least), math.ceil(n_rows / min(most, _MOST_SHARD_VALUES / n_features)))
+
+
 def fit_boosted_trees(
-    train: DataFrame, keys: Sequence[str], class_sizes: Mapping[str, int], params: BoostingParams, seed: int
+    train: DataFrame,
+    keys: Sequence[str],
+    n_features: int,
+    class_sizes: Mapping[str, int],
+    params: BoostingParams,
+    seed: int,
 ) -> BoostedTrees:
     """Fit on rows with a `target` and a `features` array. All draws follow from the seed and the `keys`."""
     require_both_classes(class_sizes)
-    n_shards = partition_count(train.sparkSession, sum(class_sizes.values()), *SHARD_ROWS)
+    n_shards = _shard_count(sum(class_sizes.values()), n_features)
     n_proposers = max(1, min(n_shards, TREES_PER_STAGE, int(_LONGEST_PROPOSAL_STEP / params.learning_rate)))
     draw = F.xxhash64(F.lit("boosting"), F.lit(seed), *keys)
     examples = train.select(

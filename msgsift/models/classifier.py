@@ -47,7 +47,7 @@ def fit_classifier(
     """Fit the configured model on rows with a `target` and a `features` array."""
     params = model_params(config)
     if config.model_name == TREES:
-        return fit_boosted_trees(train, keys, class_sizes, params, config.random_state)
+        return fit_boosted_trees(train, keys, n_features, class_sizes, params, config.random_state)
     return fit_logistic(train, n_features, class_sizes, params)
 
 

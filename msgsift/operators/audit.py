@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from msgsift.functions import patterns
 from msgsift.functions.cleaning import or_empty
-from msgsift.operators.preprocessing import add_split_clean_columns
 
 FINDINGS = {
     "with_mojibake": patterns.MOJIBAKE,
@@ -22,7 +21,7 @@ def _findings() -> dict[str, Column]:
 def audit_texts(counted_texts: DataFrame) -> DataFrame:
     """One row: the percentage of rows with each finding, and of rows that cleaning changes.
 
-    The input has `text` and `n_rows`, the number of rows that the text stands for.
+    The input has `text`, its forms from `add_split_clean_columns`, and the `n_rows` that it stands for.
     """
     conditions = _findings() | {
         "rows_changed_clean": F.col("text_clean") != F.col("text"),
@@ -33,14 +32,15 @@ def audit_texts(counted_texts: DataFrame) -> DataFrame:
         F.try_divide(F.sum(holds.cast("int") * F.col("n_rows")) * 100.0, n_rows).alias(f"pct_{name}")
         for name, holds in conditions.items()
     ]
-    return add_split_clean_columns(counted_texts).agg(n_rows.alias("n_rows"), *percentages)
+    return counted_texts.agg(n_rows.alias("n_rows"), *percentages)
 
 
-def audit_inbox(inbox: DataFrame, by: str) -> DataFrame:
-    """The findings per group of new messages, counting a redelivered message once. Works on streams too.
+def inbox_findings(inbox: DataFrame, by: str) -> DataFrame:
+    """New messages reduced to their id, group and four flags, which is all that de-duplication has to carry."""
+    return inbox.select("inbox_id", by, *(holds.alias(name) for name, holds in _findings().items()))
 
-    Texts are reduced to four flags first, so neither the shuffle nor a stream's state carries them.
-    """
-    flags = inbox.select("inbox_id", by, *(holds.alias(name) for name, holds in _findings().items()))
+
+def audit_findings(findings: DataFrame, by: str) -> DataFrame:
+    """The number of `inbox_findings` per group, and the percentage with each finding. Works on streams too."""
     percentages = [(F.count_if(name) * 100.0 / F.count("*")).alias(f"pct_{name}") for name in FINDINGS]
-    return flags.distinct().groupBy(by).agg(F.count("*").alias("n_messages"), *percentages)
+    return findings.groupBy(by).agg(F.count("*").alias("n_messages"), *percentages)

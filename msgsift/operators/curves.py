@@ -9,13 +9,14 @@ from msgsift.config import SPAM
 from msgsift.functions.measures import DECISION_BOUNDARY, Confusion, ratio, run_measures
 from msgsift.operators.joins import join_lookup
 from msgsift.operators.ordering import running_sums
+from msgsift.operators.sketches import aggregate_in_two_levels, quantile_sketch
 from msgsift.runtime import materialize
 
 # A coarse curve has a cut wherever recall passes (i / 1023)^2, so that cuts are 0.002 of recall apart at
 # most, and a fortieth of the recall apart at most where the recall is above 0.01.
 _SEARCH_STEPS = 10
 _N_CUTS = 2**_SEARCH_STEPS - 1
-_SKETCH_ACCURACY = 40_000
+_SKETCH_SIZE = 65_535
 FLOOR_TOLERANCE = 0.01
 
 
@@ -110,9 +111,11 @@ def coarse_steps(scores: DataFrame) -> DataFrame:
     The first pass sketches quantiles of the spam scores as cuts. The second counts exactly the rows on each
     cut and between each two, so every step's running counts are those of a true point of the curve.
     """
-    fractions = [1 - (number / _N_CUTS) ** 2 for number in range(_N_CUTS, 0, -1)]
-    quantiles = F.percentile_approx("score", F.from_json(F.lit(str(fractions)), "array<double>"), _SKETCH_ACCURACY)
-    cuts = materialize(scores.where(F.col("target") == SPAM).groupBy("run_id").agg(quantiles.alias("cuts")))
+    fractions = ", ".join(f"{1 - (number / _N_CUTS) ** 2}D" for number in range(_N_CUTS, 0, -1))
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.expr(f"array({fractions})"))
+    spam = scores.where(F.col("target") == SPAM)
+    sketches = aggregate_in_two_levels(spam, "run_id", {"sketch": quantile_sketch("score", _SKETCH_SIZE)})
+    cuts = materialize(sketches.select("run_id", quantiles.alias("cuts")))
 
     # A binary search for the number of cuts below the score, unrolled so that it runs as generated code.
     placed = join_lookup(scores, cuts, "run_id", ["msg_id"], "left").withColumn("below", F.lit(0))

@@ -1,6 +1,6 @@
 """The 25 signals as table columns, their scales and their distributions."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from msgsift.functions.cleaning import or_empty
 from msgsift.functions.signals import SIGNALS, lexicon_signals, placeholder_signals, style_signals
 from msgsift.functions.terms import pieces
+from msgsift.operators.sketches import Mergeable, aggregate_in_two_levels, quantile_sketch, row_count
 from msgsift.runtime import partition_by_key
 
-QUARTILE_RANK_ERROR = 0.002
+_QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+_QUARTILE_SKETCH_SIZE = 2_000
 
 
 def add_signals(messages: DataFrame, raw_col: str = "text", clean_ph_col: str = "clean_ph") -> DataFrame:
@@ -34,36 +36,35 @@ def scaled_signals(scales: Sequence[float]) -> list[Column]:
     return [(F.col(name) / scale).alias(name) for name, scale in zip(SIGNALS, scales, strict=True)]
 
 
-def _summarize(signals: DataFrame, statistics: Callable[[Column], list[Column]]) -> DataFrame:
-    """Aggregate the wide rows per target, and only then turn the two result rows into one row per signal."""
-    n_messages = F.count("*").alias("n_messages")
-    lines = [F.struct(F.lit(name).alias("feature"), n_messages, *statistics(F.col(name))) for name in SIGNALS]
-    wide = signals.groupBy("target").agg(F.array(*lines).alias("lines"))
-    return wide.select("target", F.inline("lines"))
+def _one_row_per_signal(per_target: DataFrame) -> DataFrame:
+    """Signals are aggregated side by side, and only the two resulting rows are turned into fifty."""
+    long = per_target.unpivot(["target", "n_messages"], list(SIGNALS), "feature", "summary")
+    return long.select("target", "feature", "n_messages", "summary.*")
 
 
 def signal_profile(signals: DataFrame) -> DataFrame:
     """Mean and greatest absolute value per target and signal."""
-
-    def statistics(value: Column) -> list[Column]:
-        return [F.avg(value).alias("mean_value"), F.max(F.abs(value)).alias("max_abs")]
-
-    return _summarize(signals, statistics)
+    summaries = [F.expr(f"struct(avg({name}) AS mean_value, max(abs({name})) AS max_abs) {name}") for name in SIGNALS]
+    return _one_row_per_signal(signals.groupBy("target").agg(F.count("*").alias("n_messages"), *summaries))
 
 
 def approx_signal_quartiles(signals: DataFrame) -> DataFrame:
-    """Exact extremes, and quartiles from mergeable sketches, per target and signal."""
-    fractions, accuracy = F.lit([0.25, 0.5, 0.75]), F.lit(int(1 / QUARTILE_RANK_ERROR))
-
-    def statistics(value: Column) -> list[Column]:
-        quartiles = F.percentile_approx(value, fractions, accuracy)
-        return [
-            F.min(value).alias("min_value"),
-            *(quartiles[place].alias(name) for place, name in enumerate(("q1", "median", "q3"))),
-            F.max(value).alias("max_value"),
-        ]
-
-    return _summarize(signals, statistics)
+    """Exact extremes, and quartiles well within 1 percent of their rank, per target and signal."""
+
+    def summary(least: Column, sketch: Column, greatest: Column) -> Column:
+        return F.struct(least.alias("min_value"), sketch.alias("sketch"), greatest.alias("max_value"))
+
+    def summarized(signal: str) -> Mergeable:
+        build, merge = quantile_sketch(signal, _QUARTILE_SKETCH_SIZE)
+        return Mergeable(
+            summary(F.min(signal), build, F.max(signal)),
+            lambda part: summary(F.min(f"{part}.min_value"), merge(f"{part}.sketch"), F.max(f"{part}.max_value")),
+        )
+
+    aggregates = {"n_messages": row_count()} | {name: summarized(name) for name in SIGNALS}
+    quartiles = [F.kll_sketch_get_quantile_double("sketch", F.lit(at)).alias(name) for name, at in _QUARTILES.items()]
+    per_signal = _one_row_per_signal(aggregate_in_two_levels(signals, "target", aggregates))
+    return per_signal.select("target", "feature", "n_messages", "min_value", *quartiles, "max_value")
 
 
 def rare_token_counts(cleaned: DataFrame, key: str) -> DataFrame:

@@ -18,13 +18,14 @@ from msgsift.functions.cleaning import or_empty
 from msgsift.functions.terms import ANALYZERS
 from msgsift.operators.joins import join_counted, join_rare, split_by_frequency
 from msgsift.operators.ordering import number_rows
+from msgsift.operators.sketches import aggregate_in_two_levels, distinct_sketch, row_count
 from msgsift.runtime import materialize, partition_by_key
 
 WORD_AND_CHAR = ("word", "char")
 MIN_DOCUMENTS = 2
 
 # The weightings that each vectorizer mode lays end to end.
-WEIGHTINGS = dict(zip(VECTORIZER_MODES, (("tfidf",), ("count",), ("tfidf", "count"))))
+WEIGHTINGS = {"tfidf_word_char": ("tfidf",), "count_word_char": ("count",), "tfidf_plus_count": ("tfidf", "count")}
 
 
 def term_occurrences(
@@ -188,11 +189,7 @@ def mode_vectors(
 
 
 def approx_distinct_counts(cleaned: DataFrame) -> DataFrame:
-    """Estimated numbers of distinct raw texts, cleaned texts, word terms and character terms.
-
-    One pass feeds four HyperLogLog sketches of 2^14 registers, whose standard error is under 1 percent.
-    Values are hashed first because the sketch would skip empty strings.
-    """
+    """Estimated numbers of distinct raw texts, cleaned texts, word terms and character terms, in one pass."""
     values = {
         "raw_texts": F.array(or_empty("text")),
         "clean_texts": F.array("clean_ph"),
@@ -200,12 +197,10 @@ def approx_distinct_counts(cleaned: DataFrame) -> DataFrame:
     }
     of_measure = F.coalesce(*(F.when(F.col("measure") == name, array) for name, array in values.items()))
     per_measure = cleaned.withColumn("measure", F.explode(F.lit(list(values))))
-    sketch = F.hll_sketch_agg(F.xxhash64("value"), 14)
-    estimates = (
-        per_measure.select("measure", F.explode(of_measure).alias("value"))
-        .groupBy("measure")
-        .agg(F.count("*").alias("n_values"), F.hll_sketch_estimate(sketch).alias("n_distinct"))
-    )
+    occurrences = per_measure.select("measure", F.explode(of_measure).alias("value"))
+    aggregates = {"n_values": row_count(), "sketch": distinct_sketch("value")}
+    sketches = aggregate_in_two_levels(occurrences, "measure", aggregates)
+    estimates = sketches.withColumn("n_distinct", F.hll_sketch_estimate("sketch"))
 
     def of(measure: str, column: str) -> Column:
         return F.zeroifnull(F.max(F.when(F.col("measure") == measure, F.col(column)))).alias(column)

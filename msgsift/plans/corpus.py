@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from msgsift.jobs import ingest, inspection
 from msgsift.operators import audit, corpus
+from msgsift.operators.preprocessing import add_split_clean_columns
 from msgsift.plans import inputs
 from msgsift.runtime import output_folder, spread
 from msgsift.sources import csv_files
@@ -69,12 +70,14 @@ def corpus_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the corpus is dirty, has links, money or phone numbers, and is changed by cleaning."""
-    return audit.audit_texts(spread(merge_overflow_text(spark, data_dir)).withColumn("n_rows", F.lit(1)))
+    cleaned = add_split_clean_columns(spread(merge_overflow_text(spark, data_dir)))
+    return audit.audit_texts(cleaned.withColumn("n_rows", F.lit(1)))
 
 
 def sender_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit's findings in new messages, per sender."""
-    return audit.audit_inbox(spread(read_table(spark, data_dir, "inbox")), "sender_id")
+    """The audit's findings in new messages, per sender. A redelivered message counts once."""
+    findings = audit.inbox_findings(spread(read_table(spark, data_dir, "inbox")), "sender_id")
+    return audit.audit_findings(findings.distinct(), "sender_id")
 
 
 def inspect_and_clean_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

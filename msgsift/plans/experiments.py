@@ -128,12 +128,14 @@ def prototype_train(spark: SparkSession, data_dir: str, output_dir: str | None =
     return scores.select("file_id", "row_no", F.col("target").alias("label"), "split", "score")
 
 
-def prototype_evaluate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prototype_evaluate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, free_messages: Sequence[str] = ()
+) -> DataFrame:
     """The saved light model's classification report on its test side. Trains first if none is saved."""
     data_path, model_path = _light_model_paths(spark, data_dir, output_dir)
     if not files.is_published(spark, model_path):
         prototype_train(spark, data_dir, output_dir)
-    return light_model.evaluate(spark, data_path, model_path).classification_report
+    return light_model.evaluate(spark, data_path, model_path, free_messages).classification_report
 
 
 def text_variant_ablation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from msgsift.operators import corpus, metrics
 from msgsift.operators.preprocessing import add_clean_columns
-from msgsift.runtime import materialize, scan_partitions, spread
+from msgsift.runtime import is_small, materialize, scan_partitions, spread
 from msgsift.sources.tables import read_table
 
 MESSAGE_KEY = ("msg_id",)
@@ -24,7 +24,7 @@ def corpus_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """`inbox_id, text` without redeliveries, which are exact copies."""
     inbox = read_table(spark, data_dir, "inbox").select("inbox_id", "text")
-    return inbox.repartition(scan_partitions(inbox), *INBOX_KEY).distinct()
+    return inbox.distinct().repartition(scan_partitions(inbox)) if is_small(inbox) else inbox.distinct()
 
 
 def counted_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,12 +51,14 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def is_small(scan: DataFrame) -> bool:
+    """Whether a scan is too small to keep every core busy. Its splits may even all be empty but one."""
+    return scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan before costly per-row work. Large scans are not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores)
+    return scan.repartition(scan_partitions(scan)) if is_small(scan) else scan
 
 
 def scan_partitions(scan: DataFrame) -> int:

@@ -16,6 +16,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Session settings that Spark does not report as modifiable, because it has no entry for them.
+_UNLISTED_SETTINGS = ("spark.msgsift.", "spark.sql.streaming.stateStore.rocksdb.")
 
 
 def read_arrivals(
@@ -30,7 +32,8 @@ def read_arrivals(
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     session = spark.newSession()
     for name, value in settings.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        if session.conf.isModifiable(name) or name.startswith(_UNLISTED_SETTINGS):
+            session.conf.set(name, value)
     return session.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
 
 

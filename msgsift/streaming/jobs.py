@@ -5,8 +5,10 @@ do not depend on batch sizes, arrival order or restarts. Aggregates are combined
 the state store, which keeps a hot key from making a hot partition.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -46,7 +48,17 @@ def _keep_current(
 
 
 def _first_deliveries(inbox: DataFrame) -> DataFrame:
-    return inbox.select("inbox_id", "received_at", "text").dropDuplicates(["inbox_id"])
+    """Each `inbox_id` once. Streaming de-duplication shuffles every row, so a flood of copies is thinned first."""
+
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["inbox_id"], return_index=True)[1])
+
+    return inbox.mapInArrow(without_nearby_copies, inbox.schema).dropDuplicates(["inbox_id"])
+
+
+def _new_messages(inbox: DataFrame) -> DataFrame:
+    return _first_deliveries(inbox.select("inbox_id", "received_at", "text"))
 
 
 def ingest_uploads(uploads: DataFrame, folder: str, encoding: str = csv_files.LATIN_1) -> StreamJob:
@@ -69,7 +81,7 @@ def ingest_uploads(uploads: DataFrame, folder: str, encoding: str = csv_files.LA
 
 def clean_messages(inbox: DataFrame, folder: str) -> StreamJob:
     """Append each new message's cleaned texts and signals to `messages`, once."""
-    signals = add_signals(add_clean_columns(_first_deliveries(inbox)))
+    signals = add_signals(add_clean_columns(_new_messages(inbox)))
     rows, path = signals.select("inbox_id", "received_at", "clean", "clean_ph", *SIGNALS), f"{folder}/messages"
     writer = _writer(rows, folder).format("parquet").option("path", path)
     return StreamJob(writer, lambda spark: spark.read.schema(rows.schema).parquet(path))
@@ -77,7 +89,7 @@ def clean_messages(inbox: DataFrame, folder: str) -> StreamJob:
 
 def score_messages(inbox: DataFrame, folder: str, model_path: str) -> StreamJob:
     """Append each new message's verdict under a saved model to `verdicts`, once."""
-    model, messages = SpamModel.load(inbox.sparkSession, model_path), _first_deliveries(inbox)
+    model, messages = SpamModel.load(inbox.sparkSession, model_path), _new_messages(inbox)
     schema = messages.drop("text").schema.add("score", "double").add("prediction", "string")
     verdicts = AppendTable(f"{folder}/verdicts", schema)
 
@@ -92,7 +104,8 @@ def hourly_audit(inbox: DataFrame, folder: str) -> StreamJob:
     """Keep the text audit per UTC hour of sending, or of arrival where the sender gave no time."""
     moment = F.unix_micros(F.coalesce("sent_at", "received_at"))
     hours = inbox.withColumn("hour_start", F.timestamp_micros(moment - F.pmod(moment, F.lit(_MICROSECONDS_PER_HOUR))))
-    return _keep_current(audit.audit_inbox(hours, "hour_start"), ["hour_start"], folder)
+    findings = _first_deliveries(audit.inbox_findings(hours, "hour_start"))
+    return _keep_current(audit.audit_findings(findings, "hour_start"), ["hour_start"], folder)
 
 
 def training_set(raw_corpus: DataFrame, folder: str) -> StreamJob:

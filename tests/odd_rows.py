@@ -80,6 +80,8 @@ SCORES_BY_RUN = {
     6: [(_chance.choice(["ham", "spam"]), 0.5 + _chance.random() * 1e-12) for _ in range(3_000)],
 }
 
+_SENDING_TIMES = (None, MOMENT - timedelta(microseconds=1), MOMENT - timedelta(days=30_000, minutes=1))
+
 _RESULTS = [
     {"result_id": -1, "config": None, "model_name": None, "accuracy": NAN, "spam_f1": INF},
     {
@@ -114,9 +116,7 @@ BY_TABLE = {
         {
             "inbox_id": -number,
             "sender_id": number % 3 or None,
-            "sent_at": (
-                None, MOMENT - timedelta(microseconds=1), MOMENT - timedelta(days=30_000, minutes=1)
-            )[number % 3],
+            "sent_at": _SENDING_TIMES[number % 3],
             "received_at": MOMENT,
             "text": text,
         }

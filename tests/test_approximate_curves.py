@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from msgsift.operators import curves
+from msgsift.operators import curves, sketches
 from msgsift.plans import scores
 from msgsift.runtime import materialize
 from tests.support import rows_of
@@ -73,3 +73,14 @@ def test_hard_runs(hard_runs):
     floors = F.explode(F.lit([0.3, 0.5, 0.6, 0.8, 0.95, 1.0]))
     points = curves.pr_curve(coarse).withColumn("min_precision_constraint", floors)
     check_recommendations(curves.approx_recommend_threshold(points), curves.pr_curve(exact))
+
+
+def test_run_that_outgrows_its_sketch_and_is_merged_in_two_levels(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_TASKS_PER_MERGE", 3)
+    run = spark.range(0, 900_000, 1, 8).selectExpr(
+        "0 AS run_id", "id AS msg_id", "if(id % 2 = 0, 'ham', 'spam') AS target", "pow(rand(1), 3 - id % 2) AS score"
+    )
+    coarse, exact = materialize(curves.coarse_steps(run)), curves.score_steps(run)
+    check_estimates(curves.approx_average_precision(coarse), curves.average_precision(exact))
+    points = curves.pr_curve(coarse).withColumn("min_precision_constraint", F.explode(F.lit([0.55, 0.6, 0.9])))
+    check_recommendations(curves.approx_recommend_threshold(points), curves.pr_curve(exact))

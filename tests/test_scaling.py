@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from msgsift import runtime
-from msgsift.operators import joins, ordering
-from msgsift.plans import corpus, features, models, runs, scores, terms, text
+from msgsift.operators import joins, metrics, ordering
+from msgsift.plans import corpus, features, inputs, models, runs, scores, terms, text
 from msgsift.sources.tables import SCHEMAS
 
 BATCH_QUERIES = [
@@ -112,3 +112,10 @@ def test_concurrent_work_keeps_its_order_and_the_callers_job_properties(spark):
     assert outcome == [(item, "sweep") for item in range(5)]
     with pytest.raises(ZeroDivisionError):
         runtime.run_concurrently(spark, lambda item: 1 / item, range(5), 3)
+
+
+def test_rank_limit_and_copies_are_cut_down_before_the_shuffle(spark, tables, capsys, monkeypatch):
+    monkeypatch.setattr(metrics, "materialize", lambda frame: frame)
+    assert re.search("WindowGroupLimit .* Partial", plan_of(scores.sample_predictions(spark, tables.path), capsys))
+    plan = plan_of(inputs.new_messages(spark, tables.path), capsys)
+    assert plan.rindex("HashAggregate") > plan.rindex("Exchange")
