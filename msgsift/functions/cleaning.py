@@ -8,9 +8,9 @@ import unicodedata
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from msgsift.functions import patterns
+from msgsift.functions.arrow import arrow_function
 
 _LONG_DECIMAL_ENTITY = re.compile(r"(?<=&#)[0-9]{8,}")
 
@@ -25,7 +25,7 @@ def _shorten_code_point(match: re.Match) -> str:
     return digits if len(digits) < 8 else str(sys.maxunicode + 1)
 
 
-@F.arrow_udf(StringType())
+@arrow_function("string")
 def _decode_and_fold(texts: pa.Array) -> pa.Array:
     def fold(text: str) -> str:
         return unicodedata.normalize("NFKC", html.unescape(_LONG_DECIMAL_ENTITY.sub(_shorten_code_point, text)))

@@ -16,7 +16,7 @@ def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     if system.getUri().getScheme() == "file":
-        system = system.getRawFileSystem()
+        (system,) = system.getChildFileSystems() or [system]
     return system, location
 
 

@@ -22,7 +22,7 @@ from msgsift.operators import audit, corpus, history, metrics, settings
 from msgsift.operators.features import add_signals
 from msgsift.operators.preprocessing import add_clean_columns
 from msgsift.operators.vectorize import MIN_DOCUMENTS, smooth_idf
-from msgsift.runtime import cached, scan_partitions
+from msgsift.runtime import scan_partitions
 from msgsift.sources import csv_files, files
 from msgsift.streaming.tables import AppendTable, StreamJob, UpsertTable
 
@@ -94,8 +94,7 @@ def score_messages(inbox: DataFrame, folder: str, model_path: str) -> StreamJob:
     verdicts = AppendTable(f"{folder}/verdicts", schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            verdicts.write(model.score(batch, ["inbox_id"]), batch_id)
+        verdicts.write(model.score(batch, ["inbox_id"]), batch_id)
 
     return StreamJob(_writer(messages, folder).foreachBatch(write), verdicts.read)
 

@@ -78,9 +78,8 @@ def test_evaluation_reports_describe_the_requested_run(spark, tables, tmp_path):
     recommended = tuple(row[f"recommended_{name}"] for name in ("threshold", "precision", "recall", "f1"))
     assert recommended in [line[1:] for line in report.collect()] and recommended[1] >= 0.95
     assert len(list(tmp_path.glob("*/run_id=*"))) == 2
-    assert [
-        len(read_json(tmp_path / f"{name}.json")["rows"]) for name in ("model_comparison", "vectorizer_benchmark")
-    ] == [2, 3]
+    assert len(read_json(tmp_path / "model_comparison.json")["rows"]) == 2
+    assert len(read_json(tmp_path / "vectorizer_benchmark.json")["rows"]) == 3
 
 
 def test_failed_trees_keep_their_row_in_the_baseline(spark, tables, tmp_path, monkeypatch):
@@ -215,9 +214,8 @@ def test_command_line_trains_on_six_messages_then_scores_and_reports(spark, tmp_
     )
     assert (entry["config"]["random_state"], entry["n_train"], entry["n_test"]) == (7, 3, 3)
 
-    spark.createDataFrame(
-        [(1, "claim £500 now"), (2, None)], "msg_id int, text string"
-    ).write.parquet(f"{tmp_path}/new")
+    new = spark.createDataFrame([(1, "claim £500 now"), (2, None)], "msg_id int, text string")
+    new.write.parquet(f"{tmp_path}/new")
     assert sum(run("score", folder, tmp_path / "new", tmp_path / "scored").values()) == 2
     assert run("boxplots", folder, tmp_path / "boxes") == {"n_boxes": 6}
 

@@ -68,13 +68,14 @@ def test_weights_without_stop_words(spark, tables):
 
 
 def test_new_messages_use_the_vocabulary_of_the_corpus(spark, tables):
+    def weights(text, block):
+        return brute_force.tfidf(brute_force.terms(brute_force.cleaned(text)[1], block), fitted(tables, block)[1])
+
     expected = [
         (key, block, *weight)
         for key, text in tables.inbox_texts().items()
         for block in BLOCKS
-        for weight in brute_force.tfidf(
-            brute_force.terms(brute_force.cleaned(text)[1], block), fitted(tables, block)[1]
-        ).items()
+        for weight in weights(text, block).items()
     ]
     assert_rows(terms.tfidf_new_messages(spark, tables.path), expected, 3)
 

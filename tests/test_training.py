@@ -59,9 +59,8 @@ def test_nothing_is_learned_from_the_test_side(spark, tables):
     messages, config = inputs.corpus_messages(spark, tables.path), RunConfig(svd_components=10)
     original = fitting.fit_run(messages, KEY, config).scores
     text = F.when(F.col("split") == "test", "WIN!!! 99999 " * 500).otherwise(F.col("text"))
-    altered = fitting.fit_run(
-        messages.join(original.select("msg_id", "split"), KEY).withColumn("text", text), KEY, config
-    ).scores
+    other_test_texts = messages.join(original.select("msg_id", "split"), KEY).withColumn("text", text)
+    altered = fitting.fit_run(other_test_texts, KEY, config).scores
     before, after = (matrix_of(scores.where("split = 'train'"), "msg_id", "score") for scores in (original, altered))
     assert after == pytest.approx(before, abs=1e-5)
 
