@@ -1,6 +1,6 @@
 """Views of the raw five-column corpus, and its duplicates and label conflicts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from msgsift.config import LABELS
@@ -47,37 +47,43 @@ def label_counts(messages: DataFrame) -> DataFrame:
 
 
 def text_groups(messages: DataFrame) -> DataFrame:
-    """Per distinct text: `n_labels`, `n_rows`, the least `msg_id`, and the `target` if there is only one.
+    """Per distinct text: `n_rows`, the least `msg_id` and `target`, and whether its labels are `conflicting`.
 
-    Copies are folded together before each shuffle, so a text that fills the table costs one row per task.
+    Copies are folded together before the one shuffle, so a text that fills the table costs a row per task.
+    Works on streams too.
     """
-    per_label = messages.groupBy("text", "target").agg(F.count("*").alias("n_rows"), F.min("msg_id").alias("msg_id"))
-    return per_label.groupBy("text").agg(
-        F.count("*").alias("n_labels"),
-        F.sum("n_rows").alias("n_rows"),
+    return messages.groupBy("text").agg(
+        F.count("*").alias("n_rows"),
         F.min("msg_id").alias("msg_id"),
-        F.when(F.count("*") == 1, F.min("target")).alias("target"),
+        F.min("target").alias("target"),
+        (F.min("target") != F.max("target")).alias("conflicting"),
     )
 
 
+def fit_for_training(groups: DataFrame) -> DataFrame:
+    """The `text_groups` that are not blank and have a single label."""
+    return groups.where(~F.col("conflicting") & ~is_blank("text"))
+
+
 def duplicate_rows(messages: DataFrame) -> DataFrame:
     """Every row whose text occurs more than once, with `n_copies`."""
     repeated = materialize(messages.groupBy("text").agg(F.count("*").alias("n_copies")).where("n_copies > 1"))
     return join_counted(messages, repeated, ["text"], "n_copies").select(*messages.columns, "n_copies")
 
 
-def label_conflicts(groups: DataFrame) -> DataFrame:
-    """The `text_groups` that were given more than one label."""
-    return groups.where("n_labels > 1").select("text", "n_labels", "n_rows")
+def label_conflicts(messages: DataFrame) -> DataFrame:
+    """The texts that were given more than one label, with their numbers of labels and of rows."""
+    counts = messages.groupBy("text").agg(F.count_distinct("target").alias("n_labels"), F.count("*").alias("n_rows"))
+    return counts.where("n_labels > 1")
 
 
 def quality_summary(groups: DataFrame) -> DataFrame:
     """Blank, duplicate and conflict counts of all `text_groups` in one row."""
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, F.col("n_rows"))))
 
-    n_blank, conflicting = rows_where(is_blank("text")), F.col("n_labels") > 1
+    n_blank, conflicting = rows_where(is_blank("text")), F.col("conflicting")
     return groups.agg(
         F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
         n_blank.alias("n_blank"),

@@ -60,7 +60,7 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts that were labelled in more than one way."""
-    return corpus.label_conflicts(corpus.text_groups(merge_overflow_text(spark, data_dir)))
+    return corpus.label_conflicts(merge_overflow_text(spark, data_dir))
 
 
 def corpus_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:

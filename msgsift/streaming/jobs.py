@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from msgsift.functions.cleaning import is_blank
 from msgsift.functions.signals import SIGNALS
 from msgsift.functions.terms import words_and_pairs
 from msgsift.jobs.ingest import RECORD_KEY
@@ -109,15 +108,11 @@ def hourly_audit(inbox: DataFrame, folder: str) -> StreamJob:
 
 def training_set(raw_corpus: DataFrame, folder: str) -> StreamJob:
     """Keep the first row of every text that has had one label only. A second label deletes it for good."""
-    texts = corpus.merge_overflow(raw_corpus).where(~is_blank("text")).groupBy("text").agg(
-        F.min("msg_id").alias("msg_id"),
-        F.min("target").alias("target"),
-        F.count("*").alias("n_copies"),
-        (F.min("target") != F.max("target")).alias("deleted"),
-    )
-    return _keep_current(
-        texts, ["text"], folder, lambda rows: rows.where("NOT deleted").select("msg_id", "target", "text", "n_copies")
-    )
+
+    def kept_rows(groups: DataFrame) -> DataFrame:
+        return corpus.fit_for_training(groups).select("msg_id", "target", "text", F.col("n_rows").alias("n_copies"))
+
+    return _keep_current(corpus.text_groups(corpus.merge_overflow(raw_corpus)), ["text"], folder, kept_rows)
 
 
 def vocabulary(raw_corpus: DataFrame, folder: str) -> StreamJob:

@@ -225,3 +225,16 @@ def test_command_line_inspects_a_raw_csv_file(spark, tmp_path, capsys):
     cli.main(["inspect", f"{tmp_path}/raw.csv", f"{tmp_path}/out"])
     table = read_published(spark, f"{tmp_path}/out/model_table")
     assert sorted(table.select("msg_id", "text_clean").collect()) == [(0, "hi"), (2, "win a prize")]
+
+
+def test_sweep_in_two_sittings(spark, tables):
+    rows = rows_of(experiments.grid_sweep_resume(spark, tables.path))
+    assert [(row["run_no"], row["preprocessing_mode"], row["attempt"]) for row in rows] == [
+        (1, "none", 1),
+        (2, "none", 1),
+        (3, "stem", 2),
+        (4, "stem", 2),
+    ]
+    assert len({(row["n_test"], row["n_test_spam"]) for row in rows}) == 1
+    for row in rows:
+        check_measures(row)
