@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 4 << 20
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str | int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a slice holds `SLICE_BYTES` of a string or binary column, plus one row at most."""
     for batch in batches:
         slice_nos = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES
@@ -28,15 +28,15 @@ def replace_column(
     """Replace a string or binary column by those of `schema`. These also replace any others of their names."""
     added = StructType.fromDDL(schema)
     given = frame.drop(*(name for name in added.names if name != column))
-    carried = given.drop(column).schema
-    (column,) = given.select(column).columns
-    carried_names, names = carried.names, carried.names + added.names
+    carried, place = given.drop(column).schema, given.columns.index(*given.select(column).columns)
+    names = carried.names + added.names
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, column):
-            yield pa.record_batch([*batch.select(carried_names).columns, *compute(batch[column])], names)
+        for batch in slices(batches, place):
+            yield pa.record_batch([*batch.remove_column(place).columns, *compute(batch[place])], names)
 
-    return given.mapInArrow(apply, StructType([*carried, *added]))
+    # Columns go by number, because `mapInArrow` cannot take in a name that needs quoting.
+    return given.toDF(*map(str, range(len(given.columns)))).mapInArrow(apply, StructType([*carried, *added]))
 
 
 def per_worker[Payload, Built](
