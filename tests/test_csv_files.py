@@ -1,5 +1,7 @@
 """CSV uploads. The broken files here are made up."""
 
+import random
+
 import pytest
 
 from msgsift.jobs.ingest import read_records
@@ -7,7 +9,7 @@ from msgsift.plans import corpus, streams
 from msgsift.sources import csv_files
 from msgsift.sources.sinks import read_published
 from tests import brute_force
-from tests.support import assert_rows
+from tests.support import assert_rows, session_settings
 
 
 def parsed(tables):
@@ -84,9 +86,33 @@ def test_folder_of_files_in_another_encoding_with_a_broken_one(spark, tmp_path):
     assert [row.text for row in records.collect() if row.target == "spam"] == ["£5, café"]
 
 
-@pytest.mark.parametrize("upload_limit", [10, 10_000])
-def test_a_file_reads_the_same_as_an_export_and_as_an_upload(spark, tmp_path, monkeypatch, upload_limit):
-    monkeypatch.setattr(csv_files, "MAX_UPLOAD_BYTES", upload_limit)
+@pytest.fixture(params=[23, 1 << 20])
+def any_split_size(spark, request):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
+
+
+def test_files_read_in_splits_give_the_rows_keys_and_rejections_of_whole_files(spark, tmp_path, any_split_size):
+    chance = random.Random(0)
+    contents = {
+        "raw.csv": b'\r\nv1,v2,,,\r\nspam,"one\n\n""two"",\r\n' + b"a,b\n" * 20 + b'",,,\r\nham,5" disk\r\nham,last',
+        "named.csv": b"text,target\nwin cash,spam\n",
+        "wrong.csv": b"id,body\n1,hello\n",
+        "blank.csv": b"\n",
+        "unclosed.csv": b'v1,v2\nham,"never closed\n' + b"ham,more\n" * 5,
+        "jumbled.csv": b"v2,v1\n" + b"".join(chance.choices([b'"', b",", b"\n", b"\r\n", b"a", b"\xa3"], k=150)),
+    }
+    (folder := tmp_path / "in here").mkdir()
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    whole = csv_files.read_uploads(spark, str(folder))
+    assert_rows(read_records(spark, str(folder), f"{tmp_path}/out"), csv_files.records(whole).collect(), 2)
+    report = read_published(spark, f"{tmp_path}/out/rejected_files")
+    assert_rows(report, csv_files.rejected_uploads(whole).collect())
+    assert {row.file_path.rpartition("/")[2] for row in report.collect()} == {"wrong.csv", "blank.csv"}
+
+
+def test_a_single_file_at_any_split_size(spark, tmp_path, any_split_size):
     (tmp_path / "good.csv").write_bytes(b'v1,v2,,,\nspam,"\xa35, ""now""\n\\",,,\n\nham,""\n,  x \n')
     records = sorted(read_records(spark, f"{tmp_path}/good.csv", f"{tmp_path}/out").collect())
     assert [row[1:] for row in records] == [(1, '£5, "now"\n\\', "spam"), (2, None, "ham"), (3, "  x ", None)]
