@@ -60,9 +60,13 @@ def text_groups(messages: DataFrame) -> DataFrame:
     )
 
 
+def is_fit_for_training() -> Column:
+    """Whether one of the `text_groups` is not blank and has a single label."""
+    return ~F.col("conflicting") & ~is_blank("text")
+
+
 def fit_for_training(groups: DataFrame) -> DataFrame:
-    """The `text_groups` that are not blank and have a single label."""
-    return groups.where(~F.col("conflicting") & ~is_blank("text"))
+    return groups.where(is_fit_for_training())
 
 
 def duplicate_rows(messages: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from msgsift.operators.preprocessing import add_clean_columns
 from msgsift.operators.vectorize import MIN_DOCUMENTS, smooth_idf
 from msgsift.runtime import scan_partitions
 from msgsift.sources import csv_files, files
-from msgsift.streaming.tables import AppendTable, StreamJob, UpsertTable
+from msgsift.streaming.tables import DELETED, AppendTable, StreamJob, UpsertTable
 
 _MICROSECONDS_PER_HOUR = 3_600_000_000
 # Every document is given this term, which no text can produce, so its frequency is the number of documents.
@@ -40,8 +40,8 @@ def _keep_current(
     folder: str,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamJob:
-    """Upsert the groups that each batch changes. `finish` is applied when the table is read."""
-    table = UpsertTable(folder, aggregated.schema, keys)
+    """Upsert or delete the groups that each batch changes. `finish` is applied when the table is read."""
+    table = UpsertTable(folder, aggregated.drop(DELETED).schema, keys)
     writer = _writer(aggregated, folder).outputMode("update").foreachBatch(table.write)
     return StreamJob(writer, lambda spark: finish(table.read(spark)))
 
@@ -108,11 +108,9 @@ def hourly_audit(inbox: DataFrame, folder: str) -> StreamJob:
 
 def training_set(raw_corpus: DataFrame, folder: str) -> StreamJob:
     """Keep the first row of every text that has had one label only. A second label deletes it for good."""
-
-    def kept_rows(groups: DataFrame) -> DataFrame:
-        return corpus.fit_for_training(groups).select("msg_id", "target", "text", F.col("n_rows").alias("n_copies"))
-
-    return _keep_current(corpus.text_groups(corpus.merge_overflow(raw_corpus)), ["text"], folder, kept_rows)
+    groups = corpus.text_groups(corpus.merge_overflow(raw_corpus))
+    n_copies, is_unfit = F.col("n_rows").alias("n_copies"), ~corpus.is_fit_for_training()
+    return _keep_current(groups.select("msg_id", "target", "text", n_copies, is_unfit.alias(DELETED)), ["text"], folder)
 
 
 def vocabulary(raw_corpus: DataFrame, folder: str) -> StreamJob:

@@ -5,16 +5,20 @@ after a restart, and the repeat takes the place of the first try.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from msgsift.sources import files
 
+# A changed row that has true in this column takes its key out of an `UpsertTable`.
+DELETED = "_deleted"
+_DESCRIPTION = "_TABLE.json"
+
 
 class StreamJob(NamedTuple):
     """A stream that is ready to start under any trigger, and a reader of what it has written so far."""
@@ -53,35 +57,62 @@ class AppendTable:
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """Batches write only the rows that changed, and readers take the latest row of each key.
+    """Batches write only the rows that changed or were `DELETED`, and readers take the latest of each key.
 
-    A snapshot every so often bounds the number of batches that a reader has to merge.
+    A snapshot every so often bounds the number of batches that a reader has to merge. What it supersedes stays
+    for the readers under way, and is removed at the next snapshot if this object wrote it.
     """
 
     path: str
     schema: StructType
     keys: Sequence[str]
     batches_per_snapshot: int = 50
+    # The folders made here, each with the first batch whose snapshot would make it superfluous.
+    _written: dict[str, int] = field(default_factory=dict, init=False, compare=False)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "UpsertTable":
+        """The table that some stream keeps at the path."""
+        saved = files.read_json(spark, f"{path}/{_DESCRIPTION}")
+        return cls(path, StructType.fromJson(saved["schema"]), saved["keys"])
 
     @property
     def _changes(self) -> AppendTable:
-        return AppendTable(f"{self.path}/changes", self.schema)
+        return AppendTable(f"{self.path}/changes", StructType([*self.schema, StructField(DELETED, BooleanType())]))
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
+        if not self._written:
+            description = {"schema": self.schema.jsonValue(), "keys": list(self.keys)}
+            files.write_json(spark, f"{self.path}/{_DESCRIPTION}", description)
         self._changes.write(changed, batch_id)
+        self._written[f"{self._changes.path}/batch={batch_id}"] = batch_id
         if batch_id > 0 and batch_id % self.batches_per_snapshot == 0:
-            with files.publishing(spark, f"{self.path}/snapshot") as snapshot:
-                self.read(spark).write.parquet(snapshot)
-                files.write_json(spark, f"{snapshot}/_BATCH", batch_id)
+            self._take_snapshot(spark, batch_id)
+
+    def _snapshot(self, spark: SparkSession) -> tuple[str, int] | None:
+        """The current snapshot's folder, and the last batch in it."""
+        if not files.is_published(spark, f"{self.path}/snapshot"):
+            return None
+        folder = files.current_version(spark, f"{self.path}/snapshot")
+        return folder, files.read_json(spark, f"{folder}/_BATCH")
+
+    def _take_snapshot(self, spark: SparkSession, batch_id: int) -> None:
+        previous = self._snapshot(spark)
+        with files.publishing(spark, f"{self.path}/snapshot") as snapshot:
+            self.read(spark).write.parquet(snapshot)
+            files.write_json(spark, f"{snapshot}/_BATCH", batch_id)
+        self._written[snapshot] = batch_id + 1
+        for folder in [folder for folder, covered_by in self._written.items() if previous and covered_by <= previous[1]]:
+            files.remove(spark, folder)
+            del self._written[folder]
 
     def read(self, spark: SparkSession) -> DataFrame:
         versions = self._changes.batches(spark)
-        if files.is_published(spark, f"{self.path}/snapshot"):
-            snapshot = files.current_version(spark, f"{self.path}/snapshot")
-            taken_at = files.read_json(spark, f"{snapshot}/_BATCH")
-            base = spark.read.schema(self.schema).parquet(snapshot).withColumn("batch", F.lit(taken_at))
+        if snapshot := self._snapshot(spark):
+            folder, taken_at = snapshot
+            base = spark.read.schema(self._changes.schema).parquet(folder).withColumn("batch", F.lit(taken_at))
             versions = base.unionByName(versions.where(F.col("batch") > taken_at))
-        values = F.struct(*(name for name in self.schema.names if name not in self.keys))
+        values = F.struct(DELETED, *(name for name in self.schema.names if name not in self.keys))
         latest = versions.groupBy(*self.keys).agg(F.max_by(values, "batch").alias("latest"))
-        return latest.select(*self.keys, "latest.*").select(self.schema.names)
+        return latest.select(*self.keys, "latest.*").where(~F.col(DELETED).eqNullSafe(True)).select(self.schema.names)
