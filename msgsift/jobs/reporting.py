@@ -1,14 +1,22 @@
-"""Reports on stored metrics histories."""
+"""Merge stored metrics histories with new results, and report on them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from msgsift.config import METRICS
 from msgsift.operators import history, leaderboard
 from msgsift.runtime import materialize, spread
+from msgsift.sources import files
 from msgsift.sources.history_files import read_history_files
 from msgsift.sources.sinks import publish_table
 
 
+def merge_histories(histories: DataFrame, results: DataFrame, output_path: str) -> str:
+    """Publish the histories with the results merged in, and return a data folder that has them as `history_files`."""
+    with files.publishing(histories.sparkSession, output_path) as data_dir:
+        history.merge_into_files(histories, results).write.parquet(f"{data_dir}/history_files.parquet")
+    return data_dir
+
+
 def write_boxplot_report(spark: SparkSession, history_location: str, output_path: str) -> DataFrame:
     """Write box-plot statistics for a table of histories, or for all history files under a folder."""
     entries = history.flatten(spread(read_history_files(spark, history_location)), METRICS)

@@ -1,14 +1,24 @@
 """Stored metrics histories as typed entries, and the merging of newly reported results into them."""
 
+import json
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from msgsift.config import CONFUSION_COUNTS, METRICS
 from msgsift.functions.measures import finite_or_null
 from msgsift.functions.settings import settings_json, short_hash
-from msgsift.sources.history_files import LEGACY, NESTED, UNKNOWN_MODEL, parse_histories
+from msgsift.sources.history_files import (
+    LEGACY,
+    NESTED,
+    UNKNOWN_MODEL,
+    nested_history,
+    parse_histories,
+    put_entry,
+    utc_now,
+)
 
 ENTRY_KEY = ("output_dir", "model_name", "config_hash")
 MODE_FIELDS = ("preprocessing_mode", "vectorizer_mode")
@@ -84,3 +94,29 @@ def latest_entries(entries: DataFrame) -> DataFrame:
 def upsert(entries: DataFrame, results: DataFrame) -> DataFrame:
     """Merge reported results into `stored_entries`, or into the outcome of an earlier upsert."""
     return latest_entries(entries.unionByName(reported_entries(results)))
+
+
+def merge_into_files(histories: DataFrame, results: DataFrame) -> DataFrame:
+    """`output_dir, content`: each folder's history as a nested document, with its results put in as reported.
+
+    Results are cut down to one per entry before they meet their folder, so a task holds no more than the
+    document that it writes, however often a folder's runs were reported.
+    """
+    now, moment = utc_now(), F.struct("recorded_at", "result_id")
+    first_and_last = F.min(moment).alias("first_reported"), F.max_by("entry", moment).alias("entry")
+    per_entry = reported_entries(results).groupBy(*ENTRY_KEY).agg(*first_and_last)
+    change = F.struct("first_reported", F.array("model_name", "config_hash", "entry").alias("change"))
+    per_folder = per_entry.groupBy("output_dir").agg(F.sort_array(F.collect_list(change))["change"].alias("changes"))
+
+    def merged(content: str | None, changes: list | None) -> str:
+        history = nested_history(content or "", now)
+        for model_name, key, entry in changes or ():
+            put_entry(history, model_name, key, json.loads(entry))
+        return json.dumps(history)
+
+    @F.arrow_udf("string")
+    def merge(contents: pa.Array, changes: pa.Array) -> pa.Array:
+        return pa.array(map(merged, contents.to_pylist(), changes.to_pylist()), pa.string())
+
+    both = histories.join(per_folder, "output_dir", "full")
+    return both.select("output_dir", merge("content", "changes").alias("content"))

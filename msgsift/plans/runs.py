@@ -49,6 +49,15 @@ def history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish_table(merged, f"{output_folder(spark, output_dir)}/history").drop("entry")
 
 
+def merge_and_rank_histories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the reported results into the nested histories, then summarise those files and mark their winners."""
+    folder, results = output_folder(spark, output_dir), spread(read_table(spark, data_dir, "run_results"))
+    merged = reporting.merge_histories(read_table(spark, data_dir, "history_files"), results, f"{folder}/merged")
+    metric_boxplot_report(spark, merged, folder)
+    marked = leaderboard.mark_winners(history.flatten(histories(spark, merged)).drop("recorded_at"))
+    return marked.withColumnRenamed("best_by_spam_recall", "best_by_recall")
+
+
 def best_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each folder's best run by spam recall and by weighted F1."""
     return reporting.name_best_runs(histories(spark, data_dir))

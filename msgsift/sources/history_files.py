@@ -105,6 +105,22 @@ def completed_entry(entry: dict, key: str, now: str) -> dict:
     return entry | {"config_hash": key, "recorded_at_utc": entry.get("recorded_at_utc", now)}
 
 
+def nested_history(content: str, now: str) -> dict:
+    """A history file in nested form. A legacy file is migrated, and an unreadable one is empty."""
+    kind, history = open_history(content)
+    if kind == LEGACY:
+        for runs in history.values():
+            runs.update({key: completed_entry(entry, key, now) for key, entry in runs.items()})
+    return history
+
+
+def put_entry(history: dict, model_name: str, key: str, entry: dict) -> None:
+    """A known model or key keeps its place, even if it held no object. A new one goes last."""
+    if not isinstance(history.get(model_name), dict):
+        history[model_name] = {}
+    history[model_name][key] = entry
+
+
 def read_history_files(spark: SparkSession, location: str) -> DataFrame:
     """`output_dir, content` from a Parquet table of histories, or from all history files under a folder."""
     if is_table(location):
