@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from msgsift.runtime import materialize
 from msgsift.sources import files
 
 
@@ -23,9 +24,10 @@ def read_published(spark: SparkSession, path: str, file_format: str = "parquet")
 
 
 def write_per_run(reports: DataFrame, path: str, file_format: str = "csv") -> DataFrame:
-    """Write CSV or JSON reports into one `run_id=...` folder per run, leaving other runs' folders intact."""
+    """Write CSV or JSON reports into one `run_id=...` folder per run. Other runs' folders stay, but are not returned."""
+    reports = materialize(reports)
     reports.write.partitionBy("run_id").save(
         path, file_format, mode="overwrite", partitionOverwriteMode="dynamic", header=True
     )
     written = reports.sparkSession.read.load(path, file_format, reports.schema, header=True)
-    return written.select(reports.columns)
+    return written.join(reports.select("run_id").distinct(), "run_id", "left_semi").select(reports.columns)
