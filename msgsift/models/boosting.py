@@ -1,20 +1,18 @@
-"""Gradient-boosted trees for the log loss, in a few passes over randomly sharded rows.
+"""Gradient-boosted trees for the log loss, grown from gradient sums over all partitions.
 
-MLlib's `GBTClassifier` needs a Spark job for every level of every tree, 1,800 with the default settings.
-Here trees are added in stages of a few dozen, with two jobs per stage:
+MLlib's `GBTClassifier` needs a Spark job for every level of every tree, 1,800 with the default settings. Here the
+trees grow as on an assembly line, which takes 36. Every pass starts a few trees, adds a level to those under way,
+and gives the oldest their leaf values. All of that uses the gradients of the trees finished so far.
 
-1. Several shards, other ones each stage, boost on from the current model and so propose the splits of the
-   stage's trees between them.
-2. Every shard runs through all of those trees in order and reports gradient and hessian sums per leaf.
-   Spark adds them up, and each leaf takes the Newton step of all rows that fall into it.
-
-A shard is a uniform draw of bounded size, so no task grows with the data. With one shard the result is that
-of plain second-order boosting (Friedman, Hastie and Tibshirani, Annals of Statistics 28(2), 2000).
+In a pass, a tree is offered one random cut of each feature, as in extremely randomized trees (Geurts, Ernst and
+Wehenkel, 2006). So a task sends two sums per leaf and feature, and not a whole histogram. Spark adds them up, and
+each leaf splits where the second-order gain over all its drawn rows is greatest. Gradients are whole multiples of
+a small unit for this, so the sums are exact and no split depends on the partitioning.
 """
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,23 +21,30 @@ from pyspark.sql import functions as F
 
 from msgsift.config import HAM, SPAM
 from msgsift.models.logistic import require_both_classes
-from msgsift.models.matrices import from_lists, scramble, sigmoid
+from msgsift.models.matrices import from_lists, pack, scramble, sigmoid, unpack
 from msgsift.models.passes import sum_over_partitions
-from msgsift.models.trees import BinnedShard, Tree, find_leaves
+from msgsift.models.trees import Forest, Tree
 from msgsift.operators.split import label_index
-from msgsift.runtime import cached
+from msgsift.runtime import materialize
 
-# The least and the most rows in a shard, and the most values however wide the rows are.
-SHARD_ROWS = (750, 50_000)
-_MOST_SHARD_VALUES = 20_000_000
-_USUAL_SHARDS = 8
-TREES_PER_STAGE = 60
-# A proposer stands in for all others between two of its trees, but never takes a longer step than this.
-_LONGEST_PROPOSAL_STEP = 0.5
+N_CUTS = 255
+# Trees that finish in one pass see the same gradients, so together they may take only this share of a Newton step.
+LONGEST_STEP = 0.5
+# So many rows of up to so many units each sum exactly in single precision.
+_EXACT_ROWS, _UNITS = 1 << 10, 1 << 14
+# Tasks work out what the newer trees add to the stored margins, which are brought up to date this often.
+_PASSES_PER_UPDATE = 13
+_BINNED = "draw bigint, label int, margin double, bins binary"
 
 
 @dataclass(frozen=True)
 class BoostingParams:
+    """`gamma` is the least fall of the summed loss that justifies a split, and `scale_pos_weight` a spam row's weight.
+
+    With `trees_per_pass` at 1, every tree's leaves see all earlier trees. The cuts that may be offered are
+    quantiles of `quantile_rows` random rows; all rows are used to choose among them.
+    """
+
     n_estimators: int = 300
     max_depth: int = 6
     learning_rate: float = 0.05
@@ -47,13 +52,23 @@ class BoostingParams:
     colsample_bytree: float = 0.9
     reg_lambda: float = 1.0
     min_child_weight: float = 1.0
+    gamma: float = 0.0
+    scale_pos_weight: float = 1.0
+    trees_per_pass: int = 10
+    quantile_rows: int = 2_048
 
     def __post_init__(self) -> None:
-        positive = (self.n_estimators, self.max_depth, self.reg_lambda)
+        counts = (self.n_estimators, self.max_depth, self.trees_per_pass, self.quantile_rows)
         shares = (self.learning_rate, self.subsample, self.colsample_bytree)
-        if not (all(value > 0 for value in positive) and all(0 < share <= 1 for share in shares)):
+        positive = all(value > 0 for value in (*counts, *shares, self.reg_lambda, self.scale_pos_weight))
+        if not (positive and max(shares) <= 1 and self.gamma >= 0):
             raise ValueError(f"Invalid {self}")
 
+    @property
+    def n_lanes(self) -> int:
+        """The trees that start, and that finish, in one pass. Tree t is in lane t modulo this."""
+        return max(1, min(self.trees_per_pass, int(LONGEST_STEP / self.learning_rate)))
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -61,11 +76,7 @@ class BoostedTrees:
     trees: tuple[Tree, ...] = ()
 
     def margins(self, features: np.ndarray) -> np.ndarray:
-        margins = np.full(len(features), self.prior)
-        if self.trees:
-            for tree, leaves in zip(self.trees, find_leaves(self.trees, features.astype(np.float32, copy=False))):
-                margins += tree.value.take(leaves)
-        return margins
+        return self.prior + Forest.of(self.trees).total(features.astype(np.float32, copy=False))
 
     def to_json(self) -> dict:
         return {"prior": self.prior, "trees": [[part.tolist() for part in tree] for tree in self.trees]}
@@ -75,71 +86,113 @@ class BoostedTrees:
         return cls(document["prior"], tuple(Tree(*map(np.array, tree)) for tree in document["trees"]))
 
 
-class _Shard:
-    """The rows of one task, with their margins under the model so far."""
-
-    def __init__(self, batches: Sequence[pa.RecordBatch], model: BoostedTrees, params: BoostingParams):
-        rows = pa.concat_batches(batches).sort_by("draw")
-        self.number, self.params = rows["shard"][0].as_py(), params
-        self.features, self.labels = from_lists(rows["features"]), rows["label"].to_numpy()
-        self.draws, self.margins = rows["draw"].to_numpy(), model.margins(self.features)
+def _quantile_cuts(examples: DataFrame, n_rows: int) -> np.ndarray:
+    """`N_CUTS` cuts per feature. They lie midway between neighbouring values, so no common value sits on one."""
+    drawn = examples.orderBy("draw").limit(n_rows).toArrow()["features"].combine_chunks()
+    ordered = np.sort(from_lists(drawn).T)
+    below = ordered[:, np.arange(N_CUTS) * len(drawn) // N_CUTS]
+    above = [values.take(values.searchsorted(lows, "right"), mode="clip") for values, lows in zip(ordered, below)]
+    return (below.astype(float) + above) / 2
 
-    def derivatives(self, tree_no: int) -> np.ndarray:
-        """Gradients and hessians of the log loss; 0 for the rows that this tree does not draw."""
-        drawn = scramble(self.draws + tree_no) <= self.params.subsample * 2.0**64
-        scores = sigmoid(self.margins)
-        return np.stack([scores - self.labels, scores * (1 - scores)]) * drawn
 
-    def step(self, tree: Tree, leaves: np.ndarray, derivatives: np.ndarray, rate: float) -> np.ndarray:
-        """Move the margins by this shard's own Newton step per leaf, and return its sums per node."""
-        sums = np.stack([np.bincount(leaves, values, len(tree.value)) for values in derivatives])
-        self.margins += _leaf_values(sums, rate, self.params)[leaves]
-        return sums
+def _binned(examples: DataFrame, cuts: np.ndarray, prior: float) -> DataFrame:
+    """Replace each feature by one byte, the number of cuts below it."""
 
+    def of_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        bins = np.column_stack(list(map(np.searchsorted, cuts, from_lists(batch["features"]).T)))
+        margins = pa.array(np.full(len(batch), prior))
+        return batch.select(["draw", "label"]).append_column("margin", margins).append_column("bins", pack(bins, "u1"))
 
-def _leaf_values(sums: np.ndarray, rate: float, params: BoostingParams) -> np.ndarray:
-    return -rate * sums[0] / (sums[1] + params.reg_lambda)
+    return examples.mapInArrow(lambda batches: map(of_batch, batches), _BINNED)
 
 
-def _propose(
-    shards: DataFrame, proposers: list[int], tree_nos: range, model: BoostedTrees, params: BoostingParams, seed: int
-) -> list[Tree]:
-    def grow_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        shard = _Shard(batches, model, params)
-        chance = np.random.default_rng([seed % 2**64, tree_nos.start, shard.number])
-        binned, n_features = BinnedShard(shard.features, chance.random()), shard.features.shape[1]
-        for tree_no in tree_nos[proposers.index(shard.number) :: len(proposers)]:
-            derivatives = shard.derivatives(tree_no)
-            usable = chance.permutation(n_features) < params.colsample_bytree * n_features
-            rows = np.flatnonzero(derivatives[0])
-            tree = binned.grow(rows, usable, derivatives, params.max_depth, params.reg_lambda, params.min_child_weight)
-            shard.step(tree, find_leaves([tree], shard.features)[0], derivatives, params.learning_rate * len(proposers))
-            yield pa.record_batch({"tree_no": [tree_no]} | {name: [part] for name, part in tree._asdict().items()})
+def _with_margins_moved(rows: DataFrame, finished: Forest, n_features: int) -> DataFrame:
+    def of_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        margins = batch["margin"].to_numpy() + finished.total(unpack(batch["bins"], n_features, "u1"))
+        return batch.set_column(batch.schema.get_field_index("margin"), "margin", pa.array(margins))
 
-    schema = "tree_no bigint, feature array<bigint>, cut array<double>, child array<bigint>, value array<double>"
-    grown = shards.where(F.col("shard").isin(proposers)).mapInArrow(grow_trees, schema).collect()
-    return [Tree(*map(np.array, parts)) for _, *parts in sorted(grown)]
+    return rows.mapInArrow(lambda batches: map(of_batch, batches), _BINNED)
 
 
-def _fit_leaves(shards: DataFrame, trees: list[Tree], model: BoostedTrees, params: BoostingParams) -> list[Tree]:
-    def sums_per_node(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        shard, sums = _Shard(list(batches), model, params), []
-        for tree_no, (tree, leaves) in enumerate(zip(trees, find_leaves(trees, shard.features)), len(model.trees)):
-            sums.append(shard.step(tree, leaves, shard.derivatives(tree_no), params.learning_rate))
-        return np.hstack(sums)
-
-    ends = np.cumsum([len(tree.value) for tree in trees])
-    sums = sum_over_partitions(shards, 2 * ends[-1], sums_per_node).reshape(2, -1)
-    per_tree = np.split(_leaf_values(sums, params.learning_rate, params), ends)
-    return [tree._replace(value=value) for tree, value in zip(trees, per_tree)]
-
-
-def _shard_count(n_rows: int, n_features: int) -> int:
-    """Shards shape the model, so their number depends on the data alone and not on the cluster."""
-    least, most = SHARD_ROWS
-    return max(min(_USUAL_SHARDS, n_rows // least), math.ceil(n_rows / min(most, _MOST_SHARD_VALUES / n_features)))
+@dataclass(frozen=True)
+class _Pass:
+    """The trees under way, lane by lane, with their `numbers`; those finished since the margins were stored; and
+    the cut that each lane is `offered` for each feature. Trees that are `ripe` split no further.
+    """
+
+    growing: Forest
+    numbers: np.ndarray
+    ripe: np.ndarray
+    finished: Forest
+    offered: np.ndarray
+    params: BoostingParams
+
+    def open_leaves(self) -> tuple[np.ndarray, np.ndarray]:
+        """The leaves that may split, and the place of each one's tree."""
+        leaves = self.growing.nodes.leaves
+        owners = np.searchsorted(self.growing.borders, leaves, "right") - 1
+        return leaves[~self.ripe[owners]], owners[~self.ripe[owners]]
+
+    def _sums_of_partition(self, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        (open_leaves, owners), (n_lanes, n_features) = self.open_leaves(), self.offered.shape
+        lanes, spam_weight = self.numbers % n_lanes, self.params.scale_pos_weight
+        lane_starts = np.searchsorted(lanes[owners], np.arange(n_lanes + 1))
+        slots = np.zeros(self.growing.borders[-1], int)
+        slots[open_leaves] = np.arange(len(open_leaves)) - lane_starts[lanes[owners]]
+        per_node, above_cuts = np.zeros((2, len(slots))), np.zeros((2, len(open_leaves), n_features + 1))
+
+        for rows in (batch.slice(at, _EXACT_ROWS) for batch in batches for at in range(0, len(batch), _EXACT_ROWS)):
+            bins, labels = unpack(rows["bins"], n_features, "u1"), rows["label"].to_numpy()
+            scores = sigmoid(rows["margin"].to_numpy() + self.finished.total(bins))
+            derivatives = np.stack([scores - labels, scores * (1 - scores)]) * np.where(labels, spam_weight, 1)
+            units = np.rint(derivatives * (_UNITS / max(spam_weight, 1))).astype(np.float32)
+            drawn = scramble(rows["draw"].to_numpy()[:, None] + self.numbers) <= self.params.subsample * 2.0**64
+            leaves = self.growing.descend(bins)
+            for sums, values in zip(per_node, derivatives):
+                sums += np.bincount(leaves[:, self.ripe].ravel(), (drawn[:, self.ripe].T * values).T.ravel(), len(sums))
+
+            # The last column is all ones, and so gives each leaf's totals.
+            is_above, each_row = np.ones((len(bins), n_features + 1), np.float32), np.arange(len(bins))[:, None]
+            for lane, (start, end) in enumerate(zip(lane_starts, lane_starts[1:])):
+                np.greater(bins, self.offered[lane], out=is_above[:, :-1])
+                trees, in_leaf = (lanes == lane) & ~self.ripe, np.zeros((2, end - start, len(bins)), np.float32)
+                in_leaf[:, slots[leaves[:, trees]], each_row] = units[:, :, None] * drawn[:, trees]
+                above_cuts[:, start:end] += (in_leaf.reshape(-1, len(bins)) @ is_above).reshape(2, -1, n_features + 1)
+        return np.append(per_node, above_cuts)
+
+    def run(self, rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """Gradient and hessian sums: per leaf of the ripe trees, and per open leaf above each cut and in all."""
+        n_nodes, n_columns = self.growing.borders[-1], self.offered.shape[1] + 1
+        length = 2 * (n_nodes + len(self.open_leaves()[0]) * n_columns)
+        per_node, above_cuts = np.split(sum_over_partitions(rows, length, self._sums_of_partition), [2 * n_nodes])
+        unit = max(self.params.scale_pos_weight, 1) / _UNITS
+        return per_node.reshape(2, -1), above_cuts.reshape(2, -1, n_columns) * unit
+
+
+def _gains(sums: np.ndarray, params: BoostingParams) -> np.ndarray:
+    """By how much each leaf's split on each feature would lower the loss; 0 if a side would be too light."""
+
+    def fall(side: np.ndarray) -> np.ndarray:
+        return side[0] ** 2 / (side[1] + params.reg_lambda) / 2
+
+    above, total = sums[:, :, :-1], sums[:, :, -1:]
+    below = total - above
+    return (fall(above) + fall(below) - fall(total)) * (np.minimum(above[1], below[1]) >= params.min_child_weight)
+
+
+def _advanced(step: _Pass, rows: DataFrame, trees: Sequence[Tree], usable: np.ndarray) -> Iterator[tuple[int, Tree]]:
+    """Run a pass, and give each of its trees a level or its leaf values. `usable` has the features of each tree."""
+    (per_node, above_cuts), (open_leaves, owners), params = step.run(rows), step.open_leaves(), step.params
+    values = -params.learning_rate * per_node[0] / (per_node[1] + params.reg_lambda)
+    gains = _gains(above_cuts, params) * usable[step.numbers[owners]]
+    best, worthwhile = gains.argmax(axis=1), gains.max(axis=1) > max(params.gamma, 1e-6)
+    for place, number in enumerate(step.numbers):
+        root, end = step.growing.borders[place : place + 2]
+        if step.ripe[place]:
+            yield number, trees[number]._replace(value=values[root:end])
+        else:
+            chosen, offered = worthwhile & (owners == place), step.offered[number % params.n_lanes]
+            yield number, trees[number].split(open_leaves[chosen] - root, best[chosen], offered[best[chosen]])
 
 
 def fit_boosted_trees(
@@ -150,23 +203,31 @@ def fit_boosted_trees(
     params: BoostingParams,
     seed: int,
 ) -> BoostedTrees:
-    """Fit on rows with a `target` and a `features` array. All draws follow from the seed and the `keys`."""
+    """Fit on materialized rows with a `target` and a `features` array. All draws follow from the seed and `keys`."""
     require_both_classes(class_sizes)
-    n_shards = _shard_count(sum(class_sizes.values()), n_features)
-    n_proposers = max(1, min(n_shards, TREES_PER_STAGE, int(_LONGEST_PROPOSAL_STEP / params.learning_rate)))
     draw = F.xxhash64(F.lit("boosting"), F.lit(seed), *keys)
-    examples = train.select(
-        draw.alias("draw"),
-        F.pmod(draw, F.lit(n_shards)).cast("int").alias("shard"),
-        label_index().alias("label"),
-        F.col("features").cast("array<float>"),
-    )
-
-    model = BoostedTrees(prior=float(np.log(class_sizes[SPAM] / class_sizes[HAM])))
-    with cached(examples.repartitionById(n_shards, "shard")) as shards:
-        for stage, first in enumerate(range(0, params.n_estimators, TREES_PER_STAGE)):
-            tree_nos = range(first, min(first + TREES_PER_STAGE, params.n_estimators))
-            proposers = [(stage * n_proposers + place) % n_shards for place in range(n_proposers)]
-            trees = _fit_leaves(shards, _propose(shards, proposers, tree_nos, model, params, seed), model, params)
-            model = BoostedTrees(model.prior, (*model.trees, *trees))
-    return model
+    examples = train.select(draw.alias("draw"), label_index().alias("label"), F.col("features").cast("array<float>"))
+    cuts = _quantile_cuts(examples, params.quantile_rows)
+    prior = float(np.log(params.scale_pos_weight * class_sizes[SPAM] / class_sizes[HAM]))
+
+    chance, n_lanes = np.random.default_rng(seed % 2**64), params.n_lanes
+    usable = chance.random((params.n_estimators, n_features)).argsort() < params.colsample_bytree * n_features
+    by_lane = np.argsort(np.arange(params.n_estimators) % n_lanes, kind="stable")
+    # Until the end, the cuts of these trees are bin numbers.
+    trees, rows, n_finished = [Tree()] * params.n_estimators, _binned(examples, cuts, prior), 0
+    for pass_nos in batched(range((params.n_estimators - 1) // n_lanes + params.max_depth + 1), _PASSES_PER_UPDATE):
+        rows, n_stored = materialize(rows), n_finished
+        for pass_no in pass_nos:
+            ages = pass_no - by_lane // n_lanes
+            under_way = (ages >= 0) & (ages <= params.max_depth)
+            numbers, ripe = by_lane[under_way], ages[under_way] == params.max_depth
+            growing, finished = Forest.of([trees[number] for number in numbers]), Forest.of(trees[n_stored:n_finished])
+            offered = chance.integers(N_CUTS, size=(n_lanes, n_features), dtype=np.uint8)
+            for number, tree in _advanced(_Pass(growing, numbers, ripe, finished, offered, params), rows, trees, usable):
+                trees[number] = tree
+            n_finished += ripe.sum()
+        rows = _with_margins_moved(rows, Forest.of(trees[n_stored:n_finished]), n_features)
+
+    cuts = np.column_stack([cuts, np.full(n_features, np.inf)])
+    in_values = (tree._replace(cut=cuts[tree.feature, tree.cut.clip(max=N_CUTS).astype(int)]) for tree in trees)
+    return BoostedTrees(prior, tuple(in_values))

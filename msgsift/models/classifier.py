@@ -1,6 +1,7 @@
 """The whole fitted model, from a message's raw text to its spam probability, and its saved form."""
 
 import json
+import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 from functools import cached_property
@@ -30,6 +31,8 @@ from msgsift.sources.tables import require_columns
 
 Classifier = LinearModel | BoostedTrees
 _PARAMS = {LOGISTIC: LogisticParams, TREES: BoostingParams}
+# Loadings neither repeat nor compress.
+_UNIQUE_FLOATS = {"compression": "none", "parquet.enable.dictionary": "false"}
 _CLASSIFIERS = {kind.__name__: kind for kind in (LinearModel, BoostedTrees)}
 
 
@@ -85,10 +88,14 @@ class Featurizer:
     def n_features(self) -> int:
         return self.components.directions.width + len(self.scales or ())
 
+    def narrowed(self, n_components: int) -> "Featurizer":
+        """The featurizer that keeps only the strongest components."""
+        return replace(self, components=self.components.first(n_components))
+
     def assemble(self, term_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Replace term vectors and signals by `features`: the latent values, then the scaled signals."""
         scaled = ", ".join(f"signals.{name} / {scale!r}D" for name, scale in zip(SIGNALS, self.scales or ()))
-        features = F.concat(F.col("latent").cast("array<double>"), F.expr(f"array({scaled})"))
+        features = F.concat("latent", F.expr(f"array({scaled})"))
         projected = self.components.directions.project(term_rows, keys)
         return projected.withColumn("features", features).drop("latent", "signals")
 
@@ -104,7 +111,8 @@ class Featurizer:
         """Write into a new folder. What grows with the corpus is written as tables."""
         vectorizer = self.terms.vectorizer
         vectorizer.vocabulary.write.parquet(f"{folder}/vocabulary")
-        self.components.directions.to_table().write.parquet(f"{folder}/components", compression="none")
+        components = self.components.directions.to_table().write.options(**_UNIQUE_FLOATS)
+        components.parquet(f"{folder}/components")
         if self.lemma_forms is not None:
             self.lemma_forms.write.parquet(f"{folder}/lemma_forms")
         description = {
@@ -155,15 +163,23 @@ class SpamModel:
         featurizer, classifier = self._scorer
         return add_scores(featurizer.transform(messages, keys), classifier)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Publish the model at `path`. An earlier model there stays loadable until this one is complete."""
+    def save(self, spark: SparkSession, path: str, featurizer_folder: str | None = None) -> None:
+        """Publish the model at `path`. An earlier model there stays loadable until this one is complete.
+
+        If the featurizer, or one with more components, was already written to a folder, the model only links to it.
+        """
         with files.publishing(spark, path) as folder:
-            self.featurizer.write(folder)
-            document = {"kind": type(self.classifier).__name__, **self.classifier.to_json()}
+            if featurizer_folder is None:
+                self.featurizer.write(folder)
+            link = posixpath.relpath(*(files.qualified(spark, place) for place in (featurizer_folder or folder, folder)))
+            inputs = {"featurizer": link, "n_components": self.featurizer.components.directions.width}
+            document = {"kind": type(self.classifier).__name__, **inputs, **self.classifier.to_json()}
             files.write_text(spark, f"{folder}/classifier.json", json.dumps(document))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SpamModel":
         folder = files.current_version(spark, path)
         document = files.read_json(spark, f"{folder}/classifier.json")
-        return cls(Featurizer.read(spark, folder), _CLASSIFIERS[document["kind"]].from_json(document))
+        featurizer = Featurizer.read(spark, files.qualified(spark, f"{folder}/{document.get('featurizer', '.')}"))
+        featurizer = featurizer.narrowed(document.get("n_components", featurizer.n_features))
+        return cls(featurizer, _CLASSIFIERS[document["kind"]].from_json(document))

@@ -2,29 +2,37 @@
 
 Term vectors are rows with `indices` and `weights`; the most frequent terms have the lowest indices. A
 vocabulary has no size limit, so only the loadings of its first terms, the head, are held as an array and
-broadcast. The tail stays a table and is joined. The head has nearly all occurrences and every hot term, so
-that join is small and balanced.
+broadcast. The head has nearly all occurrences and every hot term. The tail stays a table: the rows are dealt into
+blocks once and stay in place, and in each pass a block is sent one copy of each tail loading that it needs.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
 from msgsift.limits import HEAD_BYTES
 from msgsift.models.matrices import SparseRows, gram, pack, to_lists, unpack
 from msgsift.models.passes import may_collect_partials, sum_over_partitions
-from msgsift.runtime import materialize
+from msgsift.runtime import cached, materialize
 from msgsift.sources.tables import small_table
 
-_SCHEMA = "position bigint, vector binary"
+_SCHEMA = StructType([StructField("position", LongType()), StructField("vector", BinaryType())])
 _ROWS_PER_BATCH = 2_048
+# There are so many blocks that each is sent about this much of the tail at most.
+_TAIL_BYTES_PER_BLOCK = 128 << 20
+
+# Gives sparse rows times the loadings.
+Multiply = Callable[[SparseRows], np.ndarray]
 
 
 def head_size(spark: SparkSession, n_terms: int, width: int) -> int:
@@ -46,40 +54,64 @@ def _collect_head(rows: DataFrame, n_head: int, width: int) -> tuple[np.ndarray,
     return sums[:n_head], sums[n_head:].astype(float)
 
 
-def _tail_of(rows: DataFrame, n_head: int, n_terms: int) -> DataFrame | None:
-    return rows.where(F.col("position") >= n_head) if n_head < n_terms else None
-
-
-def _sum_vectors(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """The sum of `weight` times `vector` per key. Sorted rows stream through, so no group is held whole."""
+def _sum_per_position(rows: DataFrame, width: int) -> DataFrame:
+    """Sorted rows stream through, and each batch's last sum is carried into the next."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_key, open_sum = None, None
+        positions, sums = np.zeros(0, np.int64), np.zeros((0, width), np.float32)
         for batch in batches:
-            changes = np.logical_or.reduce([key[1:] != key[:-1] for key in map(np.asarray, batch.columns[:-2])])
-            starts = np.flatnonzero(np.append(True, changes))
-            groups = SparseRows(np.append(starts, len(batch)), np.arange(len(batch)), batch["weight"].to_numpy())
-            sums, group_keys = groups.dot(unpack(batch["vector"], width)), batch.select(keys).take(starts)
-            if open_key is not None and open_key.equals(group_keys[:1]):
-                sums[:1] += open_sum
-            elif open_key is not None:
-                yield open_key.append_column("vector", pack(open_sum))
-            if len(sums) > 1:
-                yield group_keys[:-1].append_column("vector", pack(sums[:-1]))
-            open_key, open_sum = group_keys[-1:], sums[-1:]
-        if open_key is not None:
-            yield open_key.append_column("vector", pack(open_sum))
-
-    grouped = rows.select(*keys, F.col("weight").cast("double"), "vector").repartition(*keys)
-    return grouped.sortWithinPartitions(*keys).mapInArrow(add_up, grouped.drop("weight").schema)
-
-
-def _times_loadings(batch: pa.RecordBatch, head: np.ndarray) -> np.ndarray:
-    """The batch's term vectors times the head, plus the share of the tail where that was joined on."""
-    product = SparseRows.of(batch).first_columns(len(head)).dot(head)
-    if "vector" in batch.column_names:
-        product[np.asarray(batch["vector"].is_valid())] += unpack(batch["vector"], head.shape[1])
-    return product
+            positions = np.append(positions[-1:], batch["position"])
+            starts = np.flatnonzero(np.append(True, positions[1:] != positions[:-1]))
+            every_row = np.arange(len(positions)), np.ones(len(positions), np.float32)
+            vectors = np.vstack([sums[-1:], unpack(batch["vector"], width)])
+            positions, sums = positions[starts], SparseRows(np.append(starts, len(vectors)), *every_row).dot(vectors)
+            yield from _as_batches(positions[:-1], sums[:-1])
+        yield from _as_batches(positions[-1:], sums[-1:])
+
+    return rows.repartition("position").sortWithinPartitions("position").mapInArrow(add_up, _SCHEMA)
+
+
+def _times_both_parts(head: np.ndarray, positions: np.ndarray, tail: np.ndarray, rows: SparseRows) -> np.ndarray:
+    """Gather what the rows need of either part, so that the arithmetic is the same wherever the head ends."""
+    terms, columns = np.unique(rows.indices, return_inverse=True)
+    needed, in_head = np.zeros((len(terms), head.shape[1]), np.float32), terms < len(head)
+    _, in_tail, places = np.intersect1d(terms, positions, assume_unique=True, return_indices=True)
+    needed[in_head], needed[in_tail] = head[terms[in_head]], tail[places]
+    return rows._replace(indices=columns).dot(needed)
+
+
+@dataclass(frozen=True)
+class TermMatrix:
+    """Term vectors, laid out for loadings whose head has `n_head` terms.
+
+    If there are more terms, the `rows` are partitioned by `_block`, and `needs` has each block's tail positions.
+    """
+
+    rows: DataFrame
+    n_head: int
+    needs: DataFrame | None = None
+    n_blocks: int = 0
+
+    @classmethod
+    def in_blocks(cls, stored: DataFrame, keys: Sequence[str], n_head: int, width: int) -> "TermMatrix":
+        in_tail = F.filter("indices", lambda index: index >= n_head)
+        tail_bytes = 4 * width * (stored.agg(F.sum(F.size(in_tail))).first()[0] or 0)
+        n_blocks = max(1, stored.rdd.getNumPartitions(), math.ceil(tail_bytes / _TAIL_BYTES_PER_BLOCK))
+        rows = stored.withColumn("_block", F.pmod(F.xxhash64(*keys), F.lit(n_blocks)))
+        needs = materialize(rows.select("_block", F.explode(in_tail).alias("position")).distinct())
+        return cls(rows.repartition(n_blocks, "_block").sortWithinPartitions("_block"), n_head, needs, n_blocks)
+
+    @classmethod
+    @contextmanager
+    def for_passes(cls, stored: DataFrame, keys: Sequence[str], n_terms: int, width: int) -> Iterator["TermMatrix"]:
+        """Keep cached or materialized rows in place for loadings of up to this width."""
+        n_head = head_size(stored.sparkSession, n_terms, width)
+        if n_head == n_terms:
+            yield cls(stored, n_head)
+        else:
+            matrix = cls.in_blocks(stored, keys, n_head, width)
+            with cached(matrix.rows):
+                yield matrix
 
 
 @dataclass
@@ -103,48 +135,67 @@ class Loadings:
         if shared := self.__dict__.pop("_shared_head", None):
             shared.destroy()
 
-    def _with_tail_share(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _over_blocks(
+        self,
+        matrix: TermMatrix,
+        work: Callable[[Iterator[pa.RecordBatch], Multiply], Iterator[pa.RecordBatch]],
+        schema: StructType,
+    ) -> DataFrame:
+        """Apply `work` to the batches of each partition or block, with the means to multiply them by W."""
+        shared, width = self._shared_head, self.width
         if self.tail is None:
-            return rows
-        entries = rows.select(*keys, F.inline(F.arrays_zip("indices", "weights")).alias("position", "weight"))
-        loaded = entries.where(F.col("position") >= len(self.head)).join(self.tail.hint("merge"), "position")
-        return rows.join(_sum_vectors(loaded, keys, self.width).hint("merge"), list(keys), "left")
+
+            def times_head(rows: SparseRows) -> np.ndarray:
+                return rows.first_columns(len(shared.value)).dot(shared.value)
+
+            return matrix.rows.mapInArrow(lambda batches: work(batches, times_head), schema)
+
+        def of_block(rows: pa.Table, sent: pa.Table) -> pa.Table:
+            tail = [unpack(vectors, width) for vectors in sent["vector"].chunks if len(vectors)]
+            parts = shared.value, sent["position"].to_numpy(), np.vstack([shared.value[:0], *tail])
+            results = work(iter(rows.to_batches(5 * _ROWS_PER_BATCH)), partial(_times_both_parts, *parts))
+            return pa.Table.from_batches(batch.cast(to_arrow_schema(schema)) for batch in results)
+
+        sent = matrix.needs.join(self.tail.hint("merge"), "position")
+        sent = sent.select(F.col("_block").alias("to"), "position", "vector").repartition(matrix.n_blocks, "to")
+        return matrix.rows.groupBy("_block").cogroup(sent.groupBy("to")).applyInArrow(of_block, schema)
 
     def project(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """A W: replace each row's term vector by `latent`. With a tail the rows are read twice."""
+        """A W in double precision: replace each row's term vector by `latent`. With a tail, store the rows first."""
         carried = rows.drop("indices", "weights").schema
-        names, shared = carried.names, self._shared_head
+        names, n_head = carried.names, len(self.head)
 
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def with_latent(batches: Iterator[pa.RecordBatch], multiply: Multiply) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.select(names).append_column("latent", to_lists(_times_loadings(batch, shared.value)))
+                vectors = SparseRows.of(batch)
+                latent = multiply(vectors._replace(weights=vectors.weights.astype(float)))
+                yield batch.select(names).append_column("latent", to_lists(latent))
 
-        schema = StructType([*carried, StructField("latent", ArrayType(FloatType()))])
-        return self._with_tail_share(rows, keys).mapInArrow(multiply, schema)
+        matrix = TermMatrix(rows, n_head) if self.tail is None else TermMatrix.in_blocks(rows, keys, n_head, self.width)
+        schema = StructType([*carried, StructField("latent", ArrayType(DoubleType()))])
+        return self._over_blocks(matrix, with_latent, schema)
 
     def sum_per_term(
         self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        shape: tuple[int, int],
-        n_head: int,
+        matrix: TermMatrix,
+        width: int,
         contribution: Callable[[pa.RecordBatch, np.ndarray, SparseRows], tuple[np.ndarray, np.ndarray]],
     ) -> tuple["Loadings", np.ndarray]:
-        """Add up products such as Aᵀ A W for the first `shape[0]` terms, in one pass over the cached rows A.
+        """Add up products such as Aᵀ A W for all terms, in one pass over the matrix A.
 
-        `contribution` is given a batch, its A W and its Aᵀ. It returns `shape[1]` values per row of Aᵀ, and
-        a square of that width for sums that belong to no term. Each task adds up the first `n_head` terms
-        for its whole partition, so a hot term is shuffled once per partition.
+        `contribution` is given a batch, its A W and its Aᵀ. It returns `width` values per row of Aᵀ, and a
+        square of that width for sums that belong to no term. Each task adds up the head for all its rows, so
+        a hot term is shuffled once per task.
         """
-        n_terms, width = shape
-        n_head, shared = min(n_head, n_terms), self._shared_head
+        n_head, has_tail = matrix.n_head, matrix.needs is not None
 
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def partial_sums(batches: Iterator[pa.RecordBatch], multiply: Multiply) -> Iterator[pa.RecordBatch]:
             head, touched = np.zeros((n_head, width), np.float32), np.zeros(n_head, bool)
             square = np.zeros((width, width))
             for batch in batches:
-                positions, by_term = SparseRows.of(batch).first_columns(n_terms).transposed()
-                sums, overall = contribution(batch, _times_loadings(batch, shared.value), by_term)
+                vectors = SparseRows.of(batch)
+                positions, by_term = vectors.transposed()
+                sums, overall = contribution(batch, multiply(vectors), by_term)
                 border = np.searchsorted(positions, n_head)
                 head[positions[:border]] += sums[:border]
                 touched[positions[:border]] = True
@@ -154,13 +205,13 @@ class Loadings:
                 yield from _as_batches(some, head[some])
             yield from _as_batches(np.arange(-width, 0), square)
 
-        sums = self._with_tail_share(rows, keys).mapInArrow(partial_sums, _SCHEMA)
-        if n_head < n_terms or not may_collect_partials(rows, (n_head + width) * width * 4):
-            sums = _sum_vectors(sums.withColumn("weight", F.lit(1)), ["position"], width)
-        if n_head < n_terms:
-            sums = materialize(sums)
+        sums = self._over_blocks(matrix, partial_sums, _SCHEMA)
+        if has_tail:
+            sums = materialize(_sum_per_position(sums, width))
+        elif not may_collect_partials(matrix.rows, (n_head + width) * width * 4):
+            sums = _sum_per_position(sums, width)
         head, square = _collect_head(sums, n_head, width)
-        return Loadings(self.spark, head, _tail_of(sums, n_head, n_terms)), square
+        return Loadings(self.spark, head, sums.where(F.col("position") >= n_head) if has_tail else None), square
 
     def gram(self) -> np.ndarray:
         """Wᵀ W in double precision."""
@@ -194,7 +245,7 @@ class Loadings:
         if self.tail is None and other.tail is None:
             return Loadings(self.spark, head)
         left, right = (
-            (small_table(self.spark, [], _SCHEMA) if part.tail is None else part.tail).toDF("position", name)
+            (small_table(self.spark, [], _SCHEMA.toDDL()) if part.tail is None else part.tail).toDF("position", name)
             for name, part in parts.items()
         )
         vector = F.concat(*(F.coalesce(name, F.lit(bytes(4 * part.width))) for name, part in parts.items()))
@@ -203,11 +254,17 @@ class Loadings:
 
     def to_table(self) -> DataFrame:
         """`position` and `vector`, the term's loadings as little-endian 32-bit floats."""
-        head = pa.table({"position": np.arange(len(self.head)), "vector": pack(self.head)})
-        table = self.spark.createDataFrame(head)
+        shared, every_term = self._shared_head, self.spark.range(len(self.head), numPartitions=1)
+
+        def with_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for positions in (batch["id"].to_numpy() for batch in batches):
+                yield from _as_batches(positions, shared.value[positions])
+
+        table = every_term.mapInArrow(with_vectors, _SCHEMA)
         return table if self.tail is None else table.union(self.tail)
 
     @classmethod
     def from_table(cls, table: DataFrame, shape: tuple[int, int]) -> "Loadings":
         n_head = head_size(table.sparkSession, *shape)
-        return cls(table.sparkSession, _collect_head(table, n_head, shape[1])[0], _tail_of(table, n_head, shape[0]))
+        tail = table.where(F.col("position") >= n_head) if n_head < shape[0] else None
+        return cls(table.sparkSession, _collect_head(table, n_head, shape[1])[0], tail)

@@ -1,8 +1,8 @@
 """L2-penalised logistic regression on dense features.
 
 A few hundred features have a small Hessian, so Newton's method reaches the minimum in about ten passes, and
-two fits on the same rows agree to many digits. MLlib's L-BFGS, which takes one to two hundred passes on such
-features, is used where the Hessian would be too large.
+two fits on the same rows agree to many digits. MLlib's L-BFGS takes one to two hundred passes on such features.
+The Hessian is always smaller than the Gram matrices from which the latent features came.
 """
 
 from collections.abc import Iterator, Mapping
@@ -11,34 +11,42 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from msgsift.config import LABELS
-from msgsift.models.matrices import from_lists, gram, sigmoid
+from msgsift.config import HAM, LABELS, SPAM
+from msgsift.functions.arrow import arrow_function
+from msgsift.models.matrices import from_lists, gram, pack, sigmoid, unpack
 from msgsift.models.passes import sum_over_partitions
 from msgsift.operators.split import balancing_weight, label_index
-
-MAX_NEWTON_FEATURES = 2_048
+from msgsift.runtime import cached
 
 
 @dataclass(frozen=True)
 class LogisticParams:
-    """The objective is `C` times the summed weighted log loss plus half the squared coefficients."""
+    """The objective is `C` times the summed weighted log loss plus half the squared coefficients.
+
+    `class_weight` is 'balanced', None, or the weight of a row by its label, which is 1 where not given.
+    """
 
     max_iter: int = 3000
     C: float = 1.0
-    class_weight: str | None = "balanced"
+    class_weight: str | Mapping[str, float] | None = "balanced"
     tol: float = 1e-6
 
     def __post_init__(self) -> None:
-        if not (self.max_iter >= 1 and self.C > 0 and self.tol > 0 and self.class_weight in ("balanced", None)):
+        if isinstance(self.class_weight, Mapping):
+            weighable = all(label in LABELS and weight > 0 for label, weight in self.class_weight.items())
+        else:
+            weighable = self.class_weight in ("balanced", None)
+        if not (self.max_iter >= 1 and self.C > 0 and self.tol > 0 and weighable):
             raise ValueError(f"Invalid {self}")
 
     def row_weight(self, class_sizes: Mapping[str, int]) -> Column:
-        return balancing_weight(class_sizes) if self.class_weight else F.lit(1.0)
+        if self.class_weight == "balanced":
+            return balancing_weight(class_sizes)
+        given = self.class_weight or {}
+        return F.when(F.col("target") == SPAM, float(given.get(SPAM, 1))).otherwise(float(given.get(HAM, 1)))
 
 
 @dataclass(frozen=True)
@@ -69,7 +77,7 @@ def _loss_and_derivatives(solution: np.ndarray, batches: Iterator[pa.RecordBatch
 
     def of_batch(batch: pa.RecordBatch) -> np.ndarray:
         labels, weights = batch["label"].to_numpy(), batch["weight"].to_numpy()
-        design = np.column_stack([from_lists(batch["features"]), np.ones(len(batch))])
+        design = np.column_stack([unpack(batch["features"], len(solution) - 1, "<f8"), np.ones(len(batch))])
         scores = sigmoid(margins := design @ solution)
         loss, gradient = weights @ (np.logaddexp(0, margins) - labels * margins), (weights * (scores - labels)) @ design
         design *= np.sqrt(weights * scores * (1 - scores))[:, None]
@@ -98,14 +106,9 @@ def _fit_by_newton(examples: DataFrame, n_features: int, params: LogisticParams)
     return LinearModel(solution[:-1], float(solution[-1]))
 
 
-def _fit_by_mllib(examples: DataFrame, n_rows: int, params: LogisticParams) -> LinearModel:
-    # MLlib averages the loss over the total weight, which is the number of rows under either weighting.
-    penalty = 1 / (params.C * n_rows)
-    estimator = LogisticRegression(
-        weightCol="weight", regParam=penalty, standardization=False, maxIter=params.max_iter, tol=params.tol
-    )
-    fitted = estimator.fit(examples.withColumn("features", array_to_vector("features")))
-    return LinearModel(fitted.coefficients.toArray(), fitted.intercept)
+@arrow_function("binary")
+def _packed(features: pa.Array) -> pa.Array:
+    return pack(from_lists(features), "<f8")
 
 
 def fit_logistic(
@@ -113,7 +116,6 @@ def fit_logistic(
 ) -> LinearModel:
     """Fit on materialized rows with a `target` and a `features` array, which is not rescaled."""
     require_both_classes(class_sizes)
-    examples = train.select("features", label_index().alias("label"), params.row_weight(class_sizes).alias("weight"))
-    if n_features <= MAX_NEWTON_FEATURES:
-        return _fit_by_newton(examples, n_features, params)
-    return _fit_by_mllib(examples, sum(class_sizes.values()), params)
+    examples = train.select(_packed("features"), label_index(), params.row_weight(class_sizes))
+    with cached(examples.toDF("features", "label", "weight")) as rows:
+        return _fit_by_newton(rows, n_features, params)

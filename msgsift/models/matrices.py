@@ -19,19 +19,19 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def pack(matrix: np.ndarray) -> pa.Array:
-    """One binary value of little-endian floats per row. Spark moves these far faster than arrays."""
-    data = np.ascontiguousarray(matrix, "<f4")
+def pack(matrix: np.ndarray, kind: str = "<f4") -> pa.Array:
+    """One binary value of little-endian numbers per row. Spark moves these far faster than arrays."""
+    data = np.ascontiguousarray(matrix, kind)
     offsets = np.arange(len(data) + 1, dtype=np.int32) * (data.shape[1] * data.itemsize)
     return pa.Array.from_buffers(pa.binary(), len(data), [None, pa.py_buffer(offsets), pa.py_buffer(data.ravel())])
 
 
-def unpack(vectors: pa.Array, length: int) -> np.ndarray:
+def unpack(vectors: pa.Array, length: int, kind: str = "<f4") -> np.ndarray:
     """The non-null values of a `pack`ed column as a matrix, without copying."""
     vectors = vectors.cast(pa.large_binary())
     _, offsets, data = vectors.buffers()
     start, end = np.frombuffer(offsets, np.int64)[[vectors.offset, vectors.offset + len(vectors)]]
-    return np.frombuffer(data[start:end], "<f4").reshape(len(vectors) - vectors.null_count, length)
+    return np.frombuffer(data[start:end], kind).reshape(len(vectors) - vectors.null_count, length)
 
 
 def gram(matrix: np.ndarray) -> np.ndarray:

@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, DoubleType, StructField, StructType
 
 from msgsift.limits import COLLECTED_BYTES
-from msgsift.models.matrices import from_lists, to_lists
+from msgsift.models.matrices import pack, to_lists, unpack
 
 
 def may_collect_partials(rows: DataFrame, bytes_per_partition: int) -> bool:
@@ -22,13 +23,18 @@ def sum_over_partitions(
 ) -> np.ndarray:
     """Add up the `length` numbers that `statistics` computes for each non-empty partition of stored rows."""
 
-    def one_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is not None:
-            yield pa.record_batch({"values": to_lists(statistics(chain([first], batches)).reshape(1, length))})
+    def partials(as_column: Callable[[np.ndarray], pa.Array], kind: DataType) -> DataFrame:
+        def one_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if (first := next(batches, None)) is not None:
+                yield pa.record_batch({"values": as_column(statistics(chain([first], batches)).reshape(1, length))})
 
-    partials, total = rows.mapInArrow(one_row, "values array<double>"), np.zeros(length)
+        return rows.mapInArrow(one_row, StructType([StructField("values", kind)]))
+
+    total = np.zeros(length)
     if may_collect_partials(rows, total.nbytes):
-        return sum((from_lists(batch["values"]).sum(axis=0) for batch in partials.toArrow().to_batches()), total)
-    places, sums = partials.select(F.posexplode("values")).groupBy("pos").sum("col").toArrow().columns
+        collected = partials(lambda values: pack(values, "<f8"), BinaryType()).toArrow().to_batches()
+        return sum((unpack(batch["values"], length, "<f8").sum(axis=0) for batch in collected if len(batch)), total)
+    each_number = partials(to_lists, ArrayType(DoubleType())).select(F.posexplode("values"))
+    places, sums = each_number.groupBy("pos").sum("col").toArrow().columns
     total[places.to_numpy()] = sums.to_numpy()
     return total

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from msgsift.models.loadings import Loadings, head_size
+from msgsift.models.loadings import Loadings, TermMatrix
 from msgsift.models.matrices import SparseRows, gram, scramble
 
 # Singular values below this share of the greatest are given as 0.
@@ -23,9 +23,6 @@ NEGLIGIBLE = 1e-4
 # The relative error that any one singular value is expected to have left when the iteration stops.
 TOLERANCE = 0.03
 
-# The first passes find a starting point from this many of the most frequent terms, which moves little data.
-# All later passes use the whole vocabulary.
-_WARM_UP_TERMS = (8_192, 16_384)
 _MAX_PASSES = 40
 # Passes work in single precision, so anything smaller than this share is lost in their errors.
 _NOISE = 1e-5
@@ -41,6 +38,25 @@ class Components(NamedTuple):
     singular_values: np.ndarray
     directions: Loadings
 
+    def first(self, count: int) -> "Components":
+        if count >= len(self.singular_values):
+            return self
+        return Components(self.singular_values[:count], self.directions.map_rows(lambda rows: rows[:, :count].copy()))
+
+
+def _random_signs(draws: np.ndarray, width: int) -> np.ndarray:
+    """A row of 1 and -1 for each draw, the same in every task."""
+    bits = scramble(scramble(draws)[:, None] + np.arange(width // 64 + 1, dtype=np.uint64))
+    return np.unpackbits(bits.view(np.uint8), axis=1, count=width).astype(np.float32) * 2 - 1
+
+
+def _first_step(width: int, seed: int, batch: pa.RecordBatch, _: np.ndarray, by_term: SparseRows) -> tuple:
+    """A `_power_step` from random signs for every term, which tasks work out rather than receive."""
+    vectors = SparseRows.of(batch)
+    terms, columns = np.unique(vectors.indices, return_inverse=True)
+    latent = vectors._replace(indices=columns).dot(_random_signs(terms ^ (seed << 32) % 2**63, width))
+    return _power_step(width, batch, latent, by_term)
+
 
 def _power_step(width: int, batch: pa.RecordBatch, latent: np.ndarray, by_term: SparseRows) -> tuple:
     """A batch's share of Aᵀ Y and Yᵀ Y, where Y is A W.
@@ -48,8 +64,7 @@ def _power_step(width: int, batch: pa.RecordBatch, latent: np.ndarray, by_term:
     Random signs stand in for directions that the last pass lost, so that this one can find new ones.
     """
     if missing := width - latent.shape[1]:
-        bits = scramble(batch["draw"].to_numpy()[:, None] + np.arange(missing)) >> np.uint64(63)
-        latent = np.hstack([latent, bits.astype(np.float32) * 2 - 1])
+        latent = np.hstack([latent, _random_signs(batch["draw"].to_numpy(), missing)])
     return by_term.dot(latent), gram(latent)
 
 
@@ -97,23 +112,20 @@ def fit_components(
         return Components(np.zeros(1), Loadings(spark, np.zeros((0, 1), np.float32)))
 
     width = min(n_terms, count + max(count // 2, 30))
-    n_head = head_size(spark, n_terms, width)
-    warm_up = [min(n_head, limit) for limit in _WARM_UP_TERMS]
     rows = rows.select(*keys, "indices", "weights", F.xxhash64(F.lit(seed), *keys).alias("draw"))
-    basis = Loadings(spark, np.random.default_rng(seed % 2**64).standard_normal((warm_up[0], width), np.float32))
-    values = np.zeros(width)
-    for number in range(_MAX_PASSES):
-        warming_up = number < len(warm_up)
-        shape = (warm_up[number] if warming_up else n_terms, width)
-        image, latent_gram = basis.sum_per_term(rows, keys, shape, n_head, partial(_power_step, width))
-        basis.release()
-        found, mixing = _ritz_pairs(latent_gram, image.gram())
-        before, values = values, _resized(found, width)
-        if not warming_up and _has_settled(before, values, count, tolerance):
-            break
-        basis = image.times(mixing.astype(np.float32))
-    else:
-        log.warning("The latent components had not settled after %d passes", _MAX_PASSES)
+    basis, values = Loadings(spark, np.zeros((0, 0), np.float32)), np.zeros(width)
+    with TermMatrix.for_passes(rows, keys, n_terms, width) as matrix:
+        for number in range(_MAX_PASSES):
+            step = partial(_power_step, width) if number else partial(_first_step, width, seed)
+            image, latent_gram = basis.sum_per_term(matrix, width, step)
+            basis.release()
+            found, mixing = _ritz_pairs(latent_gram, image.gram())
+            before, values = values, _resized(found, width)
+            if number and _has_settled(before, values, count, tolerance):
+                break
+            basis = image.times(mixing.astype(np.float32))
+        else:
+            raise RuntimeError(f"The latent components had not settled after {_MAX_PASSES} passes")
 
     scale = np.where(values[:count] >= NEGLIGIBLE * values[0], _JUST_UNDER_ONE, 0)
     return Components(values[:count] * scale, image.times(_resized(mixing, count) * scale))

@@ -1,12 +1,11 @@
-"""One regression tree on gradients and hessians: the step of boosting that a task does on its shard."""
+"""Regression trees as arrays, and many of them joined so that rows can descend them all together."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-N_BINS = 32
-_DESCENTS_AT_ONCE = 8_192
+_DESCENTS_AT_ONCE = 16_384
 
 
 class Tree(NamedTuple):
@@ -15,82 +14,48 @@ class Tree(NamedTuple):
     A leaf is its own child, with an infinite cut.
     """
 
-    feature: np.ndarray
-    cut: np.ndarray
-    child: np.ndarray
-    value: np.ndarray
-
-
-def find_leaves(trees: Sequence[Tree], features: np.ndarray) -> np.ndarray:
-    """The leaf that each row ends in, as [tree, row]. A few rows at a time descend all trees together."""
-    roots = np.cumsum([0, *(len(tree.child) for tree in trees[:-1])])
-    feature, cut = np.hstack([tree.feature for tree in trees]), np.hstack([tree.cut for tree in trees])
-    child = np.hstack([tree.child + root for tree, root in zip(trees, roots)])
-    leaves, step = np.empty((len(trees), len(features)), np.int32), max(1, _DESCENTS_AT_ONCE // len(trees))
-    for start in range(0, len(features), step):
-        some = features[start : start + step]
-        nodes, row_starts = roots[None, :], np.arange(0, some.size, some.shape[1])[:, None]
-        while (cuts := cut.take(nodes)).min() < np.inf:
-            nodes = child.take(nodes) + (some.take(row_starts + feature.take(nodes)) > cuts)
-        leaves[:, start : start + step] = (nodes - roots).T
-    return leaves
-
-
-class BinnedShard:
-    """A shard's features, each cut into bins at evenly spaced quantiles that are shifted by a `phase` in 0..1.
-
-    Cuts lie midway between neighbouring values, so that no row sits on the edge of a split.
-    """
-
-    def __init__(self, features: np.ndarray, phase: float):
-        ordered = np.sort(features.T)
-        below = ordered[:, ((np.arange(N_BINS - 1) + phase) * len(features) / (N_BINS - 1)).astype(int)]
-        above = [values.take(values.searchsorted(lows, "right"), mode="clip") for values, lows in zip(ordered, below)]
-        self.cuts = (below.astype(float) + above) / 2
-        bins = np.column_stack([np.searchsorted(cuts, values) for cuts, values in zip(self.cuts, features.T)])
-        self._slots = bins * features.shape[1] + np.arange(features.shape[1])
-
-    def left_sums(self, rows: np.ndarray, derivatives: np.ndarray) -> np.ndarray:
-        """The gradient and hessian sums of the rows in and below each bin, as [2, bin, feature]."""
-        n_features = self._slots.shape[1]
-        # One complex number carries both derivatives through a single scatter.
-        paired, sums = derivatives[0] + 1j * derivatives[1], np.zeros(N_BINS * n_features, complex)
-        for start in range(0, len(rows), 128):
-            some = rows[start : start + 128]
-            np.add.at(sums, self._slots[some].ravel(), paired[some].repeat(n_features))
-        sums = sums.reshape(N_BINS, n_features).cumsum(axis=0)
-        return np.stack([sums.real, sums.imag])
-
-    def grow(
-        self,
-        rows: np.ndarray,
-        usable: np.ndarray,
-        derivatives: np.ndarray,
-        depth: int,
-        penalty: float,
-        least_weight: float,
-    ) -> Tree:
-        """Split greedily on the `usable` features by second-order gain. The leaf values are left at 0."""
-        nodes = [(0, np.inf, 0)]
-        open_nodes = [(0, rows, self.left_sums(rows, derivatives), depth)]
-        while open_nodes:
-            node, rows, left, levels = open_nodes.pop()
-            total = left[:, -1:, :1]
-            right = total - left
-            gains = left[0] ** 2 / (left[1] + penalty) + right[0] ** 2 / (right[1] + penalty)
-            gains *= (np.minimum(left[1], right[1]) >= least_weight) & usable
-            bin_no, feature = np.unravel_index(gains[:-1].argmax(), gains.shape)
-            if gains[bin_no, feature] <= total[0] ** 2 / (total[1] + penalty) + 1e-6:
-                continue
-
-            first = len(nodes)
-            nodes[node] = (feature, self.cuts[feature, bin_no], first)
-            nodes += [(0, np.inf, first), (0, np.inf, first + 1)]
-            if levels > 1:
-                goes_right = self._slots[rows, feature] > bin_no * len(usable) + feature
-                children = [(first, rows[~goes_right]), (first + 1, rows[goes_right])]
-                # Only the smaller child is counted; the other is what remains of the parent.
-                small, large = sorted(children, key=lambda child: len(child[1]))
-                of_small = self.left_sums(small[1], derivatives)
-                open_nodes += [(*small, of_small, levels - 1), (*large, left - of_small, levels - 1)]
-        return Tree(*map(np.array, zip(*nodes)), np.zeros(len(nodes)))
+    feature: np.ndarray = np.zeros(1, int)
+    cut: np.ndarray = np.full(1, np.inf)
+    child: np.ndarray = np.zeros(1, int)
+    value: np.ndarray = np.zeros(1)
+
+    @property
+    def leaves(self) -> np.ndarray:
+        return np.flatnonzero(self.cut == np.inf)
+
+    def split(self, leaves: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> "Tree":
+        """The tree with two new leaves under each of the given ones."""
+        added = len(self.child) + np.arange(2 * len(leaves))
+        new_leaves = (np.zeros_like(added), np.full(len(added), np.inf), added, np.zeros(len(added)))
+        grown = Tree(*map(np.append, self, new_leaves))
+        grown.feature[leaves], grown.cut[leaves], grown.child[leaves] = features, cuts, added[::2]
+        return grown
+
+
+class Forest(NamedTuple):
+    """The `nodes` of several trees, numbered through. Tree i has those from `borders[i]` up to `borders[i + 1]`."""
+
+    nodes: Tree
+    borders: np.ndarray
+
+    @classmethod
+    def of(cls, trees: Sequence[Tree]) -> "Forest":
+        borders = np.cumsum([0, *(len(tree.child) for tree in trees)])
+        moved = [tree._replace(child=tree.child + root) for tree, root in zip(trees, borders)]
+        return cls(Tree(*(np.concatenate([lone[:0], *parts]) for lone, *parts in zip(Tree(), *moved))), borders)
+
+    def descend(self, features: np.ndarray) -> np.ndarray:
+        """The leaf that each row ends in, as [row, tree]. A few rows go at a time, to stay in the cache."""
+        (feature, cut, child, _), roots = self.nodes, self.borders[:-1]
+        leaves, step = np.empty((len(features), len(roots)), int), _DESCENTS_AT_ONCE // len(self.borders) + 1
+        for start in range(0, len(features), step):
+            some = features[start : start + step]
+            nodes, row_starts = roots[None, :], np.arange(0, some.size, some.shape[1])[:, None]
+            while (cuts := cut.take(nodes)).min(initial=np.inf) < np.inf:
+                nodes = child.take(nodes) + (some.take(row_starts + feature.take(nodes)) > cuts)
+            leaves[start : start + step] = nodes
+        return leaves
+
+    def total(self, features: np.ndarray) -> np.ndarray:
+        """The sum of each row's leaf values."""
+        return self.nodes.value.take(self.descend(features)).sum(axis=1)

@@ -1,5 +1,8 @@
 """Sparse products and the truncated SVD, against dense numpy."""
 
+import re
+import string
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,14 +10,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra import numpy as hnp
 
+from msgsift.limits import HEAD_BYTES
+from msgsift.models import loadings, svd
 from msgsift.models.classifier import Featurizer
+from msgsift.models.loadings import Loadings, TermMatrix
 from msgsift.models.matrices import SparseRows, pack, unpack
 from msgsift.models.svd import fit_components
 from msgsift.plans import inputs, models
 from msgsift.runtime import materialize
 from msgsift.sources import files
 from tests import brute_force
-from tests.support import matrix_of, sparse_table
+from tests.support import matrix_of, session_settings, sparse_table
 
 matrices = hnp.arrays(
     np.float32, hnp.array_shapes(min_dims=2, max_dims=2, max_side=9), elements=st.sampled_from([0, 0, 1, 3])
@@ -70,6 +76,7 @@ def apart(upper_left, lower_right):
 HARD_MATRICES = {
     "flat spectrum": lambda: sparse((900, 700), 0.03),
     "one direction dwarfs the rest": lambda: apart(np.full((2, 50), 1_000.0), sparse((200, 150), 0.05)),
+    "strongest in a late column": lambda: apart(sparse((120, 19_990), 0.002), np.full((2, 1), 1_000.0)),
     "low rank": lambda: np.tile(sparse((7, 120), 0.3), (20, 1)),
     "fewer terms than components": lambda: sparse((50, 6), 0.5),
     "one row": lambda: np.ones((1, 90)),
@@ -86,6 +93,40 @@ def test_hard_matrices(spark, any_room, name):
     assert directions.gram() == pytest.approx(np.diag(values > 0).astype(float), abs=1e-5)
 
 
+@pytest.mark.parametrize("head_bytes", [HEAD_BYTES.default, 1 << 20])
+def test_directions_that_lie_wholly_in_rare_terms_are_found(spark, tables, tmp_path, head_bytes):
+    """One long made-up text fills the frequent places of the vocabulary; short ones share nothing with it."""
+    letters = np.random.default_rng(0).choice(list(string.ascii_lowercase), (1_200, 8))
+    short_texts = ["".join(chr(0x4E00 + 4 * number + place) for place in range(4)) for number in range(40)]
+    texts = [" ".join(map("".join, letters))] * 20 + short_texts * 10
+    corpus = tables.replaced(tmp_path, {"corpus_rows": [{"msg_id": key, "v2": text} for key, text in enumerate(texts)]})
+    with session_settings(spark, {HEAD_BYTES.setting: head_bytes}):
+        values = matrix_of(models.svd_spectrum(spark, corpus.path, 41), "component", "singular_value")
+    assert values == pytest.approx([40**0.5] + [20**0.5] * 40, rel=0.01)
+
+
+def test_an_unsettled_decomposition_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(svd, "_MAX_PASSES", 2)
+    with pytest.raises(RuntimeError, match="not settled after 2 passes"):
+        fit_components(spark.createDataFrame(sparse_table(sparse((300, 200), 0.05))), ["id"], 200, 5, 1, tolerance=1e-6)
+
+
+def test_a_pass_sends_each_block_its_tail_once_and_leaves_the_matrix_in_place(spark, little_room, monkeypatch):
+    dense, plans = sparse((200, 300), 0.2), []
+    rows = materialize(spark.createDataFrame(sparse_table(dense)).repartition(3))
+    whole = Loadings(spark, np.random.default_rng(0).standard_normal((300, 20), np.float32))
+    in_parts = Loadings.from_table(materialize(whole.to_table()), (300, 20))
+    latent = [matrix_of(weights.project(rows, ["id"]), "id", "latent") for weights in (whole, in_parts)]
+    assert np.array_equal(*latent)
+
+    with TermMatrix.for_passes(rows, ["id"], 300, 20) as matrix:
+        assert matrix.needs.count() == 3 * (300 - matrix.n_head)
+        monkeypatch.setattr(loadings, "materialize", lambda sums: plans.append(sums._jdf.queryExecution()) or sums)
+        in_parts.sum_per_term(matrix, 20, lambda _, latent, by_term: (by_term.dot(latent), 0))
+        plan = plans[0].executedPlan().toString()
+    assert "Exchange" not in re.search("(?s)CoGroups.*?InMemoryTableScan", plan)[0]
+
+
 def test_spectrum_and_latent_vectors_of_the_corpus(spark, tables, tmp_path):
     rows = sorted(tables["corpus_rows"], key=lambda row: row["msg_id"])
     matrix = brute_force.term_matrix([brute_force.cleaned(row["v2"])[1] for row in rows])
