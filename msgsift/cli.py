@@ -7,17 +7,19 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from msgsift.config import RunConfig
-from msgsift.jobs import evaluation, light_model, reporting, sweep, training
+from msgsift.config import PREPROCESSING_MODES, RunConfig
+from msgsift.jobs import evaluation, light_model, release, reporting, sweep, training
 from msgsift.jobs.artifacts import RunFolder
 from msgsift.jobs.ingest import RECORD_KEY, read_records
 from msgsift.jobs.inspection import inspect_and_clean, read_raw_corpus
 from msgsift.sources import files
+from msgsift.sources.sinks import publish_table, read_published
 
 
 def _add_run_settings(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--config", help="JSON or YAML file of settings; the options below override it")
     parser.add_argument("--lemma-forms", help="Parquet table of form and lemma, for the lemma modes")
+    parser.add_argument("--variants", help="table written by `prepare`, to use in the place of the data path")
     for setting in fields(RunConfig):
         parse = setting.type if setting.type in (str, int, float) else json.loads
         parser.add_argument(f"--{setting.name.replace('_', '-')}", type=parse, help=f"default: {setting.default}")
@@ -33,41 +35,65 @@ def _read_settings(spark: SparkSession, path: str) -> dict:
     return yaml.safe_load(files.read_text(spark, path)) or {}
 
 
-def _run_settings(spark: SparkSession, options: argparse.Namespace) -> tuple[RunConfig, DataFrame | None]:
+def _lemma_forms(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    return spark.read.parquet(options.lemma_forms) if options.lemma_forms else None
+
+
+def _run_inputs(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, Sequence[str], RunConfig]:
+    """A run's messages, their key and its settings."""
     from_file = _read_settings(spark, options.config) if options.config else {}
     given = {setting.name: vars(options)[setting.name] for setting in fields(RunConfig)}
     config = RunConfig(**from_file | {name: value for name, value in given.items() if value is not None})
-    return config, spark.read.parquet(options.lemma_forms) if options.lemma_forms else None
+    if options.variants:
+        return read_published(spark, options.variants), RECORD_KEY, config
+    return read_records(spark, config.data_path, config.output_dir), RECORD_KEY, config
 
 
-def _records(spark: SparkSession, config: RunConfig) -> tuple:
-    return read_records(spark, config.data_path, config.output_dir), RECORD_KEY, config
+def _grid(options: argparse.Namespace) -> sweep.Grid:
+    return sweep.Grid(*(vars(options)[axis] for axis in sweep.Grid._fields))
+
+
+def _prepare(spark: SparkSession, options: argparse.Namespace) -> object:
+    """Clean labelled CSV files once in several preprocessing modes, for the --variants of later runs."""
+    records = read_records(spark, options.data_path, options.output)
+    written = training.write_variants(records, RECORD_KEY, options.output, options.modes, _lemma_forms(spark, options))
+    return dict(written.groupBy("preprocessing_mode").count().collect())
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> object:
     """Train one run, and save its model, settings and metrics."""
-    return training.train(spark, *_run_settings(spark, options)).entry
+    messages, keys, config = _run_inputs(spark, options)
+    return training.train_each(messages, keys, [config], _lemma_forms(spark, options))[0].entry
 
 
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> object:
     """Evaluate one run, with threshold reports, a model comparison and a vectorizer benchmark."""
-    return evaluation.evaluate(spark, *_run_settings(spark, options))["entry"]
+    return evaluation.evaluate(*_run_inputs(spark, options), _lemma_forms(spark, options))["entry"]
 
 
 def _baseline(spark: SparkSession, options: argparse.Namespace) -> object:
     """Save the evaluation and the model comparison as one baseline document."""
-    config, lemma_forms = _run_settings(spark, options)
-    return evaluation.snapshot_baseline(*_records(spark, config), lemma_forms)
+    return evaluation.snapshot_baseline(*_run_inputs(spark, options), _lemma_forms(spark, options))
 
 
 def _sweep(spark: SparkSession, options: argparse.Namespace) -> object:
     """Train a grid of modes and models, and name the best runs."""
-    config, lemma_forms = _run_settings(spark, options)
-    grid = sweep.Grid(*(vars(options)[axis] for axis in sweep.Grid._fields))
-    rows = sweep.sweep(*_records(spark, config), grid, lemma_forms, options.resume, options.max_runs)
+    inputs = (*_run_inputs(spark, options), _grid(options), _lemma_forms(spark, options))
+    rows = sweep.sweep(*inputs, options.resume, options.max_runs)
     return [row for row in rows if row["best_by_spam_recall"] or row["best_by_weighted_f1"]]
 
 
+def _release(spark: SparkSession, options: argparse.Namespace) -> object:
+    """Save the winner of a sweep with its recommended threshold."""
+    return {"release": release.release_winner(*_run_inputs(spark, options), _grid(options), _lemma_forms(spark, options))}
+
+
+def _flag(spark: SparkSession, options: argparse.Namespace) -> object:
+    """Label a Parquet table of messages with a released model, at its recommended threshold."""
+    flagged = release.Release.load(spark, options.release).flag(spark.read.parquet(options.messages), options.keys)
+    return dict(publish_table(flagged, options.output).groupBy("prediction").count().collect())
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> object:
     """Label a Parquet table of messages with a saved model."""
     model_path = RunFolder(spark, options.run_dir).model_path(options.config_hash)
@@ -113,16 +139,22 @@ def _parser() -> argparse.ArgumentParser:
     for job in (_train, _evaluate, _baseline):
         _add_run_settings(command(job))
 
+    preparing = command(_prepare, "data_path", "output")
+    preparing.add_argument("--modes", nargs="+", choices=PREPROCESSING_MODES, default=PREPROCESSING_MODES)
+    preparing.add_argument("--lemma-forms", help="Parquet table of form and lemma, for the lemma modes")
+
     sweeping = command(_sweep)
-    _add_run_settings(sweeping)
-    for axis, names in sweep.Grid()._asdict().items():
-        sweeping.add_argument(f"--{axis.replace('_', '-')}", nargs="+", choices=names, default=names)
+    for of_job in (sweeping, command(_release)):
+        _add_run_settings(of_job)
+        for axis, names in sweep.Grid()._asdict().items():
+            of_job.add_argument(f"--{axis.replace('_', '-')}", nargs="+", choices=names, default=names)
     sweeping.add_argument("--resume", action="store_true", help="keep the history and train only the missing runs")
     sweeping.add_argument("--max-runs", type=int, help="stop after this many runs")
 
     scoring = command(_score, "run_dir", "messages", "output")
-    scoring.add_argument("--keys", nargs="+", default=["msg_id"], help="the columns that identify a message")
-    scoring.add_argument("--config-hash", help="which of the folder's models to use; default: the one saved last")
+    scoring.add_argument("--config-hash", help="which of the folder's models to use; default: the latest run's")
+    for of_job in (scoring, command(_flag, "release", "messages", "output")):
+        of_job.add_argument("--keys", nargs="+", default=["msg_id"], help="the columns that identify a message")
 
     command(_inspect, "corpus", "output")
     command(_boxplots, "histories", "output")

@@ -4,14 +4,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msgsift.config import CONFUSION_COUNTS, LOGISTIC, METRICS, MODEL_NAMES, TREES, VECTORIZER_MODES, RunConfig
 from msgsift.functions.measures import DECISION_BOUNDARY
 from msgsift.jobs.artifacts import RunFolder
 from msgsift.jobs.fitting import ModelInputs, Run, for_each_run
-from msgsift.jobs.ingest import RECORD_KEY, read_records
 from msgsift.operators import curves, metrics
 from msgsift.sources.sinks import write_per_run
 
@@ -58,28 +57,41 @@ def _write_benchmark(folder: RunFolder, summaries: Sequence[dict]) -> list[dict]
     return _write_rows(folder, "vectorizer_benchmark.json", summaries, BENCHMARK_COLUMNS)
 
 
-def write_reports(run: Run, folder: RunFolder) -> dict:
-    """Write a run's threshold report, confusion matrix and threshold recommendation; return the last."""
-    report = curves.threshold_report(run.steps)
+def write_reports(
+    test_scores: DataFrame, steps: DataFrame, config: RunConfig, folder: RunFolder, aligned: bool = False
+) -> dict:
+    """Write a run's threshold report, confusion matrix and threshold recommendation; return the last.
+
+    The recommendation is a line of the report. If `aligned`, it is instead a threshold to flag from, inclusively,
+    and says whether it `meets_floor`.
+    """
+    report = curves.threshold_report(steps)
     write_per_run(report, f"{folder.path}/threshold_report")
-    write_per_run(metrics.confusion_matrix(run.test_scores), f"{folder.path}/confusion_matrix")
-    floor = F.lit(float(run.config.min_precision_for_recommendation))
-    best = curves.recommend_threshold(report.withColumn("min_precision_constraint", floor))
-    recommendation = best.drop("run_id", "meets_floor").first().asDict()
+    write_per_run(metrics.confusion_matrix(test_scores), f"{folder.path}/confusion_matrix")
+    floor, points = float(config.min_precision_for_recommendation), curves.pr_curve(steps) if aligned else report
+    best = curves.recommend_threshold(points.withColumn("min_precision_constraint", F.lit(floor))).drop("run_id")
+    recommendation = (best if aligned else best.drop("meets_floor")).first().asDict()
     folder.write_json("threshold_recommendation.json", recommendation)
     return recommendation
 
 
 def _evaluate_among(
-    messages: DataFrame, keys: Sequence[str], config: RunConfig, rivals: list[RunConfig], lemma_forms: DataFrame | None
+    messages: DataFrame,
+    keys: Sequence[str],
+    config: RunConfig,
+    rivals: list[RunConfig],
+    lemma_forms: DataFrame | None,
+    save: bool = False,
 ) -> list[dict]:
-    """Summaries of the run and its rivals. Only the run itself writes reports and has an `entry`."""
+    """Summaries of the run and its rivals. Only the run itself writes reports, has an `entry` and may be saved."""
 
     def evaluate_or_summarize(current: RunConfig, inputs: ModelInputs) -> dict:
         if current.config_hash != config.config_hash:
             return _summarize(current, inputs)
-        run = inputs.fit(config)
-        recommendation = write_reports(run, RunFolder(messages.sparkSession, config.output_dir))
+        run, folder = inputs.fit(config), RunFolder(messages.sparkSession, config.output_dir)
+        recommendation = write_reports(run.test_scores, run.steps, config, folder)
+        if save:
+            folder.save(run, **recommendation)
         return run.summary | recommendation | {"model": config.model_name, "entry": run.entry | recommendation}
 
     return for_each_run(messages, keys, [config, *rivals], evaluate_or_summarize, lemma_forms)
@@ -101,15 +113,14 @@ def benchmark_vectorizers(
     return _write_benchmark(RunFolder(messages.sparkSession, config.output_dir), summaries)
 
 
-def evaluate(spark: SparkSession, config: RunConfig, lemma_forms: DataFrame | None = None) -> dict:
-    """Evaluate a configuration on the uploads at its `data_path`, with reports, comparison and benchmark."""
-    records = read_records(spark, config.data_path, config.output_dir)
+def evaluate(messages: DataFrame, keys: Sequence[str], config: RunConfig, lemma_forms: DataFrame | None = None) -> dict:
+    """Evaluate and save a configuration, with reports, a model comparison and a vectorizer benchmark."""
     models = _rival_models(config)
-    evaluated, *rivals = _evaluate_among(records, RECORD_KEY, config, models + _rival_vectorizers(config), lemma_forms)
-    folder = RunFolder(spark, config.output_dir)
+    others = models + _rival_vectorizers(config)
+    evaluated, *rivals = _evaluate_among(messages, keys, config, others, lemma_forms, save=True)
+    folder = RunFolder(messages.sparkSession, config.output_dir)
     _write_comparison(folder, rivals[: len(models)])
     _write_benchmark(folder, rivals[len(models) :])
-    folder.record(evaluated["entry"])
     return evaluated
 
 

@@ -1,18 +1,19 @@
 """From labelled messages to fitted and measured runs, doing the work that runs have in common only once."""
 
 import math
+import threading
+import uuid
 from collections import ChainMap, defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, partial
-from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgsift.config import CONFUSION_COUNTS, LABELS, METRICS, RunConfig
+from msgsift.config import CONFUSION_COUNTS, LABELS, METRICS, RunConfig, canonical_json
 from msgsift.limits import CONCURRENT_RUNS
-from msgsift.models.classifier import Featurizer, SpamModel, add_scores, as_documents, fit_classifier
+from msgsift.models.classifier import Classifier, Featurizer, SpamModel, add_scores, as_documents, fit_classifier
 from msgsift.models.svd import fit_components
 from msgsift.models.term_space import TermSpace, sized_for_passes
 from msgsift.operators import curves
@@ -25,6 +26,28 @@ from msgsift.operators.vectorize import WEIGHTINGS
 from msgsift.runtime import cached, materialize, run_concurrently
 from msgsift.sources.tables import require_columns
 
+# On the same inputs, runs that agree in these settings have the same classifier.
+_CLASSIFIER_SETTINGS = ("model_name", "model_params", "random_state")
+
+
+def _values_of(settings: Sequence[str], config: RunConfig) -> str:
+    return canonical_json([getattr(config, name) for name in settings])
+
+
+class SharedFeaturizer:
+    """A featurizer that is written once, however many runs use all or the first of its components."""
+
+    def __init__(self, featurizer: Featurizer):
+        self._featurizer, self._folders, self._lock = featurizer, {}, threading.Lock()
+
+    def written_under(self, root: str) -> str:
+        with self._lock:
+            if root not in self._folders:
+                folder = f"{root}/{uuid.uuid4().hex}"
+                self._featurizer.write(folder)
+                self._folders[root] = folder
+            return self._folders[root]
+
 
 @dataclass
 class Run:
@@ -34,6 +57,7 @@ class Run:
     model: SpamModel
     scores: DataFrame
     sizes: dict[str, int]
+    shared_featurizer: SharedFeaturizer
 
     @property
     def test_scores(self) -> DataFrame:
@@ -74,10 +98,24 @@ class ModelInputs(Split):
     """A split whose rows have `features`, from a featurizer fitted on the train side alone."""
 
     featurizer: Featurizer
+    shared_featurizer: SharedFeaturizer
+    _classifiers: dict[str, Classifier] = field(default_factory=dict, init=False)
+
+    def narrowed(self, n_components: int) -> "ModelInputs":
+        """The inputs of a run that asks for fewer components. Those are the first of these, so nothing is refitted."""
+        width = self.featurizer.components.directions.width
+        if n_components >= width:
+            return self
+        kept = F.concat(F.slice("features", 1, n_components), F.slice("features", width + 1, self.featurizer.n_features))
+        return replace(self, rows=self.rows.withColumn("features", kept), featurizer=self.featurizer.narrowed(n_components))
 
     def fit(self, config: RunConfig) -> Run:
-        classifier = fit_classifier(self.train, self.keys, self.featurizer.n_features, self.train_sizes, config)
-        return Run(config, SpamModel(self.featurizer, classifier), add_scores(self.rows, classifier), self.sizes)
+        """Runs that differ only in such settings as their threshold or folder share one fit."""
+        key, n_features = _values_of(_CLASSIFIER_SETTINGS, config), self.featurizer.n_features
+        if key not in self._classifiers:
+            self._classifiers[key] = fit_classifier(self.train, self.keys, n_features, self.train_sizes, config)
+        model = SpamModel(self.featurizer, self._classifiers[key])
+        return Run(config, model, add_scores(self.rows, model.classifier), self.sizes, self.shared_featurizer)
 
 
 def fit_inputs(vectors: Split, terms: TermSpace, config: RunConfig, **preparation) -> ModelInputs:
@@ -87,8 +125,7 @@ def fit_inputs(vectors: Split, terms: TermSpace, config: RunConfig, **preparatio
     components = fit_components(train, keys, terms.n_columns, config.svd_components, config.random_state)
     featurizer = Featurizer(terms, components, **preparation)
     rows = materialize(featurizer.assemble(term_rows, keys))
-    components.directions.release()
-    return ModelInputs(rows, keys, vectors.train_sizes, vectors.test_sizes, featurizer)
+    return ModelInputs(rows, keys, vectors.train_sizes, vectors.test_sizes, featurizer, SharedFeaturizer(featurizer))
 
 
 def check_inputs(
@@ -115,11 +152,40 @@ class _Branch:
         """Proceed concurrently with each group of runs that agree in the settings, and merge the results."""
         groups = defaultdict(list)
         for config in self.configs:
-            groups[attrgetter(*settings)(config)].append(config)
+            groups[_values_of(settings, config)].append(config)
         branches = [_Branch(self.spark, group, math.ceil(self.threads / len(groups))) for group in groups.values()]
         return dict(ChainMap(*run_concurrently(self.spark, proceed, branches, self.threads)))
 
 
+def _stored_modes(messages: DataFrame) -> list[str]:
+    if "preprocessing_mode" not in messages.columns:
+        return []
+    return sorted(mode for (mode,) in messages.select("preprocessing_mode").dropna().distinct().collect())
+
+
+def raw_messages(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`keys`, `text` and `target` once per message, also where the messages are stored variants."""
+    if stored := _stored_modes(messages):
+        messages = messages.where(F.col("preprocessing_mode") == stored[0])
+    return messages.select(*keys, "text", "target")
+
+
+def _documents_by_mode(
+    messages: DataFrame, keys: Sequence[str], modes: set[str], lemma_forms: DataFrame | None
+) -> dict[str, DataFrame]:
+    """Stored variants are used as they are. Only the modes that they lack are prepared from the raw text."""
+    rows, columns = labelled(messages), [*keys, "text", "target", "clean_ph"]
+    documents = {
+        mode: as_documents(rows.where(F.col("preprocessing_mode") == mode).select(columns), keys, "none", None)
+        for mode in modes.intersection(_stored_modes(messages))
+    }
+    if missing := modes - documents.keys():
+        cleaned = add_clean_columns(raw_messages(rows, keys)).select(columns)
+        cleaned = materialize(cleaned) if len(missing) > 1 else cleaned
+        documents |= {mode: as_documents(cleaned, keys, mode, lemma_forms) for mode in missing}
+    return documents
+
+
 def for_each_run(
     messages: DataFrame,
     keys: Sequence[str],
@@ -129,16 +195,17 @@ def for_each_run(
 ) -> list:
     """Call `work` with each distinct configuration and its inputs; return the results in the given order.
 
+    `messages` have a `text` and a `target`. They may also be stored variants, with a row per `preprocessing_mode`
+    that has its `clean_ph`. The lemma modes still need their dictionary, which becomes part of the model.
+
     Runs share their documents per preprocessing mode, their vocabulary and vectors per split, and their
     components per vectorizer mode. The short jobs of one branch fill the gaps that another leaves.
     """
     check_inputs(messages, keys, configs, lemma_forms)
-    cleaned = add_clean_columns(labelled(messages)).select(*keys, "text", "target", "clean_ph")
-    if len({config.preprocessing_mode for config in configs}) > 1:
-        cleaned = materialize(cleaned)
+    by_mode = _documents_by_mode(messages, keys, {config.preprocessing_mode for config in configs}, lemma_forms)
 
     def prepare(runs: _Branch) -> dict:
-        documents = materialize(as_documents(cleaned, keys, runs.shared.preprocessing_mode, lemma_forms))
+        documents = materialize(by_mode[runs.shared.preprocessing_mode])
         return runs.fork(["test_size", "random_state"], partial(vectorize, sized_for_passes(documents)))
 
     def vectorize(documents: DataFrame, runs: _Branch) -> dict:
@@ -146,19 +213,25 @@ def for_each_run(
         terms, scales = TermSpace.fit(split.train), fit_scales(split.train.select("signals.*"))
         with cached(terms.vectorizer.vectors(split.rows, keys)) as vectors:
             proceed = partial(decompose, replace(split, rows=vectors), terms, scales)
-            return runs.fork(["vectorizer_mode", "svd_components"], proceed)
+            return runs.fork(["vectorizer_mode"], proceed)
 
     def decompose(vectors: Split, terms: TermSpace, scales: list[float], runs: _Branch) -> dict:
         mode = runs.shared.preprocessing_mode
         inputs = fit_inputs(
             vectors,
             replace(terms, weightings=WEIGHTINGS[runs.shared.vectorizer_mode]),
-            runs.shared,
+            max(runs.configs, key=lambda config: config.svd_components),
             preprocessing_mode=mode,
             scales=scales,
             lemma_forms=lemma_forms if mode in LEMMA_MODES else None,
         )
-        return runs.fork(["config_hash"], lambda same: {same.shared.config_hash: work(same.shared, inputs)})
+        results = runs.fork(["svd_components", *_CLASSIFIER_SETTINGS], partial(classify, inputs))
+        inputs.featurizer.components.directions.release()
+        return results
+
+    def classify(widest: ModelInputs, runs: _Branch) -> dict:
+        inputs, distinct = widest.narrowed(runs.shared.svd_components), {run.config_hash: run for run in runs.configs}
+        return {key: work(config, inputs) for key, config in distinct.items()}
 
     spark = messages.sparkSession
     results = _Branch(spark, configs, CONCURRENT_RUNS.of(spark)).fork(["preprocessing_mode"], prepare)

@@ -2,28 +2,34 @@
 
 import hashlib
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgsift.config import LOGISTIC, METRICS, RunConfig
-from msgsift.jobs import evaluation, inspection, light_model, sweep, training, word_models
+from msgsift.config import HAM, LABELS, LOGISTIC, METRICS, PREPROCESSING_MODES, SPAM, TREES, RunConfig
+from msgsift.jobs import evaluation, inspection, light_model, release, sweep, training, word_models
 from msgsift.jobs.evaluation import HEADLINE_METRICS, TEST_COUNTS
+from msgsift.jobs.ingest import RECORD_KEY, read_records
 from msgsift.operators import corpus
 from msgsift.operators.history import MODE_FIELDS
 from msgsift.operators.leaderboard import GRID_AXES
 from msgsift.operators.morphology import LEMMA_MODES
-from msgsift.plans.inputs import MESSAGE_KEY, corpus_documents, corpus_messages
+from msgsift.operators.split import TRAIN, side
+from msgsift.plans.inputs import INBOX_KEY, MESSAGE_KEY, corpus_documents, corpus_messages, new_messages
 from msgsift.runtime import output_folder, shared_folder
 from msgsift.sources import files
+from msgsift.sources.sinks import publish_table
 from msgsift.sources.tables import read_table, small_table
 
 _RECOMMENDED = tuple(f"recommended_{name}" for name in ("threshold", "precision", "recall", "f1"))
 _RECALL_AND_F1 = ("spam_recall", "spam_f1", "weighted_f1")
+_MEAN_SCORES = tuple(f"mean_{label}_score" for label in LABELS)
 _TYPES = {
     **dict.fromkeys(("run_no", "attempt", "random_state", "svd_components"), "int"),
-    **dict.fromkeys(("run_id", "n_train", *TEST_COUNTS), "bigint"),
+    **dict.fromkeys(("run_id", "n_train", "n_train_spam", *TEST_COUNTS), "bigint"),
+    **dict.fromkeys(("spam_weight", *_MEAN_SCORES), "double"),
     **dict.fromkeys(("test_size", "threshold", "min_precision_constraint", *METRICS, *_RECOMMENDED), "double"),
     **dict.fromkeys(("best_by_spam_recall", "best_by_weighted_f1"), "boolean"),
 }
@@ -34,8 +40,8 @@ def _result(spark: SparkSession, rows: Sequence[dict], *columns: str) -> DataFra
 
 
 def _standing_folder(spark: SparkSession, job: str, data_path: str) -> str:
-    """A default output folder that a job finds again while the application and its input stay the same."""
-    identity = (spark.sparkContext.applicationId, data_path, files.modified_at(spark, data_path))
+    """A default output folder that a job finds again in any session, while its input stays the same."""
+    identity = (data_path, files.modified_at(spark, data_path))
     return f"{shared_folder(spark)}/msgsift-{job}-{hashlib.sha256(repr(identity).encode()).hexdigest()[:16]}"
 
 
@@ -61,7 +67,9 @@ def train_run(spark: SparkSession, data_dir: str, output_dir: str | None = None,
 
 def evaluate_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Evaluate one run on the uploads, write all its reports, and return its metrics and recommendation."""
-    summary = evaluation.evaluate(spark, *_on_uploads(spark, data_dir, output_dir, settings))
+    config, lemma_forms = _on_uploads(spark, data_dir, output_dir, settings)
+    records = read_records(spark, config.data_path, config.output_dir)
+    summary = evaluation.evaluate(records, RECORD_KEY, config, lemma_forms)
     described = ("model_name", "threshold", "min_precision_constraint")
     return _result(spark, [summary], *described, *TEST_COUNTS, *METRICS, *_RECOMMENDED)
 
@@ -105,6 +113,53 @@ def grid_sweep_resume(spark: SparkSession, data_dir: str, output_dir: str | None
     return _result(spark, rows, "run_no", *MODE_FIELDS, "attempt", *TEST_COUNTS, *_RECALL_AND_F1)
 
 
+def release_sweep_winner(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Release the winner of the folder's sweep, which runs first if need be, and flag the inbox with it."""
+    messages, keys, base = _on_corpus(spark, data_dir, output_dir)
+    path = release.release_winner(messages, keys, base, lemma_forms=read_table(spark, data_dir, "lemma_forms"))
+    released = release.Release.load(spark, path)
+    described = ("run_no", *GRID_AXES, *_RECOMMENDED[:-1], "meets_floor")
+    flagged = released.flag(new_messages(spark, data_dir), INBOX_KEY)
+    winner = {name: F.lit(released.description[name]) for name in described}
+    return publish_table(flagged.withColumns(winner), f"{base.output_dir}/scored_messages")
+
+
+def train_from_variants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the corpus in all modes once, then train and save the default model on each, and return its scores."""
+    messages, keys, base = _on_corpus(spark, data_dir, output_dir)
+    lemma_forms = read_table(spark, data_dir, "lemma_forms")
+    variants = training.write_variants(messages, keys, f"{base.output_dir}/variants", PREPROCESSING_MODES, lemma_forms)
+    configs = [replace(base, preprocessing_mode=mode) for mode in PREPROCESSING_MODES]
+    scores = (
+        run.scores.select(F.lit(run.config.preprocessing_mode).alias("preprocessing_mode"), "*")
+        for run in training.train_each(variants, keys, configs, lemma_forms)
+    )
+    return reduce(DataFrame.unionByName, scores)
+
+
+def class_cost_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, spam_weights: Sequence[float] = (0.5, 10.0)
+) -> DataFrame:
+    """Train and save both models under each weight of a spam row, to show what fewer misses cost in false alarms."""
+    messages, keys, base = _on_corpus(spark, data_dir, output_dir)
+    overrides = {
+        LOGISTIC: lambda weight: {"class_weight": {HAM: 1.0, SPAM: weight}},
+        TREES: lambda weight: {"scale_pos_weight": weight, "gamma": 1.0},
+    }
+    cases = [(name, weight) for name in overrides for weight in spam_weights]
+    configs = [replace(base, model_name=name, model_params=overrides[name](weight)) for name, weight in cases]
+    of_train_side = (
+        F.count_if(F.col("target") == SPAM).alias("n_train_spam"),
+        *(F.avg(F.when(F.col("target") == label, F.col("score"))).alias(f"mean_{label}_score") for label in LABELS),
+    )
+    rows = [
+        run.summary | {"spam_weight": weight} | side(run.scores, TRAIN).agg(*of_train_side).first().asDict()
+        for (_, weight), run in zip(cases, training.train_each(messages, keys, configs))
+    ]
+    described = ("model_name", "spam_weight", "n_train", "n_train_spam", *TEST_COUNTS[:2])
+    return _result(spark, rows, *described, *_MEAN_SCORES, *TEST_COUNTS[2:], *METRICS)
+
+
 def train_configured_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train every valid requested run on the corpus, each into its own folder under the output folder."""
     requests, lemma_forms = (read_table(spark, data_dir, name) for name in ("run_configs", "lemma_forms"))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from msgsift.config import PREPROCESSING_MODES
 from msgsift.functions import cleaning
+from msgsift.jobs import training
 from msgsift.operators import corpus, morphology, preprocessing
 from msgsift.plans.inputs import MESSAGE_KEY, corpus_messages
 from msgsift.runtime import output_folder, spread
-from msgsift.sources.sinks import publish_table
 from msgsift.sources.tables import read_table
 
 
@@ -48,8 +48,7 @@ def stemmed_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocessing_variants(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, modes: Sequence[str] = PREPROCESSING_MODES
 ) -> DataFrame:
-    """Write the corpus in every preprocessing mode, partitioned so that a run reads only its own."""
-    cleaned = preprocessing.add_clean_columns(corpus_messages(spark, data_dir)).drop("text")
-    variants = morphology.variants(cleaned, MESSAGE_KEY, modes, read_table(spark, data_dir, "lemma_forms"))
-    table = variants.select("msg_id", "preprocessing_mode", "target", "clean", "clean_ph")
-    return publish_table(table, f"{output_folder(spark, output_dir)}/variants", ["preprocessing_mode"])
+    """Write the corpus in every preprocessing mode, as the table `variants` from which runs can be trained."""
+    messages, lemma_forms = corpus_messages(spark, data_dir), read_table(spark, data_dir, "lemma_forms")
+    path = f"{output_folder(spark, output_dir)}/variants"
+    return training.write_variants(messages, MESSAGE_KEY, path, modes, lemma_forms).drop("text")

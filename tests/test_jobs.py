@@ -1,16 +1,19 @@
 """Whole jobs and what they leave in their folders. The messages and phone numbers here are made up."""
 
 import json
-from dataclasses import replace
+from dataclasses import asdict, replace
+from itertools import permutations, product
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from msgsift import cli
-from msgsift.config import RunConfig
-from msgsift.jobs import evaluation, light_model, sweep
+from msgsift.config import MODEL_NAMES, PREPROCESSING_MODES, VECTORIZER_MODES, RunConfig
+from msgsift.jobs import evaluation, fitting, light_model, release, sweep
 from msgsift.jobs.artifacts import RunFolder
 from msgsift.models import classifier
+from msgsift.operators.split import stratified_split
 from msgsift.plans import experiments, inputs
 from msgsift.sources.sinks import read_published
 from tests.support import rows_of
@@ -67,6 +70,69 @@ def test_recording_gets_over_a_damaged_history(spark, tmp_path, content):
     assert list(read_json(tmp_path / "metrics.json")["logistic_regression"]) == ["44136fa355b3"]
 
 
+def test_a_folder_is_the_same_in_whatever_order_its_runs_finish(spark, tmp_path):
+    configs = sweep.Grid(["none"], VECTORIZER_MODES[:2]).configs(RunConfig())[:3]
+    order = [config.config_hash for config in configs]
+    for number, finished in enumerate(permutations(configs)):
+        folder = RunFolder(spark, f"{tmp_path}/{number}")
+        for config in finished:
+            folder.record({"model_name": config.model_name, "config": asdict(config)}, order)
+        assert [list(runs) for runs in folder.history().values()] == [order[::2], order[1:2]]
+        assert folder.latest_config() == configs[-1] and folder.model_path().endswith(order[-1])
+
+
+def test_default_folders_are_found_again_by_another_application(spark, tables, monkeypatch):
+    found = experiments._light_model_paths(spark, tables.path, None)
+    monkeypatch.setattr(type(spark.sparkContext), "applicationId", "another")
+    assert experiments._light_model_paths(spark, tables.path, None) == found
+
+
+def test_full_sweep_is_accurate_and_its_winner_is_released(spark, data_root, tmp_path, monkeypatch):
+    data_dir, folder = str(data_root / "sf0.01"), RunFolder(spark, str(tmp_path))
+    rows = rows_of(experiments.grid_sweep(spark, data_dir, folder.path))
+    cells = product(PREPROCESSING_MODES, VECTORIZER_MODES, MODEL_NAMES)
+    assert [tuple(row.values())[:4] for row in rows] == [(run_no, *cell) for run_no, cell in enumerate(cells, 1)]
+    assert [sum(row[mark] for row in rows) for mark in ("best_by_recall", "best_by_weighted_f1")] == [1, 1]
+    for row in rows:
+        check_measures(row)
+        assert row["spam_f1"] > 0.85
+
+    monkeypatch.delattr(fitting, "fit_inputs")
+    flagged = experiments.release_sweep_winner(spark, data_dir, folder.path).toPandas()
+    winner = max(rows[::2] + rows[1::2], key=lambda row: (row["spam_f1"], row["accuracy"], row["spam_precision"]))
+    (described,) = flagged.iloc[:, 3:].drop_duplicates().to_dict("records")
+    assert list(described.items())[:4] == list(winner.items())[:4]
+    assert described["meets_floor"] == (described["recommended_precision"] >= 0.95)
+    assert ((flagged.prediction == "spam") == (flagged.score >= flagged.recommended_threshold)).all()
+    assert flagged.inbox_id.is_unique and 0.05 < (flagged.prediction == "spam").mean() < 0.3
+    entries = [entry for runs in folder.history().values() for entry in runs.values()]
+    assert len(entries) == 24 and sum("recommended_threshold" in entry for entry in entries) == 1
+    assert described.items() <= release.Release.load(spark, f"{tmp_path}/release").description.items()
+
+    folder.clear_history()
+    with pytest.raises(ValueError, match="has no run"):
+        experiments.release_sweep_winner(spark, data_dir, folder.path)
+
+
+def test_requested_runs_share_decompositions_fits_and_featurizers(spark, tables, messages, tmp_path, monkeypatch):
+    requests = [
+        {"run_id": 1, "svd_components": 8, "output_dir": "a"},
+        {"run_id": 2, "svd_components": 3, "output_dir": "b"},
+        {"run_id": 3, "svd_components": 3, "output_dir": "c/d", "threshold": 0.9},
+    ]
+    for name in ("fit_components", "fit_classifier"):
+        monkeypatch.setattr(fitting, name, Mock(wraps=getattr(fitting, name)))
+    data_dir = tables.replaced(tmp_path, {"run_configs": requests}).path
+    *_, last = sorted(experiments.train_configured_runs(spark, data_dir, f"{tmp_path}/runs").collect())
+    assert (fitting.fit_components.call_count, fitting.fit_classifier.call_count) == (1, 2)
+    assert len(list(tmp_path.glob("runs/**/featurizer.json"))) == 1
+
+    (tmp_path / "runs").rename(tmp_path / "moved")
+    model = RunFolder(spark, f"{tmp_path}/moved/c/d").load_model()
+    rescored = model.score(stratified_split(messages, KEY).test, KEY)
+    assert model.featurizer.n_features == 28 and rescored.where("score >= 0.9").count() == last.tp + last.fp
+
+
 def test_evaluation_reports_describe_the_requested_run(spark, tables, tmp_path):
     (row,) = rows_of(experiments.evaluate_run(spark, tables.path, str(tmp_path), svd_components=5, threshold=0.7))
     check_measures(row)
@@ -80,6 +146,7 @@ def test_evaluation_reports_describe_the_requested_run(spark, tables, tmp_path):
     assert len(list(tmp_path.glob("*/run_id=*"))) == 2
     assert len(read_json(tmp_path / "model_comparison.json")["rows"]) == 2
     assert len(read_json(tmp_path / "vectorizer_benchmark.json")["rows"]) == 3
+    assert RunFolder(spark, str(tmp_path)).load_model(entry["config_hash"]).featurizer.n_features == 30
 
 
 def test_failed_trees_keep_their_row_in_the_baseline(spark, tables, tmp_path, monkeypatch):
@@ -219,6 +286,10 @@ def test_command_line_trains_on_six_messages_then_scores_and_reports(spark, tmp_
     assert sum(run("score", folder, tmp_path / "new", tmp_path / "scored").values()) == 2
     assert run("boxplots", folder, tmp_path / "boxes") == {"n_boxes": 6}
 
+    assert run("prepare", tmp_path / "six.csv", tmp_path / "variants", "--modes", "none", "stem") == {"none": 6, "stem": 6}
+    released = run("release", "--variants", tmp_path / "variants", "--output-dir", folder)["release"]
+    assert sum(run("flag", released, tmp_path / "new", tmp_path / "flagged").values()) == 2
+
 
 def test_command_line_inspects_a_raw_csv_file(spark, tmp_path, capsys):
     (tmp_path / "raw.csv").write_text("v1,v2,,,\nham,hi,,,\nham,hi,,,\nspam,win,a prize,,\nham,x,,,\nspam,x,,,\n")

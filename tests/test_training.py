@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from msgsift.config import RunConfig
 from msgsift.jobs import fitting
+from msgsift.jobs.artifacts import RunFolder
 from msgsift.models.classifier import SpamModel
 from msgsift.models.stages import LatentTerms, MessageCleaner, SignalAssembler
 from msgsift.operators.corpus import labelled
-from msgsift.plans import inputs, models, streams
+from msgsift.plans import experiments, inputs, models, streams
+from msgsift.sources.sinks import read_published
 from tests import brute_force
 from tests.support import Tables, matrix_of, rows_of
 
@@ -86,7 +88,38 @@ def test_loaded_model_repeats_the_scores_of_training(spark, tables, tmp_path, re
     with pytest.raises(ValueError, match="lacks required columns: text"):
         run.model.score(messages.drop("text"), KEY)
     request.getfixturevalue("little_room")
-    assert rescored() == pytest.approx(matrix_of(run.scores, "msg_id", "score"), abs=1e-5)
+    assert rescored() == pytest.approx(matrix_of(run.scores, "msg_id", "score"), abs=1e-6)
+
+
+def test_stored_variants_give_the_scores_of_the_corpus_without_cleaning(spark, tables, tmp_path, monkeypatch):
+    def scores(messages, config):
+        return matrix_of(fitting.fit_run(messages, KEY, config).scores, "msg_id", "score")
+
+    result = experiments.train_from_variants(spark, tables.path, str(tmp_path))
+    assert result.columns == ["preprocessing_mode", "msg_id", "target", "split", "score", "prediction"]
+    assert result.groupBy("msg_id", "split").count().where("count = 4").count() == len(tables.labelled())
+    assert len(RunFolder(spark, str(tmp_path)).history()["logistic_regression"]) == 4
+
+    variants, stemming = read_published(spark, f"{tmp_path}/variants"), RunConfig(preprocessing_mode="stem")
+    from_raw_text = scores(variants.where("preprocessing_mode != 'stem'"), stemming)
+    stored = matrix_of(result.where("preprocessing_mode = 'stem'"), "msg_id", "score")
+    assert stored == pytest.approx(from_raw_text, abs=0.01)
+    direct = scores(inputs.corpus_messages(spark, tables.path), RunConfig())
+    monkeypatch.delattr(fitting, "add_clean_columns")
+    assert scores(variants, RunConfig()) == pytest.approx(direct, abs=0.01)
+
+
+def test_class_costs_move_the_scores_of_both_models(spark, larger, tmp_path):
+    rows = rows_of(experiments.class_cost_comparison(spark, larger.path, str(tmp_path)))
+    for row in rows:
+        spam, ham = row["spam_weight"] * row["n_train_spam"], row["n_train"] - row["n_train_spam"]
+        mean_score = (spam * row["mean_spam_score"] + ham * row["mean_ham_score"]) / (spam + ham)
+        assert mean_score == pytest.approx(spam / (spam + ham), abs=0.005) and row["pr_auc"] > 0.9
+    assert all(light["mean_spam_score"] < heavy["mean_spam_score"] for light, heavy in (rows[:2], rows[2:]))
+    history = RunFolder(spark, str(tmp_path)).history()
+    assert [entry["config"]["model_params"] for entry in history["boosted_trees"].values()] == [
+        {"scale_pos_weight": weight, "gamma": 1} for weight in (0.5, 10)
+    ]
 
 
 def test_inbox_gets_the_same_verdicts_in_batch_and_as_a_stream(spark, larger, tmp_path):
