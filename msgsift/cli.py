@@ -85,7 +85,8 @@ def _sweep(spark: SparkSession, options: argparse.Namespace) -> object:
 
 def _release(spark: SparkSession, options: argparse.Namespace) -> object:
     """Save the winner of a sweep with its recommended threshold."""
-    return {"release": release.release_winner(*_run_inputs(spark, options), _grid(options), _lemma_forms(spark, options))}
+    path = release.release_winner(*_run_inputs(spark, options), _grid(options), _lemma_forms(spark, options))
+    return {"release": path}
 
 
 def _flag(spark: SparkSession, options: argparse.Namespace) -> object:

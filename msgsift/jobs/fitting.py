@@ -106,8 +106,9 @@ class ModelInputs(Split):
         width = self.featurizer.components.directions.width
         if n_components >= width:
             return self
-        kept = F.concat(F.slice("features", 1, n_components), F.slice("features", width + 1, self.featurizer.n_features))
-        return replace(self, rows=self.rows.withColumn("features", kept), featurizer=self.featurizer.narrowed(n_components))
+        signals = F.slice("features", width + 1, self.featurizer.n_features - width)
+        rows = self.rows.withColumn("features", F.concat(F.slice("features", 1, n_components), signals))
+        return replace(self, rows=rows, featurizer=self.featurizer.narrowed(n_components))
 
     def fit(self, config: RunConfig) -> Run:
         """Runs that differ only in such settings as their threshold or folder share one fit."""

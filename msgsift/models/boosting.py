@@ -223,7 +223,8 @@ def fit_boosted_trees(
             numbers, ripe = by_lane[under_way], ages[under_way] == params.max_depth
             growing, finished = Forest.of([trees[number] for number in numbers]), Forest.of(trees[n_stored:n_finished])
             offered = chance.integers(N_CUTS, size=(n_lanes, n_features), dtype=np.uint8)
-            for number, tree in _advanced(_Pass(growing, numbers, ripe, finished, offered, params), rows, trees, usable):
+            step = _Pass(growing, numbers, ripe, finished, offered, params)
+            for number, tree in _advanced(step, rows, trees, usable):
                 trees[number] = tree
             n_finished += ripe.sum()
         rows = _with_margins_moved(rows, Forest.of(trees[n_stored:n_finished]), n_features)

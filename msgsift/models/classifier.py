@@ -171,7 +171,7 @@ class SpamModel:
         with files.publishing(spark, path) as folder:
             if featurizer_folder is None:
                 self.featurizer.write(folder)
-            link = posixpath.relpath(*(files.qualified(spark, place) for place in (featurizer_folder or folder, folder)))
+            link = posixpath.relpath(*(files.qualified(spark, end) for end in (featurizer_folder or folder, folder)))
             inputs = {"featurizer": link, "n_components": self.featurizer.components.directions.width}
             document = {"kind": type(self.classifier).__name__, **inputs, **self.classifier.to_json()}
             files.write_text(spark, f"{folder}/classifier.json", json.dumps(document))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from msgsift.limits import BROADCAST_BYTES
 
@@ -15,15 +15,22 @@ _BYTES_PER_HASH_ENTRY = 48
 _MAX_SALTS = 256
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """The size of a value in one of Spark's rows."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return 8 + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(16))
+    if isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda element: _value_bytes(element, kind.elementType))
+        return 24 + F.zeroifnull(F.aggregate(sizes, F.lit(0), lambda total, size: total + size))
+    return F.lit(8)
+
+
 def _row_bytes(table: DataFrame) -> Column:
-    """The size of a row of scalars, strings and numeric arrays inside a broadcast hash table."""
-    size = F.lit(_BYTES_PER_HASH_ENTRY + 8 * len(table.columns)).cast("bigint")
-    for field in table.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.zeroifnull(F.octet_length(field.name))
-        elif isinstance(field.dataType, ArrayType):
-            size += F.zeroifnull(F.array_size(field.name)) * 8
-    return size
+    """The size of a row inside a broadcast hash table."""
+    sizes = (_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
+    return sum(sizes, F.lit(_BYTES_PER_HASH_ENTRY).cast("bigint"))
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -24,7 +24,7 @@ def read_published(spark: SparkSession, path: str, file_format: str = "parquet")
 
 
 def write_per_run(reports: DataFrame, path: str, file_format: str = "csv") -> DataFrame:
-    """Write CSV or JSON reports into one `run_id=...` folder per run. Other runs' folders stay, but are not returned."""
+    """Write CSV or JSON reports into one `run_id=...` folder per run. Other runs stay, but are not returned."""
     reports = materialize(reports)
     reports.write.partitionBy("run_id").save(
         path, file_format, mode="overwrite", partitionOverwriteMode="dynamic", header=True

@@ -103,9 +103,10 @@ class UpsertTable:
             self.read(spark).write.parquet(snapshot)
             files.write_json(spark, f"{snapshot}/_BATCH", batch_id)
         self._written[snapshot] = batch_id + 1
-        for folder in [folder for folder, covered_by in self._written.items() if previous and covered_by <= previous[1]]:
-            files.remove(spark, folder)
-            del self._written[folder]
+        for folder, covered_by in list(self._written.items()):
+            if previous and covered_by <= previous[1]:
+                files.remove(spark, folder)
+                del self._written[folder]
 
     def read(self, spark: SparkSession) -> DataFrame:
         versions = self._changes.batches(spark)

@@ -286,7 +286,8 @@ def test_command_line_trains_on_six_messages_then_scores_and_reports(spark, tmp_
     assert sum(run("score", folder, tmp_path / "new", tmp_path / "scored").values()) == 2
     assert run("boxplots", folder, tmp_path / "boxes") == {"n_boxes": 6}
 
-    assert run("prepare", tmp_path / "six.csv", tmp_path / "variants", "--modes", "none", "stem") == {"none": 6, "stem": 6}
+    prepared = run("prepare", tmp_path / "six.csv", tmp_path / "variants", "--modes", "none", "stem")
+    assert prepared == {"none": 6, "stem": 6}
     released = run("release", "--variants", tmp_path / "variants", "--output-dir", folder)["release"]
     assert sum(run("flag", released, tmp_path / "new", tmp_path / "flagged").values()) == 2
 
