@@ -109,8 +109,8 @@ class Codec:
 def encode_documents(docs: DataFrame, ranks_path: str, text_col: str = "text", decode: bool = False) -> DataFrame:
     """Replace the text by `n_tokens` and the packed `token_ids`; with `decode` also by the bytes `decoded` from them.
 
-    There are no special tokens. Null and empty texts have no tokens. Every row gives one row, repeated ones too.
-    Other columns are carried, except that the new ones replace any of their names.
+    There are no special tokens, and no text is cut short. Null and empty texts have no tokens. Every row gives
+    one row, repeated ones too. Other columns are carried, except that the new ones replace any of their names.
     """
     codec = per_worker(docs.sparkSession, sentencepiece_model(read_ranks(ranks_path)), Codec)
 

@@ -46,8 +46,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     n_tasks = max(1, math.ceil(links.count() / links_per_task))
     while True:
         stars = materialize(links.repartition(n_tasks, "node").mapInArrow(_contract, LINKS))
-        ends = stars.select(F.stack(F.lit(2), "node", "root", "root", F.lit(None)).alias("end", "onward"))
-        per_node = ends.groupBy(F.col("end").alias("root")).agg(F.min("onward").alias("onward"), F.count("*").alias("n"))
+        ends = stars.select(F.stack(F.lit(2), "node", "root", "root", F.lit(None)).alias("root", "onward"))
+        per_node = ends.groupBy("root").agg(F.min("onward").alias("onward"), F.count("*").alias("n"))
         inner_nodes = materialize(per_node.where(F.isnotnull("onward") & (F.col("n") > 1)).drop("n"))
         if inner_nodes.count() == 0:
             return stars

@@ -3,8 +3,8 @@
 Misra-Gries summaries propose the frequent digests. An exact pass counts those and picks their winners, which
 are broadcast, so their copies are settled where they lie. Every other digest is rare and shuffles evenly.
 
-Texts are equal if they are identical without their ASCII white space; null counts as empty. The winner has the
-most code points, then the smallest id, with null ids last.
+Texts of any length are equal if they are identical without their ASCII white space; null counts as empty. The
+winner has the most code points, then the smallest id, with null ids last.
 """
 
 from collections import Counter

@@ -40,7 +40,8 @@ def fingerprint(text_col: str) -> Column:
     """A long whose bits are those on which the text's words, voting plus or minus their weight, sum above 0.
 
     A word that occurs n times weighs its length times 1 + ln n. Length stands in for rarity, so a fingerprint
-    depends on no other document. Case, punctuation and order do not count. Null and wordless texts give 0.
+    depends on no other document. Case, punctuation and order do not count. Texts of any length vote whole; null
+    and wordless ones give 0.
     """
     return majority_bits(bind(F.sort_array(plain_words(text_of(text_col))), _weighted_terms), weighted=True)
 

@@ -134,10 +134,10 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """Take out of each text the lines within the bound of an earlier line, whether or not that one stays.
 
-    Lines end at line feeds and are ordered by document id, null last, then by number. Blank lines stay. Adds or
-    replaces `n_lines`, as they were, and `removed_lines`, their numbers from 0. Every row gives one row, with its
-    other columns unchanged. A text may become empty; a null text stays null and has one blank line. Rows that
-    repeat both id and text are one document and get the same result.
+    Lines may have any length and end at line feeds. They are ordered by document id, null last, then by number.
+    Blank lines stay. Adds or replaces `n_lines`, as they were, and `removed_lines`, their numbers from 0. Every
+    row gives one row, with its other columns unchanged. A text may become empty; a null text stays null and has
+    one blank line. Rows that repeat both id and text are one document and get the same result.
     """
     key, kept = unused_name(docs, "_document"), unused_name(docs, "_kept")
     keyed = docs.withColumn(key, document_key(id_col, text_col))

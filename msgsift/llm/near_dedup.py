@@ -30,7 +30,7 @@ BUCKET_CAPACITY = 512
 def shingle_fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The majority bits of the XXH64 hashes of all runs of so many words, with A to Z lower-cased.
 
-    A text of fewer words is one shingle, and a text without words has the fingerprint 0.
+    A tie gives a 0 bit. A text of fewer words is one shingle, and a text without words has the fingerprint 0.
     """
     if shingle_words < 1:
         raise ValueError(f"A shingle needs at least one word, not {shingle_words}")
@@ -117,8 +117,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, capacity: int = B
 
 def _with_leaders(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's `document` key and `fingerprint`, with the least key in its component and that one's size."""
-    fingerprint = shingle_fingerprint(text_of(text_col), shingle_words)
-    prints = materialize(docs.select(document_key(id_col, text_col).alias("document"), fingerprint.alias("fingerprint")))
+    fingerprint = shingle_fingerprint(text_of(text_col), shingle_words).alias("fingerprint")
+    prints = materialize(docs.select(document_key(id_col, text_col).alias("document"), fingerprint))
     copies = materialize(prints.groupBy("fingerprint").agg(F.min("document").alias("first"), F.count("*").alias("n")))
     roots = connected_components(spanning_links(copies, max_distance)).toDF("fingerprint", "root")
     rooted = copies.join(roots.hint("merge"), "fingerprint", "left")
@@ -137,8 +137,9 @@ def find_near_duplicates(
 ) -> DataFrame:
     """For every row: its id, `fingerprint`, `component_id` (the least id that links reach) and `component_size`.
 
-    Null and wordless texts have the fingerprint 0, which links like any other. Repeated rows each get a row. A
-    null id names a component only if that has no other. Other columns are ignored; no rows give no rows.
+    Texts of any length vote whole. Null and wordless texts have the fingerprint 0, which links like any other.
+    Repeated rows each get a row. A null id names a component only if that has no other. Other columns are
+    ignored; no rows give no rows.
     """
     return _with_leaders(docs, id_col, text_col, shingle_words, max_distance).select(
         F.col("document.id").alias(id_col), "fingerprint", F.col("leader.id").alias("component_id"), "component_size"

@@ -183,8 +183,9 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", min_score: float
     """Add or replace `pii`: structs of `kind`, `start`, `end` and `score`, by kind as in `RECOGNIZERS`, then start.
 
     Places count code points from 0, and ends are exclusive. Matches of one kind are leftmost and do not overlap;
-    one that fails its validator is not retried. A further kind is not reported inside an earlier span. Null and
-    empty texts have no spans. Every row gives one row, with its other columns unchanged.
+    one that fails its validator is not retried. A further kind is not reported inside an earlier span. Texts of
+    any length are searched whole; null and empty ones have no spans. Every row gives one row, with its other
+    columns unchanged.
     """
     find = F.arrow_udf(lambda texts: pa.array(_spans_by_text(texts, min_score), _SPANS), from_arrow_type(_SPANS))
     return docs.withColumn("pii", find(F.col(text_col).cast("string")))

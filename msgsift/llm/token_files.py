@@ -81,8 +81,8 @@ def write_token_files(
 ) -> DataFrame:
     """Publish the texts' ids, each followed by `end_id`, as a new version at `path`. Returns the manifest.
 
-    Null and empty texts are the end id alone. Ids are integers; rows without one come last, and repeated rows
-    are all written. Other columns are ignored. No rows give an empty manifest and no files.
+    No text is cut short, and null and empty ones are the end id alone. Ids are integers; rows without one come
+    last, and repeated rows are all written. Other columns are ignored. No rows give an empty manifest.
     """
     if not 0 <= end_id < 2**32:
         raise ValueError(f"The end id must fit 32 bits, unlike {end_id}")

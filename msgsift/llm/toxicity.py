@@ -69,7 +69,8 @@ def _vocabulary(examples: DataFrame, params: ToxicityParams) -> DataFrame:
     totals = counts.agg(*(F.zeroifnull(F.sum(name)) for name in CLASSES)).first()
     if not all(totals):
         return small_table(examples.sparkSession, [], "word string")
-    rates, pooled = [F.col(name) / total for name, total in zip(CLASSES, totals)], sum(map(F.col, CLASSES)) / sum(totals)
+    rates = [F.col(name) / total for name, total in zip(CLASSES, totals)]
+    pooled = sum(map(F.col, CLASSES)) / sum(totals)
     significance = 2 * sum(F.col(name) * F.zeroifnull(F.ln(rate / pooled)) for name, rate in zip(CLASSES, rates))
     is_lopsided = F.greatest(*rates) >= params.min_ratio * F.least(*rates)
     return materialize(counts.where((F.abs(significance) >= params.min_significance) & is_lopsided).select("word"))
@@ -212,7 +213,7 @@ class ToxicityModel:
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """For every row, repeated ones and those without an id too: its id, `evidence`, and a `score` from 0 to 1.
 
-        Both depend on the text alone, with null as empty. Other columns are ignored; no rows give no rows.
+        Both depend on the whole text alone, with null as empty. Other columns are ignored; no rows give no rows.
         """
         each_copy = F.explode(F.array_repeat("score", F.col("copies"))).alias("score")
         return self._scores(docs, id_col, text_col).select(F.col("document.id").alias(id_col), "evidence", each_copy)

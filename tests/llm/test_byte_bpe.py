@@ -1,4 +1,5 @@
 import hashlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -72,5 +73,5 @@ def test_odd_rows(spark):
     ids = [row[0] for row in encoded.select(unpack_ids("token_ids")).collect()]
     assert sorted(ids) == sorted(encode(text or "") for _, text in ODD_ROWS)
     decoded = counted(decode_documents(encoded, path), "doc_id", "decoded")
-    assert sorted(decoded.elements(), key=str) == sorted(((key, (text or "").encode()) for key, text in ODD_ROWS), key=str)
+    assert decoded == Counter((key, (text or "").encode()) for key, text in ODD_ROWS)
     assert encode_documents(docs.limit(0), path).isEmpty()

@@ -42,7 +42,8 @@ def test_likeness_falls_with_the_share_of_changed_words(spark):
         return F.lit(" ".join(f"{'new' if place < n_changed else 'old'}{place}" for place in range(400)))
 
     texts = spark.range(1).select(*(text(n_changed).alias(f"t{n_changed}") for n_changed in (0, 4, 150, 400)))
-    same, edited, half, other = texts.select(*(likeness(fingerprint("t0"), fingerprint(t)) for t in texts.columns)).first()
+    to_first = (likeness(fingerprint("t0"), fingerprint(name)) for name in texts.columns)
+    same, edited, half, other = texts.select(*to_first).first()
     assert same == 1 >= edited > 0.9 > half > other
 
 

@@ -33,21 +33,24 @@ def kneser_ney(texts: list[str], context: str, word: str) -> float:
 
     own = [pair for text in texts for pair in bigrams(text)]
     shared = Counter(last for _, last in {pair for text in ORDINARY + TOXIC for pair in bigrams(text)})
-    continued = discounted(Counter(last for _, last in set(own)), (shared[word] + 1) / (shared.total() + len(shared) + 1))
+    in_either_class = (shared[word] + 1) / (shared.total() + len(shared) + 1)
+    continued = discounted(Counter(last for _, last in set(own)), in_either_class)
     return discounted(Counter(last for first, last in own if first == context), continued)
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [*ORDINARY, *TOXIC, *TOXIC[:1] * 9, "never labelled", "badly labelled"]
-    return ToxicityModel.fit(documents(spark, enumerate(texts)), labels(spark, [0] * 4 + [1] * 12 + [None, 7]), EVERY_WORD)
+    given = labels(spark, [0] * 4 + [1] * 12 + [None, 7])
+    return ToxicityModel.fit(documents(spark, enumerate(texts)), given, EVERY_WORD)
 
 
 def test_probabilities_are_kneser_ney_and_sum_to_one(spark, model):
     words = [row.word for row in model.models.words.collect()]
     pairs = pa.table(list(map(list, zip(*product(words, words)))), ["context", "word"])
     found = model.models.with_probabilities(spark.createDataFrame(pairs))
-    assert_rows(found, [(*pair, kneser_ney(ORDINARY, *pair), kneser_ney(TOXIC, *pair)) for pair in product(words, words)], 2)
+    expected = [(*pair, kneser_ney(ORDINARY, *pair), kneser_ney(TOXIC, *pair)) for pair in product(words, words)]
+    assert_rows(found, expected, 2)
     assert_rows(found.groupBy("context").sum(), [(word, 1.0, 1.0) for word in words])
 
 
