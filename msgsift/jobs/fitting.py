@@ -66,7 +66,7 @@ class Run:
 
     @cached_property
     def steps(self) -> DataFrame:
-        return curves.score_steps(self.test_scores, self.sizes["n_test"])
+        return curves.steps_of_one_run(self.test_scores, self.sizes["n_test"])
 
     @cached_property
     def summary(self) -> dict:
@@ -150,11 +150,17 @@ class _Branch:
         return self.configs[0]
 
     def fork(self, settings: Sequence[str], proceed: Callable[["_Branch"], dict]) -> dict:
-        """Proceed concurrently with each group of runs that agree in the settings, and merge the results."""
+        """Proceed concurrently with each group of runs that agree in the settings, and merge the results.
+
+        The largest groups start first and get the most threads, so that none is left to finish alone.
+        """
         groups = defaultdict(list)
         for config in self.configs:
             groups[_values_of(settings, config)].append(config)
-        branches = [_Branch(self.spark, group, math.ceil(self.threads / len(groups))) for group in groups.values()]
+        branches = [
+            _Branch(self.spark, group, math.ceil(self.threads * len(group) / len(self.configs)))
+            for group in sorted(groups.values(), key=len, reverse=True)
+        ]
         return dict(ChainMap(*run_concurrently(self.spark, proceed, branches, self.threads)))
 
 
@@ -206,10 +212,11 @@ def for_each_run(
     by_mode = _documents_by_mode(messages, keys, {config.preprocessing_mode for config in configs}, lemma_forms)
 
     def prepare(runs: _Branch) -> dict:
-        documents = materialize(by_mode[runs.shared.preprocessing_mode])
-        return runs.fork(["test_size", "random_state"], partial(vectorize, sized_for_passes(documents)))
+        mode = runs.shared.preprocessing_mode
+        return {mode: sized_for_passes(materialize(by_mode[mode]))}
 
-    def vectorize(documents: DataFrame, runs: _Branch) -> dict:
+    def vectorize(prepared: dict[str, DataFrame], runs: _Branch) -> dict:
+        documents = prepared[runs.shared.preprocessing_mode]
         split = stratified_split(documents, keys, runs.shared.test_size, runs.shared.random_state)
         terms, scales = TermSpace.fit(split.train), fit_scales(split.train.select("signals.*"))
         with cached(terms.vectorizer.vectors(split.rows, keys)) as vectors:
@@ -234,8 +241,9 @@ def for_each_run(
         inputs, distinct = widest.narrowed(runs.shared.svd_components), {run.config_hash: run for run in runs.configs}
         return {key: work(config, inputs) for key, config in distinct.items()}
 
-    spark = messages.sparkSession
-    results = _Branch(spark, configs, CONCURRENT_RUNS.of(spark)).fork(["preprocessing_mode"], prepare)
+    every_run = _Branch(messages.sparkSession, configs, CONCURRENT_RUNS.of(messages.sparkSession))
+    prepared = every_run.fork(["preprocessing_mode"], prepare)
+    results = every_run.fork(["preprocessing_mode", "test_size", "random_state"], partial(vectorize, prepared))
     return [results[config.config_hash] for config in configs]
 
 

@@ -1,7 +1,7 @@
 """Gradient-boosted trees for the log loss, grown from gradient sums over all partitions.
 
 MLlib's `GBTClassifier` needs a Spark job for every level of every tree, 1,800 with the default settings. Here the
-trees grow as on an assembly line, which takes 36. Every pass starts a few trees, adds a level to those under way,
+trees grow as on an assembly line, which takes 26. Every pass starts a few trees, adds a level to those under way,
 and gives the oldest their leaf values. All of that uses the gradients of the trees finished so far.
 
 In a pass, a tree is offered one random cut of each feature, as in extremely randomized trees (Geurts, Ernst and
@@ -11,8 +11,10 @@ a small unit for this, so the sums are exact and no split depends on the partiti
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
-from itertools import batched
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,20 +23,19 @@ from pyspark.sql import functions as F
 
 from msgsift.config import HAM, SPAM
 from msgsift.models.logistic import require_both_classes
-from msgsift.models.matrices import from_lists, pack, scramble, sigmoid, unpack
-from msgsift.models.passes import sum_over_partitions
+from msgsift.models.matrices import from_lists, scramble, sigmoid
+from msgsift.models.passes import Blocks
 from msgsift.models.trees import Forest, Tree
 from msgsift.operators.split import label_index
-from msgsift.runtime import materialize
 
 N_CUTS = 255
-# Trees that finish in one pass see the same gradients, so together they may take only this share of a Newton step.
-LONGEST_STEP = 0.5
+# Trees that finish in one pass see the same gradients. So that they cannot overshoot, together they may take only
+# this share of a Newton step, and move the log odds only this far.
+_LONGEST_STEP, _LONGEST_MOVE = 0.8, 4.0
 # So many rows of up to so many units each sum exactly in single precision.
 _EXACT_ROWS, _UNITS = 1 << 10, 1 << 14
-# Tasks work out what the newer trees add to the stored margins, which are brought up to date this often.
-_PASSES_PER_UPDATE = 13
-_BINNED = "draw bigint, label int, margin double, bins binary"
+# Tasks work out what the newer trees add to the stored margins. Each update of those lengthens the lineage.
+_LEAST_TREES_PER_UPDATE, _MOST_UPDATES = 60, 20
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class BoostingParams:
     min_child_weight: float = 1.0
     gamma: float = 0.0
     scale_pos_weight: float = 1.0
-    trees_per_pass: int = 10
+    trees_per_pass: int = 15
     quantile_rows: int = 2_048
 
     def __post_init__(self) -> None:
@@ -67,7 +68,7 @@ class BoostingParams:
     @property
     def n_lanes(self) -> int:
         """The trees that start, and that finish, in one pass. Tree t is in lane t modulo this."""
-        return max(1, min(self.trees_per_pass, int(LONGEST_STEP / self.learning_rate)))
+        return max(1, min(self.trees_per_pass, int(_LONGEST_STEP / self.learning_rate)))
 
 
 @dataclass(frozen=True)
@@ -95,23 +96,15 @@ def _quantile_cuts(examples: DataFrame, n_rows: int) -> np.ndarray:
     return (below.astype(float) + above) / 2
 
 
-def _binned(examples: DataFrame, cuts: np.ndarray, prior: float) -> DataFrame:
-    """Replace each feature by one byte, the number of cuts below it."""
+def _binned(cuts: np.ndarray, prior: float, batch: pa.RecordBatch) -> tuple:
+    """A block of draws, labels, bins and margins. A feature's bin is one byte, the number of cuts below it."""
+    bins = np.column_stack(list(map(np.searchsorted, cuts, from_lists(batch["features"]).T))).astype(np.uint8)
+    return batch["draw"].to_numpy(), batch["label"].to_numpy(), bins, np.full(len(batch), prior)
 
-    def of_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-        bins = np.column_stack(list(map(np.searchsorted, cuts, from_lists(batch["features"]).T)))
-        margins = pa.array(np.full(len(batch), prior))
-        return batch.select(["draw", "label"]).append_column("margin", margins).append_column("bins", pack(bins, "u1"))
 
-    return examples.mapInArrow(lambda batches: map(of_batch, batches), _BINNED)
-
-
-def _with_margins_moved(rows: DataFrame, finished: Forest, n_features: int) -> DataFrame:
-    def of_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-        margins = batch["margin"].to_numpy() + finished.total(unpack(batch["bins"], n_features, "u1"))
-        return batch.set_column(batch.schema.get_field_index("margin"), "margin", pa.array(margins))
-
-    return rows.mapInArrow(lambda batches: map(of_batch, batches), _BINNED)
+def _with_margins_moved(finished: Forest, block: tuple) -> tuple:
+    draws, labels, bins, margins = block
+    return draws, labels, bins, margins + finished.total(bins)
 
 
 @dataclass(frozen=True)
@@ -133,40 +126,41 @@ class _Pass:
         owners = np.searchsorted(self.growing.borders, leaves, "right") - 1
         return leaves[~self.ripe[owners]], owners[~self.ripe[owners]]
 
-    def _sums_of_partition(self, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        (open_leaves, owners), (n_lanes, n_features) = self.open_leaves(), self.offered.shape
-        lanes, spam_weight = self.numbers % n_lanes, self.params.scale_pos_weight
+    def run(self, rows: Blocks) -> tuple[np.ndarray, np.ndarray]:
+        """Gradient and hessian sums: per leaf of the ripe trees, and per open leaf above each cut and in all."""
+        growing, numbers, ripe, finished, offered = self.growing, self.numbers, self.ripe, self.finished, self.offered
+        (open_leaves, owners), (n_lanes, n_features) = self.open_leaves(), offered.shape
+        spam_weight, highest_draw = self.params.scale_pos_weight, self.params.subsample * 2.0**64
+        lanes, unit = numbers % n_lanes, max(spam_weight, 1) / _UNITS
         lane_starts = np.searchsorted(lanes[owners], np.arange(n_lanes + 1))
-        slots = np.zeros(self.growing.borders[-1], int)
+        slots = np.zeros(growing.borders[-1], int)
         slots[open_leaves] = np.arange(len(open_leaves)) - lane_starts[lanes[owners]]
-        per_node, above_cuts = np.zeros((2, len(slots))), np.zeros((2, len(open_leaves), n_features + 1))
-
-        for rows in (batch.slice(at, _EXACT_ROWS) for batch in batches for at in range(0, len(batch), _EXACT_ROWS)):
-            bins, labels = unpack(rows["bins"], n_features, "u1"), rows["label"].to_numpy()
-            scores = sigmoid(rows["margin"].to_numpy() + self.finished.total(bins))
-            derivatives = np.stack([scores - labels, scores * (1 - scores)]) * np.where(labels, spam_weight, 1)
-            units = np.rint(derivatives * (_UNITS / max(spam_weight, 1))).astype(np.float32)
-            drawn = scramble(rows["draw"].to_numpy()[:, None] + self.numbers) <= self.params.subsample * 2.0**64
-            leaves = self.growing.descend(bins)
-            for sums, values in zip(per_node, derivatives):
-                sums += np.bincount(leaves[:, self.ripe].ravel(), (drawn[:, self.ripe].T * values).T.ravel(), len(sums))
-
-            # The last column is all ones, and so gives each leaf's totals.
-            is_above, each_row = np.ones((len(bins), n_features + 1), np.float32), np.arange(len(bins))[:, None]
-            for lane, (start, end) in enumerate(zip(lane_starts, lane_starts[1:])):
-                np.greater(bins, self.offered[lane], out=is_above[:, :-1])
-                trees, in_leaf = (lanes == lane) & ~self.ripe, np.zeros((2, end - start, len(bins)), np.float32)
-                in_leaf[:, slots[leaves[:, trees]], each_row] = units[:, :, None] * drawn[:, trees]
-                above_cuts[:, start:end] += (in_leaf.reshape(-1, len(bins)) @ is_above).reshape(2, -1, n_features + 1)
-        return np.append(per_node, above_cuts)
-
-    def run(self, rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """Gradient and hessian sums: per leaf of the ripe trees, and per open leaf above each cut and in all."""
-        n_nodes, n_columns = self.growing.borders[-1], self.offered.shape[1] + 1
-        length = 2 * (n_nodes + len(self.open_leaves()[0]) * n_columns)
-        per_node, above_cuts = np.split(sum_over_partitions(rows, length, self._sums_of_partition), [2 * n_nodes])
-        unit = max(self.params.scale_pos_weight, 1) / _UNITS
-        return per_node.reshape(2, -1), above_cuts.reshape(2, -1, n_columns) * unit
+
+        def sums_of(block: tuple) -> np.ndarray:
+            per_node, above_cuts = np.zeros((2, len(slots))), np.zeros((2, lane_starts[-1], n_features + 1))
+            for first in range(0, len(block[0]), _EXACT_ROWS):
+                some = [part[first : first + _EXACT_ROWS] for part in block]
+                draws, labels, bins, margins = _with_margins_moved(finished, some)
+                scores, leaves = sigmoid(margins), growing.descend(bins)
+                derivatives = np.stack([scores - labels, scores * (1 - scores)]) * np.where(labels, spam_weight, 1)
+                drawn = scramble(draws[:, None] + numbers) <= highest_draw
+                for sums, values in zip(per_node, derivatives[:, :, None] * drawn[:, ripe]):
+                    sums += np.bincount(leaves[:, ripe].ravel(), values.ravel(), len(sums))
+
+                units, each_row = np.rint(derivatives[:, :, None] / unit).astype(np.float32), np.c_[: len(bins)]
+                # The last column stays all ones, and so gives each leaf's totals.
+                is_above = np.ones((len(bins), n_features + 1), np.float32)
+                for lane, (start, end) in enumerate(pairwise(lane_starts)):
+                    np.greater(bins, offered[lane], out=is_above[:, :-1])
+                    trees, in_leaf = (lanes == lane) & ~ripe, np.zeros((2, end - start, len(bins)), np.float32)
+                    in_leaf[:, slots[leaves[:, trees]], each_row] = units * drawn[:, trees]
+                    products = in_leaf.reshape(-1, len(bins)) @ is_above
+                    above_cuts[:, start:end] += products.reshape(2, -1, n_features + 1)
+            return np.append(per_node, above_cuts)
+
+        total = rows.sum(2 * (len(slots) + len(open_leaves) * (n_features + 1)), sums_of)
+        per_node, above_cuts = np.split(total, [2 * len(slots)])
+        return per_node.reshape(2, -1), above_cuts.reshape(2, -1, n_features + 1) * unit
 
 
 def _gains(sums: np.ndarray, params: BoostingParams) -> np.ndarray:
@@ -180,10 +174,11 @@ def _gains(sums: np.ndarray, params: BoostingParams) -> np.ndarray:
     return (fall(above) + fall(below) - fall(total)) * (np.minimum(above[1], below[1]) >= params.min_child_weight)
 
 
-def _advanced(step: _Pass, rows: DataFrame, trees: Sequence[Tree], usable: np.ndarray) -> Iterator[tuple[int, Tree]]:
+def _advanced(step: _Pass, rows: Blocks, trees: Sequence[Tree], usable: np.ndarray) -> Iterator[tuple[int, Tree]]:
     """Run a pass, and give each of its trees a level or its leaf values. `usable` has the features of each tree."""
     (per_node, above_cuts), (open_leaves, owners), params = step.run(rows), step.open_leaves(), step.params
     values = -params.learning_rate * per_node[0] / (per_node[1] + params.reg_lambda)
+    values = values.clip(-_LONGEST_MOVE / params.n_lanes, _LONGEST_MOVE / params.n_lanes)
     gains = _gains(above_cuts, params) * usable[step.numbers[owners]]
     best, worthwhile = gains.argmax(axis=1), gains.max(axis=1) > max(params.gamma, 1e-6)
     for place, number in enumerate(step.numbers):
@@ -205,7 +200,7 @@ def fit_boosted_trees(
 ) -> BoostedTrees:
     """Fit on materialized rows with a `target` and a `features` array. All draws follow from the seed and `keys`."""
     require_both_classes(class_sizes)
-    draw = F.xxhash64(F.lit("boosting"), F.lit(seed), *keys)
+    draw = F.xxhash64(F.lit(f"boosting {seed}"), *keys)
     examples = train.select(draw.alias("draw"), label_index().alias("label"), F.col("features").cast("array<float>"))
     cuts = _quantile_cuts(examples, params.quantile_rows)
     prior = float(np.log(params.scale_pos_weight * class_sizes[SPAM] / class_sizes[HAM]))
@@ -214,10 +209,14 @@ def fit_boosted_trees(
     usable = chance.random((params.n_estimators, n_features)).argsort() < params.colsample_bytree * n_features
     by_lane = np.argsort(np.arange(params.n_estimators) % n_lanes, kind="stable")
     # Until the end, the cuts of these trees are bin numbers.
-    trees, rows, n_finished = [Tree()] * params.n_estimators, _binned(examples, cuts, prior), 0
-    for pass_nos in batched(range((params.n_estimators - 1) // n_lanes + params.max_depth + 1), _PASSES_PER_UPDATE):
-        rows, n_stored = materialize(rows), n_finished
-        for pass_no in pass_nos:
+    trees, n_finished, n_stored = [Tree()] * params.n_estimators, 0, 0
+    with ExitStack() as storage:
+        rows = storage.enter_context(Blocks.of(examples, partial(_binned, cuts, prior)))
+        for pass_no in range((params.n_estimators - 1) // n_lanes + params.max_depth + 1):
+            earlier_rows = rows
+            if n_finished - n_stored >= max(_LEAST_TREES_PER_UPDATE, params.n_estimators / _MOST_UPDATES):
+                moved = rows.map(partial(_with_margins_moved, Forest.of(trees[n_stored:n_finished])))
+                rows, n_stored = storage.enter_context(moved), n_finished
             ages = pass_no - by_lane // n_lanes
             under_way = (ages >= 0) & (ages <= params.max_depth)
             numbers, ripe = by_lane[under_way], ages[under_way] == params.max_depth
@@ -227,7 +226,8 @@ def fit_boosted_trees(
             for number, tree in _advanced(step, rows, trees, usable):
                 trees[number] = tree
             n_finished += ripe.sum()
-        rows = _with_margins_moved(rows, Forest.of(trees[n_stored:n_finished]), n_features)
+            if earlier_rows is not rows:
+                earlier_rows.rdd.unpersist()
 
     cuts = np.column_stack([cuts, np.full(n_features, np.inf)])
     in_values = (tree._replace(cut=cuts[tree.feature, tree.cut.clip(max=N_CUTS).astype(int)]) for tree in trees)

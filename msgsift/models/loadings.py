@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
-from msgsift.limits import HEAD_BYTES
+from msgsift.limits import COLLECTED_BYTES, HEAD_BYTES
 from msgsift.models.matrices import SparseRows, gram, pack, to_lists, unpack
-from msgsift.models.passes import may_collect_partials, sum_over_partitions
+from msgsift.models.passes import Blocks
 from msgsift.runtime import cached, materialize
 from msgsift.sources.tables import small_table
 
@@ -208,7 +208,7 @@ class Loadings:
         sums = self._over_blocks(matrix, partial_sums, _SCHEMA)
         if has_tail:
             sums = materialize(_sum_per_position(sums, width))
-        elif not may_collect_partials(matrix.rows, (n_head + width) * width * 4):
+        elif matrix.rows.rdd.getNumPartitions() * (n_head + width) * width * 4 > COLLECTED_BYTES.of(self.spark):
             sums = _sum_per_position(sums, width)
         head, square = _collect_head(sums, n_head, width)
         return Loadings(self.spark, head, sums.where(F.col("position") >= n_head) if has_tail else None), square
@@ -218,11 +218,8 @@ class Loadings:
         total, width = gram(self.head), self.width
         if self.tail is None:
             return total
-
-        def of_partition(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            return sum(gram(unpack(batch["vector"], width)) for batch in batches)
-
-        return total + sum_over_partitions(self.tail, total.size, of_partition).reshape(total.shape)
+        squares = Blocks.of(self.tail, lambda batch: gram(unpack(batch["vector"], width)))
+        return total + squares.sum(total.size, np.ravel).reshape(total.shape)
 
     def map_rows(self, change: Callable[[np.ndarray], np.ndarray]) -> "Loadings":
         """Apply a function that treats each row of a matrix on its own."""

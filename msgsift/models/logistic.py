@@ -5,7 +5,7 @@ two fits on the same rows agree to many digits. MLlib's L-BFGS takes one to two
 The Hessian is always smaller than the Gram matrices from which the latent features came.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,11 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from msgsift.config import HAM, LABELS, SPAM
-from msgsift.functions.arrow import arrow_function
-from msgsift.models.matrices import from_lists, gram, pack, sigmoid, unpack
-from msgsift.models.passes import sum_over_partitions
+from msgsift.models.matrices import from_lists, gram, sigmoid
+from msgsift.models.passes import Blocks
 from msgsift.operators.split import balancing_weight, label_index
-from msgsift.runtime import cached
 
 
 @dataclass(frozen=True)
@@ -72,26 +70,26 @@ def require_both_classes(class_sizes: Mapping[str, int]) -> None:
         raise ValueError(f"Training needs both classes, but there is no {' and no '.join(missing)}")
 
 
-def _loss_and_derivatives(solution: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    """A partition's loss, gradient and Hessian, end to end. The last value of a solution is the intercept."""
+def _as_block(batch: pa.RecordBatch) -> tuple:
+    """The features with a last one of 1 for the intercept, the labels and the weights."""
+    features, labels, weights = batch.columns
+    return np.column_stack([from_lists(features), np.ones(len(batch))]), labels.to_numpy(), weights.to_numpy()
 
-    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-        labels, weights = batch["label"].to_numpy(), batch["weight"].to_numpy()
-        design = np.column_stack([unpack(batch["features"], len(solution) - 1, "<f8"), np.ones(len(batch))])
-        scores = sigmoid(margins := design @ solution)
-        loss, gradient = weights @ (np.logaddexp(0, margins) - labels * margins), (weights * (scores - labels)) @ design
-        design *= np.sqrt(weights * scores * (1 - scores))[:, None]
-        return np.concatenate([[loss], gradient, gram(design).ravel()])
 
-    return sum(map(of_batch, batches))
+def _loss_and_derivatives(solution: np.ndarray, block: tuple) -> np.ndarray:
+    """A block's loss, gradient and Hessian, end to end."""
+    design, labels, weights = block
+    scores = sigmoid(margins := design @ solution)
+    loss, gradient = weights @ (np.logaddexp(0, margins) - labels * margins), (weights * (scores - labels)) @ design
+    return np.concatenate([[loss], gradient, gram(design * np.sqrt(weights * scores * (1 - scores))[:, None]).ravel()])
 
 
-def _fit_by_newton(examples: DataFrame, n_features: int, params: LogisticParams) -> LinearModel:
+def _fit_by_newton(examples: Blocks, n_features: int, params: LogisticParams) -> LinearModel:
     size, penalty = n_features + 1, np.append(np.full(n_features, 1 / params.C), 0)
     solution, step, lowest = np.zeros(size), np.zeros(size), np.inf
     for _ in range(params.max_iter):
         trial = solution + step
-        sums = sum_over_partitions(examples, 1 + size + size**2, partial(_loss_and_derivatives, trial))
+        sums = examples.sum(1 + size + size**2, partial(_loss_and_derivatives, trial))
         objective = sums[0] + penalty @ trial**2 / 2
         if objective > lowest:
             step /= 2
@@ -106,16 +104,11 @@ def _fit_by_newton(examples: DataFrame, n_features: int, params: LogisticParams)
     return LinearModel(solution[:-1], float(solution[-1]))
 
 
-@arrow_function("binary")
-def _packed(features: pa.Array) -> pa.Array:
-    return pack(from_lists(features), "<f8")
-
-
 def fit_logistic(
     train: DataFrame, n_features: int, class_sizes: Mapping[str, int], params: LogisticParams
 ) -> LinearModel:
     """Fit on materialized rows with a `target` and a `features` array, which is not rescaled."""
     require_both_classes(class_sizes)
-    examples = train.select(_packed("features"), label_index(), params.row_weight(class_sizes))
-    with cached(examples.toDF("features", "label", "weight")) as rows:
-        return _fit_by_newton(rows, n_features, params)
+    examples = train.select("features", label_index().alias("label"), params.row_weight(class_sizes).alias("weight"))
+    with Blocks.of(examples, _as_block) as blocks:
+        return _fit_by_newton(blocks, n_features, params)

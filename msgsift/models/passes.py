@@ -1,40 +1,52 @@
-"""One pass of an iterative fit: every task computes a small array of statistics, and they are added up."""
+"""The passes of an iterative fit: every task computes a small array of statistics, and they are added up.
 
+A fit makes dozens of passes over the same rows. As MLlib's solvers do, it therefore keeps them as an RDD of
+matrix blocks: a DataFrame would be planned anew and converted to Arrow again in every pass.
+"""
+
+import math
+import pickle
 from collections.abc import Callable, Iterator
-from itertools import chain
+from dataclasses import dataclass
+from operator import add
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, DoubleType, StructField, StructType
 
 from msgsift.limits import COLLECTED_BYTES
-from msgsift.models.matrices import pack, to_lists, unpack
 
 
-def may_collect_partials(rows: DataFrame, bytes_per_partition: int) -> bool:
-    """Whether one partial result per partition is little enough to skip the shuffle that would merge them."""
-    return rows.rdd.getNumPartitions() * bytes_per_partition <= COLLECTED_BYTES.of(rows.sparkSession)
+@dataclass(frozen=True)
+class Blocks:
+    """Stored rows as one block of arrays per Arrow batch. No process gathers more than `room` bytes of sums."""
+
+    rdd: RDD
+    room: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, convert: Callable[[pa.RecordBatch], object]) -> "Blocks":
+        def pickled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch({"block": [pickle.dumps(convert(batch))]}) for batch in batches)
 
+        rdd = rows.mapInArrow(pickled, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+        return cls(rdd, COLLECTED_BYTES.of(rows.sparkSession))
 
-def sum_over_partitions(
-    rows: DataFrame, length: int, statistics: Callable[[Iterator[pa.RecordBatch]], np.ndarray]
-) -> np.ndarray:
-    """Add up the `length` numbers that `statistics` computes for each non-empty partition of stored rows."""
+    def map(self, change: Callable) -> "Blocks":
+        return Blocks(self.rdd.map(change), self.room)
 
-    def partials(as_column: Callable[[np.ndarray], pa.Array], kind: DataType) -> DataFrame:
-        def one_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if (first := next(batches, None)) is not None:
-                yield pa.record_batch({"values": as_column(statistics(chain([first], batches)).reshape(1, length))})
+    def __enter__(self) -> "Blocks":
+        """Keep the blocks in executor storage. Lost ones are made again from the rows."""
+        self.rdd.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
 
-        return rows.mapInArrow(one_row, StructType([StructField("values", kind)]))
+    def __exit__(self, *_) -> None:
+        self.rdd.unpersist()
 
-    total = np.zeros(length)
-    if may_collect_partials(rows, total.nbytes):
-        collected = partials(lambda values: pack(values, "<f8"), BinaryType()).toArrow().to_batches()
-        return sum((unpack(batch["values"], length, "<f8").sum(axis=0) for batch in collected if len(batch)), total)
-    each_number = partials(to_lists, ArrayType(DoubleType())).select(F.posexplode("values"))
-    places, sums = each_number.groupBy("pos").sum("col").toArrow().columns
-    total[places.to_numpy()] = sums.to_numpy()
-    return total
+    def sum(self, length: int, statistics: Callable[..., np.ndarray]) -> np.ndarray:
+        """Add up the `length` numbers that `statistics` computes for each block, in a tree if they are many."""
+        if not (n_partitions := self.rdd.getNumPartitions()):
+            return np.zeros(length)
+        depth = math.ceil(math.log(n_partitions, max(2, self.room // (8 * length))))
+        return np.broadcast_to(self.rdd.map(statistics).treeAggregate(0.0, add, add, max(1, depth)), length)

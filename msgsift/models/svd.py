@@ -112,7 +112,7 @@ def fit_components(
         return Components(np.zeros(1), Loadings(spark, np.zeros((0, 1), np.float32)))
 
     width = min(n_terms, count + max(count // 2, 30))
-    rows = rows.select(*keys, "indices", "weights", F.xxhash64(F.lit(seed), *keys).alias("draw"))
+    rows = rows.select(*keys, "indices", "weights", F.xxhash64(F.lit(f"components {seed}"), *keys).alias("draw"))
     basis, values = Loadings(spark, np.zeros((0, 0), np.float32)), np.zeros(width)
     with TermMatrix.for_passes(rows, keys, n_terms, width) as matrix:
         for number in range(_MAX_PASSES):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from msgsift.config import SPAM
 from msgsift.functions.measures import DECISION_BOUNDARY, Confusion, ratio, run_measures
 from msgsift.operators.joins import join_lookup
-from msgsift.operators.ordering import running_sums
+from msgsift.operators.ordering import SMALL_GROUP_ROWS, running_sums
 from msgsift.operators.sketches import aggregate_in_two_levels, quantile_sketch
 from msgsift.runtime import materialize
 
@@ -36,6 +36,11 @@ def score_steps(scores: DataFrame, max_run_rows: float = math.inf) -> DataFrame:
     return steps.withColumn("point_no", F.col("point_total") - F.col("point_running"))
 
 
+def steps_of_one_run(scores: DataFrame, n_rows: int) -> DataFrame:
+    """`score_steps` for a single run of known size. A small one is counted in one task, without any shuffle."""
+    return score_steps(scores.coalesce(1) if n_rows <= SMALL_GROUP_ROWS else scores, n_rows)
+
+
 def _flagging(tp: Column, fp: Column) -> Confusion:
     return Confusion(F.col("ham_total") - fp, fp, F.col("spam_total") - tp, tp)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from msgsift.runtime import materialize
 
 _ROW_IN_PARTITION_MASK = (1 << 33) - 1
-_SMALL_GROUP_ROWS = 50_000
+SMALL_GROUP_ROWS = 50_000
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
@@ -49,7 +49,7 @@ def running_sums(
         return sums("running", Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
 
     whole_group = Window.partitionBy(group)
-    if max_group_rows <= _SMALL_GROUP_ROWS:
+    if max_group_rows <= SMALL_GROUP_ROWS:
         return frame.withColumns(so_far(group) | sums("total", whole_group))
 
     ranged = materialize(frame.repartitionByRange(group, order).withColumn("_range", F.spark_partition_id()))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from msgsift import runtime
 from msgsift.config import RunConfig
 from msgsift.jobs import fitting
+from msgsift.models.passes import Blocks
 from msgsift.operators import joins, metrics, ordering
 from msgsift.plans import corpus, features, inputs, models, runs, scores, terms, text
 from msgsift.sources.tables import SCHEMAS
@@ -125,18 +126,22 @@ def test_rank_limit_and_copies_are_cut_down_before_the_shuffle(spark, tables, ca
 
 def test_fit_is_the_same_when_cached_blocks_are_lost_before_every_pass(spark, tables, monkeypatch):
     config = RunConfig(model_name="boosted_trees", svd_components=5, model_params={"n_estimators": 70})
-    map_in_arrow, lost = type(spark.range(0)).mapInArrow, []
+    lost = []
 
     def fitted_scores():
         run = fitting.fit_run(inputs.corpus_messages(spark, tables.path), ["msg_id"], config)
         return sorted(run.scores.collect())
 
-    def lose_blocks_first(*arguments):
-        for rdd in spark._jsc.getPersistentRDDs().values():
-            spark._jsc.sc().env().blockManager().master().removeRdd(rdd.id(), True)
-            lost.append(rdd.id())
-        return map_in_arrow(*arguments)
+    def losing_blocks_first(start_pass):
+        def start(*arguments):
+            for rdd in spark._jsc.getPersistentRDDs().values():
+                spark._jsc.sc().env().blockManager().master().removeRdd(rdd.id(), True)
+                lost.append(rdd.id())
+            return start_pass(*arguments)
+
+        return start
 
     undisturbed = fitted_scores()
-    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", lose_blocks_first)
-    assert fitted_scores() == undisturbed and len(lost) > 4
+    for kind, name in ((type(spark.range(0)), "mapInArrow"), (Blocks, "sum")):
+        monkeypatch.setattr(kind, name, losing_blocks_first(getattr(kind, name)))
+    assert fitted_scores() == undisturbed and len(lost) > 11
