@@ -71,4 +71,5 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume:
 
 if __name__ == "__main__":
     data_dir, output_dir = sys.argv[1:]
-    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), data_dir, output_dir, resume=True)
+    builder = SparkSession.builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+    run(builder.appName("corpus pipeline").getOrCreate(), data_dir, output_dir, resume=True)
