@@ -56,10 +56,12 @@ def unpack_ids(packed: pa.Array) -> pa.Array:
 def _word_borders(data: np.ndarray, text_borders: np.ndarray) -> np.ndarray:
     """Places where `SPLIT_PATTERN` ends a match whatever stands around, so that each side can be split alone.
 
-    They lie before the last character of a run of white space, and between a letter or digit and punctuation.
+    They lie before the last white space ahead of a word, and between a letter or digit and punctuation.
     """
     kinds, is_border = _KINDS[data], np.zeros(len(data) + 1, bool)
     is_border[:-2] = (kinds[:-1] == _SPACE) & (kinds[1:] > _SPACE)
+    # White space at the end of a text is not followed by the next text.
+    is_border[text_borders - 1] = False
     is_border[1:-1] |= (kinds[:-1] == _ALPHANUMERIC) & (kinds[1:] == _PUNCTUATION)
     is_border[text_borders] = True
     return np.flatnonzero(is_border)

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from msgsift.llm import queries, workers
@@ -31,6 +31,7 @@ def encoders(request):
 
 @settings(deadline=None, max_examples=500)
 @given(st.lists(TRICKY_TEXTS, max_size=4))
+@example(["end\n\n", "", "next"])
 def test_ids_are_those_of_merging_by_rank_and_decode_to_the_text(encoders, texts):
     codec, encode = encoders
     ids = codec.encode(pa.array(["before", *texts], pa.string())[1:])
