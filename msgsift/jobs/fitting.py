@@ -218,7 +218,8 @@ def for_each_run(
     def vectorize(prepared: dict[str, DataFrame], runs: _Branch) -> dict:
         documents = prepared[runs.shared.preprocessing_mode]
         split = stratified_split(documents, keys, runs.shared.test_size, runs.shared.random_state)
-        terms, scales = TermSpace.fit(split.train), fit_scales(split.train.select("signals.*"))
+        terms = TermSpace.fit(split.train, n_documents=split.sizes["n_train"])
+        scales = fit_scales(split.train.select("signals.*"))
         with cached(terms.vectorizer.vectors(split.rows, keys)) as vectors:
             proceed = partial(decompose, replace(split, rows=vectors), terms, scales)
             return runs.fork(["vectorizer_mode"], proceed)

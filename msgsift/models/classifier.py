@@ -94,8 +94,10 @@ class Featurizer:
 
     def assemble(self, term_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Replace term vectors and signals by `features`: the latent values, then the scaled signals."""
-        scaled = ", ".join(f"signals.{name} / {scale!r}D" for name, scale in zip(SIGNALS, self.scales or ()))
-        features = F.concat("latent", F.expr(f"array({scaled})"))
+        features = F.col("latent")
+        if self.scales:
+            scales = F.from_json(F.lit(json.dumps(list(self.scales))), "array<double>")
+            features = F.concat(features, F.zip_with(F.array("signals.*"), scales, lambda value, scale: value / scale))
         projected = self.components.directions.project(term_rows, keys)
         return projected.withColumn("features", features).drop("latent", "signals")
 

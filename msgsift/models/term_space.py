@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from msgsift.operators.ordering import number_rows
-from msgsift.operators.vectorize import MIN_DOCUMENTS, WORD_AND_CHAR, Vectorizer, fit_vocabulary
+from msgsift.operators.vectorize import MIN_DOCUMENTS, WORD_AND_CHAR, Vectorizer, document_frequencies, with_idf
 from msgsift.runtime import partition_count, resize
 
 # Every partition of a term matrix sends a sum per term in each pass, so partitions should not be small.
@@ -34,10 +34,11 @@ class TermSpace:
         blocks: Sequence[str] = WORD_AND_CHAR,
         min_documents: int = MIN_DOCUMENTS,
         stop_words: DataFrame | None = None,
+        n_documents: int | None = None,
     ) -> "TermSpace":
-        vocabulary = fit_vocabulary(documents, text_col, blocks, min_documents, stop_words)
-        ranked, n_terms = number_rows(vocabulary, [F.desc("df"), "block", "term"], "position")
-        return cls(Vectorizer(ranked, text_col, blocks), n_terms)
+        frequencies = document_frequencies(documents, text_col, blocks, min_documents, stop_words)
+        ranked, n_terms = number_rows(frequencies, [F.desc("df"), "block", "term"], "position")
+        return cls(Vectorizer(with_idf(ranked, n_documents or documents.count()), text_col, blocks), n_terms)
 
     @property
     def n_columns(self) -> int:

@@ -129,7 +129,8 @@ def stratified_split(
     if not 0 < test_size < 1:
         raise ValueError(f"test_size must lie strictly between 0 and 1, not {test_size}")
     messages = labelled(messages)
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), *keys), 64 - _DRAW_BITS)
+    # A bare number would be written into the generated code, which would then be compiled anew for every seed.
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit([seed]).cast("array<bigint>"), *keys), 64 - _DRAW_BITS)
     draw = F.struct(lot.alias("lot"), *keys)
     draws = messages.select("target", draw.alias("draw"))
 

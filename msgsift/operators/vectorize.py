@@ -41,6 +41,21 @@ def smooth_idf(n_documents: Column, df: Column) -> Column:
     return F.log((n_documents + 1) / (df + 1)) + 1
 
 
+def document_frequencies(
+    documents: DataFrame, text_col: str, blocks: Sequence[str], min_documents: int, stop_words: DataFrame | None
+) -> DataFrame:
+    """`block, term, df` for the terms that occur in enough documents and are no stop `word`."""
+    occurrences = term_occurrences(documents, [], text_col, blocks, distinct=True)
+    terms = occurrences.groupBy("block", "term").agg(F.count("*").alias("df")).where(F.col("df") >= min_documents)
+    if stop_words is not None:
+        terms = terms.join(stop_words.hint("merge"), F.col("term") == F.col("word"), "left_anti")
+    return terms
+
+
+def with_idf(frequencies: DataFrame, n_documents: int) -> DataFrame:
+    return frequencies.withColumn("idf", smooth_idf(F.lit(n_documents).cast("bigint"), F.col("df")))
+
+
 def fit_vocabulary(
     documents: DataFrame,
     text_col: str = "clean_ph",
@@ -48,12 +63,8 @@ def fit_vocabulary(
     min_documents: int = MIN_DOCUMENTS,
     stop_words: DataFrame | None = None,
 ) -> DataFrame:
-    """`block, term, df, idf` for the terms that occur in enough documents and are no stop `word`."""
-    occurrences = term_occurrences(documents, [], text_col, blocks, distinct=True)
-    terms = occurrences.groupBy("block", "term").agg(F.count("*").alias("df")).where(F.col("df") >= min_documents)
-    if stop_words is not None:
-        terms = terms.join(stop_words.hint("merge"), F.col("term") == F.col("word"), "left_anti")
-    return terms.withColumn("idf", smooth_idf(F.lit(documents.count()).cast("bigint"), F.col("df")))
+    """The `document_frequencies`, with each term's `idf`."""
+    return with_idf(document_frequencies(documents, text_col, blocks, min_documents, stop_words), documents.count())
 
 
 def index_vocabulary(vocabulary: DataFrame) -> tuple[DataFrame, dict[str, int]]:
