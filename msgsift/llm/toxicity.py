@@ -99,16 +99,17 @@ def _interpolated(count: Column, total: Column, n_kinds: Column, lower: Column,
 
 def _word_table(bigrams: DataFrame, vocabulary: DataFrame, discount: float) -> DataFrame:
     """Per `word` and class: its continuation probability, and the count and kinds of the words that follow it."""
-    as_word = bigrams.groupBy("word").agg(
-        F.count("*").alias("shared"), *(F.count_if(F.col(name) > 0).alias(name) for name in CLASSES)
-    )
-    as_context = bigrams.groupBy(F.col("context").alias("word")).agg(
-        *(F.sum(name).alias(f"{name}_total") for name in CLASSES),
-        *(F.count_if(F.col(name) > 0).alias(f"{name}_kinds") for name in CLASSES),
+    seen = {name: (F.col(name) > 0).cast("int") for name in CLASSES}
+    as_word = bigrams.select("word", F.lit(1).alias("shared"), *(seen[name].alias(name) for name in CLASSES))
+    as_context = bigrams.select(
+        F.col("context").alias("word"),
+        *(F.col(name).alias(f"{name}_total") for name in CLASSES),
+        *(seen[name].alias(f"{name}_kinds") for name in CLASSES),
     )
     markers = small_table(bigrams.sparkSession, [{"word": _BORDER}, {"word": _SHARED}], "word string")
-    words = vocabulary.union(markers).join(as_word.hint("merge"), "word", "left")
-    words = materialize(words.join(as_context.hint("merge"), "word", "left").fillna(0))
+    uses = as_word.unionByName(as_context, allowMissingColumns=True)
+    uses = uses.unionByName(vocabulary.union(markers), allowMissingColumns=True)
+    words = materialize(uses.groupBy("word").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in uses.columns[1:])))
     sums = words.agg(
         F.sum(F.col("shared") + 1).alias("shared"),
         *(F.struct(F.sum(name), F.count_if(F.col(name) > 0)).alias(name) for name in CLASSES),
