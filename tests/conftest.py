@@ -8,9 +8,6 @@ from msgsift.limits import BROADCAST_BYTES, COLLECTED_BYTES, HEAD_BYTES
 from tests import odd_rows
 from tests.support import Tables, session_settings
 
-# Tests run many tiny jobs, which never repay the optimizing compiler.
-QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="Check the queries on this folder of TEST_DATA_DIR, as it is.")
@@ -23,7 +20,6 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.ui.enabled", "false")
