@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame
 
 from msgsift.limits import COLLECTED_BYTES
 
+# Merging fewer partial sums than this is not worth a shuffle.
+_LEAST_FAN_IN = 8
+
 
 @dataclass(frozen=True)
 class Blocks:
-    """Stored rows as one block of arrays per Arrow batch. No process gathers more than `room` bytes of sums."""
+    """Stored rows as one block of arrays per Arrow batch. Sums of over `room` bytes are merged in a tree."""
 
     rdd: RDD
     room: int
@@ -48,5 +51,5 @@ class Blocks:
         """Add up the `length` numbers that `statistics` computes for each block, in a tree if they are many."""
         if not (n_partitions := self.rdd.getNumPartitions()):
             return np.zeros(length)
-        depth = math.ceil(math.log(n_partitions, max(2, self.room // (8 * length))))
+        depth = math.ceil(math.log(n_partitions, max(_LEAST_FAN_IN, self.room // (8 * length))))
         return np.broadcast_to(self.rdd.map(statistics).treeAggregate(0.0, add, add, max(1, depth)), length)

@@ -4,6 +4,7 @@ import inspect
 import re
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,6 +101,11 @@ def test_running_sums_cut_a_hot_group_into_ranges(skewed, little_room):
     assert largest_share(summed) < 0.45
 
 
+def test_sums_over_many_partitions_some_of_them_empty(spark, any_room):
+    blocks = Blocks.of(spark.range(10, numPartitions=12), lambda batch: batch["id"].to_numpy())
+    assert blocks.sum(2, lambda ids: np.array([len(ids), ids.sum()])).tolist() == [10, 45]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
