@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from msgsift.llm.frames import broadcast_if_small
+from msgsift.llm.frames import look_up
 from msgsift.runtime import materialize
 
 LINKS = "node bigint, root bigint"
@@ -51,5 +51,5 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         inner_nodes = materialize(per_node.where(F.isnotnull("onward") & (F.col("n") > 1)).drop("n"))
         if inner_nodes.count() == 0:
             return stars
-        jumped = stars.join(broadcast_if_small(inner_nodes), "root", "left")
+        jumped = look_up(stars, inner_nodes, ["root"], "node", "left")
         links = jumped.select("node", F.coalesce("onward", "root").alias("root"))

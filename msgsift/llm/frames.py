@@ -1,15 +1,18 @@
 """Expressions and joins that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from msgsift.operators.joins import fits_broadcast
+from msgsift.runtime import materialize
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 # So many of the largest groups are broadcast. No other group can hold more than one such share of the rows.
 LARGEST_GROUPS = 4_096
+# The parts of a hot key are much smaller than a task's load, since several may be hashed to the same task.
+_SHARES_PER_TASK = 4
 
 
 def text_of(name: str) -> Column:
@@ -50,10 +53,48 @@ def unused_name(frame: DataFrame, stem: str) -> str:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a scanned or materialized join side. Beyond the limit it is merged, and Spark splits skewed keys."""
+    """Measure a scanned or materialized join side. Beyond the limit it is merged, so `look_up` keys that may be hot."""
     return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
 
 
+def salt_hot_keys(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Column | str, n_shares: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides of a join a `_salt`, under which no key has much over one in `n_shares` of the rows.
+
+    The rows are counted by key first. Those of a hot key are dealt over several salts by `spread_by`, and only
+    such keys are repeated in the table. Fewer than `n_shares` can be hot, and only their hashes are broadcast.
+    """
+    key, n_salts = F.xxhash64(*on), F.coalesce("_n_salts", F.lit(1))
+    counts = materialize(rows.groupBy(key.alias("_hot_key")).count())
+    share = (counts.agg(F.sum("count")).first()[0] or 0) // n_shares + 1
+    hot = counts.where(F.col("count") > share).select("_hot_key", F.ceil(F.col("count") / share).alias("_n_salts"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), key == F.col("_hot_key"), "left").select(*side.columns, salt.alias("_salt"))
+
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    return salted(rows, F.pmod(F.xxhash64(spread_by), n_salts)), salted(table, every_salt)
+
+
+def join_evenly(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Merge rows, which are read twice, with a table of any size that has one row per key. Hot keys are salted."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt, repeated = salt_hot_keys(rows, table, on, spread_by, _SHARES_PER_TASK * n_tasks)
+    return dealt.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Measure a scanned or materialized table, and broadcast it if it fits. Otherwise `join_evenly`."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
+    return join_evenly(rows, table, on, spread_by, how)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
     """Inner-join rows to one row per group, both materialized. Rows of the largest groups are not shuffled."""
     largest = groups.where(F.col(size) > 1).orderBy(F.desc(size), key).limit(LARGEST_GROUPS)

@@ -20,7 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from msgsift.llm.frames import WHITE_SPACE, bind, broadcast_if_small, document_key, join_groups, text_of, unused_name
+from msgsift.llm.frames import (
+    WHITE_SPACE,
+    bind,
+    broadcast_if_small,
+    document_key,
+    join_evenly,
+    join_groups,
+    look_up,
+    text_of,
+    unused_name,
+)
 from msgsift.llm.line_edits import EditBound
 from msgsift.llm.workers import slices
 from msgsift.runtime import materialize
@@ -77,7 +87,7 @@ def _emit_variants(bound: EditBound, batches: Iterator[pa.RecordBatch]) -> Itera
 def _with_shared_key(keyed: DataFrame) -> DataFrame:
     """The rows whose `key` occurs more than once. Only the bare keys are shuffled to find them."""
     shared = materialize(keyed.groupBy("key").count().where(F.col("count") > 1).select("key"))
-    return keyed.join(broadcast_if_small(shared), "key", "left_semi")
+    return look_up(keyed, shared, ["key"], "place", "left_semi")
 
 
 def _line_numbers(places: DataFrame) -> DataFrame:
@@ -103,7 +113,7 @@ def _near_repeats(suspects: DataFrame, bound: EditBound) -> DataFrame:
     variants = materialize(_with_shared_key(suspects.mapInArrow(partial(_emit_variants, bound), schema)))
     earliest = variants.groupBy("key", "gaps").agg(F.min("place").alias("place"), F.count("*").alias("n"))
     witnesses = earliest.groupBy("key").agg(F.collect_set("place").alias("witnesses"), F.sum("n").alias("n"))
-    candidates = (
+    candidates = materialize(
         join_groups(variants.drop("gaps"), materialize(witnesses), "key", "n")
         .select("place", F.explode(F.filter("witnesses", lambda witness: witness < F.col("place"))).alias("witness"))
         .distinct()
@@ -113,7 +123,8 @@ def _near_repeats(suspects: DataFrame, bound: EditBound) -> DataFrame:
     def matches(lines: pa.Array, others: pa.Array) -> pa.Array:
         return pa.array([bound.matches(line.as_py(), other.as_py()) for line, other in zip(lines, others)], pa.bool_())
 
-    paired = candidates.join(suspects.toDF("witness", "other").hint("merge"), "witness")
+    # One line is the witness for a whole group of near copies.
+    paired = join_evenly(candidates, suspects.toDF("witness", "other"), ["witness"], "place")
     return paired.join(suspects.hint("merge"), "place").where(matches("line", "other")).select("place")
 
 

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgsift.llm.frames import bind, broadcast_if_small, document_key, plain_words, text_of, unused_name
+from msgsift.llm.frames import bind, broadcast_if_small, document_key, look_up, plain_words, text_of, unused_name
 from msgsift.models.matrices import sigmoid
 from msgsift.runtime import materialize
 from msgsift.sources import files
@@ -83,11 +83,10 @@ def _bigram_counts(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
         return F.arrays_zip(F.array_prepend(words, _BORDER), F.array_append(words, _BORDER))
 
     rows = texts.select("document", F.inline(bind(plain_words(F.col("text")), pairs)).alias("context", "word"))
-    known = broadcast_if_small(vocabulary.select("word"))
     for name in ("context", "word"):
-        looked_up = rows.join(known.toDF("known"), F.col(name) == F.col("known"), "left")
-        unknown = F.when(F.col(name) == _BORDER, _BORDER).otherwise(_SHARED)
-        rows = looked_up.withColumn(name, F.coalesce("known", unknown)).drop("known")
+        known = vocabulary.select(F.col("word").alias(name), F.lit(True).alias("known"))
+        counted_as = F.when(F.col("known") | (F.col(name) == _BORDER), F.col(name)).otherwise(_SHARED)
+        rows = look_up(rows, known, [name], "document", "left").withColumn(name, counted_as).drop("known")
     return rows.groupBy("document", "context", "word").agg(F.count("*").alias("n"))
 
 
@@ -152,11 +151,10 @@ class LanguageModels:
         """Add the probability of `word` after `context` under each class, named as the class."""
         followers = [f"{name}_{what}" for name in CLASSES for what in ("total", "kinds")]
         continued = self.words.select("word", *(F.col(name).alias(f"{name}_continued") for name in CLASSES))
-        joined = (
-            pairs.join(broadcast_if_small(self.bigrams), ["context", "word"], "left")
-            .join(broadcast_if_small(self.words.select(F.col("word").alias("context"), *followers)), "context")
-            .join(broadcast_if_small(continued), "word")
-        )
+        whole_row = F.struct(*pairs.columns)
+        joined = look_up(pairs, self.bigrams, ["context", "word"], whole_row, "left")
+        joined = look_up(joined, self.words.select(F.col("word").alias("context"), *followers), ["context"], whole_row)
+        joined = look_up(joined, continued, ["word"], whole_row)
 
         def probability(name: str) -> Column:
             parts = (F.col(f"{name}_{what}") for what in ("total", "kinds", "continued"))
