@@ -36,6 +36,7 @@ _LONGEST_STEP, _LONGEST_MOVE = 0.8, 4.0
 _EXACT_ROWS, _UNITS = 1 << 10, 1 << 14
 # Tasks work out what the newer trees add to the stored margins. Each update of those lengthens the lineage.
 _LEAST_TREES_PER_UPDATE, _MOST_UPDATES = 60, 20
+_NO_SLOT = -1
 
 
 @dataclass(frozen=True)
@@ -107,6 +108,16 @@ def _with_margins_moved(finished: Forest, block: tuple) -> tuple:
     return draws, labels, bins, margins + finished.total(bins)
 
 
+def _sums_per_slot(is_above: np.ndarray, units: np.ndarray, slots: np.ndarray, n_slots: int) -> np.ndarray:
+    """[feature, slot, derivative]: the `units` of the rows that are above a feature's cut and have that slot.
+
+    A row's two units move as one 64-bit value. `_NO_SLOT` puts them into a spare last slot, which is left out.
+    """
+    spread = np.zeros((len(units), n_slots + 1), np.uint64)
+    np.put_along_axis(spread, slots, units.view(np.uint64), axis=1)
+    return (is_above @ spread.view(np.float32)[:, :-2]).reshape(-1, n_slots, 2)
+
+
 @dataclass(frozen=True)
 class _Pass:
     """The trees under way, lane by lane, with their `numbers`; those finished since the margins were stored; and
@@ -122,7 +133,7 @@ class _Pass:
 
     def open_leaves(self) -> tuple[np.ndarray, np.ndarray]:
         """The leaves that may split, and the place of each one's tree."""
-        leaves = self.growing.nodes.leaves
+        leaves = self.growing.nodes.open_leaves
         owners = np.searchsorted(self.growing.borders, leaves, "right") - 1
         return leaves[~self.ripe[owners]], owners[~self.ripe[owners]]
 
@@ -133,11 +144,11 @@ class _Pass:
         spam_weight, highest_draw = self.params.scale_pos_weight, self.params.subsample * 2.0**64
         lanes, unit = numbers % n_lanes, max(spam_weight, 1) / _UNITS
         lane_starts = np.searchsorted(lanes[owners], np.arange(n_lanes + 1))
-        slots = np.zeros(growing.borders[-1], int)
+        slots = np.full(growing.borders[-1], _NO_SLOT)
         slots[open_leaves] = np.arange(len(open_leaves)) - lane_starts[lanes[owners]]
 
         def sums_of(block: tuple) -> np.ndarray:
-            per_node, above_cuts = np.zeros((2, len(slots))), np.zeros((2, lane_starts[-1], n_features + 1))
+            per_node, above_cuts = np.zeros((2, len(slots))), np.zeros((n_features + 1, lane_starts[-1], 2))
             for first in range(0, len(block[0]), _EXACT_ROWS):
                 some = [part[first : first + _EXACT_ROWS] for part in block]
                 draws, labels, bins, margins = _with_margins_moved(finished, some)
@@ -147,20 +158,20 @@ class _Pass:
                 for sums, values in zip(per_node, derivatives[:, :, None] * drawn[:, ripe]):
                     sums += np.bincount(leaves[:, ripe].ravel(), values.ravel(), len(sums))
 
-                units, each_row = np.rint(derivatives[:, :, None] / unit).astype(np.float32), np.c_[: len(bins)]
-                # The last column stays all ones, and so gives each leaf's totals.
-                is_above = np.ones((len(bins), n_features + 1), np.float32)
+                units, by_feature = np.rint(derivatives.T / unit).astype(np.float32, order="C"), bins.T.copy()
+                places = np.where(drawn, slots.take(leaves), _NO_SLOT)
+                # The last row stays all ones, and so gives each leaf's totals.
+                is_above = np.ones((n_features + 1, len(bins)), np.float32)
                 for lane, (start, end) in enumerate(pairwise(lane_starts)):
-                    np.greater(bins, offered[lane], out=is_above[:, :-1])
-                    trees, in_leaf = (lanes == lane) & ~ripe, np.zeros((2, end - start, len(bins)), np.float32)
-                    in_leaf[:, slots[leaves[:, trees]], each_row] = units * drawn[:, trees]
-                    products = in_leaf.reshape(-1, len(bins)) @ is_above
-                    above_cuts[:, start:end] += products.reshape(2, -1, n_features + 1)
+                    if start < end:
+                        is_above[:-1] = (by_feature > offered[lane, :, None]).view(np.uint8)
+                        of_lane = places[:, lanes == lane]
+                        above_cuts[:, start:end] += _sums_per_slot(is_above, units, of_lane, end - start)
             return np.append(per_node, above_cuts)
 
         total = rows.sum(2 * (len(slots) + len(open_leaves) * (n_features + 1)), sums_of)
         per_node, above_cuts = np.split(total, [2 * len(slots)])
-        return per_node.reshape(2, -1), above_cuts.reshape(2, -1, n_features + 1) * unit
+        return per_node.reshape(2, -1), np.ascontiguousarray(above_cuts.reshape(n_features + 1, -1, 2).T) * unit
 
 
 def _gains(sums: np.ndarray, params: BoostingParams) -> np.ndarray:
@@ -175,19 +186,27 @@ def _gains(sums: np.ndarray, params: BoostingParams) -> np.ndarray:
 
 
 def _advanced(step: _Pass, rows: Blocks, trees: Sequence[Tree], usable: np.ndarray) -> Iterator[tuple[int, Tree]]:
-    """Run a pass, and give each of its trees a level or its leaf values. `usable` has the features of each tree."""
+    """Run a pass, and give each of its trees a level or its leaf values. `usable` has the features of each tree.
+
+    A leaf that is too light to have two children is closed, so that later passes send no sums for it.
+    """
     (per_node, above_cuts), (open_leaves, owners), params = step.run(rows), step.open_leaves(), step.params
     values = -params.learning_rate * per_node[0] / (per_node[1] + params.reg_lambda)
     values = values.clip(-_LONGEST_MOVE / params.n_lanes, _LONGEST_MOVE / params.n_lanes)
     gains = _gains(above_cuts, params) * usable[step.numbers[owners]]
     best, worthwhile = gains.argmax(axis=1), gains.max(axis=1) > max(params.gamma, 1e-6)
+    weights, above_best = above_cuts[1, :, -1], above_cuts[1, np.arange(len(best)), best]
+    child_weights = np.column_stack([weights - above_best, above_best])
     for place, number in enumerate(step.numbers):
         root, end = step.growing.borders[place : place + 2]
         if step.ripe[place]:
             yield number, trees[number]._replace(value=values[root:end])
         else:
-            chosen, offered = worthwhile & (owners == place), step.offered[number % params.n_lanes]
-            yield number, trees[number].split(open_leaves[chosen] - root, best[chosen], offered[best[chosen]])
+            chosen, passed_over = worthwhile & (owners == place), ~worthwhile & (owners == place)
+            offered = step.offered[number % params.n_lanes]
+            grown = trees[number].split(open_leaves[chosen] - root, best[chosen], offered[best[chosen]])
+            is_light = np.append(weights[passed_over], child_weights[chosen]) < 2 * params.min_child_weight
+            yield number, grown.close(grown.open_leaves[is_light])
 
 
 def fit_boosted_trees(

@@ -11,7 +11,7 @@ _DESCENTS_AT_ONCE = 16_384
 class Tree(NamedTuple):
     """Nodes as parallel arrays. A row goes to `child`, or to `child + 1` if its feature exceeds the cut.
 
-    A leaf is its own child, with an infinite cut.
+    A leaf is its own child, with an infinite cut. Its feature is negative once it is closed to further splits.
     """
 
     feature: np.ndarray = np.zeros(1, int)
@@ -23,6 +23,15 @@ class Tree(NamedTuple):
     def leaves(self) -> np.ndarray:
         return np.flatnonzero(self.cut == np.inf)
 
+    @property
+    def open_leaves(self) -> np.ndarray:
+        return np.flatnonzero((self.cut == np.inf) & (self.feature >= 0))
+
+    def close(self, leaves: np.ndarray) -> "Tree":
+        feature = self.feature.copy()
+        feature[leaves] = -1
+        return self._replace(feature=feature)
+
     def split(self, leaves: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> "Tree":
         """The tree with two new leaves under each of the given ones."""
         added = len(self.child) + np.arange(2 * len(leaves))
