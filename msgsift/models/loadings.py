@@ -33,6 +33,8 @@ _TAIL_BYTES_PER_BLOCK = 128 << 20
 
 # Gives sparse rows times the loadings.
 Multiply = Callable[[SparseRows], np.ndarray]
+# One of the products of `SparseRows`.
+Dot = Callable[[SparseRows, np.ndarray], np.ndarray]
 
 
 def head_size(spark: SparkSession, n_terms: int, width: int) -> int:
@@ -71,13 +73,15 @@ def _sum_per_position(rows: DataFrame, width: int) -> DataFrame:
     return rows.repartition("position").sortWithinPartitions("position").mapInArrow(add_up, _SCHEMA)
 
 
-def _times_both_parts(head: np.ndarray, positions: np.ndarray, tail: np.ndarray, rows: SparseRows) -> np.ndarray:
+def _times_both_parts(
+    dot: Dot, head: np.ndarray, positions: np.ndarray, tail: np.ndarray, rows: SparseRows
+) -> np.ndarray:
     """Gather what the rows need of either part, so that the arithmetic is the same wherever the head ends."""
     terms, columns = np.unique(rows.indices, return_inverse=True)
     needed, in_head = np.zeros((len(terms), head.shape[1]), np.float32), terms < len(head)
     _, in_tail, places = np.intersect1d(terms, positions, assume_unique=True, return_indices=True)
     needed[in_head], needed[in_tail] = head[terms[in_head]], tail[places]
-    return rows._replace(indices=columns).dot(needed)
+    return dot(rows._replace(indices=columns), needed)
 
 
 @dataclass(frozen=True)
@@ -140,20 +144,21 @@ class Loadings:
         matrix: TermMatrix,
         work: Callable[[Iterator[pa.RecordBatch], Multiply], Iterator[pa.RecordBatch]],
         schema: StructType,
+        dot: Dot,
     ) -> DataFrame:
         """Apply `work` to the batches of each partition or block, with the means to multiply them by W."""
         shared, width = self._shared_head, self.width
         if self.tail is None:
 
             def times_head(rows: SparseRows) -> np.ndarray:
-                return rows.first_columns(len(shared.value)).dot(shared.value)
+                return dot(rows.first_columns(len(shared.value)), shared.value)
 
             return matrix.rows.mapInArrow(lambda batches: work(batches, times_head), schema)
 
         def of_block(rows: pa.Table, sent: pa.Table) -> pa.Table:
             tail = [unpack(vectors, width) for vectors in sent["vector"].chunks if len(vectors)]
             parts = shared.value, sent["position"].to_numpy(), np.vstack([shared.value[:0], *tail])
-            results = work(iter(rows.to_batches(5 * _ROWS_PER_BATCH)), partial(_times_both_parts, *parts))
+            results = work(iter(rows.to_batches(5 * _ROWS_PER_BATCH)), partial(_times_both_parts, dot, *parts))
             return pa.Table.from_batches(batch.cast(to_arrow_schema(schema)) for batch in results)
 
         sent = matrix.needs.join(self.tail.hint("merge"), "position")
@@ -173,13 +178,14 @@ class Loadings:
 
         matrix = TermMatrix(rows, n_head) if self.tail is None else TermMatrix.in_blocks(rows, keys, n_head, self.width)
         schema = StructType([*carried, StructField("latent", ArrayType(DoubleType()))])
-        return self._over_blocks(matrix, with_latent, schema)
+        return self._over_blocks(matrix, with_latent, schema, SparseRows.dot)
 
     def sum_per_term(
         self,
         matrix: TermMatrix,
         width: int,
         contribution: Callable[[pa.RecordBatch, np.ndarray, SparseRows], tuple[np.ndarray, np.ndarray]],
+        dot: Dot = SparseRows.dot,
     ) -> tuple["Loadings", np.ndarray]:
         """Add up products such as Aᵀ A W for all terms, in one pass over the matrix A.
 
@@ -205,7 +211,7 @@ class Loadings:
                 yield from _as_batches(some, head[some])
             yield from _as_batches(np.arange(-width, 0), square)
 
-        sums = self._over_blocks(matrix, partial_sums, _SCHEMA)
+        sums = self._over_blocks(matrix, partial_sums, _SCHEMA, dot)
         if has_tail:
             sums = materialize(_sum_per_position(sums, width))
         elif matrix.rows.rdd.getNumPartitions() * (n_head + width) * width * 4 > COLLECTED_BYTES.of(self.spark):

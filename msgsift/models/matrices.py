@@ -7,6 +7,8 @@ import pyarrow as pa
 
 # Rows gathered at a time by a sparse product: few enough to stay in the processor's cache.
 _GATHERED_ROWS = 384
+# A row or column that is fuller than this is multiplied faster with its zeros than entry by entry.
+_DENSE_SHARE = 0.03
 
 
 def from_lists(lists: pa.Array) -> np.ndarray:
@@ -56,7 +58,7 @@ def scramble(numbers: np.ndarray) -> np.ndarray:
 
 
 class SparseRows(NamedTuple):
-    """A sparse matrix by rows: row i has the entries from `offsets[i]` up to `offsets[i + 1]`."""
+    """A sparse matrix by rows: row i has the entries from `offsets[i]` up to `offsets[i + 1]`, no column twice."""
 
     offsets: np.ndarray
     indices: np.ndarray
@@ -68,16 +70,28 @@ class SparseRows(NamedTuple):
         return cls(offsets - offsets[0], *(batch[name].flatten().to_numpy() for name in ("indices", "weights")))
 
     def first_columns(self, width: int) -> "SparseRows":
-        kept = np.flatnonzero(self.indices < width)
+        return self._only(self.indices < width)
+
+    def _only(self, is_kept: np.ndarray) -> "SparseRows":
+        kept = np.flatnonzero(is_kept)
         return SparseRows(np.searchsorted(kept, self.offsets), self.indices[kept], self.weights[kept])
 
+    def _entry_rows(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
+
+    def _dense_part(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The marked rows and columns, which must have all the entries, with their zeros filled in."""
+        part = np.zeros((rows.sum(), columns.sum()), self.weights.dtype)
+        part[rows.cumsum()[self._entry_rows()] - 1, columns.cumsum()[self.indices] - 1] = self.weights
+        return part
+
     def transposed(self) -> tuple[np.ndarray, "SparseRows"]:
         """The columns that have entries, and those columns as rows."""
         order = np.argsort(self.indices)
         columns = self.indices[order]
         starts = np.flatnonzero(np.diff(columns, prepend=-1))
-        rows = np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
-        return columns[starts], SparseRows(np.append(starts, len(order)), rows[order], self.weights[order])
+        rows = self._entry_rows()[order]
+        return columns[starts], SparseRows(np.append(starts, len(order)), rows, self.weights[order])
 
     def dot(self, dense: np.ndarray) -> np.ndarray:
         """Multiply rows of equal length together. A row's result does not depend on its neighbours."""
@@ -92,3 +106,19 @@ class SparseRows(NamedTuple):
                 some = slice(start, start + step)
                 product[rows[some]] = np.matmul(weights[some], dense.take(indices[some], axis=0))[:, 0]
         return product
+
+    def dot_with_full_columns(self, dense: np.ndarray) -> np.ndarray:
+        """`dot` up to rounding, and faster where a few columns hold many of the entries, as frequent terms do."""
+        every_row = np.ones(len(self.offsets) - 1, bool)
+        is_full = np.bincount(self.indices, minlength=len(dense)) > _DENSE_SHARE * len(every_row)
+        in_full = is_full[self.indices]
+        return self._only(~in_full).dot(dense) + self._only(in_full)._dense_part(every_row, is_full) @ dense[is_full]
+
+    def dot_with_full_rows(self, dense: np.ndarray) -> np.ndarray:
+        """The same for a transposed term matrix, in which the frequent terms are rows."""
+        lengths, every_column = np.diff(self.offsets), np.ones(len(dense), bool)
+        is_full = lengths > _DENSE_SHARE * len(dense)
+        in_full = np.repeat(is_full, lengths)
+        product = self._only(~in_full).dot(dense)
+        product[is_full] = self._only(in_full)._dense_part(is_full, every_column) @ dense
+        return product

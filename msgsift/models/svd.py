@@ -54,8 +54,8 @@ def _first_step(width: int, seed: int, batch: pa.RecordBatch, _: np.ndarray, by_
     """A `_power_step` from random signs for every term, which tasks work out rather than receive."""
     vectors = SparseRows.of(batch)
     terms, columns = np.unique(vectors.indices, return_inverse=True)
-    latent = vectors._replace(indices=columns).dot(_random_signs(terms ^ (seed << 32) % 2**63, width))
-    return _power_step(width, batch, latent, by_term)
+    signs = _random_signs(terms ^ (seed << 32) % 2**63, width)
+    return _power_step(width, batch, vectors._replace(indices=columns).dot_with_full_columns(signs), by_term)
 
 
 def _power_step(width: int, batch: pa.RecordBatch, latent: np.ndarray, by_term: SparseRows) -> tuple:
@@ -65,7 +65,7 @@ def _power_step(width: int, batch: pa.RecordBatch, latent: np.ndarray, by_term:
     """
     if missing := width - latent.shape[1]:
         latent = np.hstack([latent, _random_signs(batch["draw"].to_numpy(), missing)])
-    return by_term.dot(latent), gram(latent)
+    return by_term.dot_with_full_rows(latent), gram(latent)
 
 
 def _ritz_pairs(latent_gram: np.ndarray, image_gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +117,7 @@ def fit_components(
     with TermMatrix.for_passes(rows, keys, n_terms, width) as matrix:
         for number in range(_MAX_PASSES):
             step = partial(_power_step, width) if number else partial(_first_step, width, seed)
-            image, latent_gram = basis.sum_per_term(matrix, width, step)
+            image, latent_gram = basis.sum_per_term(matrix, width, step, SparseRows.dot_with_full_columns)
             basis.release()
             found, mixing = _ritz_pairs(latent_gram, image.gram())
             before, values = values, _resized(found, width)

@@ -73,6 +73,15 @@ def apart(upper_left, lower_right):
     )
 
 
+@pytest.mark.parametrize("density", [0, 1, np.geomspace(0.001, 1, 80)])
+def test_products_that_treat_frequent_terms_as_dense(density):
+    matrix, dense = np.ceil(sparse((300, 80), density)), np.ceil(sparse((80, 7), 0.5)).astype(np.float32)
+    rows = SparseRows.of(sparse_table(matrix).to_batches()[0])
+    assert np.array_equal(latent := rows.dot_with_full_columns(dense), matrix @ dense)
+    columns, transposed = rows.transposed()
+    assert np.array_equal(transposed.dot_with_full_rows(latent), (matrix.T @ latent)[columns])
+
+
 HARD_MATRICES = {
     "flat spectrum": lambda: sparse((900, 700), 0.03),
     "one direction dwarfs the rest": lambda: apart(np.full((2, 50), 1_000.0), sparse((200, 150), 0.05)),
