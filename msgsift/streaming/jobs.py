@@ -5,14 +5,16 @@ do not depend on batch sizes, arrival order or restarts. Aggregates are combined
 the state store, which keeps a hot key from making a hot partition.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from msgsift.functions.arrow import arrow_function
 from msgsift.functions.signals import SIGNALS
 from msgsift.functions.terms import words_and_pairs
 from msgsift.jobs.ingest import RECORD_KEY
@@ -46,14 +48,18 @@ def _keep_current(
     return StreamJob(writer, lambda spark: finish(table.read(spark)))
 
 
-def _first_deliveries(inbox: DataFrame) -> DataFrame:
-    """Each `inbox_id` once. Streaming de-duplication shuffles every row, so a flood of copies is thinned first."""
+@arrow_function("boolean")
+def _is_first_in_batch(ids: pa.Array) -> pa.Array:
+    return pc.equal(pc.index_in(ids, ids), np.arange(len(ids)))
+
 
-    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["inbox_id"], return_index=True)[1])
+def _first_deliveries(inbox: DataFrame) -> DataFrame:
+    """Each `inbox_id` once.
 
-    return inbox.mapInArrow(without_nearby_copies, inbox.schema).dropDuplicates(["inbox_id"])
+    Streaming de-duplication would send a flood of copies to one task, so each Arrow batch is thinned first.
+    Only the ids leave the JVM for that.
+    """
+    return inbox.where(_is_first_in_batch("inbox_id")).dropDuplicates(["inbox_id"])
 
 
 def _new_messages(inbox: DataFrame) -> DataFrame:
