@@ -6,12 +6,16 @@ ranges are materialized: a recomputed partition must not see other borders.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from msgsift.operators.joins import fits_broadcast
 from msgsift.runtime import materialize
 
 _ROW_IN_PARTITION_MASK = (1 << 33) - 1
@@ -34,12 +38,27 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> t
     return ranged.withColumn(name, start + F.col(name)).drop("_range"), starts[-1]
 
 
+def _summed_along_partitions(frame: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Add `<amount>_running`, summed from the start of each partition. A window would shuffle the rows for that."""
+
+    def with_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = dict.fromkeys(amounts, 0)
+        for batch in filter(len, batches):
+            for amount in amounts:
+                sums = pc.cumulative_sum_checked(batch[amount].cast(pa.int64()).fill_null(0), start=carried[amount])
+                batch, carried[amount] = batch.append_column(f"{amount}_running", sums), sums[-1]
+            yield batch
+
+    added = (StructField(f"{amount}_running", LongType()) for amount in amounts)
+    return frame.mapInArrow(with_sums, StructType([*frame.schema, *added]))
+
+
 def running_sums(
     frame: DataFrame, group: str, order: Column, amounts: Sequence[str], max_group_rows: float = math.inf
 ) -> DataFrame:
     """Add `<amount>_running`, summed up to and including each row of its group, and `<amount>_total`.
 
-    A caller who knows that every group is small can say so, and is spared the ranges.
+    Amounts are counts. A caller who knows that every group is small can say so, and is spared the ranges.
     """
 
     def sums(kind: str, window: WindowSpec) -> dict[str, Column]:
@@ -52,14 +71,17 @@ def running_sums(
     if max_group_rows <= SMALL_GROUP_ROWS:
         return frame.withColumns(so_far(group) | sums("total", whole_group))
 
-    ranged = materialize(frame.repartitionByRange(group, order).withColumn("_range", F.spark_partition_id()))
-    earlier_ranges = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy(group, "_range")
-        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
-        .withColumns(sums("running", earlier_ranges) | sums("total", whole_group))
-        .drop(*amounts)
+    in_order = frame.repartitionByRange(group, order).sortWithinPartitions(group, order)
+    ranged = materialize(_summed_along_partitions(in_order, amounts).withColumn("_range", F.spark_partition_id()))
+    parts = ranged.groupBy(group, "_range").agg(
+        *(F.sum(amount).alias(amount) for amount in amounts),
+        *(F.max(f"{amount}_running").alias(f"{amount}_end") for amount in amounts),
     )
-    running = {name: F.col(name) + within_range for name, within_range in so_far(group, "_range").items()}
-    # The join and the window need the same partitioning, so together they shuffle the rows once.
-    return ranged.join(offsets.hint("shuffle_hash"), [group, "_range"]).withColumns(running).drop("_range")
+    # A group's part of a range is shifted so that it ends on the group's sum up to there.
+    reached = parts.withColumns(sums("reached", whole_group.orderBy("_range")) | sums("total", whole_group))
+    shifts = {f"{amount}_shift": F.col(f"{amount}_reached") - F.col(f"{amount}_end") for amount in amounts}
+    totals = [f"{amount}_total" for amount in amounts]
+    offsets = materialize(reached.withColumns(shifts).select(group, "_range", *shifts, *totals))
+    offsets = F.broadcast(offsets) if fits_broadcast(offsets) else offsets.hint("shuffle_hash")
+    running = {f"{amount}_running": F.col(f"{amount}_running") + F.col(f"{amount}_shift") for amount in amounts}
+    return ranged.join(offsets, [group, "_range"]).withColumns(running).drop("_range", *shifts)

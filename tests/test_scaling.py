@@ -15,6 +15,7 @@ from msgsift.models.passes import Blocks
 from msgsift.operators import joins, metrics, ordering
 from msgsift.plans import corpus, features, inputs, models, runs, scores, terms, text
 from msgsift.sources.tables import SCHEMAS
+from msgsift.streaming import jobs
 
 BATCH_QUERIES = [
     function
@@ -101,6 +102,23 @@ def test_running_sums_cut_a_hot_group_into_ranges(skewed, little_room):
     assert largest_share(summed) < 0.45
 
 
+def test_running_sums_leave_the_ranges_in_place(skewed, capsys):
+    amounts = skewed.withColumn("amount", F.nullif(F.col("id") % 3, F.lit(1)))
+    summed = ordering.running_sums(amounts, "key", F.desc("id"), ["amount"])
+    assert not re.search("Exchange (hash|range)partitioning|Window", plan_of(summed, capsys))
+    by_window = ordering.running_sums(amounts, "key", F.desc("id"), ["amount"], max_group_rows=20_000)
+    assert sorted(summed.select(by_window.columns).collect()) == sorted(by_window.collect())
+
+
+def test_a_flood_of_redeliveries_is_thinned_by_its_ids_alone(spark, capsys):
+    four_batches = spark.range(40_000, numPartitions=4).selectExpr("if(id % 2 = 0, 0, id % 1000) AS inbox_id")
+    inbox = runtime.materialize(four_batches.withColumn("text", F.col("inbox_id").cast("string")))
+    assert inbox.where(jobs._is_first_in_batch("inbox_id")).count() == 4 * 501
+    delivered = jobs._first_deliveries(inbox)
+    assert re.search(r"ArrowEvalPython \[\w+\(inbox_id#\w+\)", plan_of(delivered, capsys))
+    assert sorted(delivered.collect()) == [(key, str(key)) for key in (0, *range(1, 1000, 2))]
+
+
 def test_sums_over_many_partitions_some_of_them_empty(spark, any_room):
     blocks = Blocks.of(spark.range(10, numPartitions=12), lambda batch: batch["id"].to_numpy())
     assert blocks.sum(2, lambda ids: np.array([len(ids), ids.sum()])).tolist() == [10, 45]
