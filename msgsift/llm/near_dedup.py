@@ -156,6 +156,6 @@ def drop_near_duplicates(
     """Exactly one row per component, that with the least id, with all its columns unchanged."""
     key = unused_name(docs, "_document")
     led = _with_leaders(docs, id_col, text_col, shingle_words, max_distance)
-    leaders = led.where(F.col("document") == F.col("leader")).select(F.col("leader").alias(key))
+    leaders = led.where(F.col("document") == F.col("leader")).select(F.col("leader").alias(key)).distinct()
     distinct = docs.withColumn(key, document_key(id_col, text_col)).dropDuplicates([key])
     return distinct.join(leaders.hint("merge"), key, "left_semi").drop(key)
