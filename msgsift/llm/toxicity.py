@@ -5,36 +5,41 @@ continuation counts of both classes together. So an expression that one class ne
 there, and one that is rare in both says little. A document's evidence is the difference of its two
 log-likelihoods per word, which a logistic curve turns into a score.
 
-Both models share a vocabulary: the words whose use differs between the classes by more than chance. All others
-are counted as one word. They would be equally likely in both models, and their sampling noise would drown the
-few words that matter. Counts cover every labelled text, and the model is a set of tables of any size.
+Every word and bigram of every labelled text is counted, and the model is a set of tables of any size. Taken as they
+are, the counts' sampling noise would drown the few expressions that matter. So a class's count of a bigram is shrunk
+towards the class's share of the count in both: the less, the surer it is that the classes differ in their use of
+the bigram or of its last word. A rare insult thus weighs more with each text that has it, and a phrase can weigh
+much although each of its words is harmless.
 """
 
 import math
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgsift.llm.frames import bind, broadcast_if_small, document_key, look_up, plain_words, text_of, unused_name
+from msgsift.llm.frames import broadcast_if_small, document_key, look_up, plain_words, text_of, unused_name
 from msgsift.models.matrices import sigmoid
+from msgsift.operators.joins import join_counted
 from msgsift.runtime import materialize
 from msgsift.sources import files
 from msgsift.sources.tables import small_table
 
 THRESHOLD = 0.5
 CLASSES = ("ordinary", "toxic")
-_BORDER, _SHARED = "<border>", "<shared>"
+_BORDER, _UNKNOWN = "<border>", "<unknown>"
 # The logistic curve is fitted to counts per step of evidence, whose number does not grow with the corpus.
 _EVIDENCE_DIGITS = 3
 
 
 @dataclass(frozen=True)
 class ToxicityParams:
-    """A word has counts of its own if the G statistic of its use by class reaches `min_significance`, and one
-    class uses it `min_ratio` times as often as the other. Evidence is divided by `neutral_words` more words than
-    a text has, so that a very short text cannot reach an extreme score.
+    """Counts are shrunk halfway when `min_significance` is the G statistic for one class using an expression at
+    least `min_ratio` times as often as the other. Nothing is cut off below that, and at 0 nothing is shrunk.
+    Evidence is divided by `neutral_words` more words than a text has, so that a very short text cannot reach an
+    extreme score.
     """
 
     discount: float = 0.75
@@ -47,10 +52,10 @@ class ToxicityParams:
             raise ValueError(f"Invalid {self}")
 
 
-def _by_class(amount: Column) -> list[Column]:
+def _by_class(amount: Column, suffix: str = "") -> list[Column]:
     """Sums over rows with a `label`, named as the classes."""
     sums = (F.sum(F.when(F.col("label") == label, amount).otherwise(0)) for label in range(len(CLASSES)))
-    return [total.alias(name) for total, name in zip(sums, CLASSES)]
+    return [total.alias(name + suffix) for total, name in zip(sums, CLASSES)]
 
 
 def _examples(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> DataFrame:
@@ -62,60 +67,98 @@ def _examples(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, la
     return texts.join(broadcast_if_small(known), "id").groupBy(document).agg(F.first("text").alias("text"))
 
 
-def _vocabulary(examples: DataFrame, params: ToxicityParams) -> DataFrame:
-    """Each `word` that is in significantly more texts of one class than that class's share of all uses explains."""
-    uses = examples.select("document.label", F.explode(F.array_distinct(plain_words(F.col("text")))).alias("word"))
-    counts = materialize(uses.groupBy("word").agg(*_by_class(F.lit(1))))
-    totals = counts.agg(*(F.zeroifnull(F.sum(name)) for name in CLASSES)).first()
-    if not all(totals):
-        return small_table(examples.sparkSession, [], "word string")
-    rates = [F.col(name) / total for name, total in zip(CLASSES, totals)]
-    pooled = sum(map(F.col, CLASSES)) / sum(totals)
-    significance = 2 * sum(F.col(name) * F.zeroifnull(F.ln(rate / pooled)) for name, rate in zip(CLASSES, rates))
-    is_lopsided = F.greatest(*rates) >= params.min_ratio * F.least(*rates)
-    return materialize(counts.where((F.abs(significance) >= params.min_significance) & is_lopsided).select("word"))
+def _word_counts(examples: DataFrame) -> DataFrame:
+    """Each `word`, the border too, with the number of texts of each class that have it."""
+    words = F.array_append(F.array_distinct(plain_words(F.col("text"))), _BORDER)
+    return examples.select("document.label", F.explode(words).alias("word")).groupBy("word").agg(*_by_class(F.lit(1)))
 
 
-def _bigram_counts(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """`document`, `context`, `word` and their count `n`. Each text begins and ends with a border."""
+def _contexts_and_words(words: str) -> tuple[Column, Column]:
+    """The two sides of a text's bigrams. Each text begins and ends with a border."""
+    return F.array_prepend(words, _BORDER), F.array_append(words, _BORDER)
 
-    def pairs(words: Column) -> Column:
-        return F.arrays_zip(F.array_prepend(words, _BORDER), F.array_append(words, _BORDER))
 
-    rows = texts.select("document", F.inline(bind(plain_words(F.col("text")), pairs)).alias("context", "word"))
-    for name in ("context", "word"):
-        known = vocabulary.select(F.col("word").alias(name), F.lit(True).alias("known"))
-        counted_as = F.when(F.col("known") | (F.col(name) == _BORDER), F.col(name)).otherwise(_SHARED)
-        rows = look_up(rows, known, [name], "document", "left").withColumn(name, counted_as).drop("known")
-    return rows.groupBy("document", "context", "word").agg(F.count("*").alias("n"))
+def _bigram_counts(examples: DataFrame) -> DataFrame:
+    """Each `context` and `word`, with its count in each class and the number of that class's `_texts` that have it."""
+    spelled = F.zip_with(*_contexts_and_words("words"), lambda context, word: F.concat_ws(" ", context, word))
+    texts = examples.select("document.label", plain_words(F.col("text")).alias("words"))
+    texts = texts.select("label", spelled.alias("bigrams")).withColumn("length", F.size("bigrams"))
+    all_then_distinct = F.posexplode(F.concat("bigrams", F.array_distinct("bigrams"))).alias("place", "bigram")
+    is_use = (F.col("place") < F.col("length")).cast("int")
+    by_bigram = texts.select("label", "length", all_then_distinct).groupBy("bigram")
+    sides = {"context": F.substring_index("bigram", " ", 1), "word": F.substring_index("bigram", " ", -1)}
+    return by_bigram.agg(*_by_class(is_use), *_by_class(1 - is_use, "_texts")).withColumns(sides).drop("bigram")
 
 
-def _interpolated(count: Column, total: Column, n_kinds: Column, lower: Column, discount: float) -> Column:
+def _trust(ordinary: Column, toxic: Column, toxic_share: float, params: ToxicityParams) -> Column:
+    """The posterior probability that the classes differ in their use of what so many of their texts have."""
+
+    def log_likelihood_ratio(share: Column) -> Column:
+        as_toxic, as_ordinary = F.ln(share / toxic_share), F.ln((1 - share) / (1 - toxic_share))
+        return toxic * F.zeroifnull(as_toxic) + ordinary * F.zeroifnull(as_ordinary)
+
+    def share_at(ratio: float) -> Column:
+        return F.lit(ratio * toxic_share / (ratio * toxic_share + 1 - toxic_share))
+
+    observed = toxic / (ordinary + toxic)
+    lopsided = F.greatest(observed, share_at(params.min_ratio)), F.least(observed, share_at(1 / params.min_ratio))
+    prior_odds_against = math.expm1(params.min_significance / 2)
+    if not prior_odds_against:
+        return F.lit(1.0)
+    return 1 / (1 + prior_odds_against * F.exp(-F.greatest(*map(log_likelihood_ratio, lopsided))))
+
+
+def _bigram_table(examples: DataFrame, vocabulary: DataFrame, toxic_share: float, params: ToxicityParams) -> DataFrame:
+    """Each `context` and `word`: its count in each class, the `trust` in these, and the number of its `texts`."""
+    of_word, of_bigram = ([F.col(name + suffix) for name in CLASSES] for suffix in ("", "_texts"))
+    words = vocabulary.select("word", "texts", _trust(*of_word, toxic_share, params).alias("trust"))
+    trust = F.greatest("trust", _trust(*of_bigram, toxic_share, params))
+    joined = join_counted(_bigram_counts(examples), words, ["word"], "texts")
+    return joined.select("context", "word", *CLASSES, trust.alias("trust"), sum(of_bigram).alias("texts"))
+
+
+def _shrunk(name: str, toxic_share: float) -> tuple[Column, Column]:
+    """A bigram's shrunk count in a class, and how far it counts as seen there. Both are 0 if neither class has it."""
+    own, trust = F.col(name), F.col("trust")
+    shared = (1 - trust) * (toxic_share if name == "toxic" else 1 - toxic_share)
+    count, seen = trust * own + shared * sum(map(F.col, CLASSES)), trust * F.signum(own) + shared
+    return F.zeroifnull(count), F.zeroifnull(seen)
+
+
+def _interpolated(
+    count: Column, seen: Column, total: Column, n_kinds: Column, lower: Column, discount: float
+) -> Column:
     """One level of absolute discounting. With nothing counted at this level, the lower one stands alone."""
-    kept = F.greatest(count - discount, F.lit(0.0))
-    return F.when(total > 0, (kept + discount * n_kinds * lower) / total).otherwise(lower)
+    return F.when(total > 0, (count - discount * seen + discount * n_kinds * lower) / total).otherwise(lower)
 
 
-def _word_table(bigrams: DataFrame, vocabulary: DataFrame, discount: float) -> DataFrame:
+def _word_table(bigrams: DataFrame, vocabulary: DataFrame, toxic_share: float, discount: float) -> DataFrame:
     """Per `word` and class: its continuation probability, and the count and kinds of the words that follow it."""
-    seen = {name: (F.col(name) > 0).cast("int") for name in CLASSES}
+    count, seen = (dict(zip(CLASSES, parts)) for parts in zip(*(_shrunk(name, toxic_share) for name in CLASSES)))
     as_word = bigrams.select("word", F.lit(1).alias("shared"), *(seen[name].alias(name) for name in CLASSES))
     as_context = bigrams.select(
         F.col("context").alias("word"),
-        *(F.col(name).alias(f"{name}_total") for name in CLASSES),
+        *(count[name].alias(f"{name}_total") for name in CLASSES),
         *(seen[name].alias(f"{name}_kinds") for name in CLASSES),
     )
-    markers = small_table(bigrams.sparkSession, [{"word": _BORDER}, {"word": _SHARED}], "word string")
-    uses = as_word.unionByName(as_context, allowMissingColumns=True)
-    uses = uses.unionByName(vocabulary.union(markers), allowMissingColumns=True)
-    words = materialize(uses.groupBy("word").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in uses.columns[1:])))
+    markers = small_table(bigrams.sparkSession, [{"word": _BORDER}, {"word": _UNKNOWN}], "word string")
+    listed = vocabulary.select("word", "texts").union(markers.withColumn("texts", F.lit(1)))
+    uses = as_word.unionByName(as_context, allowMissingColumns=True).unionByName(listed, allowMissingColumns=True)
+    words = materialize(
+        uses.groupBy("word").agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in uses.columns[1:]),
+            *(F.zeroifnull(F.max(name)).alias(f"{name}_seen") for name in CLASSES),
+        )
+    )
     sums = words.agg(
         F.sum(F.col("shared") + 1).alias("shared"),
-        *(F.struct(F.sum(name), F.count_if(F.col(name) > 0)).alias(name) for name in CLASSES),
+        *(F.struct(F.sum(name), F.sum(f"{name}_seen")).alias(name) for name in CLASSES),
     ).first()
     shared = (F.col("shared") + 1) / sums["shared"]
-    continued = {name: _interpolated(F.col(name), *map(F.lit, sums[name]), shared, discount) for name in CLASSES}
-    return words.withColumns(continued).drop("shared")
+    for name in CLASSES:
+        continued = _interpolated(F.col(name), F.col(f"{name}_seen"), *map(F.lit, sums[name]), shared, discount)
+        words = words.withColumn(f"{name}_continued", continued).drop(name, f"{name}_seen")
+    return words.drop("shared")
 
 
 def _fit_curve(evidence: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -141,35 +184,70 @@ def _fit_curve(evidence: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) ->
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """The counts of both classes' `bigrams`, and the table of their `words`."""
+    """The counts of both classes' `bigrams`, the table of their `words`, and the toxic share of all uses of words."""
 
     bigrams: DataFrame
     words: DataFrame
+    toxic_share: float
     params: ToxicityParams
 
+    def _with_words(self, pairs: DataFrame) -> DataFrame:
+        followers = [f"{name}_{what}" for name in CLASSES for what in ("total", "kinds")]
+        contexts = self.words.select(F.col("word").alias("context"), F.col("texts").alias("_texts"), *followers)
+        words = self.words.select("word", F.col("texts").alias("_texts"), *(f"{name}_continued" for name in CLASSES))
+        for key, table in (("context", contexts), ("word", words)):
+            pairs = join_counted(pairs, table, [key], "_texts").drop("_texts")
+        return pairs
+
+    def _probability(self, name: str, as_unseen: bool = False) -> Column:
+        own = (F.lit(0), F.lit(0)) if as_unseen else _shrunk(name, self.toxic_share)
+        parts = (F.col(f"{name}_{what}") for what in ("total", "kinds", "continued"))
+        return _interpolated(*own, *parts, self.params.discount)
+
+    def _log_ratio(self, as_unseen: bool = False) -> Column:
+        return F.ln(self._probability("toxic", as_unseen) / self._probability("ordinary", as_unseen))
+
     def with_probabilities(self, pairs: DataFrame) -> DataFrame:
         """Add the probability of `word` after `context` under each class, named as the class."""
-        followers = [f"{name}_{what}" for name in CLASSES for what in ("total", "kinds")]
-        continued = self.words.select("word", *(F.col(name).alias(f"{name}_continued") for name in CLASSES))
-        whole_row = F.struct(*pairs.columns)
-        joined = look_up(pairs, self.bigrams, ["context", "word"], whole_row, "left")
-        joined = look_up(joined, self.words.select(F.col("word").alias("context"), *followers), ["context"], whole_row)
-        joined = look_up(joined, continued, ["word"], whole_row)
+        joined = self._with_words(look_up(pairs, self.bigrams, ["context", "word"], F.struct(*pairs.columns), "left"))
+        return joined.select(*pairs.columns, *(self._probability(name).alias(name) for name in CLASSES))
 
-        def probability(name: str) -> Column:
-            parts = (F.col(f"{name}_{what}") for what in ("total", "kinds", "continued"))
-            return _interpolated(F.zeroifnull(name), *parts, self.params.discount).alias(name)
+    @cached_property
+    def _unknown_weight(self) -> float:
+        return self.words.where(F.col("word") == _UNKNOWN).select(self._log_ratio(as_unseen=True)).collect()[0][0]
+
+    @cached_property
+    def _terms(self) -> DataFrame:
+        """The hash of each word and bigram as its `term`, with its `weight` and the number of its `texts`.
+
+        An unseen bigram's log ratio is a part for its context plus a part for its word, and each word of a text
+        plays both roles once. So a word weighs both parts, less those of an unknown word, and a bigram weighs what
+        having been seen adds. Texts then need one join with the model instead of three.
+        """
 
-        return joined.select(*pairs.columns, *map(probability, CLASSES))
+        def weighed(table: DataFrame, key: list[str], weight: Column) -> DataFrame:
+            return table.select(F.xxhash64(*key).alias("term"), weight.cast("decimal(14, 10)").alias("weight"), "texts")
 
-    def evidence(self, counts: DataFrame) -> DataFrame:
-        """Each `document`'s `evidence`. Decimals add up alike in any order, so equal texts get equal values."""
-        log_ratio = F.ln(F.col("toxic") / F.col("ordinary")).cast("decimal(14, 10)")
-        copies = F.sum(F.when(F.col("context") == _BORDER, F.col("n")))
-        length = F.sum("n") / copies + self.params.neutral_words
-        evidence = (F.sum(log_ratio * F.col("n")).cast("decimal(24, 10)") / copies.cast("int")).cast("double") / length
-        summed = self.with_probabilities(counts).groupBy("document")
-        return summed.agg(evidence.alias("evidence"), copies.cast("int").alias("copies"))
+        unseen = self._log_ratio(as_unseen=True)
+        bigrams = weighed(self._with_words(self.bigrams), ["context", "word"], self._log_ratio() - unseen)
+        return materialize(bigrams.union(weighed(self.words, ["word"], unseen - self._unknown_weight)))
+
+    def evidence(self, texts: DataFrame, trained_on: bool = False) -> DataFrame:
+        """Each `document`'s `evidence`. Decimals add up alike in any order, so equal texts get equal values.
+
+        Texts that the models were `trained_on` stand in for new ones, so what no other text has is taken as unseen.
+        """
+        rows = texts.select("document", plain_words(F.col("text")).alias("words"))
+        rows = rows.withColumn("length", F.size("words") + 1)
+        pairs = F.inline(F.arrays_zip(*_contexts_and_words("words"))).alias("context", "word")
+        both_terms = F.explode(F.array(F.xxhash64("word"), F.xxhash64("context", "word"))).alias("term")
+        rows = rows.select("document", "length", pairs).select("document", "length", both_terms)
+        terms = self._terms.where(F.col("texts") > 1) if trained_on else self._terms
+
+        copies, length = F.count_if(F.col("term") == F.xxhash64(F.lit(_BORDER))).cast("int"), F.col("length")
+        log_ratio = (F.sum("weight") / copies).cast("double") + length * self._unknown_weight
+        summed = join_counted(rows, terms, ["term"], "texts").groupBy("document", "length")
+        return summed.agg((log_ratio / (length + self.params.neutral_words)).alias("evidence"), copies.alias("copies"))
 
 
 @dataclass(frozen=True)
@@ -194,20 +272,22 @@ class ToxicityModel:
         reaches the threshold only if there are toxic examples.
         """
         examples = materialize(_examples(docs, labels, id_col, text_col, label_col))
-        vocabulary = _vocabulary(examples, params)
-        counts = materialize(_bigram_counts(examples, vocabulary))
-        labelled = counts.withColumn("label", F.col("document.label"))
-        bigrams = materialize(labelled.groupBy("context", "word").agg(*_by_class(F.col("n"))))
-        models = LanguageModels(bigrams, _word_table(bigrams, vocabulary, params.discount), params)
-
-        steps = models.evidence(counts).select("document.label", F.round("evidence", _EVIDENCE_DIGITS).alias("step"))
+        vocabulary = materialize(_word_counts(examples)).withColumn("texts", sum(map(F.col, CLASSES)))
+        ordinary, toxic = vocabulary.agg(*(F.zeroifnull(F.sum(name)) for name in CLASSES)).first()
+        toxic_share = (toxic + 1) / (ordinary + toxic + 2)
+        bigrams = materialize(_bigram_table(examples, vocabulary, toxic_share, params))
+        words = _word_table(bigrams, vocabulary, toxic_share, params.discount)
+        models = LanguageModels(bigrams, words, toxic_share, params)
+
+        step = F.round("evidence", _EVIDENCE_DIGITS).alias("step")
+        steps = models.evidence(examples, trained_on=True).select("document.label", step)
         histogram = steps.groupBy("step").agg(*_by_class(F.lit(1))).toArrow().sort_by("step")
         return cls(models, *_fit_curve(*(column.to_numpy() for column in histogram.columns)))
 
     def _scores(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         texts = docs.select(document_key(id_col, text_col).alias("document"), text_of(text_col).alias("text"))
         score = 1 / (1 + F.exp(-(self.slope * F.col("evidence") + self.intercept)))
-        return self.models.evidence(_bigram_counts(texts, self.models.words)).withColumn("score", score)
+        return self.models.evidence(texts).withColumn("score", score)
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """For every row, repeated ones and those without an id too: its id, `evidence`, and a `score` from 0 to 1.
@@ -233,11 +313,12 @@ class ToxicityModel:
             self.models.bigrams.write.parquet(f"{folder}/bigrams")
             self.models.words.write.parquet(f"{folder}/words")
             numbers = {"params": asdict(self.models.params), "slope": self.slope, "intercept": self.intercept}
-            files.write_json(spark, f"{folder}/model.json", numbers)
+            files.write_json(spark, f"{folder}/model.json", numbers | {"toxic_share": self.models.toxic_share})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
         folder = files.current_version(spark, path)
         saved = files.read_json(spark, f"{folder}/model.json")
         tables = (spark.read.parquet(f"{folder}/{name}") for name in ("bigrams", "words"))
-        return cls(LanguageModels(*tables, ToxicityParams(**saved["params"])), saved["slope"], saved["intercept"])
+        models = LanguageModels(*tables, saved["toxic_share"], ToxicityParams(**saved["params"]))
+        return cls(models, saved["slope"], saved["intercept"])

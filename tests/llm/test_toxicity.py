@@ -1,6 +1,7 @@
 """Toxicity. The insults here are made up for the tests."""
 
 import math
+import random
 from collections import Counter
 from itertools import pairwise, product
 
@@ -64,6 +65,41 @@ def test_evidence_is_the_normalised_difference_of_log_likelihoods(spark, model,
     assert scored[0].score > 0.5 > scored[1].score
 
 
+@pytest.fixture(scope="module")
+def skewed(spark):
+    """Made-up texts and their model. A small language's insults are in three texts, and another one is a phrase."""
+    chance = random.Random(0)
+
+    def filler(words: str) -> str:
+        return " ".join(chance.choices(words.split(), k=6))
+
+    english, german = "we have a nice day with my friend", "du bist ein guter freund und gast"
+    ordinary = [f"{filler(english)} get {filler(english)} lost {filler(english)}" for _ in range(200)]
+    ordinary += [filler(german) for _ in range(20)]
+    toxic = [f"{filler(english)} {filler(english)} get lost {filler(english)}" for _ in range(20)]
+    toxic += [" ".join(f"{insult} {filler(german)}" for insult in ("dussel", "depp", "trottel")) for _ in range(3)]
+    given = labels(spark, [0] * len(ordinary) + [1] * len(toxic))
+    return ordinary + toxic, ToxicityModel.fit(documents(spark, enumerate(ordinary + toxic)), given)
+
+
+def test_every_bigram_is_counted_and_shrunk_probabilities_sum_to_one(skewed):
+    texts, model = skewed
+    expected = Counter(pair for text in texts for pair in pairwise(["<border>", *text.split(), "<border>"]))
+    assert {(row.context, row.word): row.ordinary + row.toxic for row in model.models.bigrams.collect()} == expected
+    words = model.models.words.select("word")
+    found = model.models.with_probabilities(words.toDF("context").crossJoin(words))
+    assert_rows(found.groupBy("context").sum(), [(row.word, 1.0, 1.0) for row in words.collect()])
+
+
+@pytest.mark.parametrize(
+    "toxic, harmless",
+    [("du depp du trottel und dussel", "du held du retter und gast"), ("get lost my friend", "get my lost friend")],
+)
+def test_rare_insults_and_phrases_of_harmless_words_are_found(spark, skewed, toxic, harmless):
+    scored = sorted(skewed[1].score(documents(spark, enumerate([toxic, harmless]))).collect())
+    assert scored[0].score > 0.5 > scored[1].score
+
+
 def test_held_out_documents_are_told_apart(spark, data_root):
     folder = data_root / "sf0.1"
     scored = queries.toxicity_scores(spark, str(folder)).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
