@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from msgsift.jobs.ingest import read_records
 from msgsift.plans import corpus, streams
@@ -112,6 +113,29 @@ def test_files_read_in_splits_give_the_rows_keys_and_rejections_of_whole_files(s
     assert {row.file_path.rpartition("/")[2] for row in report.collect()} == {"wrong.csv", "blank.csv"}
 
 
+def test_lines_after_an_unclosed_quote_are_not_gathered(spark, tmp_path, any_split_size, monkeypatch):
+    # Made-up files: each ends inside a quote, and only doubled quotes follow it.
+    rest = b'ham,more\r\n\nham,""\n""spam,say ""hi""\n' * 10
+    contents = {
+        "early.csv": b'v1,v2\nham,"never closed\n' + rest,
+        "reopened.csv": b'v1,v2\nham,"two\nlines"\nspam,"also\ntwo","""never closed\n' + rest + b"ham,last",
+        "header.csv": b'v1,v2,"\n' + rest,
+        "late.csv": b"v1,v2\n" + rest + b'ham,"cut off',
+    }
+    (folder := tmp_path / "in").mkdir()
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    expected = csv_files.records(csv_files.read_uploads(spark, str(folder))).collect()
+    assert len(expected) == 125
+    split_records = csv_files.split_records
+
+    def only_one_record(text):
+        return F.when(F.size(split_records(text)) <= 1, split_records(text)).otherwise(F.raise_error("gathered"))
+
+    monkeypatch.setattr(csv_files, "split_records", only_one_record)
+    assert_rows(read_records(spark, str(folder), f"{tmp_path}/out"), expected, 2)
+
+
 def test_a_single_file_at_any_split_size(spark, tmp_path, any_split_size):
     (tmp_path / "good.csv").write_bytes(b'v1,v2,,,\nspam,"\xa35, ""now""\n\\",,,\n\nham,""\n,  x \n')
     records = sorted(read_records(spark, f"{tmp_path}/good.csv", f"{tmp_path}/out").collect())
