@@ -32,6 +32,8 @@ CLASSES = ("ordinary", "toxic")
 _BORDER, _UNKNOWN = "<border>", "<unknown>"
 # The logistic curve is fitted to counts per step of evidence, whose number does not grow with the corpus.
 _EVIDENCE_DIGITS = 3
+# With fewer texts in a class, models of half of them know too little to stand in for the models of all.
+_TEXTS_TO_HALVE = 100
 
 
 @dataclass(frozen=True)
@@ -191,6 +193,15 @@ class LanguageModels:
     toxic_share: float
     params: ToxicityParams
 
+    @classmethod
+    def count(cls, examples: DataFrame, params: ToxicityParams) -> "LanguageModels":
+        vocabulary = materialize(_word_counts(examples)).withColumn("texts", sum(map(F.col, CLASSES)))
+        ordinary, toxic = vocabulary.agg(*(F.zeroifnull(F.sum(name)) for name in CLASSES)).first()
+        toxic_share = (toxic + 1) / (ordinary + toxic + 2)
+        bigrams = materialize(_bigram_table(examples, vocabulary, toxic_share, params))
+        words = _word_table(bigrams, vocabulary, toxic_share, params.discount)
+        return cls(bigrams, words, toxic_share, params)
+
     def _with_words(self, pairs: DataFrame) -> DataFrame:
         followers = [f"{name}_{what}" for name in CLASSES for what in ("total", "kinds")]
         contexts = self.words.select(F.col("word").alias("context"), F.col("texts").alias("_texts"), *followers)
@@ -250,6 +261,17 @@ class LanguageModels:
         return summed.agg((log_ratio / (length + self.params.neutral_words)).alias("evidence"), copies.alias("copies"))
 
 
+def _evidence_as_if_new(examples: DataFrame, models: LanguageModels) -> DataFrame:
+    """The evidence of every example. Models overrate texts they have counted, so each half is judged by the other."""
+    sizes = examples.select("document.label").agg(*_by_class(F.lit(1))).first()
+    if min(size or 0 for size in sizes) < _TEXTS_TO_HALVE:
+        return models.evidence(examples, trained_on=True)
+    is_even = F.col("document.text_hash") % 2 == 0
+    even, odd = examples.where(is_even), examples.where(~is_even)
+    of_even, of_odd = (LanguageModels.count(half, models.params) for half in (even, odd))
+    return of_even.evidence(odd).union(of_odd.evidence(even))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     models: LanguageModels
@@ -272,15 +294,10 @@ class ToxicityModel:
         reaches the threshold only if there are toxic examples.
         """
         examples = materialize(_examples(docs, labels, id_col, text_col, label_col))
-        vocabulary = materialize(_word_counts(examples)).withColumn("texts", sum(map(F.col, CLASSES)))
-        ordinary, toxic = vocabulary.agg(*(F.zeroifnull(F.sum(name)) for name in CLASSES)).first()
-        toxic_share = (toxic + 1) / (ordinary + toxic + 2)
-        bigrams = materialize(_bigram_table(examples, vocabulary, toxic_share, params))
-        words = _word_table(bigrams, vocabulary, toxic_share, params.discount)
-        models = LanguageModels(bigrams, words, toxic_share, params)
+        models = LanguageModels.count(examples, params)
 
         step = F.round("evidence", _EVIDENCE_DIGITS).alias("step")
-        steps = models.evidence(examples, trained_on=True).select("document.label", step)
+        steps = _evidence_as_if_new(examples, models).select("document.label", step)
         histogram = steps.groupBy("step").agg(*_by_class(F.lit(1))).toArrow().sort_by("step")
         return cls(models, *_fit_curve(*(column.to_numpy() for column in histogram.columns)))
 
