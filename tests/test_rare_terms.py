@@ -1,9 +1,12 @@
 """Vocabularies beyond the broadcast budget. The texts here are made up for the tests."""
 
+import re
+
 import pytest
 
 from msgsift.limits import BROADCAST_BYTES
 from msgsift.models.term_space import TermSpace
+from msgsift.operators import vectorize
 from msgsift.runtime import materialize
 from tests.support import assert_rows, session_settings
 
@@ -20,3 +23,16 @@ def test_rare_terms_do_not_multiply_the_partitions_of_a_term_matrix(spark, docum
         rows = TermSpace.fit(documents, blocks=["word"]).rows(documents, ["id"])
     assert rows.rdd.getNumPartitions() == 2
     assert_rows(rows, expected)
+
+
+def test_only_rare_terms_are_shuffled_to_be_weighed(spark, documents, capsys):
+    vocabulary = materialize(vectorize.fit_vocabulary(documents, blocks=["word"]))
+
+    def weights():
+        return vectorize.add_tfidf(vectorize.term_counts(documents, vocabulary, ["id"], blocks=["word"]), ["id"])
+
+    with session_settings(spark, {BROADCAST_BYTES.setting: 2_000}):
+        in_parts = weights()
+    in_parts.explain()
+    assert "Exchange" not in re.search("(?s)Window.*?Union", capsys.readouterr().out)[0]
+    assert_rows(in_parts, weights().collect(), 3)
