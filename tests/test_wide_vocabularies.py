@@ -59,3 +59,16 @@ def test_a_task_adds_up_the_tail_while_it_has_room(monkeypatch, room, n_rows):
     for batch in batches:
         totals[batch["position"].to_numpy()] += loadings.unpack(batch["vector"], 2)
     assert sum(map(len, batches)) == n_rows and (totals.T == np.bincount(np.concatenate(parts))).all()
+
+
+def test_a_large_head_is_changed_a_slice_at_a_time(spark):
+    head, doubled = np.arange(2_000_000, dtype=np.float32).reshape(-1, 50), Mock(side_effect=lambda rows: 2 * rows)
+    assert np.array_equal(loadings.Loadings(spark, head).map_rows(doubled).head, 2 * head)
+    assert max(call.args[0].nbytes for call in doubled.call_args_list) < head.nbytes / 3
+
+
+def test_sums_per_term_of_one_column():
+    matrix, column = np.ceil(sparse((30, 20), 0.1)), np.arange(30.0)[:, None]
+    for dense in (matrix, 0 * matrix):
+        terms, by_term = loadings.SparseRows.of(sparse_table(dense).to_batches()[0]).transposed()
+        assert np.array_equal(by_term.dot_column(column), (dense.T @ column)[terms])
