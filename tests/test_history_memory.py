@@ -30,3 +30,10 @@ def test_files_are_parsed_a_few_at_a_time(spark, batch_functions):
     parsed = list(batch_functions[0]([pa.record_batch(FILES)]))
     assert max(map(len, parsed)) <= 4
     assert pa.Table.from_batches(parsed)["output_dir"].to_pylist() == FILES["output_dir"]
+
+
+def test_files_are_merged_a_few_at_a_time(spark, batch_functions):
+    history.merge_into_files(*(small_table(spark, [], SCHEMAS[name]) for name in ("history_files", "run_results")))
+    merged = list(batch_functions[0]([pa.record_batch(FILES | {"changes": [None] * 20})]))
+    assert max(map(len, merged)) <= 4
+    assert pa.Table.from_batches(merged).to_pydict() == FILES
