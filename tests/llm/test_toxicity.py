@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from msgsift.llm import queries
 from msgsift.llm.toxicity import ToxicityModel, ToxicityParams
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, assert_extras_untouched, counted, documents, odd_documents
-from tests.support import assert_rows
+from tests.support import assert_rows, checkpoints
 
 ORDINARY = ["you are kind", "have a nice day", "you are a nice friend", ""]
 TOXIC = ["you are a fool", "what a fool you fool", "go away"]
@@ -135,3 +135,10 @@ def test_odd_rows(spark, model):
     assert kept.columns == docs.columns and counted(kept, "doc_id", "text") == Counter(ODD_ROWS)
     assert_extras_untouched(kept)
     assert model.drop_toxic(docs, threshold=0).isEmpty() and model.score(docs.limit(0)).isEmpty()
+
+
+def test_models_that_only_served_the_score_curve_are_removed(spark, monkeypatch):
+    monkeypatch.setattr("msgsift.llm.toxicity._TEXTS_TO_HALVE", 1)
+    before = checkpoints(spark)
+    ToxicityModel.fit(documents(spark, enumerate(ORDINARY + TOXIC)), labels(spark, [0] * 4 + [1] * 3))
+    assert len(checkpoints(spark) - before) == len(["labels", "examples", "vocabulary", "bigrams", "words"])

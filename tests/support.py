@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from msgsift.runtime import shared_folder
 from msgsift.sources.tables import SCHEMAS
 
 
@@ -55,6 +56,12 @@ def session_settings(spark, settings: dict):
             spark.conf.unset(name)
 
 
+def checkpoints(spark) -> set[Path]:
+    """The folders of the materialized frames that are on disk."""
+    shared_folder(spark)
+    return set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("rdd-*"))
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
