@@ -72,3 +72,16 @@ def test_sums_per_term_of_one_column():
     for dense in (matrix, 0 * matrix):
         terms, by_term = loadings.SparseRows.of(sparse_table(dense).to_batches()[0]).transposed()
         assert np.array_equal(by_term.dot_column(column), (dense.T @ column)[terms])
+
+
+def test_partial_sums_of_several_partitions_are_merged_before_they_outgrow_a_head(spark, monkeypatch):
+    matrix = sparse((300, 600), 0.1)
+    rows = materialize(spark.createDataFrame(sparse_table(matrix)).repartition(3))
+    monkeypatch.setattr(loadings, "_collect_head", collect := Mock(wraps=loadings._collect_head))
+    with session_settings(spark, {SENT_HEAD_BYTES.setting: 600 * 4}):
+        ones = loadings.Loadings(spark, np.ones((600, 1), np.float32))
+        sums, _ = ones.sum_per_term(
+            loadings.TermMatrix(rows, 600), 1, lambda _, product, by_term: (by_term.dot(product), np.zeros((1, 1)))
+        )
+    assert collect.call_args.args[0].count() == 600 + 1
+    assert sums.head[:, 0] == pytest.approx(matrix.T @ matrix.sum(axis=1), rel=1e-5)
