@@ -11,7 +11,7 @@ from msgsift.llm.line_dedup import drop_repeated_lines
 from msgsift.llm.mixing import mix_sources
 from msgsift.llm.near_dedup import find_near_duplicates
 from msgsift.llm.token_files import read_token_files, write_token_files
-from msgsift.llm.toxicity import THRESHOLD, ToxicityModel
+from msgsift.llm.toxicity import THRESHOLD, ToxicityScorer
 from msgsift.llm.url_filter import ALLOW, BLOCK, RuleIndex, judge_urls
 from msgsift.llm.word_cache import vocabulary_file
 from msgsift.runtime import output_folder, spread
@@ -66,9 +66,9 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityScorer:
     """The model of all labelled documents that are not held out."""
-    return ToxicityModel.fit(_texts(spark, data_dir), _read(spark, data_dir, "labels").where(~is_held_out()))
+    return ToxicityScorer.fit(_texts(spark, data_dir), _read(spark, data_dir, "labels").where(~is_held_out()))
 
 
 def encode_and_check(docs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from msgsift.llm import queries
-from msgsift.llm.toxicity import ToxicityModel, ToxicityParams
+from msgsift.llm.toxicity import ToxicityModel, ToxicityParams, ToxicityScorer
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, assert_extras_untouched, counted, documents, odd_documents
 from tests.support import assert_rows, checkpoints
 
@@ -142,3 +142,11 @@ def test_models_that_only_served_the_score_curve_are_removed(spark, monkeypatch)
     before = checkpoints(spark)
     ToxicityModel.fit(documents(spark, enumerate(ORDINARY + TOXIC)), labels(spark, [0] * 4 + [1] * 3))
     assert len(checkpoints(spark) - before) == len(["labels", "examples", "vocabulary", "bigrams", "words"])
+
+
+def test_a_scorer_keeps_only_its_weights_on_disk(spark, model):
+    docs = documents(spark, enumerate(ORDINARY + TOXIC))
+    expected, before = model.score(docs).collect(), checkpoints(spark)
+    scorer = ToxicityScorer.fit(docs, labels(spark, [0] * 4 + [1] * 3), params=EVERY_WORD)
+    assert len(checkpoints(spark) - before) == 1
+    assert_rows(scorer.score(docs), expected)
