@@ -7,6 +7,7 @@ import pytest
 
 from msgsift.operators import history
 from msgsift.sources.tables import SCHEMAS, small_table
+from msgsift.streaming import jobs
 
 CONTENT = json.dumps({"model": {"hash": {"note": "x" * 300_000}}})
 FILES = {"output_dir": list(map(str, range(20))), "content": [CONTENT] * 20}
@@ -37,3 +38,11 @@ def test_files_are_merged_a_few_at_a_time(spark, batch_functions):
     merged = list(batch_functions[0]([pa.record_batch(FILES | {"changes": [None] * 20})]))
     assert max(map(len, merged)) <= 4
     assert pa.Table.from_batches(merged).to_pydict() == FILES
+
+
+def test_a_stream_is_seeded_from_a_few_files_at_a_time(spark, batch_functions, tmp_path):
+    results = spark.readStream.schema(SCHEMAS["run_results"]).parquet(str(tmp_path))
+    jobs.history_upsert(results, f"{tmp_path}/history", small_table(spark, [], SCHEMAS["history_files"]))
+    parsed = list(batch_functions[0]([pa.record_batch(FILES)]))
+    assert max(map(len, parsed)) <= 4
+    assert pa.Table.from_batches(parsed)["output_dir"].to_pylist() == FILES["output_dir"]
