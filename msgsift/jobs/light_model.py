@@ -56,6 +56,7 @@ def train(
         run = fit_inputs(replace(split, rows=vectors), terms, config).fit(config)
     files.write_json(spark, f"{model_path}/sizes.json", split.sizes)
     run.model.save(spark, model_path)
+    run.model.featurizer.release()
     return run
 
 

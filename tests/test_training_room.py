@@ -2,12 +2,13 @@
 
 import threading
 import time
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from msgsift.config import VECTORIZER_MODES, RunConfig
-from msgsift.jobs import fitting
+from msgsift.jobs import fitting, light_model
 from msgsift.plans import inputs
 
 
@@ -22,6 +23,15 @@ def full_cluster(spark, monkeypatch):
     monkeypatch.setattr(fitting, "sized_for_passes", lambda stored: stored.repartition(cores))
 
 
+@pytest.fixture
+def live_broadcasts(spark, monkeypatch):
+    """A function that counts the broadcasts made during the test and not yet destroyed."""
+    made, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: made.append(broadcast(value)) or made[-1])
+    yield lambda: sum(Path(shared._path).exists() for shared in made)
+    assert made
+
+
 def slow_step(at_once: list[int]):
     """A function that notes how many threads are in it."""
     running = set()
@@ -40,3 +50,9 @@ def test_a_decomposition_that_fills_the_cluster_runs_alone(messages, full_cluste
     monkeypatch.setattr(fitting, "fit_inputs", slow_step(at_once := []))
     fitting.for_each_run(messages, ["msg_id"], [RunConfig(vectorizer_mode=mode) for mode in VECTORIZER_MODES], Mock())
     assert at_once == [1, 1, 1]
+
+
+def test_a_trained_light_model_holds_no_broadcast_and_still_scores(spark, tables, messages, tmp_path, live_broadcasts):
+    run = light_model.train(spark, f"{tables.path}/corpus_files.parquet", str(tmp_path), n_components=3)
+    assert live_broadcasts() == 0
+    assert run.model.score(messages, ["msg_id"]).where("score BETWEEN 0 AND 1").count() == len(tables["corpus_rows"])
