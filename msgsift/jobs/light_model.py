@@ -77,4 +77,6 @@ def evaluate(spark: SparkSession, data_path: str, model_path: str, free_messages
     if free_messages:
         numbered = ({"message_no": number, "text": text} for number, text in enumerate(free_messages))
         tables["free_messages"] = scored(small_table(spark, numbered, "message_no int, text string"), ["message_no"])
-    return LightReport(**{name: publish_table(table, f"{model_path}/reports/{name}") for name, table in tables.items()})
+    published = {name: publish_table(table, f"{model_path}/reports/{name}") for name, table in tables.items()}
+    model.release()
+    return LightReport(**published)

@@ -9,7 +9,9 @@ import pytest
 
 from msgsift.config import VECTORIZER_MODES, RunConfig
 from msgsift.jobs import fitting, light_model
+from msgsift.limits import HEAD_BYTES
 from msgsift.plans import inputs
+from tests.support import session_settings
 
 
 @pytest.fixture
@@ -56,3 +58,11 @@ def test_a_trained_light_model_holds_no_broadcast_and_still_scores(spark, tables
     run = light_model.train(spark, f"{tables.path}/corpus_files.parquet", str(tmp_path), n_components=3)
     assert live_broadcasts() == 0
     assert run.model.score(messages, ["msg_id"]).where("score BETWEEN 0 AND 1").count() == len(tables["corpus_rows"])
+
+
+def test_an_evaluated_light_model_holds_no_broadcast(spark, tables, tmp_path, live_broadcasts):
+    paths = f"{tables.path}/corpus_files.parquet", str(tmp_path)
+    light_model.train(spark, *paths, n_components=3)
+    with session_settings(spark, {HEAD_BYTES.setting: 1_200}):
+        report = light_model.evaluate(spark, *paths)
+    assert live_broadcasts() == 0 and report.classification_report.collect()
