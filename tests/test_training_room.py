@@ -7,8 +7,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from msgsift.config import VECTORIZER_MODES, RunConfig
-from msgsift.jobs import fitting, light_model
+from msgsift.config import LOGISTIC, VECTORIZER_MODES, RunConfig
+from msgsift.jobs import fitting, light_model, release, sweep
 from msgsift.limits import HEAD_BYTES
 from msgsift.plans import inputs
 from tests.support import session_settings
@@ -66,3 +66,9 @@ def test_an_evaluated_light_model_holds_no_broadcast(spark, tables, tmp_path, li
     with session_settings(spark, {HEAD_BYTES.setting: 1_200}):
         report = light_model.evaluate(spark, *paths)
     assert live_broadcasts() == 0 and report.classification_report.collect()
+
+
+def test_a_sweep_and_its_release_leave_no_broadcast(messages, tmp_path, live_broadcasts):
+    base = RunConfig(output_dir=str(tmp_path), svd_components=3)
+    release.release_winner(messages, ["msg_id"], base, sweep.Grid(["none"], VECTORIZER_MODES[:1], [LOGISTIC]))
+    assert live_broadcasts() == 0
