@@ -72,3 +72,10 @@ def test_a_sweep_and_its_release_leave_no_broadcast(messages, tmp_path, live_bro
     base = RunConfig(output_dir=str(tmp_path), svd_components=3)
     release.release_winner(messages, ["msg_id"], base, sweep.Grid(["none"], VECTORIZER_MODES[:1], [LOGISTIC]))
     assert live_broadcasts() == 0
+
+
+def test_classifiers_that_fill_the_cluster_take_turns(messages, full_cluster, monkeypatch):
+    monkeypatch.setattr(fitting, "fit_inputs", Mock())
+    configs = [RunConfig(model_params={"C": cost}) for cost in (1.0, 2.0)]
+    fitting.for_each_run(messages, ["msg_id"], configs, slow_step(at_once := []))
+    assert at_once == [1, 1]
