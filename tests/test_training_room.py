@@ -5,13 +5,18 @@ import time
 from pathlib import Path
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 
 from msgsift.config import LOGISTIC, VECTORIZER_MODES, RunConfig
 from msgsift.jobs import fitting, light_model, release, sweep
 from msgsift.limits import HEAD_BYTES
+from msgsift.models import classifier, loadings
+from msgsift.models.svd import Components
 from msgsift.plans import inputs
-from tests.support import session_settings
+from msgsift.runtime import materialize
+from tests.support import matrix_of, session_settings, sparse_table
+from tests.test_linear_algebra import sparse
 
 
 @pytest.fixture
@@ -79,3 +84,14 @@ def test_classifiers_that_fill_the_cluster_take_turns(messages, full_cluster, mo
     configs = [RunConfig(model_params={"C": cost}) for cost in (1.0, 2.0)]
     fitting.for_each_run(messages, ["msg_id"], configs, slow_step(at_once := []))
     assert at_once == [1, 1]
+
+
+def test_features_are_stored_a_part_at_a_time_with_the_same_bits(spark, little_room, monkeypatch):
+    rows = materialize(spark.createDataFrame(sparse_table(sparse((200, 300), 0.2))).repartition(5))
+    whole = loadings.Loadings(spark, np.random.default_rng(0).standard_normal((300, 20), np.float32))
+    with_tail = loadings.Loadings.from_table(materialize(whole.to_table()), (300, 20))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(classifier, "materialize", store := Mock(wraps=materialize))
+    stored = classifier.Featurizer(Mock(), Components(np.ones(20), with_tail)).store_features(rows, ["id"])
+    assert store.call_count == 3
+    assert np.array_equal(matrix_of(stored, "id", "features"), matrix_of(whole.project(rows, ["id"]), "id", "latent"))
