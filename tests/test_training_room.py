@@ -13,7 +13,7 @@ from msgsift.jobs import fitting, light_model, release, sweep
 from msgsift.limits import HEAD_BYTES
 from msgsift.models import classifier, loadings
 from msgsift.models.svd import Components
-from msgsift.plans import inputs
+from msgsift.plans import inputs, models
 from msgsift.runtime import materialize
 from tests.support import matrix_of, session_settings, sparse_table
 from tests.test_linear_algebra import sparse
@@ -95,3 +95,8 @@ def test_features_are_stored_a_part_at_a_time_with_the_same_bits(spark, little_r
     stored = classifier.Featurizer(Mock(), Components(np.ones(20), with_tail)).store_features(rows, ["id"])
     assert store.call_count == 3
     assert np.array_equal(matrix_of(stored, "id", "features"), matrix_of(whole.project(rows, ["id"]), "id", "latent"))
+
+
+def test_latent_vectors_leave_no_broadcast(spark, tables, tmp_path, live_broadcasts):
+    latent = models.latent_vectors(spark, tables.path, str(tmp_path), n_components=3)
+    assert live_broadcasts() == 0 and len(latent.collect()) == len(tables["corpus_rows"])
