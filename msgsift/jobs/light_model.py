@@ -52,7 +52,7 @@ def train(
         stop_words = small_table(spark, ({"word": word} for word in english), "word string")
     split = _split_records(spark, data_path, model_path)
     terms = TermSpace.fit(split.train, "text", ["unigram"], 1, stop_words)
-    with cached(terms.vectorizer.vectors(split.rows, RECORD_KEY)) as vectors:
+    with cached(terms.slim_vectors(split.rows, RECORD_KEY)) as vectors:
         run = fit_inputs(replace(split, rows=vectors), terms, config).fit(config)
     files.write_json(spark, f"{model_path}/sizes.json", split.sizes)
     run.model.save(spark, model_path)

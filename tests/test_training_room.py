@@ -100,3 +100,11 @@ def test_features_are_stored_a_part_at_a_time_with_the_same_bits(spark, little_r
 def test_latent_vectors_leave_no_broadcast(spark, tables, tmp_path, live_broadcasts):
     latent = models.latent_vectors(spark, tables.path, str(tmp_path), n_components=3)
     assert live_broadcasts() == 0 and len(latent.collect()) == len(tables["corpus_rows"])
+
+
+@pytest.mark.parametrize("mode, weighting", [("tfidf_word_char", "tfidf"), ("count_word_char", "count")])
+def test_cached_vectors_take_eight_bytes_an_entry(messages, monkeypatch, mode, weighting):
+    monkeypatch.setattr(fitting, "fit_inputs", fit_inputs := Mock())
+    fitting.model_inputs(messages, ["msg_id"], RunConfig(vectorizer_mode=mode))
+    arrays = {name: kind for name, kind in fit_inputs.call_args.args[0].rows.dtypes if kind.startswith("array")}
+    assert arrays == {"indices": "array<int>", weighting: "array<float>"}
