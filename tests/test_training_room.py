@@ -108,3 +108,9 @@ def test_cached_vectors_take_eight_bytes_an_entry(messages, monkeypatch, mode, w
     fitting.model_inputs(messages, ["msg_id"], RunConfig(vectorizer_mode=mode))
     arrays = {name: kind for name, kind in fit_inputs.call_args.args[0].rows.dtypes if kind.startswith("array")}
     assert arrays == {"indices": "array<int>", weighting: "array<float>"}
+
+
+def test_the_spectrum_caches_short_indices(spark, tables, monkeypatch):
+    monkeypatch.setattr(models, "cached", cached := Mock(wraps=models.cached))
+    assert models.svd_spectrum(spark, tables.path, 3).where("singular_value > 0").count() == 3
+    assert dict(cached.call_args.args[0].dtypes)["indices"] == "array<int>"
