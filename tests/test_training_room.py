@@ -11,7 +11,7 @@ import pytest
 from msgsift.config import LOGISTIC, VECTORIZER_MODES, RunConfig
 from msgsift.jobs import fitting, light_model, release, sweep
 from msgsift.limits import HEAD_BYTES
-from msgsift.models import classifier, loadings
+from msgsift.models import classifier, loadings, logistic
 from msgsift.models.svd import Components
 from msgsift.plans import inputs, models
 from msgsift.runtime import materialize
@@ -114,3 +114,10 @@ def test_the_spectrum_caches_short_indices(spark, tables, monkeypatch):
     monkeypatch.setattr(models, "cached", cached := Mock(wraps=models.cached))
     assert models.svd_spectrum(spark, tables.path, 3).where("singular_value > 0").count() == 3
     assert dict(cached.call_args.args[0].dtypes)["indices"] == "array<int>"
+
+
+def test_a_logistic_fit_keeps_all_rows_in_small_blocks(spark, monkeypatch):
+    train = spark.range(9_000, numPartitions=1).selectExpr("array(id / 9) AS features", "'ham' AS target")
+    monkeypatch.setattr(logistic, "_fit_by_newton", lambda blocks, *_: blocks.rdd.collect())
+    blocks = logistic.fit_logistic(train, 1, {"ham": 9_000, "spam": 1}, logistic.LogisticParams())
+    assert [len(design) for design, *_ in blocks] == [4_096, 4_096, 808]
