@@ -9,13 +9,13 @@ import numpy as np
 import pytest
 
 from msgsift.config import LOGISTIC, VECTORIZER_MODES, RunConfig
-from msgsift.jobs import fitting, light_model, release, sweep
+from msgsift.jobs import evaluation, fitting, light_model, release, sweep
 from msgsift.limits import HEAD_BYTES
 from msgsift.models import classifier, loadings, logistic
 from msgsift.models.svd import Components
 from msgsift.plans import inputs, models
 from msgsift.runtime import materialize
-from tests.support import matrix_of, session_settings, sparse_table
+from tests.support import checkpoints, matrix_of, session_settings, sparse_table
 from tests.test_linear_algebra import sparse
 
 
@@ -39,6 +39,20 @@ def live_broadcasts(spark, monkeypatch):
     assert made
 
 
+@pytest.fixture
+def feature_folders(spark, monkeypatch):
+    """The folders in which features are stored during the test."""
+    made, store_features = set(), classifier.Featurizer.store_features
+
+    def store_and_note(*arguments):
+        before, stored = checkpoints(spark), store_features(*arguments)
+        made.update(checkpoints(spark) - before)
+        return stored
+
+    monkeypatch.setattr(classifier.Featurizer, "store_features", store_and_note)
+    return made
+
+
 def slow_step(at_once: list[int]):
     """A function that notes how many threads are in it."""
     running = set()
@@ -121,3 +135,8 @@ def test_a_logistic_fit_keeps_all_rows_in_small_blocks(spark, monkeypatch):
     monkeypatch.setattr(logistic, "_fit_by_newton", lambda blocks, *_: blocks.rdd.collect())
     blocks = logistic.fit_logistic(train, 1, {"ham": 9_000, "spam": 1}, logistic.LogisticParams())
     assert [len(design) for design, *_ in blocks] == [4_096, 4_096, 808]
+
+
+def test_a_baseline_leaves_neither_features_nor_broadcasts(spark, messages, tmp_path, feature_folders, live_broadcasts):
+    evaluation.snapshot_baseline(messages, ["msg_id"], RunConfig(output_dir=str(tmp_path), svd_components=3))
+    assert feature_folders and not feature_folders & checkpoints(spark) and live_broadcasts() == 0
