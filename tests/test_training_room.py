@@ -140,3 +140,8 @@ def test_a_logistic_fit_keeps_all_rows_in_small_blocks(spark, monkeypatch):
 def test_a_baseline_leaves_neither_features_nor_broadcasts(spark, messages, tmp_path, feature_folders, live_broadcasts):
     evaluation.snapshot_baseline(messages, ["msg_id"], RunConfig(output_dir=str(tmp_path), svd_components=3))
     assert feature_folders and not feature_folders & checkpoints(spark) and live_broadcasts() == 0
+
+
+def test_a_benchmark_removes_the_features_of_each_mode(spark, messages, tmp_path, feature_folders):
+    evaluation.benchmark_vectorizers(messages, ["msg_id"], RunConfig(output_dir=str(tmp_path), svd_components=3))
+    assert feature_folders and not feature_folders & checkpoints(spark)
