@@ -145,3 +145,11 @@ def test_a_baseline_leaves_neither_features_nor_broadcasts(spark, messages, tmp_
 def test_a_benchmark_removes_the_features_of_each_mode(spark, messages, tmp_path, feature_folders):
     evaluation.benchmark_vectorizers(messages, ["msg_id"], RunConfig(output_dir=str(tmp_path), svd_components=3))
     assert feature_folders and not feature_folders & checkpoints(spark)
+
+
+def test_a_pass_leaves_no_shuffle_behind(spark, little_room):
+    rows = materialize(spark.createDataFrame(sparse_table(sparse((60, 40), 0.2))).repartition(3))
+    context, ones = spark._jsc.sc(), loadings.Loadings(spark, np.ones((40, 1), np.float32))
+    tracker, shuffle_id = context.env().mapOutputTracker(), context.newShuffleId() + 1
+    ones.sum_per_term(loadings.TermMatrix(rows, 40), 1, lambda _, product, by_term: (by_term.dot(product), 0))
+    assert context.newShuffleId() == shuffle_id + 1 and not tracker.containsShuffle(shuffle_id)
