@@ -153,3 +153,10 @@ def test_a_pass_leaves_no_shuffle_behind(spark, little_room):
     tracker, shuffle_id = context.env().mapOutputTracker(), context.newShuffleId() + 1
     ones.sum_per_term(loadings.TermMatrix(rows, 40), 1, lambda _, product, by_term: (by_term.dot(product), 0))
     assert context.newShuffleId() == shuffle_id + 1 and not tracker.containsShuffle(shuffle_id)
+
+
+def test_no_sitting_of_a_sweep_leaves_a_broadcast(messages, tmp_path, live_broadcasts):
+    base, grid = RunConfig(output_dir=str(tmp_path), svd_components=3), sweep.Grid(["none"], model_names=[LOGISTIC])
+    for n_done in (1, 2):
+        assert len(sweep.sweep(messages, ["msg_id"], base, grid, resume=True, max_runs=1)) == n_done
+        assert live_broadcasts() == 0
