@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from msgsift.config import LOGISTIC, VECTORIZER_MODES, RunConfig
+from msgsift.config import LOGISTIC, TREES, VECTORIZER_MODES, RunConfig
 from msgsift.jobs import evaluation, fitting, light_model, release, sweep
 from msgsift.limits import HEAD_BYTES
 from msgsift.models import classifier, loadings, logistic
@@ -160,3 +160,9 @@ def test_no_sitting_of_a_sweep_leaves_a_broadcast(messages, tmp_path, live_broad
     for n_done in (1, 2):
         assert len(sweep.sweep(messages, ["msg_id"], base, grid, resume=True, max_runs=1)) == n_done
         assert live_broadcasts() == 0
+
+
+def test_tree_scores_need_no_broadcast(messages, live_broadcasts):
+    config = RunConfig(model_name=TREES, svd_components=3, model_params={"n_estimators": 2, "max_depth": 1})
+    run = fitting.fit_run(messages, ["msg_id"], config)
+    assert live_broadcasts() == 0 and len(run.scores.collect()) == run.sizes["n_train"] + run.sizes["n_test"]
