@@ -166,3 +166,9 @@ def test_tree_scores_need_no_broadcast(messages, live_broadcasts):
     config = RunConfig(model_name=TREES, svd_components=3, model_params={"n_estimators": 2, "max_depth": 1})
     run = fitting.fit_run(messages, ["msg_id"], config)
     assert live_broadcasts() == 0 and len(run.scores.collect()) == run.sizes["n_train"] + run.sizes["n_test"]
+
+
+def test_large_decompositions_take_turns_across_preprocessing_modes(messages, full_cluster, monkeypatch):
+    monkeypatch.setattr(fitting, "fit_inputs", slow_step(at_once := []))
+    fitting.for_each_run(messages, ["msg_id"], sweep.Grid(["none", "stem"]).configs(RunConfig()), Mock())
+    assert at_once == [1] * 6
