@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from msgsift.config import LOGISTIC, TREES, VECTORIZER_MODES, RunConfig
-from msgsift.jobs import evaluation, fitting, light_model, release, sweep
+from msgsift.jobs import evaluation, fitting, light_model, release, sweep, training
 from msgsift.limits import HEAD_BYTES
 from msgsift.models import classifier, loadings, logistic
 from msgsift.models.svd import Components
@@ -172,3 +172,9 @@ def test_large_decompositions_take_turns_across_preprocessing_modes(messages, fu
     monkeypatch.setattr(fitting, "fit_inputs", slow_step(at_once := []))
     fitting.for_each_run(messages, ["msg_id"], sweep.Grid(["none", "stem"]).configs(RunConfig()), Mock())
     assert at_once == [1] * 6
+
+
+def test_runs_on_stored_variants_hold_no_broadcast(messages, tmp_path, live_broadcasts):
+    variants = training.write_variants(messages, ["msg_id"], f"{tmp_path}/variants", ["none"])
+    (run,) = training.train_each(variants, ["msg_id"], [RunConfig(output_dir=str(tmp_path), svd_components=3)])
+    assert live_broadcasts() == 0 and run.scores.collect()
