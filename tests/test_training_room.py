@@ -178,3 +178,9 @@ def test_runs_on_stored_variants_hold_no_broadcast(messages, tmp_path, live_broa
     variants = training.write_variants(messages, ["msg_id"], f"{tmp_path}/variants", ["none"])
     (run,) = training.train_each(variants, ["msg_id"], [RunConfig(output_dir=str(tmp_path), svd_components=3)])
     assert live_broadcasts() == 0 and run.scores.collect()
+
+
+def test_a_saved_run_holds_no_broadcast_and_still_scores(spark, tables, messages, tmp_path, live_broadcasts):
+    run = training.train(spark, RunConfig(f"{tables.path}/corpus_files.parquet", str(tmp_path), svd_components=3))
+    assert live_broadcasts() == 0
+    assert run.model.score(messages, ["msg_id"]).where("score BETWEEN 0 AND 1").count() == len(tables["corpus_rows"])
