@@ -23,8 +23,8 @@ from msgsift.operators import audit, corpus, history, metrics, settings
 from msgsift.operators.features import add_signals
 from msgsift.operators.preprocessing import add_clean_columns
 from msgsift.operators.vectorize import MIN_DOCUMENTS, smooth_idf
-from msgsift.runtime import scan_partitions
-from msgsift.sources import csv_files, files
+from msgsift.runtime import arrow_batches_of, scan_partitions
+from msgsift.sources import csv_files, files, history_files
 from msgsift.streaming.tables import DELETED, AppendTable, StreamJob, UpsertTable
 
 _MICROSECONDS_PER_HOUR = 3_600_000_000
@@ -147,6 +147,7 @@ def history_upsert(results: DataFrame, folder: str, histories: DataFrame) -> Str
     latest = history.latest_entries(history.reported_entries(results))
     spark, seeded = histories.sparkSession, f"{folder}/_SEEDED"
     if not files.exists(spark, seeded):
-        UpsertTable(folder, latest.schema, history.ENTRY_KEY).write(history.stored_entries(histories), batch_id=-1)
+        with arrow_batches_of(spark, history_files.BYTES_AT_A_TIME):
+            UpsertTable(folder, latest.schema, history.ENTRY_KEY).write(history.stored_entries(histories), batch_id=-1)
         files.write_text(spark, seeded, "")
     return _keep_current(latest, history.ENTRY_KEY, folder)

@@ -46,3 +46,19 @@ def test_a_stream_is_seeded_from_a_few_files_at_a_time(spark, batch_functions, t
     parsed = list(batch_functions[0]([pa.record_batch(FILES)]))
     assert max(map(len, parsed)) <= 4
     assert pa.Table.from_batches(parsed)["output_dir"].to_pylist() == FILES["output_dir"]
+
+
+def test_a_worker_is_sent_few_files_at_a_time_to_seed_a_stream(spark, tmp_path, monkeypatch):
+    sizes, stored_entries, setting = [], history.stored_entries, "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def lengths(batches):
+        yield pa.record_batch({"n": list(map(len, batches))})
+
+    def noting(histories):
+        sizes.extend(row.n for row in histories.mapInArrow(lengths, "n bigint").collect())
+        return stored_entries(histories)
+
+    monkeypatch.setattr(history, "stored_entries", noting)
+    results, before = spark.readStream.schema(SCHEMAS["run_results"]).parquet(str(tmp_path)), spark.conf.get(setting)
+    job = jobs.history_upsert(results, f"{tmp_path}/history", spark.createDataFrame(pa.table(FILES)).coalesce(1))
+    assert max(sizes) <= 4 and sum(sizes) == job.read(spark).count() == 20 and spark.conf.get(setting) == before
