@@ -4,9 +4,11 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from msgsift import memory
 from msgsift.models.loadings import Loadings
+from msgsift.models.passes import Blocks
 
 
 @pytest.fixture
@@ -27,3 +29,13 @@ def test_clean_ups_do_not_follow_each_other_at_once(spark, clean_ups):
     for _ in range(3):
         memory.clean_up_after(spark, memory.LARGE_TRANSFER_BYTES)
     assert clean_ups.call_count == 1
+
+
+def test_large_partial_sums_arrive_as_one_with_the_same_bits(spark, monkeypatch):
+    def statistics(seed: int) -> np.ndarray:
+        return np.random.default_rng(seed).random(300_000)
+
+    arrived, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: arrived.append(collect(rdd)) or arrived[-1])
+    total = Blocks(spark.sparkContext.parallelize(range(6), 6), 128 << 20).sum(300_000, statistics)
+    assert list(map(len, arrived)) == [1] and np.array_equal(total, sum(map(statistics, range(6))))
