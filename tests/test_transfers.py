@@ -9,6 +9,7 @@ from pyspark import RDD
 from msgsift import memory
 from msgsift.models.loadings import Loadings
 from msgsift.models.passes import Blocks
+from msgsift.operators.vectorize import Vectorizer
 
 
 @pytest.fixture
@@ -39,3 +40,11 @@ def test_large_partial_sums_arrive_as_one_with_the_same_bits(spark, monkeypatch)
     monkeypatch.setattr(RDD, "collect", lambda rdd: arrived.append(collect(rdd)) or arrived[-1])
     total = Blocks(spark.sparkContext.parallelize(range(6), 6), 128 << 20).sum(300_000, statistics)
     assert list(map(len, arrived)) == [1] and np.array_equal(total, sum(map(statistics, range(6))))
+
+
+def test_a_vocabulary_is_sent_without_its_block_names_and_cleaned_up_after(spark, clean_ups):
+    columns = "IF(id < 9, 'char', 'word') AS block", "string(id) AS term", "id AS position", "2 AS df", "1D AS idf"
+    vectorizer = Vectorizer(spark.range(200_000).selectExpr(*columns))
+    sent = [(len(table), table.column_names) for table in vectorizer._shared.value]
+    vectorizer.release()
+    assert sent == [(199_991, ["term", "entry"]), (9, ["term", "entry"])] and clean_ups.call_count == 1
