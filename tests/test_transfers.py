@@ -7,9 +7,15 @@ import pytest
 from pyspark import RDD
 
 from msgsift import memory
+from msgsift.config import RunConfig
+from msgsift.jobs import fitting
+from msgsift.limits import SENT_HEAD_BYTES
 from msgsift.models.loadings import Loadings
 from msgsift.models.passes import Blocks
 from msgsift.operators.vectorize import Vectorizer
+from msgsift.plans import inputs
+from tests.support import session_settings
+from tests.test_training_room import slow_step
 
 
 @pytest.fixture
@@ -48,3 +54,11 @@ def test_a_vocabulary_is_sent_without_its_block_names_and_cleaned_up_after(spark
     sent = [(len(table), table.column_names) for table in vectorizer._shared.value]
     vectorizer.release()
     assert sent == [(199_991, ["term", "entry"]), (9, ["term", "entry"])] and clean_ups.call_count == 1
+
+
+def test_runs_take_turns_where_the_heap_has_room_for_one(spark, tables, monkeypatch):
+    monkeypatch.setattr(fitting, "fit_inputs", Mock())
+    configs = [RunConfig(model_params={"C": cost}) for cost in (1.0, 2.0, 3.0)]
+    with session_settings(spark, {SENT_HEAD_BYTES.setting: memory.heap_bytes(spark) // 4}):
+        fitting.for_each_run(inputs.corpus_messages(spark, tables.path), ["msg_id"], configs, slow_step(at_once := []))
+    assert at_once == [1, 1, 1]
