@@ -3,6 +3,7 @@
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark import RDD
 
@@ -10,8 +11,11 @@ from msgsift import memory
 from msgsift.config import RunConfig
 from msgsift.jobs import fitting
 from msgsift.limits import SENT_HEAD_BYTES
+from msgsift.models.classifier import Featurizer
 from msgsift.models.loadings import Loadings
 from msgsift.models.passes import Blocks
+from msgsift.models.svd import Components
+from msgsift.models.term_space import TermSpace
 from msgsift.operators.vectorize import Vectorizer
 from msgsift.plans import inputs
 from tests.support import session_settings
@@ -62,3 +66,13 @@ def test_runs_take_turns_where_the_heap_has_room_for_one(spark, tables, monkeypa
     with session_settings(spark, {SENT_HEAD_BYTES.setting: memory.heap_bytes(spark) // 4}):
         fitting.for_each_run(inputs.corpus_messages(spark, tables.path), ["msg_id"], configs, slow_step(at_once := []))
     assert at_once == [1, 1, 1]
+
+
+def test_loadings_are_saved_in_small_row_groups(spark, tmp_path):
+    head = np.random.default_rng(0).random((10_000, 300), np.float32)
+    columns = "'word' AS block", "string(id) AS term", "id AS position", "2 AS df", "1D AS idf"
+    terms = TermSpace(Vectorizer(spark.range(len(head)).selectExpr(*columns)), len(head))
+    Featurizer(terms, Components(np.ones(300), Loadings(spark, head))).write(str(tmp_path))
+    (saved,) = map(pq.read_metadata, tmp_path.glob("components/*.parquet"))
+    assert max(saved.row_group(no).total_byte_size for no in range(saved.num_row_groups)) < 5 << 20
+    assert np.array_equal(Featurizer.read(spark, str(tmp_path)).components.directions.head, head)
