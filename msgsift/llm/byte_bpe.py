@@ -8,6 +8,7 @@ is then byte-pair encoding by rank.
 import base64
 import struct
 from collections.abc import Iterator, Mapping
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -77,27 +78,31 @@ def sentencepiece_model(ranks: Mapping[bytes, int]) -> bytes:
     return b"".join(_message(_MODEL, pieces=piece) for piece in pieces) + settings
 
 
+def _encode_words(
+    processor: sentencepiece.SentencePieceProcessor, ranks: Mapping[str, int], words: list[str]
+) -> Iterator[bytes]:
+    """A pre-token that is itself a token is that token, whether or not merging would arrive at it."""
+    split = regex.compile(SPLIT_PATTERN).findall
+    pre_tokens = [[_as_piece(match.encode()) for match in split(word)] for word in words]
+    to_merge = [piece for pieces in pre_tokens for piece in pieces if piece not in ranks]
+    merged = iter(processor.encode(to_merge, num_threads=1) if to_merge else ())
+    for pieces in pre_tokens:
+        ids = []
+        for piece in pieces:
+            ids += [ranks[piece]] if piece in ranks else next(merged)
+        yield struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Codec:
     """Encodes and decodes Arrow arrays with a model from `sentencepiece_model`."""
 
     def __init__(self, model: bytes):
-        self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        pieces = self._processor.id_to_piece(list(range(self._processor.unk_id())))
-        self._ranks = {piece: rank for rank, piece in enumerate(pieces)}
+        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        pieces = processor.id_to_piece(list(range(processor.unk_id())))
+        ranks = {piece: rank for rank, piece in enumerate(pieces)}
         self._tokens = pa.array([piece.translate(_TO_BYTE).encode("latin-1") for piece in pieces], pa.large_binary())
-        self._split = regex.compile(SPLIT_PATTERN).findall
-        self.encode = WordCache(self._encode_words).encode
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """A pre-token that is itself a token is that token, whether or not merging would arrive at it."""
-        pre_tokens = [[_as_piece(match.encode()) for match in self._split(word)] for word in words]
-        to_merge = [piece for pieces in pre_tokens for piece in pieces if piece not in self._ranks]
-        merged = iter(self._processor.encode(to_merge, num_threads=1) if to_merge else ())
-        for pieces in pre_tokens:
-            ids = []
-            for piece in pieces:
-                ids += [self._ranks[piece]] if piece in self._ranks else next(merged)
-            yield struct.pack(f"<{len(ids)}I", *ids)
+        # The cache must not refer back to the codec: workers seldom collect cycles, and would keep one for every job.
+        self.encode = WordCache(partial(_encode_words, processor, ranks)).encode
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The bytes of each value's ids. An id that the vocabulary lacks is an error."""

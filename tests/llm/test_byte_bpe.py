@@ -1,4 +1,6 @@
+import gc
 import hashlib
+import weakref
 from collections import Counter
 
 import numpy as np
@@ -76,3 +78,24 @@ def test_odd_rows(spark):
     decoded = counted(decode_documents(encoded, path), "doc_id", "decoded")
     assert decoded == Counter((key, (text or "").encode()) for key, text in ODD_ROWS)
     assert encode_documents(docs.limit(0), path).isEmpty()
+
+
+def test_workers_keep_no_word_cache_of_a_finished_job(spark):
+    def count_caches(batches):
+        list(batches)
+        yield pa.record_batch({"n": [sum(type(held).__name__ == "WordCache" for held in gc.get_objects())]})
+
+    def most_caches() -> int:
+        return max(row.n for row in spark.range(64, numPartitions=64).mapInArrow(count_caches, "n bigint").collect())
+
+    before, texts = most_caches(), spark.range(16, numPartitions=16).selectExpr("string(id) AS text")
+    assert encode_documents(texts, vocabulary_file(queries.RANKS_FILE)).where("n_tokens > 0").count() == 16
+    assert most_caches() <= before
+
+
+def test_a_codec_frees_its_cache_without_a_garbage_collection():
+    codec = Codec(sentencepiece_model({bytes([byte]): byte for byte in range(256)}))
+    assert codec.decode(codec.encode(pa.array(["some words"]))).to_pylist() == [b"some words"]
+    cache = weakref.ref(codec.encode.__self__)
+    del codec
+    assert cache() is None
