@@ -1,12 +1,11 @@
 """The words and bigrams of texts: counting them, and adding up a weight for each one that a text has.
 
 A row per occurrence would be many times the size of the texts. So tasks count and look up in Arrow batches, and
-Spark shuffles only partial counts, and the hashes of those terms that are too rare to be broadcast.
+Spark shuffles only packed partial counts, and the hashes of those terms that are too rare to be broadcast.
 """
 
 from collections.abc import Iterator
-from functools import partial
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,14 +17,21 @@ from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
 from msgsift.functions.arrow import slices
-from msgsift.llm.frames import plain_words
+from msgsift.llm.frames import text_of
+from msgsift.llm.word_cache import flatten
+from msgsift.models.matrices import scramble
 from msgsift.operators.joins import split_by_frequency
+from msgsift.runtime import materialize, partition_count, scratch_broadcast
 
 BORDER = "<border>"
 # The low bits of weights are summed apart, so that no sum overflows.
 _LOW_BITS = 20
 _BYTES_AT_A_TIME = 5 << 20
 _BATCHES_PER_PACK = 32
+_COUNTS_PER_BATCH = 20_000
+# There is a bucket of counts for at least and at most so many bytes of text. One task holds a bucket.
+_TEXT_BYTES_PER_BUCKET = (256 << 10, 6 << 20)
+_ASCII_TO_WORDS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 # Spark's `xxhash64` starts from 42, and takes the hash of each argument as the seed for the next.
 _WORD_SEED, _CONTEXT_MARK = 42, "context"
 _CONTEXT_SEED = xxh64_intdigest(_CONTEXT_MARK.encode(), _WORD_SEED)
@@ -40,7 +46,16 @@ def bigram_term() -> Column:
 
 
 def _spaced_words() -> Column:
-    return F.concat_ws(" ", plain_words(F.col("text")), F.lit(BORDER)).alias("words")
+    """The part of `plain_words` that needs Unicode's tables. Tasks deal with ASCII, which is many times faster."""
+    text = text_of("text")
+    is_ascii = (F.octet_length(text) == F.length(text)) & F.is_valid_utf8(text)
+    spaced = F.regexp_replace(F.lower(text), r"[^\x00-\x7F\p{L}\p{M}\p{N}]", " ")
+    return F.when(is_ascii, text).otherwise(spaced).cast("binary").alias("words")
+
+
+def _hashes(words: pa.Array, seed: int) -> np.ndarray:
+    spelled = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.array([xxh64_intdigest(word, seed) for word in spelled], np.uint64).view(np.int64)
 
 
 def _with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray, np.ndarray]]:
@@ -48,57 +63,114 @@ def _with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
 
     Every text ends with a border, so rolling the places by one gives each word its context.
     """
+    ending = f" {BORDER}".encode()
     for whole in batches:
         for batch in slices(whole, pc.binary_length(whole["words"]).to_numpy(), _BYTES_AT_A_TIME):
-            lists = pc.split_pattern(batch["words"], " ")
+            spaced = ((text.translate(_ASCII_TO_WORDS) + ending).lstrip() for text in batch["words"].to_pylist())
+            lists = pc.ascii_split_whitespace(pa.array(spaced, pa.binary()).view(pa.string()))
             encoded, rows = lists.flatten().dictionary_encode(), np.repeat(np.arange(len(lists)), lists.value_lengths())
+            del lists
             yield batch, encoded.dictionary, encoded.indices.to_numpy(), rows
 
 
-def _count_by_group(terms: np.ndarray, rows: np.ndarray, groups: np.ndarray, n_groups: int) -> tuple[np.ndarray, list]:
-    """The distinct terms; their uses in each group of rows, and then the number of each group's rows that have them."""
-    shape = int(terms.max()) + 1, len(groups)
-    cells, uses = np.unique(np.ravel_multi_index((terms, rows), shape), return_counts=True)
-    terms, rows = np.divmod(cells, len(groups))
-    is_first = np.diff(terms, prepend=-1) > 0
-    n_terms = is_first.sum()
-    slots = groups[rows] * n_terms + is_first.cumsum() - 1
-    counts = (np.bincount(slots, amounts, n_groups * n_terms).astype(np.int32) for amounts in (uses, None))
-    return terms[is_first], [column for part in counts for column in part.reshape(n_groups, -1)]
+def _count_by_group(terms: np.ndarray, rows: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A term for each group of rows that has it, and three lines: that group, the uses in it, and its rows with any."""
+    shape = int(terms.max()) + 1, int(groups.max()) + 1, len(groups)
+    cells = np.sort(np.ravel_multi_index((terms, groups[rows], rows), shape))
+    starts = np.flatnonzero(np.diff(cells // len(groups), prepend=-1) > 0)
+    n_rows = np.add.reduceat(np.diff(cells, prepend=-1) > 0, starts, dtype=np.int32)
+    terms, groups = np.divmod(cells[starts] // len(groups), shape[1])
+    return terms, np.array([groups, np.diff(starts, append=len(cells)), n_rows], np.int32)
+
+
+def _compressed(data: np.ndarray) -> bytes:
+    return data.nbytes.to_bytes(4) + pa.compress(data.tobytes(), "zstd", asbytes=True)
+
+
+def _decompressed(column: pa.ChunkedArray) -> Iterator[bytes]:
+    return (pa.decompress(data[4:], int.from_bytes(data[:4]), "zstd", asbytes=True) for data in column.to_pylist())
+
+
+def _pack_counts(words: pa.Array, terms: np.ndarray, counts: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """Per `bucket`: its `terms`, spelled as a space before the context and one before the word, and their `counts`."""
+    places, contexts = np.divmod(terms, len(words))
+    hashes = _hashes(words, _WORD_SEED)
+    buckets = (hashes[places] ^ scramble(hashes).view(np.int64)[contexts]) % n_buckets
+    order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
+    starts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
+    in_turn = np.column_stack([contexts[order], places[order]]).ravel()
+    spelled, borders = flatten(pc.binary_join_element_wise("", words, " ").take(in_turn))
+    runs = list(pairwise([*starts, len(order)]))
+    return pa.record_batch(
+        {
+            "bucket": buckets[order[starts]],
+            "terms": [_compressed(spelled[borders[2 * start] : borders[2 * end]]) for start, end in runs],
+            "counts": [_compressed(counts.take(order[start:end], axis=1)) for start, end in runs],
+        }
+    )
+
+
+def _add_counts(packed: pa.Table, n_groups: int) -> list:
+    """The columns of `count_terms` for one bucket of `_pack_counts`."""
+    lists = pc.split_pattern(pa.array([b"".join(_decompressed(packed["terms"]))], pa.string()), " ")
+    encoded = lists.flatten()[1:].dictionary_encode()
+    words, (contexts, places) = encoded.dictionary, encoded.indices.to_numpy().reshape(-1, 2).T
+    del lists
+    terms, slots = np.unique(places.astype(np.int64) * len(words) + contexts, return_inverse=True)
+    lines = [np.frombuffer(counts, np.int32).reshape(3, -1) for counts in _decompressed(packed["counts"])]
+    groups, *amounts = np.hstack(lines)
+    slots += groups * len(terms)
+    uses, texts = (np.bincount(slots, amount, n_groups * len(terms)).reshape(n_groups, -1) for amount in amounts)
+    order = np.lexsort(texts > 0)
+    places, contexts = np.divmod(terms[order], len(words))
+    words = pc.if_else(pc.equal(words, ""), None, words)
+    return [words.take(contexts), words.take(places), *(line[order].astype(np.int64) for line in (*uses, *texts))]
 
 
 def count_terms(texts: DataFrame, group: Column, n_groups: int) -> DataFrame:
     """Each bigram's `context` and `word`, and each word with a null context, counted per `group` of texts from 0.
 
-    `uses_<group>` is the number of occurrences, and `texts_<group>` the number of texts with any.
+    `uses_<group>` is the number of occurrences, and `texts_<group>` the number of texts with any. The counts are
+    materialized in packed form. Terms of the same groups come together, so a Parquet scan for a group skips the rest.
     """
     amounts = [f"{what}_{number}" for what in ("uses", "texts") for number in range(n_groups)]
-    names = ["term", *amounts]
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_buckets = partition_count(texts.sparkSession, n_bytes, *_TEXT_BYTES_PER_BUCKET)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, words, places, rows in _with_words(batches):
-            by_group = partial(_count_by_group, rows=rows, groups=batch["group"].to_numpy(), n_groups=n_groups)
-            singles, counts = by_group(places)
-            yield pa.record_batch([words.take(singles), *counts], names)
-            pairs, counts = by_group(np.roll(places, 1).astype(np.int64) * len(words) + places)
-            spelled = pc.binary_join_element_wise(*map(words.take, np.divmod(pairs, len(words))), " ")
-            yield pa.record_batch([spelled, *counts], names)
+            no_context, words = len(words), pa.concat_arrays([words, pa.array([""])])
+            for contexts in (no_context, np.roll(places, 1)):
+                terms = places.astype(np.int64) * len(words) + contexts
+                yield _pack_counts(words, *_count_by_group(terms, rows, batch["group"].to_numpy()), n_buckets)
+
+    def add_up(packed: pa.Table) -> pa.Table:
+        table, stream = pa.table(_add_counts(packed, n_groups), ["context", "word", *amounts]), pa.BufferOutputStream()
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with pa.ipc.new_stream(stream, table.schema, options=options) as writer:
+            writer.write_table(table, _COUNTS_PER_BATCH)
+        return pa.table({"counts": [stream.getvalue().to_pybytes()]})
 
-    schema = ", ".join(["term string", *(f"{name} int" for name in amounts)])
-    counted = texts.select(group.cast("bigint").alias("group"), _spaced_words()).mapInArrow(count, schema)
-    summed = counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in amounts))
-    context = F.when(F.col("term").contains(" "), F.substring_index("term", " ", 1))
-    return summed.select(context.alias("context"), F.substring_index("term", " ", -1).alias("word"), *amounts)
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counts in chain.from_iterable(batch["counts"] for batch in batches):
+            yield from pa.ipc.open_stream(counts.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
+
+    grouped = texts.select(group.cast("bigint").alias("group"), _spaced_words())
+    counted = grouped.mapInArrow(count, "bucket bigint, terms binary, counts binary")
+    summed = materialize(counted.groupBy("bucket").applyInArrow(add_up, "counts binary"))
+    return summed.mapInArrow(unpack, ", ".join(["context string, word string", *map("{} bigint".format, amounts)]))
 
 
 def _packed_by(keys: np.ndarray, *columns: np.ndarray) -> tuple:
-    """The distinct keys and, for each column, every key's 64-bit numbers as one binary value."""
-    order = np.argsort(keys, kind="stable")
+    """The distinct keys and, for each column, every key's numbers as one binary value."""
+    order = np.argsort(keys.astype(np.min_scalar_type(keys.max())), kind="stable")
     starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    offsets = pa.array(8 * np.append(starts, len(keys)), pa.int32()).buffers()[1]
-    values = (pa.py_buffer(column[order]) for column in columns)
-    packed = (pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, data]) for data in values)
-    return keys[order[starts]], *packed
+
+    def packed(column: np.ndarray) -> pa.Array:
+        offsets = pa.array(column.itemsize * np.append(starts, len(keys)), pa.int32()).buffers()[1]
+        return pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(column[order])])
+
+    return keys[order[starts]], *map(packed, columns)
 
 
 def _numbers(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -106,53 +178,62 @@ def _numbers(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def pack_weights(weights: DataFrame, n_buckets: int) -> DataFrame:
-    """Pack rows of `term, weight, texts` into `terms` and `weights`, by `bucket` and by the magnitude of `texts`."""
+    """Pack rows of `term, weight, texts` into `terms` and `weights`, by `bucket` and by the magnitude of `texts`.
+
+    Nearly all weights fit four bytes. Those that need eight get rows of their own.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in batched(batches, _BATCHES_PER_PACK):
             terms, values, texts = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
-            keys, *packed = _packed_by(np.log2(texts).astype(np.int64) * n_buckets + terms % n_buckets, terms, values)
-            buckets, magnitudes = (keys % n_buckets).astype(np.int32), 2 ** (keys // n_buckets)
-            yield pa.record_batch([buckets, magnitudes, *packed], ["bucket", "texts", "terms", "weights"])
+            places, narrow = np.log2(texts).astype(np.int64) * n_buckets + terms % n_buckets, values.astype(np.int32)
+            for chosen, numbers in ((narrow == values, narrow), (narrow != values, values)):
+                if chosen.any():
+                    keys, *packed = _packed_by(places[chosen], terms[chosen], numbers[chosen])
+                    buckets, magnitudes = (keys % n_buckets).astype(np.int32), 2 ** (keys // n_buckets)
+                    yield pa.record_batch([buckets, magnitudes, *packed], ["bucket", "texts", "terms", "weights"])
 
     schema = "bucket int, texts bigint, terms binary, weights binary"
     return weights.select("term", "weight", "texts").mapInArrow(pack, schema)
 
 
+def _unpack_weights(packed: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    rows = zip(packed["weights"].to_pylist(), pc.binary_length(packed["terms"]).to_pylist())
+    weights = (np.frombuffer(data, f"i{8 * len(data) // term_bytes}") for data, term_bytes in rows)
+    return _numbers(packed["terms"]), np.concatenate([np.zeros(0, np.int64), *weights])
+
+
 def _by_term(terms: np.ndarray, weights: np.ndarray) -> pd.Series:
     known = pd.Series(weights, terms)
     return known if known.index.is_unique else known.groupby(level=0).sum()
 
 
-def _look_up(known: pd.Series, terms: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which terms are missing, and the sums of the others' high and low bits over runs of the given sizes."""
-    places, borders = known.index.get_indexer(terms), np.append(0, np.cumsum(sizes))
+def _sums(known: pd.Series, places: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sums of the weights' high and low bits over runs of the given sizes. A missing term has the place -1."""
+    borders = np.append(0, np.cumsum(sizes))
     weights = np.append(known.to_numpy(), 0)[places]
     parts = weights >> _LOW_BITS, weights & 2**_LOW_BITS - 1
-    return places < 0, *(np.diff(np.append(0, part.cumsum())[borders]) for part in parts)
+    return tuple(np.diff(np.append(0, part.cumsum())[borders]) for part in parts)
 
 
 def _frequent_sums(texts: DataFrame, frequent: DataFrame, n_buckets: int, has_rare: bool) -> DataFrame:
     """A row per text with its `length` and sums, and one without a length per `bucket` in which it has other terms."""
-    packed = frequent.select("terms", "weights").toArrow()
-    shared = texts.sparkSession.sparkContext.broadcast([_numbers(column) for column in packed.columns])
+    shared = scratch_broadcast(texts.sparkSession, _unpack_weights(frequent.select("terms", "weights").toArrow()))
     added = StructType.fromDDL("length bigint, high bigint, low bigint, bucket int, terms binary")
     schema = StructType([texts.schema["document"], *added])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _by_term(*shared.value)
         for batch, words, places, rows in _with_words(batches):
-            spelled, documents = words.cast(pa.binary()).to_numpy(zero_copy_only=False), batch["document"]
-            as_word, as_context = (
-                np.array([xxh64_intdigest(word, seed) for word in spelled], np.uint64).view(np.int64)[places]
-                for seed in (_WORD_SEED, _CONTEXT_SEED)
-            )
-            terms, lengths = np.column_stack([as_word, as_word ^ np.roll(as_context, 1)]).ravel(), np.bincount(rows)
-            is_missing, high, low = _look_up(known, terms, 2 * lengths)
+            documents, lengths, hashes = batch["document"], np.bincount(rows), _hashes(words, _WORD_SEED)
+            pairs = hashes[places] ^ _hashes(words, _CONTEXT_SEED)[np.roll(places, 1)]
+            of_word, of_pair = known.index.get_indexer(hashes)[places], known.index.get_indexer(pairs)
+            high, low = np.add(_sums(known, of_word, lengths), _sums(known, of_pair, lengths))
             any_bucket = (low % n_buckets).astype(np.int32)
             yield pa.record_batch([documents, lengths, high, low, any_bucket, pa.repeat(b"", len(low))], schema.names)
-            if has_rare and is_missing.any():
-                others, owners = terms[is_missing], rows[np.flatnonzero(is_missing) // 2]
+            other_words, other_pairs = np.flatnonzero(of_word < 0), np.flatnonzero(of_pair < 0)
+            if has_rare and len(others := np.append(hashes[places[other_words]], pairs[other_pairs])):
+                owners = rows[np.append(other_words, other_pairs)]
                 keys, asked = _packed_by(owners * n_buckets + others % n_buckets, others)
                 zeros, buckets = [np.zeros_like(keys)] * 3, (keys % n_buckets).astype(np.int32)
                 yield pa.record_batch([documents.take(keys // n_buckets), *zeros, buckets, asked], schema.names)
@@ -170,9 +251,11 @@ def _add_rare_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     else:
         return
     packed = pa.Table.from_batches(leading).select(["terms", "weights"]).drop_null()
-    known = _by_term(*map(_numbers, packed.columns))
+    known = _by_term(*_unpack_weights(packed))
+    del leading, packed
     for asked in chain([batch.filter(batch["weights"].is_null())], batches):
-        _, high, low = _look_up(known, _numbers(asked["terms"]), pc.binary_length(asked["terms"]).to_numpy() // 8)
+        places = known.index.get_indexer(_numbers(asked["terms"]))
+        high, low = _sums(known, places, pc.binary_length(asked["terms"]).to_numpy() // 8)
         sums = {"high": asked["high"].to_numpy() + high, "low": asked["low"].to_numpy() + low}
         yield pa.record_batch({"document": asked["document"], "length": asked["length"], **sums})
 
