@@ -19,9 +19,10 @@ from xxhash import xxh64_intdigest
 from msgsift.functions.arrow import slices
 from msgsift.llm.frames import text_of
 from msgsift.llm.word_cache import flatten
+from msgsift.llm.workers import map_batches, release_memory
 from msgsift.models.matrices import scramble
 from msgsift.operators.joins import split_by_frequency
-from msgsift.runtime import materialize, partition_count, scratch_broadcast
+from msgsift.runtime import arrow_batches_of, materialize, partition_count, scratch_broadcast
 
 BORDER = "<border>"
 # The low bits of weights are summed apart, so that no sum overflows.
@@ -116,6 +117,7 @@ def _add_counts(packed: pa.Table, n_groups: int) -> list:
     encoded = lists.flatten()[1:].dictionary_encode()
     words, (contexts, places) = encoded.dictionary, encoded.indices.to_numpy().reshape(-1, 2).T
     del lists
+    release_memory()
     terms, slots = np.unique(places.astype(np.int64) * len(words) + contexts, return_inverse=True)
     lines = [np.frombuffer(counts, np.int32).reshape(3, -1) for counts in _decompressed(packed["counts"])]
     groups, *amounts = np.hstack(lines)
@@ -156,9 +158,10 @@ def count_terms(texts: DataFrame, group: Column, n_groups: int) -> DataFrame:
             yield from pa.ipc.open_stream(counts.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
 
     grouped = texts.select(group.cast("bigint").alias("group"), _spaced_words())
-    counted = grouped.mapInArrow(count, "bucket bigint, terms binary, counts binary")
-    summed = materialize(counted.groupBy("bucket").applyInArrow(add_up, "counts binary"))
-    return summed.mapInArrow(unpack, ", ".join(["context string, word string", *map("{} bigint".format, amounts)]))
+    counted = map_batches(grouped, count, "bucket bigint, terms binary, counts binary")
+    with arrow_batches_of(texts.sparkSession, _BYTES_AT_A_TIME):
+        summed = materialize(counted.groupBy("bucket").applyInArrow(add_up, "counts binary"))
+    return map_batches(summed, unpack, ", ".join(["context string, word string", *map("{} bigint".format, amounts)]))
 
 
 def _packed_by(keys: np.ndarray, *columns: np.ndarray) -> tuple:
@@ -194,7 +197,7 @@ def pack_weights(weights: DataFrame, n_buckets: int) -> DataFrame:
                     yield pa.record_batch([buckets, magnitudes, *packed], ["bucket", "texts", "terms", "weights"])
 
     schema = "bucket int, texts bigint, terms binary, weights binary"
-    return weights.select("term", "weight", "texts").mapInArrow(pack, schema)
+    return map_batches(weights.select("term", "weight", "texts"), pack, schema)
 
 
 def _unpack_weights(packed: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -211,19 +214,20 @@ def _by_term(terms: np.ndarray, weights: np.ndarray) -> pd.Series:
 def _sums(known: pd.Series, places: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sums of the weights' high and low bits over runs of the given sizes. A missing term has the place -1."""
     borders = np.append(0, np.cumsum(sizes))
-    weights = np.append(known.to_numpy(), 0)[places]
+    weights = pd.api.extensions.take(known.to_numpy(), places, allow_fill=True, fill_value=0)
     parts = weights >> _LOW_BITS, weights & 2**_LOW_BITS - 1
     return tuple(np.diff(np.append(0, part.cumsum())[borders]) for part in parts)
 
 
 def _frequent_sums(texts: DataFrame, frequent: DataFrame, n_buckets: int, has_rare: bool) -> DataFrame:
     """A row per text with its `length` and sums, and one without a length per `bucket` in which it has other terms."""
-    shared = scratch_broadcast(texts.sparkSession, _unpack_weights(frequent.select("terms", "weights").toArrow()))
+    packed = frequent.select("terms", "weights").toArrow()
+    shared = scratch_broadcast(texts.sparkSession, _by_term(*_unpack_weights(packed)))
     added = StructType.fromDDL("length bigint, high bigint, low bigint, bucket int, terms binary")
     schema = StructType([texts.schema["document"], *added])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _by_term(*shared.value)
+        known = shared.value
         for batch, words, places, rows in _with_words(batches):
             documents, lengths, hashes = batch["document"], np.bincount(rows), _hashes(words, _WORD_SEED)
             pairs = hashes[places] ^ _hashes(words, _CONTEXT_SEED)[np.roll(places, 1)]
@@ -238,7 +242,7 @@ def _frequent_sums(texts: DataFrame, frequent: DataFrame, n_buckets: int, has_ra
                 zeros, buckets = [np.zeros_like(keys)] * 3, (keys % n_buckets).astype(np.int32)
                 yield pa.record_batch([documents.take(keys // n_buckets), *zeros, buckets, asked], schema.names)
 
-    return texts.select("document", _spaced_words()).mapInArrow(look_up, schema)
+    return map_batches(texts.select("document", _spaced_words()), look_up, schema)
 
 
 def _add_rare_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -267,7 +271,7 @@ def sum_weights(texts: DataFrame, packed: DataFrame, n_buckets: int, broadcast_b
     if rare is not None:
         both = sums.unionByName(rare.drop("texts"), allowMissingColumns=True)
         by_bucket = both.repartitionById(n_buckets, "bucket").sortWithinPartitions(F.isnull("weights"))
-        sums = by_bucket.mapInArrow(_add_rare_weights, both.select("document", "length", "high", "low").schema)
+        sums = map_batches(by_bucket, _add_rare_weights, both.select("document", "length", "high", "low").schema)
     copies = F.count_if(F.col("length") > 0).cast("int")
     total = F.sum("high") / copies * 2**_LOW_BITS + F.sum("low") / copies
     return sums.groupBy("document").agg(copies.alias("copies"), F.max("length").alias("length"), total.alias("total"))

@@ -22,6 +22,24 @@ def slices(batches: Iterable[pa.RecordBatch], column: str | int) -> Iterator[pa.
             yield batch.slice(start, end - start)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow and NumPy have freed. Workers are reused, and each allocator would keep its own peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def map_batches(
+    frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """`mapInArrow` for a function with large working arrays, whose memory is released at the end of each task."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    return frame.mapInArrow(apply, schema)
+
+
 def replace_column(
     frame: DataFrame, column: str, schema: str, compute: Callable[[pa.Array], Sequence[pa.Array]]
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from msgsift.llm import queries
 from msgsift.llm.toxicity import ToxicityModel, ToxicityParams, ToxicityScorer
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, assert_extras_untouched, counted, documents, odd_documents
-from tests.support import assert_rows, checkpoints
+from tests.support import assert_rows, checkpoints, session_settings
 
 ORDINARY = ["you are kind", "have a nice day", "you are a nice friend", ""]
 TOXIC = ["you are a fool", "what a fool you fool", "go away"]
@@ -150,3 +150,27 @@ def test_a_scorer_keeps_only_its_weights_on_disk(spark, model):
     scorer = ToxicityScorer.fit(docs, labels(spark, [0] * 4 + [1] * 3), params=EVERY_WORD)
     assert len(checkpoints(spark) - before) == 1
     assert_rows(scorer.score(docs), expected)
+
+
+def test_long_texts_reach_python_in_small_batches(spark, monkeypatch):
+    docs = spark.range(120, numPartitions=1).selectExpr("id AS doc_id", "repeat('word' || id || ' ', 15000) AS text")
+    map_in_arrow = type(docs).mapInArrow
+
+    def small(batch):
+        if batch.nbytes > 6 << 20:
+            raise MemoryError(f"A batch of {batch.nbytes} bytes")
+        return batch
+
+    def checked(frame, function, schema):
+        return map_in_arrow(frame, lambda batches: function(map(small, batches)), schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", checked)
+    own_settings = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": 50 << 20,
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false",
+    }
+    with session_settings(spark, own_settings):
+        before = spark.conf.getAll
+        scored = ToxicityScorer.fit(docs, labels(spark, [0, 1] * 60)).score(docs)
+        assert sorted(row.doc_id for row in scored.collect()) == list(range(120))
+        assert spark.conf.getAll == before
