@@ -54,7 +54,7 @@ def replace_column(
             yield pa.record_batch([*batch.remove_column(place).columns, *compute(batch[place])], names)
 
     # Columns go by number, because `mapInArrow` cannot take in a name that needs quoting.
-    return given.toDF(*map(str, range(len(given.columns)))).mapInArrow(apply, StructType([*carried, *added]))
+    return map_batches(given.toDF(*map(str, range(len(given.columns)))), apply, StructType([*carried, *added]))
 
 
 def per_worker[Payload, Built](
